@@ -20,6 +20,6 @@ def alert_subject(feature_id: Column | str) -> Column:
     return F.concat(F.lit(SUBJECT_PREFIX), feature_id)
 
 
-def alert_target(stage: Column, team: Column) -> Column:
-    """The team in production, and the test recipient in any other stage, so trials disturb nobody."""
-    return F.when(stage == PRODUCTION, team).otherwise(TEST_TARGET)
+def alert_target(stage: Column, team: Column | None = None) -> Column:
+    """In production the team, by default the row's platform. Other stages disturb only the test recipient."""
+    return F.when(stage == PRODUCTION, F.col("platform_id") if team is None else team).otherwise(TEST_TARGET)

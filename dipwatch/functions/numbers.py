@@ -17,3 +17,16 @@ def wide(count: Column | str) -> Column:
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where an outer join or an empty sum left it null."""
     return F.coalesce(value, F.lit(0))
+
+
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
+    """A non-negative fraction as a struct that compares exactly with any other made here.
+
+    Denominators have at most 12 digits, so unequal fractions differ within the 26 decimal places kept.
+    """
+    denominator = denominator.cast("decimal(12,0)")
+    remainder = wide(numerator) % denominator
+    return F.struct(
+        wide((wide(numerator) - remainder) / denominator).alias("whole"),
+        (remainder.cast("decimal(25,13)") / denominator).alias("fraction"),
+    )

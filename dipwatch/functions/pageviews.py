@@ -5,27 +5,30 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The component action that counts as an impression, and the component that asks readers for support.
+# What happens to a component, in the usual order. A view is what counts as an impression.
+INSERT = "INSERT"
 VIEW = "VIEW"
+CLICK = "CLICK"
+
+# The component that asks readers for support, and the text that marks a path as audio.
 EPIC = "APP_EPIC"
+AUDIO = ".mp3"
 
 
-def on_platform(platform_id: Column | str) -> Column:
-    """Whether the row's device belongs to the platform. A device can belong to none or to several."""
-    return F.col("device_type").contains(F.upper(platform_id))
+def event_pairs() -> Column:
+    """The row's component events in order, each cut down to what ``event_pair`` holds."""
+    events = F.col("component_events")
+    return F.arrays_zip(events["component"]["type"].alias("component_type"), events["action"].alias("action"))
 
 
-def viewed_types() -> Column:
-    """The distinct component types that the row views; null if it has no events array."""
-    views = F.filter("component_events", lambda e: (e.action == VIEW) & e.component.type.isNotNull())
-    return F.array_distinct(views.component.type)
+def event_pair(component_type: Column, action: Column) -> Column:
+    """A value to look for in ``event_pairs``."""
+    return F.struct(component_type.alias("component_type"), action.alias("action"))
 
 
 def has_event(component_type: Column, action: Column) -> Column:
     """Whether one event of the row has this type and action. Never null; a null argument fits nothing."""
-    events = F.col("component_events")
-    pairs = F.arrays_zip(events.component.type.alias("type"), events.action.alias("action"))
-    found = F.array_contains(pairs, F.struct(component_type.alias("type"), action.alias("action")))
+    found = F.array_contains(event_pairs(), event_pair(component_type, action))
     return component_type.isNotNull() & action.isNotNull() & F.coalesce(found, F.lit(False))
 
 
@@ -34,6 +37,17 @@ def shows_epic() -> Column:
     return has_event(F.lit(EPIC), F.lit(VIEW))
 
 
+def viewed_types() -> Column:
+    """The distinct component types that the row views; null if it has no events array."""
+    views = F.filter("component_events", lambda e: (e["action"] == VIEW) & e["component"]["type"].isNotNull())
+    return F.array_distinct(views["component"]["type"])
+
+
+def page() -> Column:
+    """The row's path without its query string."""
+    return F.substring_index("path", "?", 1)
+
+
 def folded(text: Column | str) -> Column:
     """The text without surrounding spaces and with A to Z, but no other letters, in lower case."""
     trimmed = F.trim(text)

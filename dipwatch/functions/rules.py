@@ -1,7 +1,11 @@
 """The conditions of a monitor's rule.
 
-All tests are literal and case-sensitive, and a null on either side fails them. ``rule`` and ``row`` look up
-a field by name. By default both read columns, as after a join; a rule known in advance supplies literals.
+A pageview row *matches* a monitor if its device and path fit, and if one of its experiments or one of its
+component events meets both conditions that the rule has for that kind of element. All tests are literal and
+case-sensitive, and a null on either side fails them.
+
+``rule`` and ``row`` look up a field by name. By default both read columns, as after a join; a rule known in
+advance supplies literals.
 """
 
 from collections.abc import Callable
@@ -9,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dipwatch.functions.pageviews import has_event
+
 Fields = Callable[[str], Column]
 
 RULE_FIELDS = (
@@ -41,3 +47,21 @@ def signal_fits(rule: Fields = F.col, row: Fields = F.col) -> Column:
     test_fits = (row("completed") == rule("test_completed")) & row("test_name").contains(rule("test_text"))
     event_fits = (row("event_type") == rule("component_type")) & (row("action") == rule("component_action"))
     return device_fits(rule, row) & (test_fits | event_fits) & path_fits(rule, row)
+
+
+def one_element_fits() -> Column:
+    """The element conditions, on a whole pageview row."""
+    test_fits = F.exists(
+        "ab_tests",
+        lambda test: (test["completed"] == F.col("test_completed")) & test["name"].contains(F.col("test_text")),
+    )
+    return has_event(F.col("component_type"), F.col("component_action")) | (F.col("test_text").isNotNull() & test_fits)
+
+
+def any_elements_fit() -> Column:
+    """Like ``one_element_fits``, but the two conditions of a kind may hold on different elements."""
+    named = F.exists("ab_tests", lambda test: test["name"].contains(F.col("test_text")))
+    completed = F.array_contains("ab_tests.completed", F.col("test_completed"))
+    typed = F.array_contains("component_events.component.type", F.col("component_type"))
+    acted = F.array_contains("component_events.action", F.col("component_action"))
+    return (typed & acted) | (F.col("test_text").isNotNull() & completed & named)

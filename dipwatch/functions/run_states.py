@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUCCEEDED = "SUCCEEDED"
-UNSUCCESSFUL = ("FAILED", "CANCELLED")
+FAILED = "FAILED"
+CANCELLED = "CANCELLED"
 
 
 def has_succeeded(state: Column) -> Column:
@@ -14,12 +15,12 @@ def has_succeeded(state: Column) -> Column:
 
 def has_failed(state: Column) -> Column:
     """Whether the execution ended without a result. Never null."""
-    return state.isNotNull() & state.isin(*UNSUCCESSFUL)
+    return state.isNotNull() & state.isin(FAILED, CANCELLED)
 
 
 def has_ended(state: Column) -> Column:
     """Whether the state is final. Never null."""
-    return state.isNotNull() & state.isin(SUCCEEDED, *UNSUCCESSFUL)
+    return state.isNotNull() & state.isin(SUCCEEDED, FAILED, CANCELLED)
 
 
 def next_step(state: Column) -> Column:

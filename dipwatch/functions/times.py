@@ -8,7 +8,8 @@ from dipwatch.functions.numbers import floor_div
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+HOURS_PER_DAY = 24
+DAY = HOURS_PER_DAY * HOUR
 
 
 def shifted(time: Column | str, micros: int) -> Column:
@@ -33,7 +34,7 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of day, from 0 to 23."""
-    return F.pmod(period_no(time, HOUR), F.lit(24)).cast("int")
+    return F.pmod(period_no(time, HOUR), F.lit(HOURS_PER_DAY)).cast("int")
 
 
 def hours_seen(time: Column | str) -> Column:

@@ -1,8 +1,12 @@
 """The days that a table spans, as scalar subqueries that read only its date column."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WEEK = 7
+
 
 def all_days(rows: DataFrame, day: Column | str = "received_date") -> Column:
     """Every date from the least to the greatest, also those without rows."""
@@ -14,12 +18,21 @@ def present_days(pageviews: DataFrame) -> Column:
     return pageviews.select("received_date").distinct().agg(F.sort_array(F.collect_list("received_date"))).scalar()
 
 
-def last_day(pageviews: DataFrame) -> Column:
-    """The greatest received date."""
-    return pageviews.agg(F.max("received_date")).scalar()
+def final_day(rows: DataFrame, day: str = "received_date") -> Column:
+    """The greatest date."""
+    return rows.agg(F.max(day)).scalar()
 
 
 def for_each(rows: DataFrame, values: Column, name: str) -> DataFrame:
     """Each row once per element of an array, such as a calendar, with the element in column ``name``."""
     # A subquery may not stand inside a generator, hence the two steps.
     return rows.withColumn(name, values).withColumn(name, F.explode(name))
+
+
+def received_between(pageviews: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The pageviews received from one day through another. A bound that is left out is open."""
+    if first_day:
+        pageviews = pageviews.where(F.col("received_date") >= first_day)
+    if last_day:
+        pageviews = pageviews.where(F.col("received_date") <= last_day)
+    return pageviews

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipwatch.functions.checks import active_thresholds
 from dipwatch.settings import PLATFORMS
 
 PAIR = ["feature_id", "platform_id"]
@@ -33,9 +34,42 @@ def scheduled_pairs(features: DataFrame, monitors: DataFrame) -> DataFrame:
     return listed_pairs(features).join(pair_monitors(monitors), PAIR, "left")
 
 
-def only_pair(rows: DataFrame, feature_id: str, platform_id: str) -> DataFrame:
-    """The rows of one feature and platform."""
-    return rows.where((F.col("feature_id") == feature_id) & (F.col("platform_id") == platform_id))
+def scheduled_monitors(features: DataFrame, monitors: DataFrame) -> DataFrame:
+    """The monitors of the listed pairs."""
+    return pair_monitors(monitors).join(listed_pairs(features), PAIR, "left_semi")
+
+
+def chosen(rows: DataFrame, **ids: str | None) -> DataFrame:
+    """The rows that have the given ids, such as ``feature_id="appeal_card"``. An id of None allows any."""
+    for column, value in ids.items():
+        if value is not None:
+            rows = rows.where(F.col(column) == value)
+    return rows
+
+
+def catalogue_problems(features: DataFrame, monitors: DataFrame) -> DataFrame:
+    """One row per feature, platform and ``problem`` that would make a run fail or a monitor useless."""
+    pairs = (
+        listed_pairs(features)
+        .join(monitors, PAIR, "full")
+        .join(features.select("feature_id", F.lit(True).alias("known")), "feature_id", "left")
+    )
+    defined, listed, known = (F.col(name).isNotNull() for name in ("monitor_id", "place", "known"))
+    has_rule = (F.col("test_text").isNotNull() & F.col("test_completed").isNotNull()) | (
+        F.col("component_type").isNotNull() & F.col("component_action").isNotNull()
+    )
+    checks = F.array_size(active_thresholds("thresholds"))
+    problems = {
+        "unknown_platform": ~F.col("platform_id").isin(*PLATFORMS),
+        "no_monitor": ~defined,
+        "unknown_feature": ~known,
+        "not_scheduled": known & ~listed,
+        "no_rule": defined & ~has_rule,
+        "no_checks": checks == 0,
+        "bad_threshold": checks < F.array_size("thresholds"),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))
+    return pairs.select(*PAIR, F.explode(found).alias("problem")).distinct()
 
 
 def find_monitor(features: DataFrame, monitors: DataFrame, feature_id: str, platform_id: str) -> int:

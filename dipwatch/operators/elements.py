@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import or_zero
-from dipwatch.functions.pageviews import VIEW, on_platform
+from dipwatch.functions.pageviews import VIEW, event_pairs
 from dipwatch.settings import PLATFORMS
 
 
-def signals(pageviews: DataFrame) -> DataFrame:
-    """One row per element of either array, from a single scan.
+def signals(pageviews: DataFrame, *, tests: bool = True, events: bool = True) -> DataFrame:
+    """One row per element of either array, from a single scan. An array that is switched off isn't read.
 
     An experiment fills ``test_name`` and ``completed``, a component event ``event_type`` and ``action``; the
     other two are null. Walking the arrays by position keeps the work in generated code, whereas lambdas
-    over arrays are interpreted and several times slower.
+    over arrays are interpreted and about twice as slow.
     """
-    tests = or_zero(F.array_size("ab_tests"))
-    places = F.array_repeat(F.lit(True), tests + or_zero(F.array_size("component_events")))
-    test = F.get("ab_tests", F.col("place"))
-    event = F.get("component_events", F.col("place") - tests)
+    test_array = F.when(F.lit(tests), F.col("ab_tests"))
+    event_array = F.when(F.lit(events), F.col("component_events"))
+    test_count = or_zero(F.array_size(test_array))
+    places = F.array_repeat(F.lit(True), test_count + or_zero(F.array_size(event_array)))
+    test = F.get(test_array, F.col("place"))
+    event = F.get(event_array, F.col("place") - test_count)
     return pageviews.select("*", F.posexplode(places).alias("place", "filler")).select(
         *(name for name in pageviews.columns if name not in ("ab_tests", "component_events")),
         test["name"].alias("test_name"),
@@ -39,7 +41,13 @@ def component_views(pageviews: DataFrame) -> DataFrame:
     )
 
 
-def with_platforms(pageviews: DataFrame) -> DataFrame:
-    """One row per pageview and app platform that its device belongs to, as ``platform_id``."""
-    candidates = pageviews.withColumn("platform_id", F.explode(F.lit(list(PLATFORMS))))
-    return candidates.where(on_platform("platform_id"))
+def viewing_records(pageviews: DataFrame) -> DataFrame:
+    """Each pageview row exactly once per ``component_type`` that it views."""
+    events = pageviews.select("*", F.inline(F.array_distinct(event_pairs())))
+    return events.where((F.col("action") == VIEW) & F.col("component_type").isNotNull()).drop("action")
+
+
+def with_platforms(rows: DataFrame) -> DataFrame:
+    """Each row once per ``platform_id`` that its ``device_type`` names in capitals: none, one or both."""
+    named = (F.when(F.col("device_type").contains(platform.upper()), platform) for platform in PLATFORMS)
+    return rows.withColumn("platform_id", F.explode(F.array(*named))).where(F.col("platform_id").isNotNull())

@@ -1,6 +1,6 @@
 """Query executions: their state log, and the text rows of their stored results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import or_zero
@@ -15,6 +15,19 @@ def latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("execution_id").agg(F.max(log_entry())["run_state"].alias("run_state"))
 
 
+def text_rows(executions: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per-version counts in their stored form. Every execution gets a header, so an empty result is stored too."""
+    header = F.lit(["browser_version", "impressions"])
+    headers = executions.select("execution_id", F.lit(0).alias("row_no"), header.alias("cells"))
+    return headers.union(
+        counts.select(
+            "execution_id",
+            F.row_number().over(Window.partitionBy("execution_id").orderBy("browser_version")),
+            F.array("browser_version", F.col("impressions").cast("string")),
+        )
+    )
+
+
 def typed_rows(result_rows: DataFrame) -> DataFrame:
     """Add ``is_data``, ``browser_version``, ``impressions`` and ``is_bad`` to stored text rows.
 

@@ -9,10 +9,10 @@ def with_coverage(days: DataFrame, incidents: DataFrame) -> DataFrame:
 
     An incident without a last date is still open. Overlapping notes don't repeat a row.
     """
-    day = F.col("check_date").outer()
-    covering = incidents.withColumnRenamed("monitor_id", "noted_monitor_id").where(
-        (F.col("noted_monitor_id") == F.col("monitor_id").outer())
+    day = F.col("day.check_date").outer()
+    covering = incidents.where(
+        (F.col("monitor_id") == F.col("day.monitor_id").outer())
         & (F.col("first_date") <= day)
         & (F.col("last_date").isNull() | (day <= F.col("last_date")))
     )
-    return days.withColumn("covered", covering.exists())
+    return days.alias("day").withColumn("covered", covering.exists())

@@ -10,8 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipwatch.operators.totals import count_by_version
-from dipwatch.sources.literals import empty_table
+from dipwatch.operators.totals import count_by_version, with_total
+from dipwatch.sources.literals import empty_table, literal_table
 from dipwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -19,13 +19,20 @@ log = logging.getLogger(__name__)
 _QUERY_ERRORS = (PySparkException, Py4JJavaError)
 _COUNTS = "monitor_name string, browser_version string, impressions bigint"
 
+# Into how many parts a group of monitors is split when its job fails.
+_PARTS = 4
+
 
 @dataclass(frozen=True)
-class IsolatedCounts:
-    """Per-version counts of the monitors that ran, by ``monitor_name``, and why the others didn't."""
+class IsolatedRun:
+    """What became of some monitors, by ``monitor_name``.
+
+    ``counts`` has the impressions per version of those that ran. ``totals`` has one row for each monitor,
+    with either its ``total`` or its ``error_text``.
+    """
 
     counts: DataFrame
-    errors: dict[str, str]
+    totals: DataFrame
 
 
 def tag(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
@@ -36,37 +43,33 @@ def tag(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
 
 def count_isolated(
     spark: SparkSession, names: Sequence[str], tagged: Callable[[Sequence[str]], DataFrame]
-) -> IsolatedCounts:
+) -> IsolatedRun:
     """Count impressions for the named monitors; ``tagged`` gives the ``tag``-ged rows of some of them.
 
     Each monitor is first analysed alone, which finds invalid ones without reading data. The others run in
-    one job. If that fails they are halved and tried again, so a monitor that raises an error is found in
-    a logarithmic number of scans.
+    one job. If that fails they are split and the parts tried again, so a monitor that raises an error is
+    found in a logarithmic number of scans.
     """
     errors: dict[str, str] = {}
 
-    def fail(name: str, error: Exception) -> None:
-        errors[name] = _first_line(error)
-        log.error("Monitor %s could not run: %s", name, errors[name])
-
-    def run(group: Sequence[str]) -> list[DataFrame]:
+    def attempt(group: Sequence[str], step: Callable[[Sequence[str]], DataFrame]) -> list[DataFrame]:
         try:
-            return [materialize(count_by_version(tagged(group), "monitor_name"), "counts")]
+            return [step(group)]
         except _QUERY_ERRORS as error:
             if len(group) == 1:
-                fail(group[0], error)
+                errors[group[0]] = _first_line(error)
+                log.error("Monitor %s could not run: %s", group[0], errors[group[0]])
                 return []
-        middle = len(group) // 2
-        return run(group[:middle]) + run(group[middle:])
+        return [rows for part in range(min(_PARTS, len(group))) for rows in attempt(group[part::_PARTS], step)]
 
-    for name in names:
-        try:
-            tagged([name])
-        except _QUERY_ERRORS as error:
-            fail(name, error)
-    valid = [name for name in names if name not in errors]
-    finished = run(valid) if valid else []
-    return IsolatedCounts(reduce(DataFrame.unionByName, finished, empty_table(spark, _COUNTS)), errors)
+    def count(group: Sequence[str]) -> DataFrame:
+        return materialize(count_by_version(tagged(group), "monitor_name"), "counts")
+
+    valid = [name for name in names if attempt([name], tagged)]
+    counts = reduce(DataFrame.unionByName, attempt(valid, count) if valid else [], empty_table(spark, _COUNTS))
+    states = ({"monitor_name": name, "error_text": errors.get(name)} for name in names)
+    totals = with_total(literal_table(spark, states, "monitor_name string, error_text string"), counts, "monitor_name")
+    return IsolatedRun(counts, totals.withColumn("total", F.when(F.col("error_text").isNull(), F.col("total"))))
 
 
 def _first_line(error: Exception) -> str:

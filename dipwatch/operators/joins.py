@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+def _join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"other_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def within(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``others``."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+def look_up(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with the further columns of ``others``, which are null where it lacks their keys."""
+    return _join(rows, others, keys, "left")
 
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``others``."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
+    return _join(rows, others.select(*keys), keys, "left_anti")

@@ -8,14 +8,19 @@ shuffles with skew splitting beyond that.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.functions.pageviews import folded, has_event
-from dipwatch.functions.rules import RULE_FIELDS, in_scope, signal_fits
+from dipwatch.functions.pageviews import folded
+from dipwatch.functions.rules import RULE_FIELDS, in_scope, one_element_fits, signal_fits
 from dipwatch.operators.elements import signals
 
 _LOOSE_SIGNAL_TEXTS = ("test_name", "event_type", "action")
 _LOOSE_RULE_TEXTS = ("device_text", "test_text", "component_type", "component_action")
 
 
+def identified(pageviews: DataFrame) -> DataFrame:
+    """The rows that have a pageview id, the only ones that can be impressions."""
+    return pageviews.where(F.col("page_view_id").isNotNull())
+
+
 def _join_rules(elements: DataFrame, rules: DataFrame) -> DataFrame:
     # The key covers the parts of a rule that are compared for equality. ``xxhash64`` skips nulls, so an
     # element hashes like the half of a rule that is of its kind. ``signal_fits`` then decides exactly.
@@ -30,16 +35,11 @@ def _join_rules(elements: DataFrame, rules: DataFrame) -> DataFrame:
 def matches(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
     """Pageview rows with the ``monitor_id`` they match, once per fitting element. Works on streams too.
 
-    The repeats don't affect distinct counts; to count rows use ``candidate_records``.
+    The repeats don't affect distinct counts; to count rows use ``matching_records``.
     """
     return _join_rules(signals(pageviews), monitors.select("monitor_id", *RULE_FIELDS))
 
 
-def identified_matches(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
-    """The ``matches`` that have a pageview id, the only ones that can be impressions."""
-    return matches(pageviews.where(F.col("page_view_id").isNotNull()), monitors)
-
-
 def _fold(rows: DataFrame, *names: str) -> DataFrame:
     originals = {f"exact_{name}": F.col(name) for name in names}
     return rows.withColumns(originals | {name: folded(name) for name in names})
@@ -57,28 +57,27 @@ def loose_matches(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
 
 
 def candidate_records(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
-    """Whole pageview rows beside each rule that might fit them, exactly once per row and monitor.
+    """Whole pageview rows beside each rule that might fit them, at most once per row and monitor.
 
-    A candidate passes the device and path conditions, and has the rule's ``completed`` value or its
-    component type somewhere in its arrays. ``record_fits`` tells whether it really matches.
+    A candidate passes the device and path conditions. It also has the rule's component type somewhere in its
+    events, or the rule's test text and ``completed`` value somewhere in its experiments.
     """
     completions = F.coalesce(F.col("ab_tests.completed").cast("array<string>"), F.array())
     types = F.coalesce(F.col("component_events.component.type"), F.array())
     rule_keys = F.array_distinct(F.array(F.col("test_completed").cast("string"), "component_type"))
     rules = monitors.select("monitor_id", *RULE_FIELDS, F.posexplode(rule_keys).alias("half", "rule_key"))
-    met_first_half = F.coalesce(F.array_contains("ab_tests.completed", F.col("test_completed")), F.lit(False))
+    met_first_half = F.coalesce(F.array_contains("completions", F.col("test_completed").cast("string")), F.lit(False))
+    plausible = F.col("component_type").isNotNull() | F.col("test_names").contains(F.col("test_text"))
     return (
-        pageviews.withColumn("rule_key", F.explode(F.array_union(completions, types)))
+        pageviews.withColumns({"completions": completions, "test_names": F.concat_ws(" ", "ab_tests.name")})
+        .withColumn("rule_key", F.explode(F.array_union("completions", types)))
         .join(rules, "rule_key")
-        .where(in_scope() & ((F.col("half") == 0) | ~met_first_half))
+        .where(in_scope() & plausible & ((F.col("half") == 0) | ~met_first_half))
     )
 
 
-def record_fits() -> Column:
-    """Whether one element of a row of ``candidate_records`` meets both conditions of its half of the rule."""
-    test_fits = F.exists(
-        "ab_tests",
-        lambda test: (test["completed"] == F.col("test_completed")) & test["name"].contains(F.col("test_text")),
-    )
-    event_fits = has_event(F.col("component_type"), F.col("component_action"))
-    return event_fits | (F.col("test_text").isNotNull() & test_fits)
+def matching_records(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
+    """Each pageview row exactly once per ``monitor_id`` that it matches."""
+    # A filter would be moved into the join, where its lambda would keep the join out of generated code.
+    kept = F.explode(F.when(one_element_fits(), F.array("monitor_id")))
+    return candidate_records(pageviews, monitors).select(*pageviews.columns, kept.alias("monitor_id"))

@@ -30,6 +30,11 @@ def requests(messages: DataFrame) -> DataFrame:
     return decode(messages).where(F.col("execution_id").isNotNull())
 
 
+def monitored_requests(messages: DataFrame, monitors: DataFrame) -> DataFrame:
+    """The requests whose feature and platform have a monitor, with its ``thresholds``."""
+    return requests(messages).join(pair_monitors(monitors).select(*PAIR, "thresholds"), PAIR)
+
+
 def with_id_fault(decoded: DataFrame, features: DataFrame) -> DataFrame:
     """Add ``id_fault``: ``UNKNOWN_FEATURE`` or ``UNKNOWN_PLATFORM`` for a request with such an id, else null."""
     known = features.select("feature_id", F.lit(True).alias("known"))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import all_days, for_each
-from dipwatch.operators.matching import identified_matches, matches
+from dipwatch.operators.matching import identified, matches
+from dipwatch.operators.packing import pack, tally
 
-IMPRESSION_KEY = ("monitor_id", "received_date", "browser_version", "page_view_id")
+# What makes one impression of a monitor.
+IMPRESSION = ("received_date", "browser_version", "page_view_id")
 
 
 def count_by_version(rows: DataFrame, *keys: str) -> DataFrame:
@@ -20,27 +22,27 @@ def count_by_version(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "browser_version").agg(F.count_distinct("page_view_id").alias("impressions"))
 
 
-def version_counts(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
-    """Impressions per monitor, received date and app version."""
-    return count_by_version(matches(pageviews, monitors), "monitor_id", "received_date")
-
-
 def with_total(monitors: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     """Add each monitor's ``total`` of its per-version counts. Without counts it is 0, so silence alerts."""
     sums = counts.groupBy(*keys).agg(F.sum("impressions").alias("total"))
     return monitors.join(sums, list(keys), "left").withColumn("total", or_zero("total"))
 
 
+def daily_counts(pageviews: DataFrame, monitors: DataFrame, days: Column, *keys: str) -> DataFrame:
+    """Partial counts of ``impressions`` per ``monitor_id``, ``check_date`` and keys, for the caller to sum.
+
+    Every monitor also gets a count of 0, with null keys, on each date in the array ``days``.
+    """
+    packed = pack(matches(identified(pageviews), monitors), "monitor_id", IMPRESSION)
+    counts = tally(packed, "monitor_id", ["received_date", *keys], "impressions")
+    zeros = for_each(monitors.select("monitor_id", F.lit(0).alias("impressions")), days, "check_date")
+    return counts.withColumnRenamed("received_date", "check_date").unionByName(zeros, allowMissingColumns=True)
+
+
 def daily_totals(pageviews: DataFrame, monitors: DataFrame, days: Column | None = None) -> DataFrame:
     """``monitor_id``, ``check_date`` and ``total`` for every monitor on every day, 0 where nothing matched.
 
     ``days`` must include every received date of the pageviews; by default it is their whole range.
     """
-    impressions = identified_matches(pageviews, monitors).select(*IMPRESSION_KEY).distinct()
-    ones = impressions.select("monitor_id", F.col("received_date").alias("check_date"), F.lit(1).alias("seen"))
-    grid = for_each(monitors.select("monitor_id"), all_days(pageviews) if days is None else days, "check_date")
-    return (
-        ones.unionByName(grid.withColumn("seen", F.lit(0)))
-        .groupBy("monitor_id", "check_date")
-        .agg(F.sum("seen").alias("total"))
-    )
+    counts = daily_counts(pageviews, monitors, all_days(pageviews) if days is None else days)
+    return counts.groupBy("monitor_id", "check_date").agg(F.sum("impressions").alias("total"))

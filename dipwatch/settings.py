@@ -1,13 +1,21 @@
 """Values that several jobs share."""
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 # The app platforms, in the order in which a feature runs on them by default.
 PLATFORMS = ("ios", "android")
 
+# The columns by which traffic is sliced when a change needs explaining.
+TRAFFIC_DIMENSIONS = ("browser_version", "country_code", "device_type")
+
 # Only this stage alerts the platform teams.
 PRODUCTION = "PROD"
 DEFAULT_STAGE = "DEV"
 
-# The day that the one-call queries examine unless they are given another.
+# The day that one-day queries examine unless they are given another. The command line passes yesterday.
 REPORT_DAY = date(2024, 3, 7)
+
+
+def yesterday(today: date | None = None) -> date:
+    """The last complete day before ``today``, which is the current UTC date by default."""
+    return (today or datetime.now(timezone.utc).date()) - timedelta(days=1)

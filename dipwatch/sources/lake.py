@@ -1,49 +1,56 @@
 """The input tables, read in batches or as streams."""
 
-import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from dipwatch.sources import files, schemas
 
 QUEUE_TABLES = ("queue_messages", "execution_states", "execution_rows")
+CATALOG_PREFIX = "catalog:"
 
 
 @dataclass(frozen=True)
 class Lake:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
-    Table folders may be partitioned; day filters then skip the other days' files. ``queue_root`` names
-    another folder for the queue and execution tables, such as the scheduler's output.
+    Table folders may be partitioned; day filters then skip the other days' files. A root of the form
+    ``catalog:<database>`` reads the tables of that database from the session's catalog instead.
+    ``queue_root`` names another root for the queue and execution tables, such as the scheduler's output.
     """
 
     spark: SparkSession
     root: str
     queue_root: str | None = None
 
-    def path(self, table: str) -> str:
-        """Where a table lies."""
-        root = self.queue_root if self.queue_root and table in QUEUE_TABLES else self.root
-        return f"{root}/{table}.parquet"
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """A table with its declared schema, or with the one given."""
+        return self._open(self.spark.read, table, schema or schemas.TABLES[table])
 
-    def read(self, table: str) -> DataFrame:
-        """A table with its declared schema."""
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
+    def read_as_stored(self, table: str) -> DataFrame:
+        """A table with whatever columns it really has."""
+        return self._open(self.spark.read, table, None)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, with its declared schema."""
-        path = self.path(table)
-        if files.is_file(self.spark, path):
-            # A file stream takes folders and patterns only; this pattern matches just the one file.
-            path = re.sub(r"(.)$", r"[\1]", path)
         # By default Spark ignores files a week older than the newest, which would lose late deliveries.
-        reader = self.spark.readStream.schema(schemas.TABLES[table]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return self._open(reader, table, schemas.TABLES[table])
+
+    def _open(self, reader: DataFrameReader | DataStreamReader, table: str, schema: str | None) -> DataFrame:
+        root = self.queue_root if self.queue_root and table in QUEUE_TABLES else self.root
+        if root.startswith(CATALOG_PREFIX):
+            return reader.table(f"{root.removeprefix(CATALOG_PREFIX)}.{table}")
+        path = f"{root}/{table}.parquet"
+        if isinstance(reader, DataStreamReader) and files.is_file(self.spark, path):
+            # A file stream takes folders and patterns only; this pattern matches just the one file.
+            path = f"{root}/{table}[.]parquet"
+        return (reader.schema(schema) if schema else reader).parquet(path)
 
     def pageviews_on(self, *days: date) -> DataFrame:
         """The pageviews received on the given days."""
@@ -57,7 +64,7 @@ class Lake:
     @property
     def full_pageviews(self) -> DataFrame:
         """Pageview records with every nested field."""
-        return self.spark.read.schema(schemas.PAGEVIEW_FULL).parquet(self.path("pageview"))
+        return self.read("pageview", schemas.PAGEVIEW_FULL)
 
     @property
     def features(self) -> DataFrame:

@@ -1,8 +1,10 @@
 """Plain Parquet output tables that any engine can read, written so that a rerun is harmless."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,6 +12,8 @@ from dipwatch.operators.joins import without
 from dipwatch.sources import files
 from dipwatch.sources.literals import empty_table
 
+Tables = Mapping[str, DataFrame]
+
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """An output table with its columns in the declared order; empty if it was never written."""
@@ -46,11 +50,10 @@ def replace_partitions(rows: DataFrame, path: str, column: str, *, summary: bool
     return read_back(rows, path)
 
 
-def replace_day(rows: DataFrame, path: str, column: str, day: date) -> DataFrame:
-    """Make the rows the content of one day's partition, also if there are none, and return them read back."""
-    partition = f"{path}/{column}={day.isoformat()}"
-    rows.write.mode("overwrite").parquet(partition)
-    return read_back(rows, partition)
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the whole content of a folder, also if there are none, and return them read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return read_back(rows, path)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -62,3 +65,24 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     is_new = not files.exists(rows.sparkSession, path)
     (rows if is_new else without(rows, read_back(rows, path), keys)).write.mode("append").parquet(path)
     return read_back(rows, path)
+
+
+def write_together(tables: Tables, write: Callable[[str, DataFrame], DataFrame]) -> Tables:
+    """Call ``write(name, rows)`` for independent tables at the same time, and return what each call gives."""
+    spark = next(iter(tables.values())).sparkSession
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {name: pool.submit(inheritable_thread_target(spark)(write), name, tables[name]) for name in tables}
+    return {name: finished.result() for name, finished in writes.items()}
+
+
+def replace_tables(output: str, **tables: DataFrame) -> Tables:
+    """Replace each named table under ``output``, and return them read back."""
+    return write_together(tables, lambda name, rows: replace_table(rows, f"{output}/{name}"))
+
+
+def replace_day(output: str, day: date, **tables: DataFrame) -> Tables:
+    """Replace one ``check_date`` partition of each named table, and return those partitions read back.
+
+    A table without rows empties its partition, so a rerun that finds all well withdraws the day's alerts.
+    """
+    return write_together(tables, lambda name, rows: replace_table(rows, f"{output}/{name}/check_date={day}"))

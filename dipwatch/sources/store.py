@@ -1,23 +1,26 @@
 """Parquet tables that incremental jobs update all at once or not at all.
 
-A merge reads the table it changes, so it cannot overwrite files in place without risking them. Instead each
-write goes to a new folder, and a load ends by publishing a small manifest that lists the current folders of
-every partition and the loads finished so far. A job that stops earlier leaves the previous manifest in
+A merge reads the table it changes, so it cannot overwrite files in place without risking them. Instead Spark
+writes each change to a new folder, and a load ends by publishing a small pointer file that names the current
+folders of every day and the loads finished so far. A job that stops earlier leaves the previous pointer in
 force. A store has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipwatch.sources import files
 from dipwatch.sources.literals import empty_table
+from dipwatch.sources.loads import Load
 from dipwatch.sources.outputs import gathered
 
+# Dates as the text that names their partitions.
 Days = Collection[str]
 
 
@@ -35,12 +38,13 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in their declared order."""
         return StructType.fromDDL(self.schema).names
 
 
 @dataclass(frozen=True)
 class Addition:
-    """Rows just appended, the days (as ISO dates) they fall on, and what those days held before."""
+    """Rows just appended, the days they fall on, and what those days held before."""
 
     rows: DataFrame
     days: Days
@@ -48,7 +52,7 @@ class Addition:
 
 
 class Snapshot:
-    """One state of a store's tables. Changes made to it are private until ``Store.commit`` publishes them."""
+    """One state of a store's tables. Changes made to it are private until the store publishes them."""
 
     def __init__(self, spark: SparkSession, root: str, folders: dict[str, dict[str, list[str]]]):
         self.spark = spark
@@ -63,16 +67,29 @@ class Snapshot:
     def append(self, table: Table, rows: DataFrame) -> Addition:
         """Add rows to a table."""
         written = self._write(table, rows)
-        earlier = self.read(table, written)
-        for day, folder in written.items():
-            self.folders.setdefault(table.name, {}).setdefault(day, []).append(folder)
-        return Addition(self._scan(table, list(written.values())), set(written), earlier)
+        addition = Addition(self._scan(table, list(written.values())), set(written), self.read(table, written))
+        self._point_to(table, written, dropped=())
+        return addition
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
-        """Put the rows in place of the given days, or of the whole table. They may be read from it."""
-        written = {day: [folder] for day, folder in self._write(table, rows).items()}
-        held = {} if days is None else self.folders.get(table.name, {})
-        self.folders[table.name] = {day: held[day] for day in held if day not in days} | written
+        """Drop the given days, or the whole table, and add the rows, which may be read from what is dropped."""
+        dropped = self.folders.get(table.name, {}) if days is None else days
+        self._point_to(table, self._write(table, rows), dropped)
+
+    def upsert(self, table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge rows into a partitioned table; ``combine`` reduces new and stored rows to one per key.
+
+        Only the days that hold one of the keys are rewritten. The others are read for their keys alone.
+        """
+        days = []
+        if self.folders.get(table.name):
+            known = self.read(table).join(rows.select(key).distinct(), key, "left_semi")
+            days = [day for (day,) in known.select(F.col(table.day).cast("string")).distinct().collect()]
+        self.replace(table, combine(rows.unionByName(self.read(table, days).select(*rows.columns))), days)
+
+    def _point_to(self, table: Table, written: dict[str, str], dropped: Days) -> None:
+        kept = {day: folders for day, folders in self.folders.get(table.name, {}).items() if day not in dropped}
+        self.folders[table.name] = kept | {day: [*kept.get(day, []), folder] for day, folder in written.items()}
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
@@ -93,6 +110,9 @@ class Snapshot:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*table.columns)
 
 
+Merge = Callable[[Snapshot, DataFrame], None]
+
+
 class Store:
     """The tables under one folder, and the record of which loads they contain."""
 
@@ -102,25 +122,30 @@ class Store:
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table as the last finished load left it."""
-        return Snapshot(self.spark, self.root, self._manifest()["folders"]).read(table, days)
+        return Snapshot(self.spark, self.root, self._pointer()["folders"]).read(table, days)
 
-    def commit(self, load: str, change: Callable[[Snapshot], None], number: int = 0) -> bool:
-        """Apply a load's change and publish it; return False without applying it if it was done before.
+    def commit(self, merge: Merge, rows: DataFrame, name: str | None = None, number: int = 0) -> None:
+        """Merge rows into the tables and publish the result, unless a load of that name was finished before.
 
-        The batches of a stream share one ``load`` name and tell themselves apart by a rising ``number``.
+        The batches of a stream share one ``name`` and tell themselves apart by a rising ``number``.
         """
-        manifest = self._manifest()
-        if manifest["loads"].get(load, -1) >= number:
-            return False
-        draft = Snapshot(self.spark, self.root, manifest["folders"])
-        change(draft)
-        version = manifest["version"] + 1
-        published = {"version": version, "loads": manifest["loads"] | {load: number}, "folders": draft.folders}
-        files.publish_text(self.spark, f"{self.root}/_manifests/{version:012d}.json", json.dumps(published))
-        return True
-
-    def _manifest(self) -> dict:
-        folder = f"{self.root}/_manifests"
+        pointer = self._pointer()
+        if pointer["loads"].get(name, -1) >= number:
+            return
+        draft = Snapshot(self.spark, self.root, pointer["folders"])
+        merge(draft, rows)
+        version = pointer["version"] + 1
+        loads = pointer["loads"] | ({name: number} if name else {})
+        published = json.dumps({"version": version, "loads": loads, "folders": draft.folders})
+        files.publish_text(self.spark, f"{self.root}/_pointers/{version:012d}.json", published)
+
+    def commit_loads(self, merge: Merge, rows: DataFrame, column: str, loads: Iterable[Load]) -> None:
+        """Merge the rows load by load. One without an end can still grow, so it never counts as finished."""
+        for load in loads:
+            self.commit(merge, load.of(rows, column), str(load) if load.end else None)
+
+    def _pointer(self) -> dict:
+        folder = f"{self.root}/_pointers"
         names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
         if not names:
             return {"version": 0, "loads": {}, "folders": {}}
