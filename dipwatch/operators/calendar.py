@@ -1,10 +1,12 @@
-"""The days that a table spans, as scalar subqueries that read only its date column."""
+"""The days that a table spans. Lists of days are scalar subqueries that read only its date column."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dipwatch.functions.times import hours_seen
+
 WEEK = 7
 
 
@@ -36,3 +38,10 @@ def received_between(pageviews: DataFrame, first_day: date | None, last_day: dat
     if last_day:
         pageviews = pageviews.where(F.col("received_date") <= last_day)
     return pageviews
+
+
+def with_hours_seen(days: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Add ``hours_seen``: in how many hours of ``check_date`` the collector received anything."""
+    by_day = pageviews.groupBy(F.col("received_date").alias("check_date"))
+    hours = by_day.agg(hours_seen("received_at").alias("hours_seen"))
+    return days.join(hours, "check_date", "left").fillna(0, ["hours_seen"])

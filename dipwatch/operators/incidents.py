@@ -1,18 +1,23 @@
 """Noted incidents laid over the calendar."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_coverage(days: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add ``covered``: whether some incident of the row's monitor includes its ``check_date``.
 
-    An incident without a last date is still open. Overlapping notes don't repeat a row.
+    That is so if the latest end among the incidents begun by then isn't past. One without an end is still open.
     """
-    day = F.col("day.check_date").outer()
-    covering = incidents.where(
-        (F.col("monitor_id") == F.col("day.monitor_id").outer())
-        & (F.col("first_date") <= day)
-        & (F.col("last_date").isNull() | (day <= F.col("last_date")))
+    begun = incidents.select(
+        "monitor_id", F.col("first_date").alias("check_date"), F.coalesce("last_date", F.lit(date.max)).alias("end")
+    )
+    latest_end = F.max("end").over(Window.partitionBy("monitor_id").orderBy("check_date"))
+    return (
+        days.unionByName(begun, allowMissingColumns=True)
+        .withColumn("covered", F.coalesce(latest_end >= F.col("check_date"), F.lit(False)))
+        .where(F.col("end").isNull())
+        .drop("end")
     )
-    return days.alias("day").withColumn("covered", covering.exists())

@@ -1,18 +1,20 @@
 """The Spark session of the command line."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# No result depends on these, so the library can be used with any other session too.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a join's hot key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Get or create a session. Sizing is left to ``spark-submit`` or to ``settings``.
 
-    No result depends on the options set here, so the library can be used with any other session too.
-    """
-    builder = SparkSession.builder.appName("dipwatch").config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            **settings,
-        }
-    )
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Sizing is left to ``spark-submit`` or to ``settings``."""
+    builder = SparkSession.builder.appName("dipwatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
