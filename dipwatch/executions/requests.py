@@ -56,7 +56,6 @@ def requeue_pending_requests(
     A retry is known by its request and due time, so a rerun adds none until the request has come up again.
     """
     lake = Lake(spark, root, queue_root)
-    ended = latest_states(lake.states).where(has_ended(F.col("run_state")))
     retries = (
         requests(lake.messages)
         .join(lake.monitors, PAIR, "left_semi")
@@ -65,7 +64,8 @@ def requeue_pending_requests(
             F.count_distinct("message_id").alias("attempts"),
             shifted(F.max("due_at"), RETRY_DELAY).alias("next_due_at"),
         )
-        .join(ended, "execution_id", "left_anti")
+        .join(latest_states(lake.states), "execution_id", "left")
+        .where(~has_ended(F.col("run_state")))
         .select("stage", *REQUEST, "attempts", "next_due_at", request_body().alias("body"))
     )
     outbox = f"{output or scratch_dir(spark, 'retries')}/retry_outbox"

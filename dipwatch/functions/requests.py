@@ -24,24 +24,29 @@ def request_body() -> Column:
     return F.to_json(F.struct(event.alias("monitoringEvent"), execution))
 
 
-def strict_json(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+def sealed_json(text: Column) -> Column:
+    """The text parsed as the first element of an array, with the text's own hash put behind it as a seal.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the
-    first element of an array whose second element must be the text's own hash, which it cannot forge.
+    Spark's parser stops after the first value and ignores whatever follows. Inside the array, trailing text
+    either breaks the syntax or displaces the seal, which it cannot forge.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def request_ids(document: Column) -> Column:
-    """A struct of the three ids if the parsed body has a string at each of their paths, else null.
+def request_values(text: Column, sealed: Column) -> dict[str, Column]:
+    """What a body holds at each id's path, as variants; null unless the body is exactly one JSON value."""
+    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    return {
+        name: F.when(intact, F.try_variant_get(sealed, f"$[0].{path}", "variant"))
+        for name, path in REQUEST_PATHS.items()
+    }
 
-    The types are tested on the variant because ``from_json`` would take the number 7 for the text "7".
+
+def request_ids() -> Column:
+    """A struct of the row's three ``request_values`` if all are strings, else null.
+
+    The types are tested on variants because ``from_json`` would take the number 7 for the text "7".
     """
-    values = {name: F.try_variant_get(document, f"$.{path}", "variant") for name, path in REQUEST_PATHS.items()}
-    feature, platform, execution = (F.schema_of_variant(value) == "STRING" for value in values.values())
-    ids = F.struct(*(value.cast("string").alias(name) for name, value in values.items()))
+    feature, platform, execution = (F.schema_of_variant(name) == "STRING" for name in REQUEST_PATHS)
+    ids = F.struct(*(F.col(name).cast("string").alias(name) for name in REQUEST_PATHS))
     return F.when(feature & platform & execution, ids)

@@ -1,8 +1,8 @@
 """Learning from the noted incidents what a real outage looks like in the totals."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import or_zero
@@ -12,6 +12,8 @@ from dipwatch.operators.totals import daily_totals
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.scratch import materialize
 
+SYMPTOMS = ("shortfall", "surprise")
+
 # The usual total is the upper quartile of this many days, so even a long outage doesn't become the norm.
 _MEMORY = 8 * WEEK
 # Impressions added to both sides of a ratio, so that a fall from 2 to 0 isn't taken for a collapse.
@@ -26,16 +28,19 @@ def incident_classifier(spark: SparkSession, root: str, *, held_out_days: int =
     lake = Lake(spark, root)
     age = F.datediff(F.max("check_date").over(Window.partitionBy("monitor_id")), "check_date")
     days = with_symptoms(with_coverage(daily_totals(lake.pageviews, lake.monitors), lake.incidents))
-    days = materialize(days.withColumn("held_out", age < held_out_days), "symptoms").withColumns(
-        {"features": array_to_vector(F.array("shortfall", "surprise")), "label": F.col("covered").cast("double")}
-    )
-    training, latest = days.where(~F.col("held_out")), days.where("held_out")
-    if training.select("covered").distinct().count() < 2:
-        scored = latest.withColumn("score", F.col("shortfall"))
-    else:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(latest).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("monitor_id", "check_date", "total", "covered", "score")
+    days = materialize(days.withColumn("held_out", age < held_out_days), "symptoms")
+    score = learn_score(days.where(~F.col("held_out")))
+    return days.where("held_out").select("monitor_id", "check_date", "total", "covered", score.alias("score"))
+
+
+def learn_score(days: DataFrame) -> Column:
+    """The chance of ``covered`` as an expression of the ``SYMPTOMS``, by logistic regression."""
+    if days.select("covered").distinct().count() < 2:
+        return F.col("shortfall")
+    features, label = array_to_vector(F.array(*SYMPTOMS)), F.col("covered").cast("double")
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(days.withColumns({"features": features, "label": label}))
+    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(SYMPTOMS, model.coefficients)) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def with_symptoms(totals: DataFrame) -> DataFrame:

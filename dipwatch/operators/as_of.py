@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from dipwatch.functions.numbers import floor_div
 from dipwatch.functions.times import MINUTE
 
+# A task sorts no more of one key than falls into a period of this length.
+_PERIOD = 5 * MINUTE
+
 
 def join_as_of(
     probes: DataFrame,
@@ -20,31 +23,34 @@ def join_as_of(
     """Give each probe, as column ``entry``, its key's last entry at or before its time; null if there is none.
 
     ``entry`` is a struct that starts with the entry's time; its further fields break ties. With ``forward``
-    the probe gets the first entry at or after its time instead.
+    the probe gets the first entry at or after its time instead. Entries must have a key.
 
     Joining on the key would pair every probe with every entry, and a window over the key would sort them in
-    one task. So both sides are reduced to distinct instants and swept minute by minute, each minute starting
-    from the entry carried over from the minutes before it.
+    one task. So both sides are put on one timeline, which is swept period by period, each period starting from
+    the entry carried over from those before it.
     """
     nearest, direction = (F.min, -1) if forward else (F.max, 1)
-    probes = probes.withColumn("instant", F.unix_micros(probe_time) * direction)
-    instants = (
-        entries.select(key, (F.unix_micros(entry_time) * direction).alias("instant"), entry.alias("entry"))
-        .unionByName(probes.select(key, "instant"), allowMissingColumns=True)
-        .where(F.col(key).isNotNull())
-        .groupBy(key, "instant")
-        .agg(nearest("entry").alias("entry"))
-        .withColumn("minute", floor_div(F.col("instant"), MINUTE))
-    )
-    earlier_minutes = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    marks = entries.select(key, (F.unix_micros(entry_time) * direction).alias("instant"), entry.alias("entry"))
+    asking = probes.withColumns({"instant": F.unix_micros(probe_time) * direction, "is_probe": F.lit(True)})
+
+    def timeline(known: DataFrame) -> DataFrame:
+        rows = asking.unionByName(known, allowMissingColumns=True)
+        return rows.withColumn("period", floor_div(F.col("instant"), _PERIOD))
+
+    earlier_periods = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        instants.groupBy(key, "minute")
+        timeline(marks)
+        .groupBy(key, "period")
         .agg(nearest("entry").alias("entry"))
-        .withColumn("entry", nearest("entry").over(earlier_minutes))
+        .withColumn("entry", nearest("entry").over(earlier_periods))
+        .where(F.col("entry").isNotNull())
     )
-    # A carried entry has no instant, so it sorts first in its minute and joins no probe.
-    minute_so_far = Window.partitionBy(key, "minute").orderBy(F.col("instant").asc_nulls_first())
-    swept = instants.unionByName(carried, allowMissingColumns=True).select(
-        key, "instant", nearest("entry").over(minute_so_far).alias("entry")
+    # A carried entry has no instant, so it sorts first in its period. Rows of the same instant see each other.
+    period_so_far = Window.partitionBy(key, "period").orderBy(F.col("instant").asc_nulls_first())
+    return (
+        timeline(marks.distinct())
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("entry", nearest("entry").over(period_so_far))
+        .where("is_probe")
+        .select(*probes.columns, "entry")
     )
-    return probes.join(swept, [key, "instant"], "left").drop("instant")

@@ -2,13 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipwatch.operators.skew import hot_keys, salted_left_join
 from dipwatch.sources.scratch import materialize
 
-# Joins per pass. Each pass multiplies the distance covered by one more than this.
-_JUMPS = 3
+# Once the table is this small it is broadcast, and a pass can make several jumps for the price of one.
+BROADCAST_BYTES = 32 << 20
+_BROADCAST_JUMPS = 7
+_ROW_OVERHEAD_BYTES = 64
+
+_STRETCH = ("parent", "label", "steps")
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -19,23 +24,20 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
 
     This is pointer jumping. Every row describes a stretch of its chain: the ``label`` of the farthest
     ancestor reached, the ``steps`` to it, and that ancestor's ``parent``. Joining a row to the row of that
-    parent puts two stretches together, so the number of passes is logarithmic in the longest chain. Finished
-    rows drop out as soon as nothing points at them, so later passes are small.
+    parent puts two stretches together, so the number of passes is logarithmic in the longest chain. A row is
+    open while it has a parent. Only rows that are wanted and open, or pointed at, go into the next pass.
     """
     is_open = F.col("parent").isNotNull()
-    stretches = materialize(nodes.withColumn("steps", F.lit(0).cast("bigint")), "chains")
-    finished = []
-    span = 1
+    row_bytes = F.octet_length(F.concat_ws("", "node", "parent", "label")) + _ROW_OVERHEAD_BYTES
+    stretches, finished, open_before = nodes.withColumn("steps", F.lit(0).cast("bigint")), [], None
     while True:
-        finished.append(stretches.where(~is_open))
-        progress = Observation()
-        deepest = F.max(F.when(~is_open, F.col("steps"))).alias("deepest")
-        stretches = materialize(_advance(stretches).observe(progress, deepest), "chains")
-        span *= _JUMPS + 1
-        # Every chain of fewer than ``span`` nodes is finished now. A longer one that has a root passes
-        # through a node at depth ``span - 2``; without such a node, all open rows lead into loops.
-        if (progress.get["deepest"] or 0) < span - 2:
+        stretches = materialize(stretches, "chains")
+        open_now, size = stretches.agg(F.count_if(is_open), F.sum(row_bytes)).first()
+        # The open row nearest to a root finishes in every pass. So if none did, all lead into loops.
+        if open_now in (0, open_before):
             break
+        finished.append(stretches.where(~is_open))
+        stretches, open_before = _advance(stretches, size), open_now
     return (
         reduce(DataFrame.unionByName, finished, stretches)
         .where("wanted")
@@ -48,23 +50,33 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _advance(stretches: DataFrame) -> DataFrame:
-    """Lengthen the open stretches, and keep the finished ones they point at for lookups only."""
-    walking = stretches.where(F.col("parent").isNotNull())
-    still_needed = (
-        stretches.where(F.col("parent").isNull())
-        .join(walking.select(F.col("parent").alias("node")).distinct(), "node", "left_semi")
-        .withColumn("wanted", F.lit(False))
+def _advance(stretches: DataFrame, size: int) -> DataFrame:
+    """The stretches that are still needed, each open one lengthened by the one or more that follow it."""
+    pointers = stretches.select(F.col("parent").alias("node"), F.lit(True).alias("pointed_at")).distinct()
+    needed = (
+        stretches.withColumn("wanted", F.col("wanted") & F.col("parent").isNotNull())
+        .join(pointers, "node", "left")
+        .where(F.col("wanted") | F.col("pointed_at"))
+    )
+    ahead = stretches.select(F.col("node").alias("target"), *(F.col(name).alias(f"next_{name}") for name in _STRETCH))
+    if size > BROADCAST_BYTES:
+        return _joined_up(salted_left_join(_aimed(needed), ahead, "target", hot_keys(stretches, "parent"), "node"))
+    for _ in range(_BROADCAST_JUMPS):
+        needed = _joined_up(_aimed(needed).join(F.broadcast(ahead), "target", "left"))
+    return needed
+
+
+def _aimed(stretches: DataFrame) -> DataFrame:
+    # A finished row is sent to its own id, so that null keys don't pile up in one task.
+    return stretches.withColumn("target", F.coalesce("parent", "node"))
+
+
+def _joined_up(pairs: DataFrame) -> DataFrame:
+    found = F.col("parent").isNotNull() & F.col("next_steps").isNotNull()
+    return pairs.select(
+        "node",
+        "wanted",
+        F.when(found, F.col("next_parent")).alias("parent"),
+        F.when(found, F.col("next_label")).otherwise(F.col("label")).alias("label"),
+        (F.col("steps") + F.when(found, F.col("next_steps") + 1).otherwise(0)).alias("steps"),
     )
-    ahead = stretches.select(*(F.col(name).alias(f"next_{name}") for name in ("node", "parent", "label", "steps")))
-    found = F.col("parent") == F.col("next_node")
-    for _ in range(_JUMPS):
-        # A row that finished in an earlier jump is sent to its own id, so null keys don't pile up in one task.
-        walking = walking.join(ahead, F.coalesce("parent", "node") == F.col("next_node"), "left").select(
-            "node",
-            "wanted",
-            F.when(found, F.col("next_parent")).alias("parent"),
-            F.when(found, F.col("next_label")).otherwise(F.col("label")).alias("label"),
-            (F.col("steps") + F.when(found, F.col("next_steps") + 1).otherwise(0)).alias("steps"),
-        )
-    return walking.unionByName(still_needed)

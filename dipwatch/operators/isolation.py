@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,6 +22,8 @@ _COUNTS = "monitor_name string, browser_version string, impressions bigint"
 # Into how many parts a group of monitors is split when its job fails.
 _PARTS = 4
 
+Group = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class IsolatedRun:
@@ -41,32 +43,32 @@ def tag(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("monitor_name", F.explode(names)).where(F.col("monitor_name").isNotNull())
 
 
-def count_isolated(
-    spark: SparkSession, names: Sequence[str], tagged: Callable[[Sequence[str]], DataFrame]
-) -> IsolatedRun:
+def count_isolated(spark: SparkSession, names: Sequence[str], tagged: Callable[[Group], DataFrame]) -> IsolatedRun:
     """Count impressions for the named monitors; ``tagged`` gives the ``tag``-ged rows of some of them.
 
-    Each monitor is first analysed alone, which finds invalid ones without reading data. The others run in
-    one job. If that fails they are split and the parts tried again, so a monitor that raises an error is
-    found in a logarithmic number of scans.
+    The monitors are first analysed, which finds invalid ones without reading data, and the others then run in
+    one job. If either step fails, the monitors are split and the parts tried again, so the one at fault is
+    found in a logarithmic number of tries.
     """
     errors: dict[str, str] = {}
+    analyse = cache(tagged)
+
+    def count(group: Group) -> DataFrame:
+        return materialize(count_by_version(analyse(group), "monitor_name"), "counts")
 
-    def attempt(group: Sequence[str], step: Callable[[Sequence[str]], DataFrame]) -> list[DataFrame]:
+    def attempt(step: Callable[[Group], DataFrame], group: Group) -> list[DataFrame]:
         try:
-            return [step(group)]
+            return [step(group)] if group else []
         except _QUERY_ERRORS as error:
             if len(group) == 1:
                 errors[group[0]] = _first_line(error)
                 log.error("Monitor %s could not run: %s", group[0], errors[group[0]])
                 return []
-        return [rows for part in range(min(_PARTS, len(group))) for rows in attempt(group[part::_PARTS], step)]
-
-    def count(group: Sequence[str]) -> DataFrame:
-        return materialize(count_by_version(tagged(group), "monitor_name"), "counts")
+        return [rows for part in range(_PARTS) for rows in attempt(step, group[part::_PARTS])]
 
-    valid = [name for name in names if attempt([name], tagged)]
-    counts = reduce(DataFrame.unionByName, attempt(valid, count) if valid else [], empty_table(spark, _COUNTS))
+    attempt(analyse, tuple(names))
+    finished = attempt(count, tuple(name for name in names if name not in errors))
+    counts = reduce(DataFrame.unionByName, finished or [empty_table(spark, _COUNTS)])
     states = ({"monitor_name": name, "error_text": errors.get(name)} for name in names)
     totals = with_total(literal_table(spark, states, "monitor_name string, error_text string"), counts, "monitor_name")
     return IsolatedRun(counts, totals.withColumn("total", F.when(F.col("error_text").isNull(), F.col("total"))))

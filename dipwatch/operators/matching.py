@@ -63,16 +63,18 @@ def candidate_records(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
     events, or the rule's test text and ``completed`` value somewhere in its experiments.
     """
     completions = F.coalesce(F.col("ab_tests.completed").cast("array<string>"), F.array())
-    types = F.coalesce(F.col("component_events.component.type"), F.array())
-    rule_keys = F.array_distinct(F.array(F.col("test_completed").cast("string"), "component_type"))
-    rules = monitors.select("monitor_id", *RULE_FIELDS, F.posexplode(rule_keys).alias("half", "rule_key"))
-    met_first_half = F.coalesce(F.array_contains("completions", F.col("test_completed").cast("string")), F.lit(False))
+    row_keys = F.array_union(completions, F.coalesce("component_events.component.type", F.array()))
+    test_key = F.col("test_completed").cast("string")
+    rule_keys = F.array_distinct(F.array(test_key, "component_type"))
+    rules = monitors.select("monitor_id", *RULE_FIELDS, F.explode(rule_keys).alias("rule_key"))
+    # A rule with both halves can meet a row under two keys, and then only its test key counts.
+    is_second_meeting = (F.col("rule_key") != test_key) & F.array_contains("row_keys", test_key)
     plausible = F.col("component_type").isNotNull() | F.col("test_names").contains(F.col("test_text"))
     return (
-        pageviews.withColumns({"completions": completions, "test_names": F.concat_ws(" ", "ab_tests.name")})
-        .withColumn("rule_key", F.explode(F.array_union("completions", types)))
+        pageviews.withColumns({"row_keys": row_keys, "test_names": F.concat_ws(" ", "ab_tests.name")})
+        .withColumn("rule_key", F.explode_outer("row_keys"))
         .join(rules, "rule_key")
-        .where(in_scope() & plausible & ((F.col("half") == 0) | ~met_first_half))
+        .where(in_scope() & plausible & ~is_second_meeting.eqNullSafe(True))
     )
 
 

@@ -7,7 +7,7 @@ pageview is shuffled once per word. Repeats are merged within each task first, w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import or_zero
@@ -17,29 +17,39 @@ _WORD_SHIFT = 6
 _WORD_SIZE = 1 << _WORD_SHIFT
 
 
-def pack(rows: DataFrame, number: str, keys: Sequence[str]) -> DataFrame:
-    """One row per keys and ``word``, whose ``bits`` are the values of ``number`` that occur with the keys."""
+def pack(rows: DataFrame, number: str, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """One row per keys and ``word``, whose ``bits`` are the values of ``number`` that occur with the keys.
+
+    Each boolean column in ``flags`` becomes the bits of those values for which it is true in some row.
+    """
     place = F.pmod(number, F.lit(_WORD_SIZE)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    return rows.groupBy(*keys, F.shiftright(number, _WORD_SHIFT).alias("word")).agg(F.bit_or(bit).alias("bits"))
-
-
-def unpack(packed: DataFrame, number: str) -> DataFrame:
-    """Each packed row once per ``number`` that it holds."""
-    return (
-        packed.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_SIZE - 1))))
-        .where(F.bit_get("bits", "bit") == 1)
-        .withColumn(number, F.col("word") * _WORD_SIZE + F.col("bit"))
-        .drop("word", "bits", "bit")
+    return rows.groupBy(*keys, F.shiftright(number, _WORD_SHIFT).alias("word")).agg(
+        F.bit_or(bit).alias("bits"), *(F.bit_or(F.when(F.col(flag), bit).otherwise(0)).alias(flag) for flag in flags)
     )
 
 
-def tally(packed: DataFrame, number: str, keys: Sequence[str], name: str) -> DataFrame:
-    """Count the packed rows per ``number`` and keys, as partial counts in ``name`` for the caller to sum.
+def tally(packed: DataFrame, number: str, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """Count the packed rows per ``number``, keys and flags, as partial ``impressions`` for the caller to sum.
 
     Rows with the same bits are counted together, so only the distinct patterns are unpacked.
     """
-    return unpack(packed.groupBy(*keys, "word", "bits").agg(F.count("*").alias(name)), number)
+
+    def is_set(bits: str) -> Column:
+        return F.bit_get(bits, "place") == 1
+
+    return (
+        packed.groupBy(*keys, "word", "bits", *flags)
+        .agg(F.count("*").alias("impressions"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_SIZE - 1))))
+        .where(is_set("bits"))
+        .select(
+            (F.col("word") * _WORD_SIZE + F.col("place")).alias(number),
+            *keys,
+            *(is_set(flag).alias(flag) for flag in flags),
+            "impressions",
+        )
+    )
 
 
 def unseen(packed: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.functions.requests import request_ids, strict_json
+from dipwatch.functions.requests import request_ids, request_values, sealed_json
 from dipwatch.operators.catalogue import PAIR, pair_monitors
 from dipwatch.settings import PLATFORMS
 
@@ -19,10 +19,11 @@ OK = "ok"
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``feature_id``, ``platform_id`` and ``execution_id``; all are null if the body is no request."""
-    parsed = messages.withColumn("document", strict_json(F.col("body")))
+    body = F.col("body")
+    parsed = messages.withColumn("sealed", sealed_json(body)).withColumns(request_values(body, F.col("sealed")))
     # Filters on a generator's output stay above it. With a plain projection Spark would copy the parser
     # into every later filter on an id, and parse each body many times.
-    return parsed.select(*messages.columns, F.inline(F.array(request_ids(F.col("document")))))
+    return parsed.select(*messages.columns, F.inline(F.array(request_ids())))
 
 
 def requests(messages: DataFrame) -> DataFrame:

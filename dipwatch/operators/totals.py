@@ -5,6 +5,8 @@ versions counts twice. Distinct counts shuffle on the pageview id as well as the
 repeats within each task, so neither a busy version nor a much repeated id burdens one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,22 @@ def count_by_version(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "browser_version").agg(F.count_distinct("page_view_id").alias("impressions"))
 
 
+def count_per_monitor(
+    matched: DataFrame, distinct: Sequence[str], keys: Sequence[str], flags: Sequence[str] = ()
+) -> DataFrame:
+    """Partial counts of ``impressions`` per ``monitor_id``, keys and flags, for the caller to sum.
+
+    An impression is a combination of the ``distinct`` columns, which include the keys. A flag holds for it if it
+    holds for any of its rows.
+    """
+    return tally(pack(matched, "monitor_id", distinct, flags), "monitor_id", keys, flags)
+
+
+def impressions_where(condition: Column) -> Column:
+    """Aggregate: the sum of the partial counts that meet a condition."""
+    return or_zero(F.sum(F.when(condition, F.col("impressions"))))
+
+
 def with_total(monitors: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     """Add each monitor's ``total`` of its per-version counts. Without counts it is 0, so silence alerts."""
     sums = counts.groupBy(*keys).agg(F.sum("impressions").alias("total"))
@@ -33,8 +51,7 @@ def daily_counts(pageviews: DataFrame, monitors: DataFrame, days: Column, *keys:
 
     Every monitor also gets a count of 0, with null keys, on each date in the array ``days``.
     """
-    packed = pack(matches(identified(pageviews), monitors), "monitor_id", IMPRESSION)
-    counts = tally(packed, "monitor_id", ["received_date", *keys], "impressions")
+    counts = count_per_monitor(matches(identified(pageviews), monitors), IMPRESSION, ["received_date", *keys])
     zeros = for_each(monitors.select("monitor_id", F.lit(0).alias("impressions")), days, "check_date")
     return counts.withColumnRenamed("received_date", "check_date").unionByName(zeros, allowMissingColumns=True)
 

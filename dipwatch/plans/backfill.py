@@ -10,7 +10,7 @@ from dipwatch.operators.checks import with_thresholds
 from dipwatch.operators.totals import daily_counts
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.literals import empty_table, literal_table
-from dipwatch.sources.outputs import partition_writer, read_output
+from dipwatch.sources.outputs import gathered, partition_writer, read_output
 from dipwatch.sources.scratch import scratch_dir
 
 RESULTS = "monitor_id bigint, check_date date, total bigint, versions bigint, failed_checks bigint, acceptable boolean"
@@ -46,7 +46,8 @@ def monitoring_backfill(
         days = sorted(set(days) - {row.check_date for row in noted.collect()})
     for start in range(0, len(days), days_per_step):
         step = days[start : start + days_per_step]
-        partition_writer(check_days(lake, step), "check_date", summary=True).parquet(f"{output}/results")
+        results = gathered(check_days(lake, step), "check_date", summary=True)
+        partition_writer(results, "check_date").parquet(f"{output}/results")
         finished = literal_table(spark, ({"check_date": day} for day in step), FINISHED_DAYS)
         finished.write.mode("append").parquet(f"{output}/finished_days")
     return read_output(spark, f"{output}/results", RESULTS).where(in_range)

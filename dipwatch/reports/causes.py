@@ -18,22 +18,25 @@ from dipwatch.operators.edits import with_edit_in_force
 from dipwatch.operators.incidents import with_coverage
 from dipwatch.operators.matching import identified, loose_matches
 from dipwatch.operators.substrings import with_contained
-from dipwatch.operators.totals import IMPRESSION
+from dipwatch.operators.totals import IMPRESSION, count_per_monitor, impressions_where
 from dipwatch.sources.lake import Lake
 
 # For how many days a release is a suspect.
 RECENT_RELEASE = 3 * WEEK
 
+# Less than this many impressions is a rounding error.
+_NEGLIGIBLE = 0.01
+
 _CHECK = ("monitor_id", "check_date", "check_no")
 _VOLUMES = ("total", "near_misses", "records")
 
 
 def alert_cause_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Rank five possible causes for every failed check of every day, each with its evidence.
+    """Rank the likely causes of every failed check of every day, each with its evidence.
 
-    ``score`` is the share of the missing impressions that a cause explains. Where the scores add up to little,
-    the feature itself is probably broken. Check 0 is the edited main threshold in force that day, and ``covered``
-    tells whether an incident has been noted already.
+    ``score`` is the share of the missing impressions that a cause explains; causes that explain none are left
+    out. What none of them explains is put down to a 'feature_fault'. Check 0 is the edited main threshold that
+    was in force on the day.
     """
     lake = Lake(spark, root)
     days = _with_usual(with_coverage(with_hours_seen(_daily_volumes(lake), lake.pageviews), lake.incidents))
@@ -44,16 +47,19 @@ def alert_cause_ranking(spark: SparkSession, root: str) -> DataFrame:
         .where(~passes(F.col("total"), F.col("expected")))
     )
     check, explained = Window.partitionBy(*_CHECK), F.col("explained")
-    missing = F.greatest("usual_total", F.col("expected") + 1) - F.col("total")
-    return failed.select("*", F.inline(_causes())).select(
-        *_CHECK,
-        "total",
-        "expected",
-        F.row_number().over(check.orderBy(explained.desc(), "cause")).alias("cause_rank"),
-        "cause",
-        (explained / F.greatest(missing, F.sum(explained).over(check))).alias("score"),
-        "evidence",
-        "covered",
+    return (
+        failed.withColumn("causes", _causes())
+        .select("*", F.inline(F.array_append("causes", _feature_fault(F.col("causes")))))
+        .where(explained > _NEGLIGIBLE)
+        .select(
+            *_CHECK,
+            "total",
+            "expected",
+            F.row_number().over(check.orderBy(explained.desc(), "cause")).alias("cause_rank"),
+            "cause",
+            (explained / F.sum(explained).over(check)).alias("score"),
+            "evidence",
+        )
     )
 
 
@@ -61,12 +67,11 @@ def _version_volumes(lake: Lake) -> DataFrame:
     """Partial counts per monitor, day and version of impressions, near misses and all records on its devices."""
     pageviews, monitors = lake.pageviews, lake.monitors
     version = ["monitor_id", "received_date", "browser_version"]
+    matched, strict = loose_matches(identified(pageviews), monitors), F.col("strict")
     impressions = (
-        loose_matches(identified(pageviews), monitors)
-        .groupBy("monitor_id", *IMPRESSION)
-        .agg(F.bool_or("strict").alias("strict"))
+        count_per_monitor(matched, IMPRESSION, ["received_date", "browser_version"], flags=["strict"])
         .groupBy(*version)
-        .agg(F.count_if("strict").alias("total"), F.count_if(~F.col("strict")).alias("near_misses"))
+        .agg(impressions_where(strict).alias("total"), impressions_where(~strict).alias("near_misses"))
     )
     traffic = pageviews.groupBy("received_date", "browser_version", "device_type").agg(F.count("*").alias("records"))
     records = with_contained(traffic, "device_type", monitors, "device_text").join(monitors, "device_text")
@@ -104,42 +109,44 @@ def _with_usual(days: DataFrame) -> DataFrame:
     return days.withColumns({f"usual_{name}": or_zero(median) for name, median in medians.items()})
 
 
-def _causes() -> Column:
-    """An array with each ``cause``, the impressions ``explained`` by it, and its ``evidence`` in words."""
+def _cause(name: str, explained: Column, wording: str, *figures: Column | str) -> Column:
+    return F.struct(
+        F.lit(name).alias("cause"),
+        F.greatest(explained, F.lit(0.0)).alias("explained"),
+        F.format_string(wording, *figures).alias("evidence"),
+    )
+
+
+def _feature_fault(causes: Column) -> Column:
+    missing = F.greatest("usual_total", F.col("expected") + 1) - F.col("total")
+    rest = F.aggregate(causes, missing, lambda left, cause: left - cause["explained"])
+    noted = F.when(F.col("covered"), "an incident is noted").otherwise("no incident is noted")
+    return _cause("feature_fault", rest, "Nothing else in the data explains it; %s", noted)
 
-    def cause(name: str, explained: Column, wording: str, *figures: Column | str) -> Column:
-        return F.struct(
-            F.lit(name).alias("cause"),
-            F.greatest(explained, F.lit(0.0)).alias("explained"),
-            F.format_string(wording, *figures).alias("evidence"),
-        )
 
+def _causes() -> Column:
+    """An array with each ``cause``, the impressions ``explained`` by it, and its ``evidence`` in words."""
     traffic = F.try_divide("records", "usual_records")
     lost_traffic, stalled = F.col("usual_total") * (1 - traffic), F.col("hours_seen") < F.col("usual_hours_seen")
     set_by = F.when(F.col("check_no") == 0, F.format_string("edit %d", "edit_id")).otherwise("the catalogue")
     return F.array(
-        cause(
-            "release",
-            F.col("suspect.loss"),
-            "Recent release that lags behind the other versions: %s",
-            F.coalesce("suspect.release", F.lit("none")),
-        ),
-        cause("collector_stall", F.when(stalled, lost_traffic), "Records came in %d hours of the day", "hours_seen"),
-        cause(
+        _cause("release", F.col("suspect.loss"), "Release %s lags behind the other versions", "suspect.release"),
+        _cause("collector_stall", F.when(stalled, lost_traffic), "Records came in %d hours of the day", "hours_seen"),
+        _cause(
             "renamed_tag",
             F.col("near_misses") - F.col("usual_near_misses") * or_zero(traffic),
             "%d pageviews miss only by case or padding, usually %.0f",
             "near_misses",
             "usual_near_misses",
         ),
-        cause(
+        _cause(
             "traffic_shift",
             F.when(~stalled, lost_traffic),
             "%d records came from its devices, usually %.0f",
             "records",
             "usual_records",
         ),
-        cause(
+        _cause(
             "threshold_edit",
             F.col("expected") + 1 - F.col("usual_total"),
             "Threshold set by %s; the usual total is %.0f",

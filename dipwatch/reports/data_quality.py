@@ -9,6 +9,7 @@ from dipwatch.functions.times import HOURS_PER_DAY, check_time, hours_seen, utc_
 from dipwatch.operators.calendar import present_days
 from dipwatch.operators.checks import with_thresholds
 from dipwatch.operators.matching import identified, matches
+from dipwatch.operators.totals import count_per_monitor, impressions_where
 from dipwatch.settings import TRAFFIC_DIMENSIONS
 from dipwatch.sources.lake import Lake
 
@@ -42,12 +43,11 @@ def late_arrival_impact(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("event_date", utc_date("event_at"))
         .withColumn("by_noon", F.col("received_at") < check_time("event_date"))
     )
+    impression = ["event_date", "browser_version", "page_view_id"]
     totals = (
-        matches(timed, lake.monitors)
-        .groupBy("monitor_id", "event_date", "browser_version", "page_view_id")
-        .agg(F.bool_or("by_noon").alias("by_noon"))
+        count_per_monitor(matches(timed, lake.monitors), impression, ["event_date"], flags=["by_noon"])
         .groupBy("monitor_id", "event_date")
-        .agg(F.count_if("by_noon").alias("noon_total"), F.count("*").alias("final_total"))
+        .agg(impressions_where(F.col("by_noon")).alias("noon_total"), F.sum("impressions").alias("final_total"))
     )
     premature = failed_checks(F.col("noon_total"), "thresholds") - failed_checks(F.col("final_total"), "thresholds")
     return with_thresholds(totals, lake.monitors).select(*totals.columns, premature.alias("premature_alerts"))

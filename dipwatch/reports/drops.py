@@ -3,12 +3,12 @@
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import WEEK
 from dipwatch.operators.matching import matches
+from dipwatch.operators.totals import impressions_where
 from dipwatch.settings import REPORT_DAY, TRAFFIC_DIMENSIONS
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.scratch import materialize
@@ -16,16 +16,13 @@ from dipwatch.sources.scratch import materialize
 
 def weekly_loss(lake: Lake, day: date, *keys: str) -> DataFrame:
     """Per monitor and keys, the distinct pageviews a week before the day and on it, and the ``loss`` between."""
-    is_now, impressions = F.col("received_date") == day, F.col("impressions")
+    is_now = F.col("received_date") == day
     return (
         matches(lake.pageviews_on(day - timedelta(days=WEEK), day), lake.monitors)
         .groupBy("monitor_id", "received_date", *keys)
         .agg(F.count_distinct("page_view_id").alias("impressions"))
         .groupBy("monitor_id", *keys)
-        .agg(
-            or_zero(F.sum(F.when(~is_now, impressions))).alias("impressions_before"),
-            or_zero(F.sum(F.when(is_now, impressions))).alias("impressions_now"),
-        )
+        .agg(impressions_where(~is_now).alias("impressions_before"), impressions_where(is_now).alias("impressions_now"))
         .withColumn("loss", F.col("impressions_before") - F.col("impressions_now"))
     )
 
@@ -52,13 +49,9 @@ def drop_drilldown(spark: SparkSession, root: str, *, day: date = REPORT_DAY, sl
     cells = materialize(cells.select("monitor_id", *TRAFFIC_DIMENSIONS, "loss"), "cells")
     picks = []
     for number in range(1, slices + 1):
-        made = Observation()
-        pick = materialize(_worst_slices(cells).observe(made, F.count("*").alias("picks")), "picks")
-        picks.append(pick.select("monitor_id", F.lit(number).alias("round_no"), "dimension_name", "slice_value", "loss"))
-        if not made.get["picks"]:
-            break
-        cells = _outside(cells, pick)
-    return reduce(DataFrame.union, picks)
+        picks.append(materialize(_worst_slices(cells).withColumn("round_no", F.lit(number)), "picks"))
+        cells = _outside(cells, picks[-1])
+    return reduce(DataFrame.union, picks).select("monitor_id", "round_no", "dimension_name", "slice_value", "loss")
 
 
 def _worst_slices(cells: DataFrame) -> DataFrame:

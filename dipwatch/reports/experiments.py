@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dipwatch.operators.matching import identified
@@ -42,22 +42,22 @@ def experiment_variant_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_test_combinations(spark: SparkSession, root: str, *, one_in: int = 1000) -> DataFrame:
     """Find every set of two or more experiments that share one pageview in ``one_in``, and at least two."""
-    sizes, is_shared = Observation(), F.array_size("items") > 1
-    baskets = (
+    baskets = materialize(
         identified(Lake(spark, root).pageviews)
         .select("page_view_id", F.explode_outer("ab_tests.name").alias("name"))
         .groupBy("page_view_id")
         .agg(F.collect_set("name").alias("items"))
-        .observe(sizes, F.count("*").alias("pageviews"), F.count_if(is_shared).alias("shared"))
+        .select("items", F.array_size("items").alias("size")),
+        "baskets",
     )
-    shared = materialize(baskets.where(is_shared).select("items"), "baskets")
-    pageviews, shared_count = sizes.get["pageviews"], sizes.get["shared"]
+    is_shared = F.col("size") > 1
+    pageviews, shared_count = baskets.agg(F.count("*"), F.count_if(is_shared)).first()
     needed = max(2, math.ceil(pageviews / one_in))
     if shared_count < needed:
         return empty_table(spark, "test_names array<string>, pageviews bigint, support double")
     # The miner rounds the share up to a count; aiming half a pageview low keeps that exact in doubles.
-    frequent = FPGrowth(minSupport=(needed - 0.5) / shared_count).fit(shared).freqItemsets
-    return frequent.where(is_shared).select(
+    frequent = FPGrowth(minSupport=(needed - 0.5) / shared_count).fit(baskets.where(is_shared)).freqItemsets
+    return frequent.where(F.array_size("items") > 1).select(
         F.sort_array("items").alias("test_names"),
         F.col("freq").alias("pageviews"),
         (F.col("freq") / pageviews).alias("support"),

@@ -9,6 +9,7 @@ from dipwatch.operators.calendar import for_each
 from dipwatch.operators.elements import with_platforms
 from dipwatch.operators.matching import candidate_records, identified, loose_matches, matches
 from dipwatch.operators.substrings import with_contained
+from dipwatch.operators.totals import count_per_monitor, impressions_where
 from dipwatch.sources.lake import Lake
 
 
@@ -62,12 +63,11 @@ def scope_counts(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
 def monitor_near_misses(spark: SparkSession, root: str) -> DataFrame:
     """Count the pageviews that each monitor misses only through case or padding, the sign of a renamed tag."""
     lake = Lake(spark, root)
+    matched = loose_matches(identified(lake.pageviews), lake.monitors)
     return (
-        loose_matches(identified(lake.pageviews), lake.monitors)
-        .groupBy("monitor_id", "received_date", "page_view_id")
-        .agg(F.bool_or("strict").alias("strict"))
+        count_per_monitor(matched, ["received_date", "page_view_id"], ["received_date"], flags=["strict"])
         .groupBy("monitor_id", "received_date")
-        .agg(F.count_if("strict").alias("strict_ids"), F.count("*").alias("loose_ids"))
+        .agg(impressions_where(F.col("strict")).alias("strict_ids"), F.sum("impressions").alias("loose_ids"))
         .withColumn("missed_ids", F.col("loose_ids") - F.col("strict_ids"))
     )
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dipwatch.sources.outputs import partition_writer
+from dipwatch.sources.outputs import gathered, partition_writer
 
 _DIALECT = {
     "header": True,
@@ -21,7 +21,7 @@ _DIALECT = {
 
 def write_csv_days(counts: DataFrame, path: str, day: str) -> None:
     """Write a table of counts as one folder per ``day``, replacing only the days that it has rows for."""
-    partition_writer(counts, day, summary=True).options(**_DIALECT).csv(path)
+    partition_writer(gathered(counts, day, summary=True), day).options(**_DIALECT).csv(path)
 
 
 def read_csv_days(spark: SparkSession, path: str, schema: str) -> DataFrame:

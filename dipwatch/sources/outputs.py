@@ -38,15 +38,14 @@ def gathered(rows: DataFrame, column: str, *, summary: bool = False) -> DataFram
     return rows.hint("rebalance", column)
 
 
-def partition_writer(rows: DataFrame, column: str, *, summary: bool = False) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that replaces the partitions the rows fall in and leaves all others alone."""
-    writer = gathered(rows, column, summary=summary).write
-    return writer.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, *, summary: bool = False) -> DataFrame:
     """Replace the partitions that the rows fall in, and return the whole table."""
-    partition_writer(rows, column, summary=summary).parquet(path)
+    partition_writer(gathered(rows, column, summary=summary), column).parquet(path)
     return read_back(rows, path)
 
 

@@ -52,7 +52,7 @@ def _count_unseen(
     """Note a batch's pageviews as seen. Return partial counts of the new ``impressions``, and the days touched."""
     added = tables.append(seen, pack(rows, number, [name for name in seen.columns if name not in ("word", "bits")]))
     earlier = added.earlier.join(added.rows, "page_view_id", "left_semi")
-    return tally(unseen(added.rows, earlier), number, keys, "impressions"), added.days
+    return tally(unseen(added.rows, earlier), number, keys), added.days
 
 
 def stream_daily_totals(

@@ -12,6 +12,7 @@ from dipwatch.operators.as_of import join_as_of
 from dipwatch.operators.checks import alert_rows
 from dipwatch.operators.executions import with_stored_total
 from dipwatch.operators.requests import MALFORMED, OK, UNKNOWN_FEATURE, UNKNOWN_PLATFORM, validate
+from dipwatch.operators.skew import narrowed
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import append_new, read_output, write_together
 from dipwatch.sources.scratch import cached, scratch_dir
@@ -67,17 +68,16 @@ def decide(validated: DataFrame, states: DataFrame, result_rows: DataFrame) -> D
     """Add to each validated message its ``outcome`` and, where they apply, ``total`` and ``alert_target``."""
     verdict, state, total = F.col("verdict"), F.col("entry.run_state"), F.col("total")
     is_refused = verdict.isin(MALFORMED, UNKNOWN_FEATURE, UNKNOWN_PLATFORM)
-    accepted = validated.where(~is_refused)
-    executions = accepted.select("execution_id").distinct()
+    states, result_rows = narrowed(validated, "execution_id", states, result_rows)
     with_state = join_as_of(
-        accepted,
-        states.join(executions, "execution_id", "left_semi"),
+        validated.where(~is_refused),
+        states,
         key="execution_id",
         probe_time="due_at",
         entry_time="changed_at",
         entry=log_entry(),
     )
-    looked_up = with_stored_total(with_state, result_rows.join(executions, "execution_id", "left_semi"))
+    looked_up = with_stored_total(with_state, result_rows)
     outcome = (
         F.when(verdict == MALFORMED, DROPPED)
         .when(is_refused, ERROR)

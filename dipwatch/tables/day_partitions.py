@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import received_between
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.outputs import partition_writer
+from dipwatch.sources.outputs import gathered, partition_writer
 from dipwatch.sources.schemas import MONITORED_FIELDS, schema_faults
 from dipwatch.sources.scratch import scratch_dir
 
@@ -24,6 +24,7 @@ def pageview_day_partitions(
     *,
     first_day: date | None = None,
     last_day: date | None = None,
+    regroup: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Copy pageviews unchanged into a table partitioned by day, and profile each copied day as read back.
@@ -31,7 +32,7 @@ def pageview_day_partitions(
     A day that is loaded again is replaced, and no other. The output folder can serve as any job's root.
     """
     output = output or scratch_dir(spark, "days")
-    write_days(received_between(Lake(spark, root).read_as_stored("pageview"), first_day, last_day), output)
+    write_days(received_between(Lake(spark, root).read_as_stored("pageview"), first_day, last_day), output, regroup)
     # The length of an array is that of any one of its fields, and these are the cheapest to read.
     tests, events = F.array_size("ab_tests.completed"), F.array_size("component_events.action")
     return (
@@ -47,12 +48,17 @@ def pageview_day_partitions(
     )
 
 
-def write_days(pageviews: DataFrame, root: str) -> None:
-    """Replace the days that the pageviews fall on. Input on which monitors would count nothing is refused."""
+def write_days(pageviews: DataFrame, root: str, regroup: bool = False) -> None:
+    """Replace the days that the pageviews fall on. Input on which monitors would count nothing is refused.
+
+    The collector's files hold few days each, so they are split where they lie, without a shuffle. For input in
+    which every file spans many days, ``regroup`` shuffles the rows by day first and so avoids small files.
+    """
     faults = schema_faults(pageviews.schema, StructType.fromDDL(MONITORED_FIELDS))
     if faults:
         raise UnusableTableError(f"Monitors can't run on these pageviews: {'; '.join(faults)}")
-    partition_writer(pageviews, "received_date").parquet(f"{root}/pageview.parquet")
+    rows = gathered(pageviews, "received_date") if regroup else pageviews
+    partition_writer(rows, "received_date").parquet(f"{root}/pageview.parquet")
 
 
 def read_days(spark: SparkSession, root: str, first_day: date | None, last_day: date | None) -> DataFrame:

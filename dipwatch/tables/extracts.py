@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from dipwatch.operators.calendar import received_between
 from dipwatch.operators.elements import component_views
 from dipwatch.operators.matching import identified, matches, matching_records
-from dipwatch.operators.packing import pack, tally
-from dipwatch.operators.totals import IMPRESSION, count_by_version, with_total
+from dipwatch.operators.totals import IMPRESSION, count_by_version, count_per_monitor, with_total
 from dipwatch.sources.csv_files import read_csv_days, write_csv_days
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import replace_partitions, replace_table
@@ -70,6 +69,5 @@ def sampled_monitor_preview(
 
 def estimate_totals(sample: DataFrame, monitors: DataFrame, one_in: int) -> DataFrame:
     """Each monitor's ``estimated_total`` over all days. Call it with draft rules to try them on a stored sample."""
-    counts = tally(pack(matches(sample, monitors), "monitor_id", IMPRESSION), "monitor_id", [], "impressions")
-    totals = with_total(monitors, counts, "monitor_id")
+    totals = with_total(monitors, count_per_monitor(matches(sample, monitors), IMPRESSION, []), "monitor_id")
     return totals.select("monitor_id", (F.col("total") * one_in).alias("estimated_total"))
