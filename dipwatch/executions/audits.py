@@ -11,6 +11,7 @@ from dipwatch.operators.catalogue import PAIR, listed_pairs
 from dipwatch.operators.executions import latest_states
 from dipwatch.operators.ranks import values_at_ranks
 from dipwatch.operators.requests import REQUEST, requests
+from dipwatch.operators.skew import hot_keys, salted_join
 from dipwatch.settings import PRODUCTION
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.scratch import materialize
@@ -71,32 +72,25 @@ def request_polling_audit(spark: SparkSession, root: str, *, queue_root: str | N
     A delivery checks an execution if it is due once the execution has first reached a final state.
     """
     lake = Lake(spark, root, queue_root)
-    ended_at = F.when(has_ended(F.col("run_state")), F.col("changed_at"))
-    logged = lake.states.groupBy("execution_id").agg(F.min(ended_at).alias("finished_at"))
-    # Grouping by a renamed key makes Spark shuffle partial sums after the join, rather than keep the join's
-    # partitioning. That leaves it free to split the messages of a much polled execution over many tasks.
-    polled = (
-        requests(lake.messages)
-        .groupBy("message_id", F.col("execution_id").alias("requested_id"), "due_at")
-        .agg(F.count("*").alias("copies"))
-        .join(logged, F.col("requested_id") == F.col("execution_id"), "left")
-        .groupBy(F.coalesce("requested_id", "execution_id").alias("execution_id"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("copies").alias("deliveries"),
-            F.sum(F.when(F.col("due_at") >= F.col("finished_at"), F.col("copies"))).alias("checks"),
-        )
-    )
+    finished_at = F.min(F.when(has_ended(F.col("run_state")), F.col("changed_at"))).alias("finished_at")
+    logged = lake.states.groupBy("execution_id").agg(finished_at, F.count("*").alias("entries"))
+    copies = requests(lake.messages).groupBy("message_id", "execution_id", "due_at").agg(F.count("*").alias("copies"))
+    messages = materialize(copies, "messages")
     verdict = (
         F.when(F.col("messages") == 0, "never_queued")
-        .when(F.col("is_logged").isNull(), "unknown_execution")
+        .when(F.col("entries").isNull(), "unknown_execution")
         .when(F.col("finished_at").isNull(), "unfinished")
         .when(F.col("checks") == 0, "lost")
         .when(F.col("checks") == 1, "checked_once")
         .otherwise("checked_again")
     )
     return (
-        polled.join(logged.withColumn("is_logged", F.lit(True)), "execution_id", "full")
-        .fillna(0, ["messages", "deliveries", "checks"])
+        salted_join(messages, logged, "execution_id", hot_keys(messages, "execution_id"), "full")
+        .groupBy("execution_id", "finished_at", "entries")
+        .agg(
+            F.count("message_id").alias("messages"),
+            or_zero(F.sum("copies")).alias("deliveries"),
+            or_zero(F.sum(F.when(F.col("due_at") >= F.col("finished_at"), F.col("copies")))).alias("checks"),
+        )
         .select("execution_id", "messages", "deliveries", "finished_at", "checks", verdict.alias("verdict"))
     )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.operators.skew import hot_keys, salted_left_join
+from dipwatch.operators.skew import hot_keys, salted_join
 from dipwatch.sources.scratch import materialize
 
 # Once the table is this small it is broadcast, and a pass can make several jumps for the price of one.
@@ -60,7 +60,7 @@ def _advance(stretches: DataFrame, size: int) -> DataFrame:
     )
     ahead = stretches.select(F.col("node").alias("target"), *(F.col(name).alias(f"next_{name}") for name in _STRETCH))
     if size > BROADCAST_BYTES:
-        return _joined_up(salted_left_join(_aimed(needed), ahead, "target", hot_keys(stretches, "parent"), "node"))
+        return _joined_up(salted_join(_aimed(needed), ahead, "target", hot_keys(stretches, "parent")))
     for _ in range(_BROADCAST_JUMPS):
         needed = _joined_up(_aimed(needed).join(F.broadcast(ahead), "target", "left"))
     return needed

@@ -1,10 +1,13 @@
 """Query executions: their state log, and the text rows of their stored results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import or_zero
 from dipwatch.functions.run_states import log_entry
+from dipwatch.operators.skew import salted_join
 
 # A stored count is an optional sign and ASCII digits; a cast alone would also accept blanks around them.
 _COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -45,8 +48,11 @@ def typed_rows(result_rows: DataFrame) -> DataFrame:
     return typed.withColumn("is_bad", is_data & F.col("impressions").isNull())
 
 
-def with_stored_total(executions: DataFrame, result_rows: DataFrame) -> DataFrame:
-    """Add each execution's stored ``total``: 0 without data rows, and null if a bad row makes it unreadable."""
+def with_stored_total(executions: DataFrame, result_rows: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+    """Add each execution's stored ``total``: 0 without data rows, and null if ``bad_rows`` make it unreadable.
+
+    Name as ``hot`` the executions that occur in very many of the rows.
+    """
     sums = (
         typed_rows(result_rows)
         .where("is_data")
@@ -56,4 +62,4 @@ def with_stored_total(executions: DataFrame, result_rows: DataFrame) -> DataFram
         .agg(F.sum("impressions").alias("total"), F.count_if("is_bad").alias("bad_rows"))
     )
     total = F.when(or_zero("bad_rows") == 0, or_zero("total"))
-    return executions.join(sums, "execution_id", "left").withColumn("total", total)
+    return salted_join(executions, sums, "execution_id", hot).withColumn("total", total)

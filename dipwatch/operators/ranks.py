@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import floor_div
+from dipwatch.sources.scratch import materialize
 
 
 def values_at_ranks(
@@ -21,7 +22,8 @@ def values_at_ranks(
     ``rank``. The result has one row per group and wanted rank, with the columns that ``with_ranks`` added;
     the value is null if the group is too small. Keys and values must not be null.
 
-    A histogram shows which bucket each rank falls in, and only that bucket's distinct values are sorted.
+    The rows are read twice and never shuffled as a whole. A histogram shows which bucket each rank falls in; it is
+    stored, so that Spark knows its size and can broadcast it. Only those buckets' distinct values are then sorted.
     """
     bucketed = rows.select(*keys, value, floor_div(F.col(value), bucket_width).alias("bucket"))
     group = Window.partitionBy(*keys)
@@ -35,11 +37,12 @@ def values_at_ranks(
             }
         )
     )
-    targets = (
+    targets = materialize(
         with_ranks(histogram)
         .withColumn("place", F.least("rank", "size") - F.col("before"))
         .where(F.col("place").between(1, F.col("held")))
-        .drop("before", "held")
+        .drop("before", "held"),
+        "ranks",
     )
     reached = F.sum("held").over(Window.partitionBy(*targets.columns).orderBy(value))
     return (

@@ -1,13 +1,16 @@
 """Lookups in which one key may have a large share of the rows.
 
-``hot_keys`` and ``narrowed`` run a small job on their first argument, which should therefore be stored or cached.
+Spark splits a skewed join by itself only if both sides come straight from a shuffle, which a lookup table that
+was just aggregated by the key does not. ``hot_keys`` and ``narrowed`` run a small job on their first argument,
+which should therefore be stored or cached.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has this many rows. The sketch names only so many keys; any other has under 1% of the rows,
-# and is left to Spark's own splitting of skewed partitions.
+# A key is hot if it has this many rows. The sketch names only so many keys; any other has at most 1% of the rows.
 HOT_ROWS = 50_000
 _HOT_KEYS = 100
 _SALTS = 1024
@@ -22,17 +25,18 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [leader["item"] for leader in leaders if leader["item"] is not None and leader["count"] >= HOT_ROWS]
 
 
-def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: str) -> DataFrame:
-    """Left-join the rows to a table that is unique by key, spreading each ``hot`` key's rows by ``spread_by``.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
+    """Join distinct rows to a table that is unique by key, spreading each ``hot`` key's rows over many tasks.
 
-    Only the lookup rows of hot keys are copied, so without skew this is a plain join.
+    Only the lookup rows of hot keys are copied, so without skew this is a plain join. In a full join, the copies
+    that meet no row are kept like any other unmatched lookup row.
     """
     if not hot:
-        return rows.join(lookup, key, "left")
-    is_hot = F.col(key).isin(hot)
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0))
+        return rows.join(lookup, key, how)
+    is_hot = F.col(key).isin(*hot)
+    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))).otherwise(0))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
 def narrowed(wanted: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:

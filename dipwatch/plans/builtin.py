@@ -56,11 +56,10 @@ BUILT_IN = (OLGIL_EPIC_IOS, OLGIL_EPIC_ANDROID, BRAZE_EPIC_IOS, BRAZE_EPIC_ANDRO
 
 
 def _signals_for(pageviews: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:
-    return signals(
-        pageviews,
-        tests=any(monitor.test_text is not None for monitor in monitors),
-        events=any(monitor.component_type is not None for monitor in monitors),
-    )
+    """The ``signals``, with nulls in place of the columns that none of the monitors needs, so they aren't read."""
+    users = {"path": "skip_text", "ab_tests": "test_text", "component_events": "component_type"}
+    unused = (name for name, field in users.items() if all(getattr(monitor, field) is None for monitor in monitors))
+    return signals(pageviews.withColumns({name: F.when(F.lit(False), F.col(name)) for name in unused}))
 
 
 def tag_matches(pageviews: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:

@@ -32,10 +32,14 @@ def run_stream(
 
 
 def merge_stream(rows: DataFrame, merge: Merge, output: str, pace: Pace, mode: str = "append") -> Store:
-    """Merge each batch exactly once into the store at ``output``."""
+    """Merge each batch into the store at ``output``, with the effect of merging it exactly once.
+
+    A batch of appended rows is skipped if the store has it already. In the other modes Spark needs every batch to
+    be read, since that is what saves its state. Those batches hold running figures, which are safe to merge again.
+    """
 
     def commit(batch: DataFrame, number: int) -> None:
-        Store(batch.sparkSession, output).commit(merge, batch, "stream", number)
+        Store(batch.sparkSession, output).commit(merge, batch, "stream" if mode == "append" else None, number)
 
     run_stream(rows, commit, output, pace, mode)
     return Store(rows.sparkSession, output)

@@ -12,7 +12,7 @@ from dipwatch.operators.as_of import join_as_of
 from dipwatch.operators.checks import alert_rows
 from dipwatch.operators.executions import with_stored_total
 from dipwatch.operators.requests import MALFORMED, OK, UNKNOWN_FEATURE, UNKNOWN_PLATFORM, validate
-from dipwatch.operators.skew import narrowed
+from dipwatch.operators.skew import hot_keys, narrowed
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import append_new, read_output, write_together
 from dipwatch.sources.scratch import cached, scratch_dir
@@ -77,7 +77,7 @@ def decide(validated: DataFrame, states: DataFrame, result_rows: DataFrame) -> D
         entry_time="changed_at",
         entry=log_entry(),
     )
-    looked_up = with_stored_total(with_state, result_rows)
+    looked_up = with_stored_total(with_state, result_rows, hot_keys(validated, "execution_id"))
     outcome = (
         F.when(verdict == MALFORMED, DROPPED)
         .when(is_refused, ERROR)

@@ -29,7 +29,7 @@ NO_REQUESTS = [
     SOUND + SOUND,
     f"[{SOUND}]",
     json.dumps(SOUND),
-    "﻿" + SOUND,
+    "\N{BYTE ORDER MARK}" + SOUND,
     "/* note */" + SOUND,
     SOUND.replace('"', "'"),
     SOUND.replace("featureId", "featureid"),
@@ -43,7 +43,7 @@ NO_REQUESTS = [
 ]
 REQUESTS = {
     f" \r\n{SOUND}\t": "e1",
-    SOUND.replace("e1", r"e\n\"").replace("featureId", r"featureId"): 'e\n"',
+    SOUND.replace("e1", r"e\n\"").replace("featureId", r"feature\u0049d"): 'e\n"',
     SOUND.replace('"e1"', '"e1", "more": [1e999, {"queryExecutionId": 2}], "QueryExecutionId": 3'): "e1",
     request(""): "",
     request("null"): "null",

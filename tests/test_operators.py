@@ -130,7 +130,7 @@ def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(120_000).withColumn("key", F.greatest(F.col("id") - 60_000, F.lit(0)))
     lookup = spark.range(50_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
-    joined = skew.salted_left_join(rows, lookup, "key", skew.hot_keys(rows, "key"), "id")
+    joined = skew.salted_join(rows, lookup, "key", skew.hot_keys(rows, "key"))
     by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.sum("found"))
     _, sizes, found = zip(*values(by_task))
     assert (sum(sizes), sum(found)) == (120_000, 110_000)

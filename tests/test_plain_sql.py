@@ -1,30 +1,47 @@
 """Every exact job against its plain SQL: on ordinary tables, on very odd ones, and before any traffic."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dipwatch.jobs import JOBS
-from dipwatch.sql import statement_path
-from tests.compare import assert_matches_sql
-
-each_exact_job = pytest.mark.parametrize("job", [job for job in JOBS if statement_path(job).exists()])
-
-
-@each_exact_job
-def test_ordinary_tables(spark, job, sample_root, capsys):
-    result = job(spark, sample_root)
-    assert_matches_sql(result.drop("error_text"), job, sample_root)
+from dipwatch.sql import plain_sql, statement_path
+from tests.compare import assert_same_rows, spark_rows, sql_rows
+
+# Each set of tables with the session settings it is tried under. No result may depend on them.
+CASES = {
+    "sample_root": {},
+    "odd_root": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "idle_root": {},
+}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected cases, started side by side because one small job leaves most cores idle."""
+
+    def run(job, root, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = job(session, root).drop("error_text")
+        return result, spark_rows(result), sql_rows(root, plain_sql(job))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (job, tables): pool.submit(run, job, request.getfixturevalue(tables), CASES[tables])
+        for job, tables in ((case["job"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", CASES)
+@pytest.mark.parametrize("job", [job for job in JOBS if statement_path(job).exists()])
+def test_job_agrees_with_its_sql(runs, job, tables, capsys):
+    result, actual, expected = runs.pop((job, tables)).result()
+    assert_same_rows(actual, expected)
 
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
-
-
-@each_exact_job
-def test_odd_tables_in_another_time_zone_and_without_automatic_broadcasts(spark, configure, job, odd_root):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(job(spark, odd_root).drop("error_text"), job, odd_root)
-
-
-@each_exact_job
-def test_no_traffic_yet(spark, job, idle_root):
-    assert_matches_sql(job(spark, idle_root).drop("error_text"), job, idle_root)

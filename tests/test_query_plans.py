@@ -6,13 +6,16 @@ import pytest
 
 from dipwatch import Lake
 from dipwatch.executions.audits import request_polling_audit
+from dipwatch.operators import skew
 from dipwatch.operators.matching import matches
-from dipwatch.operators.requests import requests
+from dipwatch.operators.requests import requests, validate
 from dipwatch.operators.totals import count_by_version
 from dipwatch.plans.builtin import braze_epic_ios, builtin_monitor_counts
 from dipwatch.reports.totals import top_impression_paths
+from dipwatch.streaming.worker import decide, worker_queue_run
 from dipwatch.tables.day_partitions import write_days
-from tests.lakes import DAY, at, message, request, state, write_lake
+from tests.compare import assert_matches_sql
+from tests.lakes import DAY
 
 
 @pytest.fixture
@@ -67,18 +70,14 @@ def test_a_body_is_parsed_once_whatever_is_asked_of_it(spark, sample_root, final
     assert final_plan(chosen).count("parseJson") == 1
 
 
-def test_the_messages_of_a_much_polled_execution_are_split_over_tasks(spark, make_lake, configure, final_plan):
-    root = make_lake(execution_states=[state(1, "hot", "RUNNING")])
-    for file in range(4):
-        numbers = range(file * 1000, (file + 1) * 1000)
-        write_lake(root, queue_messages=[message(no, request("hot"), sent_at=at(seconds=no)) for no in numbers])
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-        }
-    )
-    assert "skew=true" in final_plan(request_polling_audit(spark, root))
+def test_the_messages_of_a_much_polled_execution_are_split_over_tasks(
+    spark, odd_root, configure, final_plan, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    lake = Lake(spark, odd_root)
+    decisions = decide(validate(lake.messages, lake.features, lake.monitors), lake.states, lake.result_rows)
+    for result in (request_polling_audit(spark, odd_root), decisions):
+        assert re.search(r"hashpartitioning\(execution_id#\d+, salt", final_plan(result))
+    for job in (request_polling_audit, worker_queue_run):
+        assert_matches_sql(job(spark, odd_root), job, odd_root)

@@ -56,7 +56,7 @@ def test_writing_a_day_again_replaces_just_that_day(spark, make_lake, output, jo
 
 def test_any_text_survives_the_result_files(spark, make_lake, output):
     # Awkward texts made up for the test.
-    pieces = ["", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\0", "﻿", " ", "\U0001f600", "null"]
+    pieces = ["", " ", ",", '"', "'", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "\u2028", "\U0001f600", "null"]
     texts = {"".join(parts) for parts in itertools.product(pieces, repeat=3)} | {"browser_version", "x" * 100_000}
     rows = [pageview("a", browser_version=text, component_events=[event(text)]) for text in texts]
     root = make_lake(pageview=[*rows, pageview("a", browser_version=None)])
