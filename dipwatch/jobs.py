@@ -26,7 +26,12 @@ from dipwatch.plans.builtin import (
     olgil_epic_ios,
     write_builtin_catalogue,
 )
-from dipwatch.plans.catalogue import catalogue_monitoring_run, catalogue_validation, check_summary_messages
+from dipwatch.plans.catalogue import (
+    catalogue_monitoring_run,
+    catalogue_validation,
+    check_history,
+    check_summary_messages,
+)
 from dipwatch.plans.custom import custom_monitors_isolated
 from dipwatch.plans.daily import daily_alert_preview, daily_monitoring_run, run_daily
 from dipwatch.plans.scheduler import scheduler_dry_run, scheduler_start_queries
@@ -84,6 +89,7 @@ JOBS: tuple[Job, ...] = (
     olgil_banner_ios,
     catalogue_monitoring_run,
     catalogue_validation,
+    check_history,
     check_summary_messages,
     custom_monitors_isolated,
     run_daily,

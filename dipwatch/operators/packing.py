@@ -29,29 +29,29 @@ def pack(rows: DataFrame, number: str, keys: Sequence[str], flags: Sequence[str]
     )
 
 
-def tally(packed: DataFrame, number: str, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
-    """Count the packed rows per ``number``, keys and flags, as partial ``impressions`` for the caller to sum.
-
-    Rows with the same bits are counted together, so only the distinct patterns are unpacked.
-    """
+def unpack(packed: DataFrame, number: str, flags: Sequence[str] = ()) -> DataFrame:
+    """Each packed row once per ``number`` that it holds, with that number's flags."""
 
     def is_set(bits: str) -> Column:
         return F.bit_get(bits, "place") == 1
 
+    highest_place = F.octet_length(F.bin("bits")) - 1
     return (
-        packed.groupBy(*keys, "word", "bits", *flags)
-        .agg(F.count("*").alias("impressions"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_SIZE - 1))))
+        packed.withColumn("place", F.explode(F.sequence(F.lit(0), highest_place)))
         .where(is_set("bits"))
-        .select(
-            (F.col("word") * _WORD_SIZE + F.col("place")).alias(number),
-            *keys,
-            *(is_set(flag).alias(flag) for flag in flags),
-            "impressions",
-        )
+        .withColumns({number: F.col("word") * _WORD_SIZE + F.col("place"), **{flag: is_set(flag) for flag in flags}})
+        .drop("word", "bits", "place")
     )
 
 
+def tally(packed: DataFrame, number: str, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """Count the packed rows per ``number``, keys and flags, as partial ``impressions`` for the caller to sum.
+
+    Rows with the same bits are counted together, so only the distinct patterns are unpacked.
+    """
+    return unpack(packed.groupBy(*keys, "word", "bits", *flags).agg(F.count("*").alias("impressions")), number, flags)
+
+
 def unseen(packed: DataFrame, earlier: DataFrame) -> DataFrame:
     """The packed rows without the bits that any earlier row with the same keys has."""
     keys = [name for name in packed.columns if name != "bits"]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipwatch.sources.literals import literal_table
+
 # Up to this many distinct needles are written into the plan.
 INLINE_LIMIT = 64
 
@@ -25,3 +27,10 @@ def with_contained(rows: DataFrame, text: str, needles: DataFrame, needle: str)
             .drop("initial")
         )
     return candidates.where(F.col(text).contains(F.col(needle)))
+
+
+def with_contained_or_empty(rows: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
+    """Like ``with_contained``, but every row also comes once with the empty needle, even if its text is null."""
+    with_empty = needles.select(needle).union(literal_table(rows.sparkSession, [{needle: ""}], f"{needle} string"))
+    filled = rows.withColumn("haystack", F.coalesce(text, F.lit("")))
+    return with_contained(filled, "haystack", with_empty, needle).drop("haystack")

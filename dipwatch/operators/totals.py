@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import all_days, for_each
 from dipwatch.operators.matching import identified, matches
-from dipwatch.operators.packing import pack, tally
+from dipwatch.operators.packing import pack, tally, unpack
 
 # What makes one impression of a monitor.
 IMPRESSION = ("received_date", "browser_version", "page_view_id")
@@ -24,6 +24,11 @@ def count_by_version(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, "browser_version").agg(F.count_distinct("page_view_id").alias("impressions"))
 
 
+def distinct_per_monitor(matched: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of ``monitor_id`` and the columns, shuffling each once for all its monitors."""
+    return unpack(pack(matched, "monitor_id", columns), "monitor_id")
+
+
 def count_per_monitor(
     matched: DataFrame, distinct: Sequence[str], keys: Sequence[str], flags: Sequence[str] = ()
 ) -> DataFrame:

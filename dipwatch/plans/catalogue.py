@@ -57,6 +57,14 @@ def catalogue_validation(spark: SparkSession, root: str) -> DataFrame:
     return catalogue_problems(lake.features, lake.monitors)
 
 
+def check_history(spark: SparkSession, root: str, *, failed_only: bool = False) -> DataFrame:
+    """Give the result of every check on every day, with its distance from the threshold in figures and words."""
+    lake = Lake(spark, root)
+    totals = with_thresholds(daily_totals(lake.pageviews, lake.monitors), lake.monitors)
+    results = check_results(totals, "monitor_id", "check_date")
+    return results.where(~F.col("acceptable")) if failed_only else results
+
+
 def check_summary_messages(spark: SparkSession, root: str) -> DataFrame:
     """Word the message of every monitor for every day: its failed checks, or all of them if none failed."""
     lake = Lake(spark, root)

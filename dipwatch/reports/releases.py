@@ -70,18 +70,18 @@ def version_adoption(spark: SparkSession, root: str) -> DataFrame:
     Releases are numbered in time order, so the lag is the newest number at that moment less the version's own.
     """
     releases, pageviews = _on_platforms(Lake(spark, root))
-    timeline = Window.partitionBy("platform_id").orderBy("released_at")
-    # An era runs from one release to the next. The one before a platform's first release has no start.
-    eras = (
-        releases.unionByName(releases.select("platform_id", "device_text").distinct(), allowMissingColumns=True)
-        .withColumn("newest", F.count("released_at").over(timeline))
-        .withColumn("replaced_at", F.lead("released_at").over(timeline))
-    )
-    own_numbers = eras.groupBy("platform_id", "browser_version").agg(F.min("newest").alias("own"))
+    eras = _eras(releases)
     arrival, start, end = F.col("received_at"), F.col("released_at"), F.col("replaced_at")
+    # Rows meet only the eras of their day. All days before the first release count as its day, and so for the last.
+    spans = eras.groupBy("platform_id", "device_text").agg(F.min(start).alias("first"), F.max(start).alias("last"))
+    days = F.sequence(utc_date(F.coalesce(start, end)), utc_date(F.coalesce(end, start)))
+    era_days = eras.select("platform_id", "newest", start, end, F.explode(days).alias("day"))
+    own_numbers = eras.groupBy("platform_id", "browser_version").agg(F.min("newest").alias("own"))
     behind = F.greatest("newest", "own") - F.col("own")
     counts = (
-        pageviews.join(eras.drop("browser_version"), "device_text")
+        pageviews.join(spans, "device_text")
+        .withColumn("day", utc_date(F.least(F.greatest(arrival, "first"), "last")))
+        .join(era_days, ["platform_id", "day"])
         .where((start.isNull() | (start <= arrival)) & (end.isNull() | (arrival < end)))
         .join(own_numbers, ["platform_id", "browser_version"], "left")
         .groupBy("platform_id", "received_date", behind.cast("int").alias("releases_behind"))
@@ -89,3 +89,12 @@ def version_adoption(spark: SparkSession, root: str) -> DataFrame:
     )
     traffic = F.sum("pageviews").over(Window.partitionBy("platform_id", "received_date"))
     return counts.withColumn("traffic_share", F.col("pageviews") / traffic)
+
+
+def _eras(releases: DataFrame) -> DataFrame:
+    """Each release with its number, ``newest``, and when it was replaced; and per platform the time before any."""
+    timeline = Window.partitionBy("platform_id").orderBy("released_at")
+    before_any = releases.select("platform_id", "device_text").distinct()
+    return releases.unionByName(before_any, allowMissingColumns=True).withColumns(
+        {"newest": F.count("released_at").over(timeline), "replaced_at": F.lead("released_at").over(timeline)}
+    )

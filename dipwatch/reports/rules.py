@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import or_zero
 from dipwatch.functions.rules import any_elements_fit, one_element_fits
-from dipwatch.operators.calendar import for_each
+from dipwatch.operators.calendar import for_each, present_days
 from dipwatch.operators.elements import with_platforms
 from dipwatch.operators.matching import candidate_records, identified, loose_matches, matches
-from dipwatch.operators.substrings import with_contained
+from dipwatch.operators.substrings import with_contained_or_empty
 from dipwatch.operators.totals import count_per_monitor, impressions_where
 from dipwatch.sources.lake import Lake
+from dipwatch.sources.scratch import materialize
+
+# Where a pageview names each kind of thing that can be watched.
+_SIGNAL_NAMES = {"test": "ab_tests.name", "component": "component_events.component.type"}
 
 
 def monitor_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -32,30 +36,30 @@ def monitor_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
 def scope_counts(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
     """Per monitor and received date, all rows, those on its devices, and those also on its paths.
 
-    Rows are counted by device type before they meet the monitors, which mostly share their few texts.
+    Monitors share their few texts, so rows are counted once per device text and skip text that they contain. The
+    empty text stands for "any", and each monitor then looks up the three counts that concern it.
     """
-    cell = ["received_date", "device_type"]
-    by_device = pageviews.groupBy(*cell).agg(F.count("*").alias("rows"), F.count("path").alias("paths"))
-    by_skip = with_contained(pageviews, "path", monitors, "skip_text").groupBy(*cell, "skip_text").count()
-    by_both = by_device.unionByName(by_skip, allowMissingColumns=True)
-    device_day = Window.partitionBy("received_date", "device_text")
-    scopes = (
-        with_contained(by_both, "device_type", monitors, "device_text")
-        .groupBy("received_date", "device_text", "skip_text")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "paths", "count")))
+    by_device = (
+        with_contained_or_empty(pageviews, "path", monitors, "skip_text")
+        .groupBy("received_date", "device_type", "skip_text")
+        .agg(F.count("*").alias("rows"), F.count("path").alias("paths"))
     )
-    day_sizes = pageviews.groupBy("received_date").agg(F.count("*").alias("day_rows"))
-    days = day_sizes.agg(F.collect_list(F.struct("received_date", "day_rows"))).scalar()
-    grid = for_each(monitors, days, "day").select("monitor_id", "device_text", "skip_text", "day.*")
-    skipped = F.sum("count").over(Window.partitionBy("received_date", "device_text", "skip_text"))
-    device_rows = or_zero(F.sum("rows").over(device_day))
-    path_rows = F.when(F.col("skip_text").isNull(), device_rows).otherwise(
-        or_zero(F.sum("paths").over(device_day)) - or_zero(skipped)
+    counts = materialize(
+        with_contained_or_empty(by_device, "device_type", monitors, "device_text")
+        .groupBy("received_date", "device_text", "skip_text")
+        .agg(F.sum("rows").alias("rows"), F.sum("paths").alias("paths")),
+        "scopes",
     )
+    devices = counts.where(F.col("skip_text") == "").drop("skip_text")
+    days = devices.where(F.col("device_text") == "").select("received_date", F.col("rows").alias("day_rows"))
+    skipped = counts.drop("rows").withColumnRenamed("paths", "skipped")
+    path_rows = F.when(F.col("skip_text").isNull(), F.col("rows")).otherwise(F.col("paths") - or_zero("skipped"))
     return (
-        grid.unionByName(scopes, allowMissingColumns=True)
-        .withColumns({"device_rows": device_rows, "path_rows": path_rows})
-        .where(F.col("monitor_id").isNotNull())
+        for_each(monitors, present_days(days), "received_date")
+        .join(days, "received_date")
+        .join(devices, ["received_date", "device_text"], "left")
+        .join(skipped, ["received_date", "device_text", "skip_text"], "left")
+        .withColumns({"device_rows": or_zero("rows"), "path_rows": or_zero(path_rows)})
         .select("monitor_id", "received_date", "day_rows", "device_rows", "path_rows")
     )
 
@@ -111,15 +115,16 @@ def monitor_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     watched = (
-        lake.monitors.select("platform_id", F.col("test_text").alias("test"), F.col("component_type").alias("component"))
-        .unpivot("platform_id", ["test", "component"], "kind", "text")
+        lake.monitors.withColumnsRenamed({"test_text": "test", "component_type": "component"})
+        .unpivot("platform_id", list(_SIGNAL_NAMES), "kind", "text")
         .groupBy("platform_id", "kind", "text")
         .count()
     )
-    name, text = F.col("signal_name"), F.col("text")
-    watches = F.when(F.col("kind") == "test", name.contains(text)).otherwise(name == text)
+    # A monitor watches the experiments whose name contains its text, but only the component that equals it.
+    watches = (F.col("kind") == "test") | (F.col("signal_name") == F.col("text"))
     return (
-        seen.join(watched, ["platform_id", "kind"], "left")
+        with_contained_or_empty(seen, "signal_name", watched, "text")
+        .join(watched, ["platform_id", "kind", "text"], "left")
         .groupBy(*seen.columns)
         .agg(or_zero(F.sum(F.when(watches, F.col("count")))).alias("watchers"))
     )
@@ -127,8 +132,10 @@ def monitor_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def _named_signals(pageviews: DataFrame) -> DataFrame:
     """Each row once per distinct experiment name and component type in it, as ``kind`` and ``signal_name``."""
-    names = {"test": "ab_tests.name", "component": "component_events.component.type"}
-    kinds = (F.struct(F.lit(kind).alias("kind"), F.array_distinct(field).alias("names")) for kind, field in names.items())
+    kinds = (
+        F.struct(F.lit(kind).alias("kind"), F.array_distinct(field).alias("names"))
+        for kind, field in _SIGNAL_NAMES.items()
+    )
     return (
         pageviews.select("*", F.inline(F.array(*kinds)))
         .withColumn("signal_name", F.explode("names"))

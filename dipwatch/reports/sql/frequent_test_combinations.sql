@@ -8,6 +8,7 @@ WITH RECURSIVE members AS (
     SELECT page_view_id, list_append(test_names, name)
     FROM subsets JOIN members USING (page_view_id)
     WHERE name > test_names[-1]
+    QUALIFY count(*) OVER (PARTITION BY test_names, name) >= 2
 )
 SELECT test_names, count(*) AS pageviews, count(*) / (SELECT count(DISTINCT page_view_id) FROM pageview) AS support
 FROM subsets

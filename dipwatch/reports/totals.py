@@ -7,7 +7,7 @@ from dipwatch.functions.pageviews import page
 from dipwatch.operators.calendar import WEEK
 from dipwatch.operators.catalogue import PAIR, pair_monitors
 from dipwatch.operators.matching import identified, matches
-from dipwatch.operators.totals import IMPRESSION, daily_totals
+from dipwatch.operators.totals import IMPRESSION, daily_totals, distinct_per_monitor
 from dipwatch.settings import PLATFORMS
 from dipwatch.sources.lake import Lake
 
@@ -16,9 +16,7 @@ def version_overcount(spark: SparkSession, root: str) -> DataFrame:
     """Measure how far each daily total, a sum over app versions, overstates the distinct pageviews."""
     lake = Lake(spark, root)
     return (
-        matches(identified(lake.pageviews), lake.monitors)
-        .select("monitor_id", *IMPRESSION)
-        .distinct()
+        distinct_per_monitor(matches(identified(lake.pageviews), lake.monitors), *IMPRESSION)
         .groupBy("monitor_id", "received_date", "page_view_id")
         .agg(F.count("*").alias("versions"))
         .groupBy("monitor_id", "received_date")
@@ -34,10 +32,11 @@ def version_overcount(spark: SparkSession, root: str) -> DataFrame:
 def top_impression_paths(spark: SparkSession, root: str, *, pages: int = 10) -> DataFrame:
     """List the pages that give each monitor most of its impressions, with their share of all pages."""
     lake = Lake(spark, root)
+    located = identified(lake.pageviews).where(F.col("path").isNotNull()).withColumn("page", page())
     counts = (
-        matches(identified(lake.pageviews).where(F.col("path").isNotNull()), lake.monitors)
-        .groupBy("monitor_id", page().alias("page"))
-        .agg(F.count_distinct("page_view_id").alias("impressions"))
+        distinct_per_monitor(matches(located, lake.monitors), "page", "page_view_id")
+        .groupBy("monitor_id", "page")
+        .agg(F.count("*").alias("impressions"))
     )
     # With nothing but a filtered rank in the window, every task sends on just its own leaders.
     rank = F.row_number().over(Window.partitionBy("monitor_id").orderBy(F.desc("impressions"), "page"))
@@ -55,11 +54,12 @@ def heavy_browser_inflation(spark: SparkSession, root: str, *, fair_count: int =
     ``capped_impressions`` is what the count would be if no browser added more than ``fair_count``.
     """
     lake = Lake(spark, root)
+    matched = matches(identified(lake.pageviews).where(F.col("browser_id").isNotNull()), lake.monitors)
     count = F.col("count")
     return (
-        matches(identified(lake.pageviews).where(F.col("browser_id").isNotNull()), lake.monitors)
+        distinct_per_monitor(matched, "received_date", "browser_id", "page_view_id")
         .groupBy("monitor_id", "received_date", "browser_id")
-        .agg(F.count_distinct("page_view_id").alias("count"))
+        .count()
         .groupBy("monitor_id", "received_date", "count")
         .agg(F.count("*").alias("browsers"), F.min("browser_id").alias("browser_id"))
         .groupBy("monitor_id", "received_date")

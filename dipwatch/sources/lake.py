@@ -34,13 +34,13 @@ class Lake:
         """A table with whatever columns it really has."""
         return self._open(self.spark.read, table, None)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, with its declared schema."""
+    def stream(self, table: str, files_per_batch: int | None = None, schema: str | None = None) -> DataFrame:
+        """A table as a stream of its files, with its declared schema or with the one given."""
         # By default Spark ignores files a week older than the newest, which would lose late deliveries.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._open(reader, table, schemas.TABLES[table])
+        return self._open(reader, table, schema or schemas.TABLES[table])
 
     def _open(self, reader: DataFrameReader | DataStreamReader, table: str, schema: str | None) -> DataFrame:
         root = self.queue_root if self.queue_root and table in QUEUE_TABLES else self.root

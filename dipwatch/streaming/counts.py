@@ -13,9 +13,10 @@ from dipwatch.operators.matching import identified, matches
 from dipwatch.operators.packing import pack, tally, unseen
 from dipwatch.operators.totals import IMPRESSION
 from dipwatch.sources.lake import Lake
+from dipwatch.sources.schemas import PAGEVIEW_FULL
 from dipwatch.sources.scratch import scratch_dir
 from dipwatch.sources.store import Days, Snapshot, Table
-from dipwatch.streaming.runner import CATCH_UP, Pace, merge_stream
+from dipwatch.streaming.runner import CATCH_UP, Pace, merge_stream, side_table
 
 _PACKED_PAGEVIEW = "page_view_id string, word bigint, bits bigint"
 
@@ -33,11 +34,6 @@ PERIOD_COUNTS = Table(
     day="period_date",
     summary=True,
 )
-UNTIMELY_RECORDS = Table(
-    "untimely_records",
-    """page_view_id string, received_at timestamp, event_at timestamp,
-    component_events array<struct<component struct<type string>, action string>>""",
-)
 
 # Sliding periods, and how far a device's clock may lag or lead the collector's for its record to be on time.
 PERIOD = HOUR
@@ -84,22 +80,20 @@ def stream_sliding_impressions(
 
     A record whose device time is missing, or too far from its time of receipt, goes to ``untimely_records``.
     """
-    pageviews = Lake(spark, root).stream("pageview", pace.files_per_batch).select(*UNTIMELY_RECORDS.columns)
-    store = merge_stream(pageviews, _merge_periods, output or scratch_dir(spark, "periods"), pace)
+    output = output or scratch_dir(spark, "periods")
+    pageviews = Lake(spark, root).stream("pageview", pace.files_per_batch, PAGEVIEW_FULL)
+    lag = F.unix_micros("received_at") - F.unix_micros("event_at")
+    on_time = F.col("event_at").isNotNull() & lag.between(-GREATEST_LEAD, GREATEST_LAG)
+    views = component_views(identified(pageviews).where(on_time)).select("page_view_id", "component_type", "event_at")
+    with side_table(pageviews.where(~on_time), f"{output}/untimely_records", pace):
+        store = merge_stream(views, _merge_periods, output, pace)
     return store.read(PERIOD_COUNTS).drop("period_date")
 
 
 def _merge_periods(tables: Snapshot, batch: DataFrame) -> None:
-    lag = F.unix_micros("received_at") - F.unix_micros("event_at")
-    on_time = F.col("event_at").isNotNull() & lag.between(-GREATEST_LEAD, GREATEST_LAG)
-    tables.append(UNTIMELY_RECORDS, batch.where(~on_time))
-
-    latest_period, start = period_no("event_at", SLIDE), F.timestamp_micros(F.col("period") * SLIDE)
-    views = (
-        component_views(identified(batch).where(on_time))
-        .withColumn("period", F.explode(F.sequence(latest_period - (PERIOD // SLIDE - 1), latest_period)))
-        .withColumn("period_date", utc_date(start))
-    )
+    latest, start = period_no("event_at", SLIDE), F.timestamp_micros(F.col("period") * SLIDE)
+    periods = F.sequence(latest - (PERIOD // SLIDE - 1), latest)
+    views = batch.withColumn("period", F.explode(periods)).withColumn("period_date", utc_date(start))
     gains, days = _count_unseen(tables, SEEN_BY_PERIOD, views, "period", ["period_date", "component_type"])
     counts = (
         gains.select(start.alias("period_start"), "component_type", "impressions", "period_date")

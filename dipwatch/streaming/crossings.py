@@ -39,7 +39,7 @@ def stream_threshold_crossing(
 
     def merge(tables: Snapshot, batch: DataFrame) -> None:
         added = tables.append(ARRIVALS, _earliest(batch))
-        arrivals = _earliest(added.rows.unionByName(added.earlier)) if added.earlier.inputFiles() else added.rows
+        arrivals = added.rows if added.earlier.isEmpty() else _earliest(added.rows.unionByName(added.earlier))
         untouched = tables.read(CROSSINGS).where(~F.col("received_date").cast("string").isin(*added.days))
         tables.replace(CROSSINGS, untouched.unionByName(crossings(arrivals, lake.monitors)))
 

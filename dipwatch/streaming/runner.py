@@ -1,9 +1,11 @@
 """Running a stream with a checkpoint, so that it resumes where it stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dipwatch.sources.store import Merge, Store
 
@@ -22,13 +24,27 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", f"{output}/_checkpoint").start()
+
+
 def run_stream(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, pace: Pace, mode: str = "append"
 ) -> None:
     """Hand each batch and its number to ``handle``. After a stop, the last batch may be handed over again."""
-    trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    writer.option("checkpointLocation", f"{output}/_checkpoint").start().awaitTermination()
+    _start(rows.writeStream.outputMode(mode).foreachBatch(handle), output, pace).awaitTermination()
+
+
+@contextmanager
+def side_table(rows: DataFrame, path: str, pace: Pace) -> Iterator[None]:
+    """Append a stream to a plain Parquet table, exactly once, while the block runs another."""
+    query = _start(rows.writeStream.format("parquet").option("path", path), path, pace)
+    try:
+        yield
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def merge_stream(rows: DataFrame, merge: Merge, output: str, pace: Pace, mode: str = "append") -> Store:

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dipwatch.sources.store import Store
 from dipwatch.streaming import runner, worker
 from dipwatch.streaming.completion import stream_request_completion
-from dipwatch.streaming.counts import UNTIMELY_RECORDS, stream_daily_totals, stream_sliding_impressions
+from dipwatch.streaming.counts import stream_daily_totals, stream_sliding_impressions
 from dipwatch.streaming.crossings import stream_threshold_crossing
 from dipwatch.streaming.runner import Pace, run_stream
 from dipwatch.streaming.silence import stream_silence_gaps
@@ -77,7 +76,9 @@ def test_untimely_records_are_kept_aside(spark, make_lake, output):
     times = {"lagging": at(hours=8), "late": at(hours=7.9), "ahead": at(hours=10.1), "unknown": None}
     root = make_lake(pageview=[pageview(name, event_at=moment) for name, moment in times.items()])
     assert values(stream_sliding_impressions(spark, root, output=output), "impressions") == [(1,)] * 4
-    assert values(Store(spark, output).read(UNTIMELY_RECORDS), "page_view_id") == [("ahead",), ("late",), ("unknown",)]
+    stream_sliding_impressions(spark, root, output=output)
+    kept = spark.read.parquet(f"{output}/untimely_records")
+    assert values(kept, "page_view_id", "path") == [(name, "/news/a") for name in ("ahead", "late", "unknown")]
 
 
 def test_an_ending_after_midnight_completes_the_request_of_the_day_before(spark, make_lake, output):
