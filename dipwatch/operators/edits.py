@@ -12,7 +12,8 @@ def with_edit_in_force(days: DataFrame, edits: DataFrame) -> DataFrame:
     Edits and checks are put on one timeline per monitor, where an edit precedes a check of the same moment.
     """
     timeline = Window.partitionBy("monitor_id").orderBy("moment", F.col("edit.edit_id").asc_nulls_last())
-    made = edits.select("monitor_id", F.col("edited_at").alias("moment"), F.struct("edit_id", "threshold").alias("edit"))
+    edit = F.struct("edit_id", "threshold").alias("edit")
+    made = edits.select("monitor_id", F.col("edited_at").alias("moment"), edit)
     return (
         days.withColumn("moment", check_time("check_date"))
         .unionByName(made, allowMissingColumns=True)

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +66,9 @@ def _signals_for(pageviews: DataFrame, monitors: Sequence[Monitor]) -> DataFrame
 
 def tag_matches(pageviews: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:
     """Pageview rows with the ``monitor_name`` they match, once per fitting element, from one scan."""
-    return tag(_signals_for(pageviews, monitors), {monitor.name: monitor.fits() for monitor in monitors})
+    conditions = {monitor.name: monitor.fits() for monitor in monitors}
+    # Most elements fit no monitor, and are cheaper to drop than to tag.
+    return tag(_signals_for(pageviews, monitors).where(reduce(or_, conditions.values())), conditions)
 
 
 def monitor_table(spark: SparkSession, monitors: Sequence[Monitor]) -> DataFrame:
