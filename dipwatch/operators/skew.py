@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has this many rows. The sketch names only so many keys; any other has at most 1% of the rows.
+# A key is hot if it has this many rows. The sketch names only so many keys; any other has about 1% at most.
 HOT_ROWS = 50_000
 _HOT_KEYS = 100
+_TRACKED_KEYS = 750
 _SALTS = 1024
 
 # Up to this many 8-byte hashes are broadcast.
@@ -21,7 +22,7 @@ BROADCAST_KEYS = 1_000_000
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The non-null values of a column that have too many rows for one task."""
-    (leaders,) = rows.agg(F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEYS))).first()
+    (leaders,) = rows.agg(F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEYS), F.lit(_TRACKED_KEYS))).first()
     return [leader["item"] for leader in leaders if leader["item"] is not None and leader["count"] >= HOT_ROWS]
 
 

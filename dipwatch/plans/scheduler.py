@@ -25,6 +25,7 @@ from dipwatch.sources.scratch import materialize, scratch_dir
 def scheduler_dry_run(spark: SparkSession, root: str) -> DataFrame:
     """List the pairs that a run would start, in order. Only the catalogue is read, and nothing is written."""
     lake = Lake(spark, root)
+    # The numbering happens in one task, on one row per catalogue pair.
     return scheduled_pairs(lake.features, lake.monitors).select(
         *PAIR,
         F.row_number().over(Window.orderBy("list_no", "feature_id", "place")).alias("run_order"),

@@ -44,23 +44,29 @@ def scope_counts(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
         .groupBy("received_date", "device_type", "skip_text")
         .agg(F.count("*").alias("rows"), F.count("path").alias("paths"))
     )
+    has_device = F.col("device_type").isNotNull()
     counts = materialize(
         with_contained_or_empty(by_device, "device_type", monitors, "device_text")
         .groupBy("received_date", "device_text", "skip_text")
-        .agg(F.sum("rows").alias("rows"), F.sum("paths").alias("paths")),
+        .agg(
+            F.sum("rows").alias("day_rows"),
+            F.sum(F.when(has_device, F.col("rows"))).alias("device_rows"),
+            F.sum(F.when(has_device, F.col("paths"))).alias("paths"),
+        ),
         "scopes",
     )
-    devices = counts.where(F.col("skip_text") == "").drop("skip_text")
-    days = devices.where(F.col("device_text") == "").select("received_date", F.col("rows").alias("day_rows"))
-    skipped = counts.drop("rows").withColumnRenamed("paths", "skipped")
-    path_rows = F.when(F.col("skip_text").isNull(), F.col("rows")).otherwise(F.col("paths") - or_zero("skipped"))
+    any_path = counts.where(F.col("skip_text") == "")
+    days = any_path.where(F.col("device_text") == "").select("received_date", "day_rows")
+    devices = any_path.select("received_date", "device_text", "device_rows", "paths")
+    skipped = counts.select("received_date", "device_text", "skip_text", F.col("paths").alias("skipped"))
+    path_rows = F.when(F.col("skip_text").isNull(), F.col("device_rows")).otherwise(F.col("paths") - or_zero("skipped"))
     return (
         for_each(monitors, present_days(days), "received_date")
         .join(days, "received_date")
         .join(devices, ["received_date", "device_text"], "left")
         .join(skipped, ["received_date", "device_text", "skip_text"], "left")
-        .withColumns({"device_rows": or_zero("rows"), "path_rows": or_zero(path_rows)})
-        .select("monitor_id", "received_date", "day_rows", "device_rows", "path_rows")
+        .select("monitor_id", "received_date", "day_rows", "device_rows", path_rows.alias("path_rows"))
+        .fillna(0, ["device_rows", "path_rows"])
     )
 
 

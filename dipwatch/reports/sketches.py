@@ -21,6 +21,8 @@ _HLL_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1000
 _DELAY_QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
+# Sketches that span all days are merged in two steps, so that no task receives one from every other task.
+_MERGE_LANES = 256
 
 
 def approx_daily_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -89,11 +91,16 @@ def approx_frequent_paths(spark: SparkSession, root: str, *, share: float = 0.01
     tolerance = share / 10
     # A frequent-items sketch that tracks n items is off by less than 3 / n of the records.
     tracked, reportable = math.ceil(3 / tolerance), math.ceil(1 / (share - 2 * tolerance))
-    leaders = F.call_function("approx_top_k", F.col("path"), F.lit(reportable), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("path"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(reportable))
     return (
         viewing_records(Lake(spark, root).pageviews.where(F.col("path").isNotNull()))
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("component_type", "lane")
+        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
         .groupBy("component_type")
-        .agg(F.count("*").alias("records"), leaders.alias("leaders"))
+        .agg(F.sum("records").alias("records"), leaders.alias("leaders"))
         .select("*", F.inline("leaders").alias("path", "estimated_records"))
         .where(F.col("estimated_records") >= (share - tolerance) * F.col("records"))
         .select("component_type", "path", "records", "estimated_records")

@@ -144,6 +144,15 @@ class Store:
         for load in loads:
             self.commit(merge, load.of(rows, column), str(load) if load.end else None)
 
+    def superseded(self) -> list[str]:
+        """The folders that no table uses any more. Ask while no job is writing, whose new folders would be listed."""
+        unused = []
+        for table, days in self._pointer()["folders"].items():
+            used = {folder.partition("/")[0] for folders in days.values() for folder in folders}
+            base = f"{self.root}/{table}"
+            unused += [f"{base}/{name}" for name in files.list_names(self.spark, base) if name not in used]
+        return unused
+
     def _pointer(self) -> dict:
         folder = f"{self.root}/_pointers"
         names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]

@@ -33,8 +33,8 @@ def worker_queue_run(
     """Consume the request queue, and give each message one outcome however often it is delivered.
 
     A request is judged by the state its execution had when it was due. Besides ``outcomes`` the worker writes
-    ``alerts`` for failed runs and checks, ``retries`` for unfinished executions, in the form of queue messages,
-    and ``quarantine`` for what it can't process. Returns all outcomes so far.
+    ``alerts`` for failed runs and checks, ``quarantine`` for what it can't process, and ``retries`` for unfinished
+    executions: messages to put back on the queue when they are due. Returns all outcomes so far.
     """
     output = output or scratch_dir(spark, "worker")
 

@@ -62,11 +62,12 @@ class TestDailyRun:
         assert values(spark.read.parquet(f"{output}/alerts"), "check_date") == [(day(-1),)]
 
     def test_an_unreadable_column_fails_only_the_monitors_that_need_it(self, spark, root, tmp_path, output):
+        write_lake(root, pageview=[pageview("c", device_type="ANDROID_PHONE")])
         changed = Lake(spark, root).pageviews.withColumn("path", F.lit(7))
         changed.write.parquet(f"{tmp_path}/pageview.parquet")
         results = daily_monitoring_run(spark, str(tmp_path), output=output)
         assert values(results.where("actual IS NOT NULL"), "feature_id", "actual") == [
-            ("braze_epic", 0),
+            ("braze_epic", 1),
             ("braze_epic", 2),
         ]
         failures = spark.read.parquet(f"{output}/alerts").where("reason = 'run_failed' AND error_text != ''")

@@ -15,7 +15,7 @@ from dipwatch.sources.loads import Load
 from dipwatch.sources.scratch import scratch_dir
 from dipwatch.sources.store import Store
 from dipwatch.tables.day_partitions import UnusableTableError, pageview_day_partitions, read_days, write_days
-from dipwatch.tables.event_counts import EVENT_COUNTS, incremental_counts_merge, merge_views
+from dipwatch.tables.event_counts import COUNTED, EVENT_COUNTS, incremental_counts_merge, merge_views
 from dipwatch.tables.extracts import counts_result_files, monitor_impression_extract
 from dipwatch.tables.latest_records import LATEST_RECORDS, pageview_latest_records
 from tests.compare import assert_matches_sql, values
@@ -108,6 +108,11 @@ class TestLoads:
         store.commit(merge_views, pageviews, "second")
         assert values(store.read(EVENT_COUNTS), "impressions") == [(2,)]
 
+        unused = store.superseded()
+        assert sorted(Path(folder).parent.name for folder in unused) == [COUNTED.name, *[EVENT_COUNTS.name] * 2]
+        in_use = store.read(COUNTED).inputFiles() + store.read(EVENT_COUNTS).inputFiles()
+        assert not [folder for folder in unused for file in in_use if folder in file]
+
     def test_a_second_writer_is_refused_rather_than_lost(self, spark, output):
         store, nothing = Store(spark, output), spark.range(0)
         with pytest.raises(FileExistsError):
