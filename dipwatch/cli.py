@@ -54,7 +54,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         case "conditions":
             command.add_argument("--condition", nargs=2, action="append", required=True, metavar=("NAME", "SQL"))
         case "pace":
-            command.add_argument("--files-per-batch", type=int, help="default: all new files in one batch")
+            command.add_argument("--files-per-batch", type=int, help="default: batches are limited by size")
             command.add_argument("--every-seconds", type=int, help="keep running; default: stop when caught up")
         case _ if option.annotation is bool:
             command.add_argument(flag, action="store_true")

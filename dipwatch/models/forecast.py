@@ -17,6 +17,8 @@ from dipwatch.sources.lake import Lake
 _MEDIAN_TO_DEVIATION = 1.4826
 # Growth measured over a few weeks is mostly noise, and following it fully overshoots. This part of it is believed.
 _GROWTH_DAMPING = 1 / 3
+# However large the counts, a day's news moves them by about this share.
+_LEAST_SCATTER = 0.05
 
 
 def forecast_daily_totals(
@@ -52,8 +54,9 @@ def with_forecast(days: DataFrame, deviations: float) -> DataFrame:
     weekly_growth = F.coalesce(F.median("weekly_change").over(monitor), F.lit(1)) ** _GROWTH_DAMPING
     detrended = traffic / F.col("trend")
     rhythm = F.coalesce(F.median(detrended).over(weekday), F.median(detrended).over(monitor), F.lit(1))
+    past_error = _MEDIAN_TO_DEVIATION * F.median(F.abs(observed - forecast)).over(monitor)
     # Counts scatter by their square root at the least, however well the past happened to fit.
-    deviation = F.greatest(F.sqrt(forecast), _MEDIAN_TO_DEVIATION * F.median(F.abs(observed - forecast)).over(monitor))
+    deviation = F.greatest(past_error, F.sqrt(forecast), _LEAST_SCATTER * forecast)
     return (
         days.withColumn("relative", F.try_divide(observed, F.median(observed).over(monitor)))
         .withColumn("traffic", F.median(F.nullifzero("relative")).over(Window.partitionBy(day)))

@@ -55,10 +55,12 @@ def segment(histories: DataFrame, parts: int) -> DataFrame:
 
     # The savings add up to no more than the whole cost, so there are fewer cuts than parts.
     bounds = F.aggregate(F.sequence(F.lit(1), F.lit(parts)), F.array(F.lit(0), size), cut_all)
+    # Passing through a generator keeps Spark from copying these into the lambdas, to be worked out for every cut.
+    once = F.inline(F.array(F.struct(running_sums.alias("sums"), bar.alias("bar"))))
     return (
-        histories.select("*", F.inline(F.array(F.struct(running_sums.alias("sums"), bar.alias("bar")))))
+        histories.select("*", once)
         .withColumn("bounds", bounds)
-        .select("*", F.posexplode_outer("bounds").alias("place", "start"))
+        .select("*", F.posexplode("bounds").alias("place", "start"))
         .withColumn("end", F.get("bounds", F.col("place") + 1))
         .where(F.col("end").isNotNull())
     )

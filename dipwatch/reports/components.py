@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dipwatch.functions.numbers import or_zero
 from dipwatch.functions.pageviews import CLICK, INSERT, VIEW, event_pair, event_pairs
 from dipwatch.operators.calendar import WEEK, all_days, for_each
 from dipwatch.operators.elements import component_views
 from dipwatch.operators.matching import identified
 from dipwatch.sources.lake import Lake
+from dipwatch.sources.scratch import materialize
 
 
 def component_action_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -51,36 +51,34 @@ def rolling_weekly_reach(spark: SparkSession, root: str) -> DataFrame:
     the count is a running sum of arrivals and departures rather than seven copies of every row.
     """
     pageviews = Lake(spark, root).pageviews
-    day = F.col("received_date")
+    changes = materialize(_audience_changes(pageviews), "audience")
+    so_far = Window.partitionBy("component_type").orderBy("end_date")
+    return (
+        for_each(changes.select("component_type").distinct(), all_days(pageviews), "end_date")
+        .join(changes, ["component_type", "end_date"], "left")
+        .withColumn("week_browsers", F.sum("week_change").over(so_far))
+        .select("component_type", "end_date", "day_browsers", "week_browsers", "new_browsers")
+        .fillna(0)
+    )
+
+
+def _audience_changes(pageviews: DataFrame) -> DataFrame:
+    """Per component and ``end_date``, the browsers seen, the new ones, and the change in the weekly count."""
+    day, count, none = F.col("received_date"), F.col("count"), F.lit(None)
     days_away = F.datediff(day, F.lag(day).over(Window.partitionBy("component_type", "browser_id").orderBy(day)))
-    visits = (
+    measures = ("day_browsers", "new_browsers", "week_change")
+    on_the_day = (day, count, F.when(F.col("is_new"), count), none)
+    when_its_last_stay_ends = (F.date_add(day, "days_left"), none, none, count)
+    a_week_later = (F.date_add(day, WEEK), none, none, -count)
+    effects = F.stack(F.lit(3), *on_the_day, *when_its_last_stay_ends, *a_week_later)
+    return (
         component_views(pageviews.where(F.col("browser_id").isNotNull()))
         .select("component_type", "browser_id", day)
         .distinct()
         .withColumns({"is_new": days_away.isNull(), "days_left": WEEK - F.least(days_away, F.lit(WEEK))})
         .groupBy("component_type", day, "is_new", "days_left")
         .count()
-    )
-    count, none = F.col("count"), F.lit(0).cast("bigint")
-
-    def change(on: Column, seen: Column = none, new: Column = none, staying: Column = none) -> Column:
-        return F.struct(on.alias("end_date"), seen.alias("seen"), new.alias("new"), staying.alias("staying"))
-
-    changes = F.array(
-        change(day, seen=count, new=F.when(F.col("is_new"), count)),
-        change(F.date_add(day, "days_left"), staying=count),
-        change(F.date_add(day, WEEK), staying=-count),
-    )
-    daily = visits.select("component_type", F.inline(changes)).groupBy("component_type", "end_date").sum()
-    so_far = Window.partitionBy("component_type").orderBy("end_date")
-    return (
-        for_each(visits.select("component_type").distinct(), all_days(pageviews), "end_date")
-        .join(daily, ["component_type", "end_date"], "left")
-        .select(
-            "component_type",
-            "end_date",
-            or_zero("sum(seen)").alias("day_browsers"),
-            or_zero(F.sum("sum(staying)").over(so_far)).alias("week_browsers"),
-            or_zero("sum(new)").alias("new_browsers"),
-        )
+        .select("component_type", effects.alias("end_date", *measures))
+        .groupBy("component_type", "end_date")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )

@@ -43,7 +43,7 @@ def drop_drilldown(spark: SparkSession, root: str, *, day: date = REPORT_DAY, sl
     """Explain each monitor's weekly drop by a few slices of traffic: a version, a country or a device type.
 
     The slice that lost most is picked and its traffic set aside, so no later pick explains the same loss again.
-    All monitors make each pick together, and stop when nothing that is left shows a loss.
+    All monitors make each pick together, and one makes no more once nothing that is left shows a loss.
     """
     cells = weekly_loss(Lake(spark, root), day, *TRAFFIC_DIMENSIONS).where(F.col("loss") != 0)
     cells = materialize(cells.select("monitor_id", *TRAFFIC_DIMENSIONS, "loss"), "cells")

@@ -28,6 +28,7 @@ def threshold_suggestions(spark: SparkSession, root: str) -> DataFrame:
     days = F.array_size("totals")
 
     def end_of_first(parts: int) -> Column:
+        """The total at place ``ceil(days / parts)``, counting from 1."""
         return F.get("totals", floor_div(days - 1, parts).cast("int"))
 
     return lake.monitors.join(normal, "monitor_id", "left").select(

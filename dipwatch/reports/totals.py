@@ -56,6 +56,7 @@ def heavy_browser_inflation(spark: SparkSession, root: str, *, fair_count: int =
     lake = Lake(spark, root)
     matched = matches(identified(lake.pageviews).where(F.col("browser_id").isNotNull()), lake.monitors)
     count = F.col("count")
+    # Browsers with the same count are merged first, which leaves a single candidate for the top.
     return (
         distinct_per_monitor(matched, "received_date", "browser_id", "page_view_id")
         .groupBy("monitor_id", "received_date", "browser_id")

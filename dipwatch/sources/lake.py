@@ -12,6 +12,9 @@ from dipwatch.sources import files, schemas
 QUEUE_TABLES = ("queue_messages", "execution_states", "execution_rows")
 CATALOG_PREFIX = "catalog:"
 
+# A stream works off a backlog in batches of about this size, so that a stop loses little.
+BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -38,9 +41,8 @@ class Lake:
         """A table as a stream of its files, with its declared schema or with the one given."""
         # By default Spark ignores files a week older than the newest, which would lose late deliveries.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._open(reader, table, schema or schemas.TABLES[table])
+        size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+        return self._open(reader.options(**size), table, schema or schemas.TABLES[table])
 
     def _open(self, reader: DataFrameReader | DataStreamReader, table: str, schema: str | None) -> DataFrame:
         root = self.queue_root if self.queue_root and table in QUEUE_TABLES else self.root

@@ -12,7 +12,7 @@ from dipwatch.sources.store import Merge, Store
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is consumed. By default it takes all files that are there in one batch and then stops.
+    """How a stream is consumed. By default it takes the files that are there, in large batches, and then stops.
 
     With ``every_seconds`` it keeps running and looks for new files at that interval.
     """

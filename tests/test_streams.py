@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dipwatch.sources import lake
 from dipwatch.streaming import runner, worker
 from dipwatch.streaming.completion import stream_request_completion
 from dipwatch.streaming.counts import stream_daily_totals, stream_sliding_impressions
@@ -56,6 +57,13 @@ def test_shuffled_batches_and_a_replay_give_the_batch_answer(spark, make_lake, o
     assert_matches_sql(job(spark, root, output=output), job, root)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, make_lake, output, monkeypatch):
+    monkeypatch.setattr(lake, "BATCH_BYTES", 1)
+    root = write_lake(make_lake(pageview=[pageview("a")]), pageview=[pageview("b")])
+    assert values(stream_new_versions(spark, root, output=output), "records") == [(2,)]
+    assert Path(output, "_checkpoint", "commits", "1").exists()
+
+
 def test_a_late_record_splits_a_gap_and_moves_a_crossing(spark, make_lake, tmp_path):
     def seen_at(*hours):
         return [pageview(str(hour), received_at=at(hours=hour)) for hour in hours]
