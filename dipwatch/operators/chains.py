@@ -52,7 +52,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
 
 def _advance(stretches: DataFrame, size: int) -> DataFrame:
     """The stretches that are still needed, each open one lengthened by the one or more that follow it."""
-    pointers = stretches.select(F.col("parent").alias("node"), F.lit(True).alias("pointed_at")).distinct()
+    pointers = stretches.select(F.col("parent").alias("node")).distinct().withColumn("pointed_at", F.lit(True))
     needed = (
         stretches.withColumn("wanted", F.col("wanted") & F.col("parent").isNotNull())
         .join(pointers, "node", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dipwatch.functions.times import utc_date
 from dipwatch.operators.elements import component_views
-from dipwatch.operators.joins import look_up
+from dipwatch.operators.joins import without
 from dipwatch.operators.matching import identified
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.loads import Load
@@ -44,12 +44,11 @@ def merge_views(tables: Snapshot, pageviews: DataFrame) -> None:
     dated = identified(pageviews).where(F.col("event_at").isNotNull()).withColumn("event_date", utc_date("event_at"))
     views = component_views(dated).groupBy(*key).agg(F.max("received_date").alias("last_received_date"))
     added = tables.append(COUNTED, views)
-    repeats = added.earlier.select(*key, F.lit(0).alias("impressions")).distinct()
+    fresh = without(added.rows, added.earlier, key).select(*_GROUP, F.lit(1).alias("impressions"))
     counts = (
-        look_up(added.rows, repeats, key)
-        .fillna({"impressions": 1})
-        .drop("page_view_id")
-        .unionByName(tables.read(EVENT_COUNTS, added.days))
+        tables.read(EVENT_COUNTS, added.days)
+        .unionByName(fresh, allowMissingColumns=True)
+        .unionByName(added.rows.select(*_GROUP, "last_received_date"), allowMissingColumns=True)
         .groupBy(*_GROUP)
         .agg(F.sum("impressions").alias("impressions"), F.max("last_received_date").alias("last_received_date"))
     )
