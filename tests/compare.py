@@ -1,6 +1,8 @@
 """Comparing what Spark returns with what DuckDB or plain Python expects."""
 
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,13 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=_order)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Both hold the same rows equally often, with the same columns in the same order. Doubles may round."""
     actual, expected = (spark_rows(side) if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -6,7 +6,7 @@ import pytest
 
 from dipwatch.jobs import JOBS
 from dipwatch.sql import plain_sql, statement_path
-from tests.compare import assert_same_rows, spark_rows, sql_rows
+from tests.compare import assert_same_rows, plan_of, spark_rows, sql_rows
 
 # Each set of tables with the session settings it is tried under. No result may depend on them.
 CASES = {
@@ -38,10 +38,9 @@ def runs(request, spark):
 
 @pytest.mark.parametrize("tables", CASES)
 @pytest.mark.parametrize("job", [job for job in JOBS if statement_path(job).exists()])
-def test_job_agrees_with_its_sql(runs, job, tables, capsys):
+def test_job_agrees_with_its_sql(runs, job, tables):
     result, actual, expected = runs.pop((job, tables)).result()
     assert_same_rows(actual, expected)
 
-    result.explain()
-    plan = capsys.readouterr().out
+    plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]

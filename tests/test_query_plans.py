@@ -14,19 +14,18 @@ from dipwatch.plans.builtin import braze_epic_ios, builtin_monitor_counts
 from dipwatch.reports.totals import top_impression_paths
 from dipwatch.streaming.worker import decide, worker_queue_run
 from dipwatch.tables.day_partitions import write_days
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.lakes import DAY
 
 
 @pytest.fixture
-def final_plan(configure, capsys):
+def final_plan(configure):
     """The plan that a result was really computed with."""
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
     def explain(result):
         result.collect()
-        result.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return plan_of(result).partition("== Initial Plan ==")[0]
 
     return explain
 
