@@ -1,43 +1,75 @@
 """Lookups in which one key may have a large share of the rows.
 
 Spark splits a skewed join by itself only if both sides come straight from a shuffle, which a lookup table that
-was just aggregated by the key does not. ``hot_keys`` and ``narrowed`` run a small job on their first argument,
-which should therefore be stored or cached.
+was just aggregated by the key does not. ``hot_keys``, ``narrowed`` and ``is_small`` run a small job on their first
+argument, which should therefore be stored or cached.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has this many rows. The sketch names only so many keys; any other has about 1% at most.
-HOT_ROWS = 50_000
-_HOT_KEYS = 100
-_TRACKED_KEYS = 750
-_SALTS = 1024
+from dipwatch.sources.scratch import materialize
+
+# A key is hot if it has more rows than this, and it is then cut into shares of this size.
+HOT_ROWS = 10_000
 
-# Up to this many 8-byte hashes are broadcast.
+# Up to this many 8-byte hashes are broadcast, and tables of up to this many bytes.
 BROADCAST_KEYS = 1_000_000
+BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD = 32
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """A table of all non-null keys that have too many rows for one task, with their ``salts``; None if none has."""
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / HOT_ROWS).alias("salts"))
+    hot = sizes.where(F.col("salts") > 1)
+    return None if hot.isEmpty() else broadcast_if_small(materialize(hot, "hot-keys"))
+
+
+def salted(rows: DataFrame, key: str, hot: DataFrame | None, spread_by: Column) -> DataFrame:
+    """The rows with a ``salt`` that deals those of a ``hot`` key into its shares, and is 0 for all others."""
+    if hot is None:
+        return rows.withColumn("salt", F.lit(0))
+    salt = F.pmod(spread_by, F.coalesce("salts", F.lit(1)))
+    return rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of a column that have too many rows for one task."""
-    (leaders,) = rows.agg(F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEYS), F.lit(_TRACKED_KEYS))).first()
-    return [leader["item"] for leader in leaders if leader["item"] is not None and leader["count"] >= HOT_ROWS]
+def replicated(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Each row once for every ``salt`` that ``salted`` can give to its key."""
+    if hot is None:
+        return rows.withColumn("salt", F.lit(0))
+    salts = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
+    return rows.join(hot, key, "left").withColumn("salt", F.explode(salts)).drop("salts")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "left") -> DataFrame:
-    """Join distinct rows to a table that is unique by key, spreading each ``hot`` key's rows over many tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None, how: str = "left") -> DataFrame:
+    """Join distinct rows to a table with few rows per key, spreading each ``hot`` key's rows over many tasks.
 
     Only the lookup rows of hot keys are copied, so without skew this is a plain join. In a full join, the copies
     that meet no row are kept like any other unmatched lookup row.
     """
-    if not hot:
+    if hot is None:
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(*hot)
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))).otherwise(0))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    spread = salted(rows, key, hot, F.xxhash64(*rows.columns))
+    return spread.join(replicated(lookup, key, hot), [key, "salt"], how).drop("salt")
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's rows, measured as JSON text, are few and short enough to broadcast."""
+    size = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
+    return (table.select(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcasting if it ``is_small``."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table: by broadcast if it is small, and else by a shuffle with salted hot keys."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, hot_keys(rows, key), how)
 
 
 def narrowed(wanted: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:

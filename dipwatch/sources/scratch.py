@@ -1,39 +1,58 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dipwatch.sources import files
+from dipwatch.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scopes: ContextVar[tuple[ExitStack, ...]] = ContextVar("scratch_scopes", default=())
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dipwatch-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "dipwatch").path)
     return context.getCheckpointDir()
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as the Spark application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"dipwatch-{purpose}")
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside a block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scopes.reset, _scopes.set((*_scopes.get(), scope)))
+        yield
+
+
+def scratch_dir(spark: SparkSession, purpose: str, *, outlast: bool = False) -> str:
+    """A new shared folder that lasts as long as the current ``scratch_scope``, or else the Spark application.
+
+    With ``outlast`` it belongs to whatever surrounds the current scope, as a block's result must.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"dipwatch-{purpose}")
+    scopes = _scopes.get()[:-1] if outlast else _scopes.get()
+    if scopes:
+        scopes[-1].callback(folder.remove)
+    return folder.path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into shared storage and return them read back.
+def materialize(rows: DataFrame, purpose: str, *, outlast: bool = False) -> DataFrame:
+    """Compute the rows once into a ``scratch_dir`` and return them read back.
 
     This cuts the lineage, survives the loss of any executor, and tells later joins the rows' true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, purpose)}/rows"
+    path = f"{scratch_dir(spark, purpose, outlast=outlast)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
