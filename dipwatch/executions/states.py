@@ -1,15 +1,16 @@
 """The current state of every execution, kept up to date from the state log."""
 
 from collections.abc import Sequence
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipwatch.functions.run_states import log_entry, next_step
 from dipwatch.functions.times import utc_date
+from dipwatch.operators.joins import without
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.loads import Load
+from dipwatch.sources.loads import ALL_AT_ONCE, Load
 from dipwatch.sources.scratch import scratch_dir
 from dipwatch.sources.store import Snapshot, Store, Table
 
@@ -25,21 +26,19 @@ CURRENT_STATES = Table(
     day="first_date",
 )
 
-# The newest entries come first, so that current states are there before the history is.
-DEFAULT_LOADS = (Load(start=date(2024, 3, 1)), Load(end=date(2024, 2, 20)), Load(date(2024, 2, 20), date(2024, 3, 1)))
-
 
 def execution_state_upsert(
     spark: SparkSession,
     root: str,
     *,
-    loads: Sequence[Load] = DEFAULT_LOADS,
+    loads: Sequence[Load] = ALL_AT_ONCE,
     queue_root: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Merge the state log, load by load, into a table of each execution's latest state and next step.
 
-    The table is the same however the entries are split into loads, ordered or repeated.
+    The table is the same however the entries are split into loads, ordered or repeated. A rerun reads the files
+    that are new, so an entry counts however late it comes.
     """
     store = Store(spark, output or scratch_dir(spark, "states"))
     store.commit_loads(merge_entries, Lake(spark, root, queue_root).states, "changed_at", loads)
@@ -49,13 +48,10 @@ def execution_state_upsert(
 def merge_entries(tables: Snapshot, entries: DataFrame) -> None:
     """Merge some log entries. A repeated entry has the same time, so only its own day is searched for it."""
     dated = entries.withColumn("changed_date", utc_date("changed_at")).select(*ENTRIES.columns)
-    added = tables.append(ENTRIES, dated.distinct())
-    fresh = (
-        added.rows.join(added.earlier, "state_id", "left_anti")
-        .withColumns({"first_changed_at": F.col("changed_at"), "entries": F.lit(1)})
-        .drop("changed_date")
-    )
-    tables.upsert(CURRENT_STATES, fresh, "execution_id", _combine)
+    added = tables.append_unseen(ENTRIES, dated.distinct(), "state_id", partial(without, keys=["state_id"]))
+    if added.days:
+        fresh = added.rows.withColumns({"first_changed_at": F.col("changed_at"), "entries": F.lit(1)})
+        tables.upsert(CURRENT_STATES, fresh, "execution_id", _combine)
 
 
 def _combine(states: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Query executions: their state log, and the text rows of their stored results."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from dipwatch.functions.run_states import log_entry
 from dipwatch.operators.skew import salted_join
 
 # A stored count is an optional sign and ASCII digits; a cast alone would also accept blanks around them.
-_COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
+COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def latest_states(states: DataFrame) -> DataFrame:
@@ -42,16 +40,16 @@ def typed_rows(result_rows: DataFrame) -> DataFrame:
         {
             "is_data": is_data,
             "browser_version": F.get("cells", 0),
-            "impressions": F.when(is_data & count_text.rlike(_COUNT_PATTERN), count_text.try_cast("int")),
+            "impressions": F.when(is_data & count_text.rlike(COUNT_PATTERN), count_text.try_cast("int")),
         }
     )
     return typed.withColumn("is_bad", is_data & F.col("impressions").isNull())
 
 
-def with_stored_total(executions: DataFrame, result_rows: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+def with_stored_total(executions: DataFrame, result_rows: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Add each execution's stored ``total``: 0 without data rows, and null if ``bad_rows`` make it unreadable.
 
-    Name as ``hot`` the executions that occur in very many of the rows.
+    Pass the ``hot_keys`` of the rows as ``hot`` if an execution may occur in very many of them.
     """
     sums = (
         typed_rows(result_rows)

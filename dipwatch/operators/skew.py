@@ -7,41 +7,26 @@ argument, which should therefore be stored or cached.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from dipwatch.sources.scratch import materialize
 
-# A key is hot if it has more rows than this, and it is then cut into shares of this size.
-HOT_ROWS = 10_000
+# A key is hot if it has this many rows, which are then dealt over this many salts.
+HOT_ROWS = 50_000
+_SALTS = 1024
 
 # Up to this many 8-byte hashes are broadcast, and tables of up to this many bytes.
 BROADCAST_KEYS = 1_000_000
 BROADCAST_BYTES = 32 << 20
-_ROW_OVERHEAD = 32
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """A table of all non-null keys that have too many rows for one task, with their ``salts``; None if none has."""
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / HOT_ROWS).alias("salts"))
-    hot = sizes.where(F.col("salts") > 1)
+    """A table of all the non-null keys that have too many rows for one task, or None if there is no such key."""
+    by_key = rows.where(F.col(key).isNotNull()).groupBy(key)
+    hot = by_key.agg((F.count("*") >= HOT_ROWS).alias("is_hot")).where("is_hot")
     return None if hot.isEmpty() else broadcast_if_small(materialize(hot, "hot-keys"))
 
 
-def salted(rows: DataFrame, key: str, hot: DataFrame | None, spread_by: Column) -> DataFrame:
-    """The rows with a ``salt`` that deals those of a ``hot`` key into its shares, and is 0 for all others."""
-    if hot is None:
-        return rows.withColumn("salt", F.lit(0))
-    salt = F.pmod(spread_by, F.coalesce("salts", F.lit(1)))
-    return rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
-
-
-def replicated(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
-    """Each row once for every ``salt`` that ``salted`` can give to its key."""
-    if hot is None:
-        return rows.withColumn("salt", F.lit(0))
-    salts = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
-    return rows.join(hot, key, "left").withColumn("salt", F.explode(salts)).drop("salts")
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | None, how: str = "left") -> DataFrame:
     """Join distinct rows to a table with few rows per key, spreading each ``hot`` key's rows over many tasks.
 
@@ -50,13 +35,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | N
     """
     if hot is None:
         return rows.join(lookup, key, how)
-    spread = salted(rows, key, hot, F.xxhash64(*rows.columns))
-    return spread.join(replicated(lookup, key, hot), [key, "salt"], how).drop("salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("salt", salt).drop("is_hot")
+
+    salts = F.when(F.col("is_hot"), _SALTS).otherwise(1)
+    spread = with_salt(rows, F.pmod(F.hash(*rows.columns), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [key, "salt"], how).drop("salt")
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table's rows, measured as JSON text, are few and short enough to broadcast."""
-    size = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
+    """Whether a table is small enough to broadcast. Columns other than numbers are measured as JSON text."""
+    others = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    size = 8 * (len(table.columns) + 3) + (F.octet_length(F.to_json(F.struct(*others))) if others else F.lit(0))
     return (table.select(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
 
 

@@ -13,7 +13,7 @@ from dipwatch.operators.calendar import received_between
 from dipwatch.operators.elements import component_views, viewing_records
 from dipwatch.operators.matching import identified, matches
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.outputs import replace_partitions
+from dipwatch.sources.outputs import gathered, replace_days
 from dipwatch.sources.scratch import scratch_dir
 
 # Distinct counts use 2 ** 14 registers, for a standard error of 0.8%.
@@ -55,7 +55,8 @@ def approx_reach_rollup(
         .agg(F.hll_sketch_agg("browser_id", _HLL_BITS).alias("browsers"))
     )
     path = f"{output or scratch_dir(spark, 'reach')}/reach_sketches"
-    return reach_from_sketches(replace_partitions(sketches, path, "received_date", summary=True))
+    stored = replace_days(gathered(sketches, "received_date", summary=True), path, first_day, last_day)
+    return reach_from_sketches(stored)
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ The files follow RFC 4180. A null is an empty field and an empty text is ``""``.
 """
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dipwatch.sources.outputs import gathered, partition_writer
+from dipwatch.sources.outputs import clearing_unwritten_days, gathered, partition_writer
 
 _DIALECT = {
     "header": True,
@@ -20,9 +21,11 @@ _DIALECT = {
 }
 
 
-def write_csv_days(counts: DataFrame, path: str, day: str) -> None:
-    """Write a table of counts as one folder per ``day``, replacing only the days that it has rows for."""
-    partition_writer(gathered(counts, day, summary=True), day).options(**_DIALECT).csv(path)
+def write_csv_days(counts: DataFrame, path: str, day: str, first_day: date | None, last_day: date | None) -> None:
+    """Write a table of counts as one folder per ``day``, replacing every day of the range and no other."""
+    clear = counts.drop(day).limit(0).write.mode("overwrite").options(**_DIALECT).csv
+    with clearing_unwritten_days(counts.sparkSession, path, first_day, last_day, clear):
+        partition_writer(gathered(counts, day, summary=True), day).options(**_DIALECT).csv(path)
 
 
 def read_csv_days(spark: SparkSession, path: str, schema: str) -> DataFrame:

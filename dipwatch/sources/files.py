@@ -1,9 +1,12 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -31,6 +34,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI as Spark reports it, in the form in which Spark's readers find exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def input_versions(rows: DataFrame) -> dict[str, int]:
+    """When each file behind the rows was last written, in epoch microseconds. No file is opened."""
+    paths = [literal_path(uri) for uri in rows.inputFiles()]
+    listed = rows.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return dict(listed.select("path", F.unix_micros("modificationTime")).collect())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

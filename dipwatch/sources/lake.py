@@ -47,7 +47,8 @@ class Lake:
     def _open(self, reader: DataFrameReader | DataStreamReader, table: str, schema: str | None) -> DataFrame:
         root = self.queue_root if self.queue_root and table in QUEUE_TABLES else self.root
         if root.startswith(CATALOG_PREFIX):
-            return reader.table(f"{root.removeprefix(CATALOG_PREFIX)}.{table}")
+            stored = reader.table(f"{root.removeprefix(CATALOG_PREFIX)}.{table}")
+            return schemas.declared_fields(stored, schema) if schema else stored
         path = f"{root}/{table}.parquet"
         if isinstance(reader, DataStreamReader) and files.is_file(self.spark, path):
             # A file stream takes folders and patterns only; this pattern matches just the one file.

@@ -36,3 +36,6 @@ class Load:
         if self.end:
             rows = rows.where(F.col(column) < bound(self.end))
         return rows
+
+
+ALL_AT_ONCE = (Load(),)

@@ -1,7 +1,8 @@
 """Plain Parquet output tables that any engine can read, written so that a rerun is harmless."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark import inheritable_thread_target
@@ -49,6 +50,38 @@ def replace_partitions(rows: DataFrame, path: str, column: str, *, summary: bool
     return read_back(rows, path)
 
 
+@contextmanager
+def clearing_unwritten_days(
+    spark: SparkSession, path: str, first_day: date | None, last_day: date | None, clear: Callable[[str], None]
+) -> Iterator[None]:
+    """After the block, call ``clear`` on each of a range's day folders under ``path`` that the block didn't write.
+
+    Overwriting partitions passes over a day that no longer has any rows, which would keep its old ones.
+    """
+
+    def is_covered(name: str) -> bool:
+        return "=" in name and str(first_day or date.min) <= name.partition("=")[2] <= str(last_day or date.max)
+
+    folders = [f"{path}/{name}" for name in files.list_names(spark, path) if is_covered(name)]
+    before = {folder: files.list_names(spark, folder) for folder in folders}
+    yield
+    for folder in folders:
+        # Spark names its files anew in every write.
+        if files.list_names(spark, folder) == before[folder]:
+            clear(folder)
+
+
+def replace_days(rows: DataFrame, path: str, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Make the rows the content of every ``received_date`` in a range, and return the whole table.
+
+    A day without rows is emptied. A bound that is left out is open, and days outside the range stay.
+    """
+    clear = rows.drop("received_date").limit(0).write.mode("overwrite").parquet
+    with clearing_unwritten_days(rows.sparkSession, path, first_day, last_day, clear):
+        partition_writer(rows, "received_date").parquet(path)
+    return read_back(rows, path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of a folder, also if there are none, and return them read back."""
     rows.write.mode("overwrite").parquet(path)

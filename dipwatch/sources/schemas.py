@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is inferred, so opening a table starts no job."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 _PAGEVIEW_FLAT = """
@@ -38,6 +40,26 @@ TABLES = {
 }
 
 
+def declared_fields(table: DataFrame, schema: str) -> DataFrame:
+    """A catalog table cut down to a schema, in such a way that Spark reads no other field inside its arrays.
+
+    A column that the table lacks is left out, and so fails only the jobs that need it.
+    """
+
+    def cut(elements: Column, element: DataType) -> Column:
+        if not isinstance(element, StructType):
+            return elements
+        return F.arrays_zip(*(cut(elements[field.name], field.dataType).alias(field.name) for field in element))
+
+    def column(name: str, declared: DataType) -> Column:
+        stored = table.schema[name].dataType
+        is_wider = schema_faults(declared, stored) and not schema_faults(stored, declared)
+        return cut(table[name], declared.elementType) if is_wider else table[name]
+
+    present = (field for field in StructType.fromDDL(schema) if field.name in table.columns)
+    return table.select(*(column(field.name, field.dataType).alias(field.name) for field in present))
+
+
 def schema_faults(actual: DataType, needed: DataType, name: str = "") -> list[str]:
     """Describe every field of ``needed``, at any depth, that ``actual`` lacks or holds with another type."""
     if isinstance(needed, ArrayType) and isinstance(actual, ArrayType):

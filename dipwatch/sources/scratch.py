@@ -34,7 +34,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def scratch_dir(spark: SparkSession, purpose: str, *, outlast: bool = False) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, *, outlast: bool = False) -> TemporaryFolder:
     """A new shared folder that lasts as long as the current ``scratch_scope``, or else the Spark application.
 
     With ``outlast`` it belongs to whatever surrounds the current scope, as a block's result must.
@@ -43,16 +43,21 @@ def scratch_dir(spark: SparkSession, purpose: str, *, outlast: bool = False) ->
     scopes = _scopes.get()[:-1] if outlast else _scopes.get()
     if scopes:
         scopes[-1].callback(folder.remove)
-    return folder.path
+    return folder
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """The path of a new ``scratch_folder``."""
+    return scratch_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str, *, outlast: bool = False) -> DataFrame:
-    """Compute the rows once into a ``scratch_dir`` and return them read back.
+    """Compute the rows once into a ``scratch_folder`` and return them read back.
 
     This cuts the lineage, survives the loss of any executor, and tells later joins the rows' true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, purpose, outlast=outlast)}/rows"
+    path = f"{scratch_folder(spark, purpose, outlast=outlast).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,7 +2,7 @@
 
 A merge reads the table it changes, so it cannot overwrite files in place without risking them. Instead Spark
 writes each change to a new folder, and a load ends by publishing a small pointer file that names the current
-folders of every day and the loads finished so far. A job that stops earlier leaves the previous pointer in
+folders of every day and the input merged so far. A job that stops earlier leaves the previous pointer in
 force. A store has one writer at a time.
 """
 
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dipwatch.operators.skew import narrowed
 from dipwatch.sources import files
 from dipwatch.sources.literals import empty_table
 from dipwatch.sources.loads import Load
 from dipwatch.sources.outputs import gathered
+from dipwatch.sources.scratch import materialize, scratch_scope
 
 # Dates as the text that names their partitions.
 Days = Collection[str]
@@ -44,11 +46,12 @@ class Table:
 
 @dataclass(frozen=True)
 class Addition:
-    """Rows just appended, the days they fall on, and what those days held before."""
+    """Rows just appended and the days they fall on, and likewise all the rows that were offered."""
 
     rows: DataFrame
     days: Days
-    earlier: DataFrame
+    offered: DataFrame
+    offered_days: Days
 
 
 class Snapshot:
@@ -67,9 +70,25 @@ class Snapshot:
     def append(self, table: Table, rows: DataFrame) -> Addition:
         """Add rows to a table."""
         written = self._write(table, rows)
-        addition = Addition(self._scan(table, list(written.values())), set(written), self.read(table, written))
         self._point_to(table, written, dropped=())
-        return addition
+        added = self._scan(table, list(written.values()))
+        return Addition(added, set(written), added, set(written))
+
+    def append_unseen(
+        self, table: Table, rows: DataFrame, key: str, unseen: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> Addition:
+        """Add to a partitioned table what ``unseen(rows, earlier)`` leaves of the rows.
+
+        ``earlier`` has the stored rows with the same days and ``key`` values. No other day is read, and for few
+        rows the rest of those days isn't shuffled.
+        """
+        if not self.folders.get(table.name):
+            return self.append(table, rows)
+        offered = materialize(rows.select(*table.columns), "offered")
+        days = _days_of(table, offered)
+        (earlier,) = narrowed(offered, key, self.read(table, days))
+        added = self.append(table, unseen(offered, earlier))
+        return Addition(added.rows, added.days, offered, days)
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
         """Drop the given days, or the whole table, and add the rows, which may be read from what is dropped."""
@@ -79,13 +98,20 @@ class Snapshot:
     def upsert(self, table: Table, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows into a partitioned table; ``combine`` reduces new and stored rows to one per key.
 
-        Only the days that hold one of the keys are rewritten. The others are read for their keys alone.
+        New keys are appended, and a day is rewritten only if one of its rows changes. Days that hold none of the
+        keys are read for their keys alone.
         """
-        days = []
-        if self.folders.get(table.name):
-            known = self.read(table).join(rows.select(key).distinct(), key, "left_semi")
-            days = [day for (day,) in known.select(F.col(table.day).cast("string")).distinct().collect()]
-        self.replace(table, combine(rows.unionByName(self.read(table, days).select(*rows.columns))), days)
+        if not self.folders.get(table.name):
+            self.append(table, combine(rows))
+            return
+        incoming = materialize(combine(rows).select(*table.columns), "incoming")
+        (stored,) = narrowed(incoming, key, self.read(table))
+        held = _days_of(table, stored.join(incoming, key, "left_semi"))
+        known = self.read(table, held).join(incoming, key, "left_semi")
+        merged = combine(incoming.unionByName(known)).select(*known.columns)
+        changed = materialize(merged.subtract(known), "changed") if held else incoming
+        days = _days_of(table, known.join(changed, key, "left_semi"))
+        self.replace(table, self.read(table, days).join(changed, key, "left_anti").unionByName(changed), days)
 
     def _point_to(self, table: Table, written: dict[str, str], dropped: Days) -> None:
         kept = {day: folders for day, folders in self.folders.get(table.name, {}).items() if day not in dropped}
@@ -110,11 +136,15 @@ class Snapshot:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*table.columns)
 
 
+def _days_of(table: Table, rows: DataFrame) -> Days:
+    return {day for (day,) in rows.select(F.col(table.day).cast("string")).distinct().collect()}
+
+
 Merge = Callable[[Snapshot, DataFrame], None]
 
 
 class Store:
-    """The tables under one folder, and the record of which loads they contain."""
+    """The tables under one folder, and the record of which input they contain."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -125,24 +155,44 @@ class Store:
         return Snapshot(self.spark, self.root, self._pointer()["folders"]).read(table, days)
 
     def commit(self, merge: Merge, rows: DataFrame, name: str | None = None, number: int = 0) -> None:
-        """Merge rows into the tables and publish the result, unless a load of that name was finished before.
+        """Merge rows into the tables and publish the result, unless a batch of that name was merged before.
 
         The batches of a stream share one ``name`` and tell themselves apart by a rising ``number``.
         """
         pointer = self._pointer()
-        if pointer["loads"].get(name, -1) >= number:
-            return
-        draft = Snapshot(self.spark, self.root, pointer["folders"])
-        merge(draft, rows)
-        version = pointer["version"] + 1
-        loads = pointer["loads"] | ({name: number} if name else {})
-        published = json.dumps({"version": version, "loads": loads, "folders": draft.folders})
-        files.publish_text(self.spark, f"{self.root}/_pointers/{version:012d}.json", published)
+        if pointer["loads"].get(name, -1) < number:
+            self._publish(pointer | {"loads": pointer["loads"] | ({name: number} if name else {})}, merge, rows)
 
     def commit_loads(self, merge: Merge, rows: DataFrame, column: str, loads: Iterable[Load]) -> None:
-        """Merge the rows load by load. One without an end can still grow, so it never counts as finished."""
+        """Merge a table's rows load by load; merging a row again must change nothing.
+
+        Each load records the files it has taken in. It reads only those that were written no earlier than the
+        oldest file it lacks, and is skipped if it lacks none. So no row is too late, and a rerun costs what is new.
+        """
+        written = files.input_versions(rows)
         for load in loads:
-            self.commit(merge, load.of(rows, column), str(load) if load.end else None)
+            pointer = self._pointer()
+            records = pointer["inputs"].get(str(load), [])
+            merged = {path: time for name in records for path, time in self._read(f"_inputs/{name}").items()}
+            lacking = dict(written.items() - merged.items())
+            if written and not lacking:
+                continue
+            recent = rows
+            if lacking and merged:
+                modified = rows.metadataColumn("_metadata")["file_modification_time"]
+                recent = rows.where(modified >= F.timestamp_micros(F.lit(min(lacking.values()))))
+            record = f"{uuid.uuid4().hex}.json"
+            files.publish_text(self.spark, f"{self.root}/_inputs/{record}", json.dumps(lacking))
+            inputs = pointer["inputs"] | {str(load): [*records, record]}
+            self._publish(pointer | {"inputs": inputs}, merge, load.of(recent, column))
+
+    def _publish(self, pointer: dict, merge: Merge, rows: DataFrame) -> None:
+        draft = Snapshot(self.spark, self.root, pointer["folders"])
+        with scratch_scope():
+            merge(draft, rows)
+        version = pointer["version"] + 1
+        published = json.dumps(pointer | {"version": version, "folders": draft.folders})
+        files.publish_text(self.spark, f"{self.root}/_pointers/{version:012d}.json", published)
 
     def superseded(self) -> list[str]:
         """The folders that no table uses any more. Ask while no job is writing, whose new folders would be listed."""
@@ -154,8 +204,9 @@ class Store:
         return unused
 
     def _pointer(self) -> dict:
-        folder = f"{self.root}/_pointers"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "loads": {}, "folders": {}}
-        return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
+        names = [name for name in files.list_names(self.spark, f"{self.root}/_pointers") if name.endswith(".json")]
+        latest = self._read(f"_pointers/{names[-1]}") if names else {}
+        return {"version": 0, "loads": {}, "inputs": {}, "folders": {}} | latest
+
+    def _read(self, name: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.root}/{name}"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import received_between
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.outputs import gathered, partition_writer
+from dipwatch.sources.outputs import clearing_unwritten_days, gathered, partition_writer
 from dipwatch.sources.schemas import MONITORED_FIELDS, schema_faults
 from dipwatch.sources.scratch import scratch_dir
 
@@ -29,10 +29,14 @@ def pageview_day_partitions(
 ) -> DataFrame:
     """Copy pageviews unchanged into a table partitioned by day, and profile each copied day as read back.
 
-    A day that is loaded again is replaced, and no other. The output folder can serve as any job's root.
+    Every day of the range is replaced, also if it has no rows now, and no other. The output folder can serve as
+    any job's root.
     """
     output = output or scratch_dir(spark, "days")
-    write_days(received_between(Lake(spark, root).read_as_stored("pageview"), first_day, last_day), output, regroup)
+    pageviews = received_between(Lake(spark, root).read_as_stored("pageview"), first_day, last_day)
+    clear = pageviews.drop("received_date").limit(0).write.mode("overwrite").parquet
+    with clearing_unwritten_days(spark, f"{output}/pageview.parquet", first_day, last_day, clear):
+        write_days(pageviews, output, regroup)
     # The length of an array is that of any one of its fields, and these are the cheapest to read.
     tests, events = F.array_size("ab_tests.completed"), F.array_size("component_events.action")
     return (

@@ -1,7 +1,7 @@
 """Impression counts by the day they happened on, kept current as late and re-sent records arrive."""
 
 from collections.abc import Sequence
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from dipwatch.operators.elements import component_views
 from dipwatch.operators.joins import without
 from dipwatch.operators.matching import identified
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.loads import Load
+from dipwatch.sources.loads import ALL_AT_ONCE, Load
 from dipwatch.sources.scratch import scratch_dir
 from dipwatch.sources.store import Snapshot, Store, Table
 
@@ -23,11 +23,9 @@ EVENT_COUNTS = Table(
     "event_counts", f"{_GROUP_SCHEMA}, impressions bigint, last_received_date date", day="event_date", summary=True
 )
 
-DEFAULT_LOADS = (Load(end=date(2024, 2, 19)), Load(date(2024, 2, 19), date(2024, 3, 4)), Load(start=date(2024, 3, 4)))
-
 
 def incremental_counts_merge(
-    spark: SparkSession, root: str, *, loads: Sequence[Load] = DEFAULT_LOADS, output: str | None = None
+    spark: SparkSession, root: str, *, loads: Sequence[Load] = ALL_AT_ONCE, output: str | None = None
 ) -> DataFrame:
     """Merge loads of received days into the impressions per event day, component and app version.
 
@@ -43,13 +41,13 @@ def merge_views(tables: Snapshot, pageviews: DataFrame) -> None:
     key = [*_GROUP, "page_view_id"]
     dated = identified(pageviews).where(F.col("event_at").isNotNull()).withColumn("event_date", utc_date("event_at"))
     views = component_views(dated).groupBy(*key).agg(F.max("received_date").alias("last_received_date"))
-    added = tables.append(COUNTED, views)
-    fresh = without(added.rows, added.earlier, key).select(*_GROUP, F.lit(1).alias("impressions"))
+    added = tables.append_unseen(COUNTED, views, "page_view_id", partial(without, keys=key))
+    fresh = added.rows.select(*_GROUP, F.lit(1).alias("impressions"))
     counts = (
-        tables.read(EVENT_COUNTS, added.days)
+        tables.read(EVENT_COUNTS, added.offered_days)
         .unionByName(fresh, allowMissingColumns=True)
-        .unionByName(added.rows.select(*_GROUP, "last_received_date"), allowMissingColumns=True)
+        .unionByName(added.offered.select(*_GROUP, "last_received_date"), allowMissingColumns=True)
         .groupBy(*_GROUP)
         .agg(F.sum("impressions").alias("impressions"), F.max("last_received_date").alias("last_received_date"))
     )
-    tables.replace(EVENT_COUNTS, counts, added.days)
+    tables.replace(EVENT_COUNTS, counts, added.offered_days)

@@ -11,7 +11,7 @@ from dipwatch.operators.matching import identified, matches, matching_records
 from dipwatch.operators.totals import IMPRESSION, count_by_version, count_per_monitor, with_total
 from dipwatch.sources.csv_files import read_csv_days, write_csv_days
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.outputs import replace_partitions, replace_table
+from dipwatch.sources.outputs import gathered, replace_days, replace_table
 from dipwatch.sources.scratch import scratch_dir
 
 RESULT_FILES = "received_date date, component_type string, browser_version string, impressions bigint"
@@ -35,7 +35,8 @@ def monitor_impression_extract(
         .groupBy("monitor_id", *IMPRESSION)
         .agg(F.count("*").alias("records"), F.min("received_at").alias("first_received_at"))
     )
-    table = replace_partitions(impressions, f"{output or scratch_dir(spark, 'extract')}/impressions", "received_date")
+    path = f"{output or scratch_dir(spark, 'extract')}/impressions"
+    table = replace_days(gathered(impressions, "received_date"), path, first_day, last_day)
     return received_between(table, first_day, last_day)
 
 
@@ -50,7 +51,8 @@ def counts_result_files(
     """Store each component's daily impressions per app version as CSV in ``result_files``, and read them back."""
     path = f"{output or scratch_dir(spark, 'csv')}/result_files"
     views = component_views(received_between(Lake(spark, root).pageviews, first_day, last_day))
-    write_csv_days(count_by_version(views, "received_date", "component_type"), path, "received_date")
+    counts = count_by_version(views, "received_date", "component_type")
+    write_csv_days(counts, path, "received_date", first_day, last_day)
     return received_between(read_csv_days(spark, path, RESULT_FILES), first_day, last_day)
 
 

@@ -1,7 +1,6 @@
 """One current row per pageview, compacted from its copied and re-sent records."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from dipwatch.functions.pageviews import viewed_types
 from dipwatch.functions.times import utc_date
 from dipwatch.operators.matching import identified
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.loads import Load
+from dipwatch.sources.loads import ALL_AT_ONCE, Load
 from dipwatch.sources.scratch import scratch_dir
 from dipwatch.sources.store import Snapshot, Store, Table
 
@@ -21,15 +20,12 @@ LATEST_RECORDS = Table(
     day="first_date",
 )
 
-# The recent weeks come first, so that they are usable before the history is.
-DEFAULT_LOADS = (Load(start=date(2024, 2, 26)), Load(end=date(2024, 2, 26)))
-
 # The columns that are taken together from a pageview's latest record, in the order that breaks ties.
 _RECORD = ("received_at", "browser_version", "path")
 
 
 def pageview_latest_records(
-    spark: SparkSession, root: str, *, loads: Sequence[Load] = DEFAULT_LOADS, output: str | None = None
+    spark: SparkSession, root: str, *, loads: Sequence[Load] = ALL_AT_ONCE, output: str | None = None
 ) -> DataFrame:
     """Upsert loads of received days into a table of each pageview's latest record and all that it viewed.
 
