@@ -13,6 +13,7 @@ RESULT_FORMAT = "Actual impressions: %s | Expected impressions: %s | Percentage:
 ABOVE = "% above the threshold"
 BELOW = "% below the threshold"
 MET_EXACTLY = "Threshold was met exactly"
+SUCCESS_FORMAT = "Monitoring ran successfully for %s on %s. No problems were detected.\n%s."
 
 
 def passes(actual: Column, expected: Column) -> Column:
@@ -70,3 +71,8 @@ def check_message(total: Column, thresholds: Column | str) -> Column:
     return F.when(F.array_size(failed) > 0, F.concat(F.lit(FAILURE_HEADING), lines(failed))).otherwise(
         lines(active_thresholds(thresholds))
     )
+
+
+def success_report(total: Column, thresholds: Column | str) -> Column:
+    """What is said of the row's feature and platform when all its checks pass."""
+    return F.format_string(SUCCESS_FORMAT, "feature_id", "platform_id", check_message(total, thresholds))

@@ -49,6 +49,11 @@ def signal_fits(rule: Fields = F.col, row: Fields = F.col) -> Column:
     return device_fits(rule, row) & (test_fits | event_fits) & path_fits(rule, row)
 
 
+def known_rule_fits(rule: object) -> Column:
+    """``signal_fits`` with the attributes of a rule known in advance as literals, which lets filters reach the scan."""
+    return signal_fits(rule=lambda field: F.lit(getattr(rule, field)))
+
+
 def one_element_fits() -> Column:
     """The element conditions, on a whole pageview row."""
     test_fits = F.exists(

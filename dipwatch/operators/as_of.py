@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipwatch.functions.numbers import floor_div
-from dipwatch.functions.times import MINUTE
+from dipwatch.operators.skew import hot_keys
+from dipwatch.sources.scratch import materialize
 
-# A task sorts no more of one key than falls into a period of this length.
-_PERIOD = 5 * MINUTE
+# The hot keys' rows are cut into this many stretches per shuffle partition, so that they spread evenly.
+_STRETCHES_PER_TASK = 8
 
 
 def join_as_of(
@@ -25,32 +25,28 @@ def join_as_of(
     ``entry`` is a struct that starts with the entry's time; its further fields break ties. With ``forward``
     the probe gets the first entry at or after its time instead. Entries must have a key.
 
-    Joining on the key would pair every probe with every entry, and a window over the key would sort them in
-    one task. So both sides are put on one timeline, which is swept period by period, each period starting from
-    the entry carried over from those before it.
+    Joining on the key would pair every probe with every entry. So both sides are put on one timeline per key, which
+    is swept in order. Hot keys' timelines are cut into stretches of equally many rows, even within one instant, and
+    each stretch starts from the entry carried over from those before it.
     """
     nearest, direction = (F.min, -1) if forward else (F.max, 1)
     marks = entries.select(key, (F.unix_micros(entry_time) * direction).alias("instant"), entry.alias("entry"))
     asking = probes.withColumns({"instant": F.unix_micros(probe_time) * direction, "is_probe": F.lit(True)})
-
-    def timeline(known: DataFrame) -> DataFrame:
-        rows = asking.unionByName(known, allowMissingColumns=True)
-        return rows.withColumn("period", floor_div(F.col("instant"), _PERIOD))
-
-    earlier_periods = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline(marks)
-        .groupBy(key, "period")
-        .agg(nearest("entry").alias("entry"))
-        .withColumn("entry", nearest("entry").over(earlier_periods))
-        .where(F.col("entry").isNotNull())
-    )
-    # A carried entry has no instant, so it sorts first in its period. Rows of the same instant see each other.
-    period_so_far = Window.partitionBy(key, "period").orderBy(F.col("instant").asc_nulls_first())
-    return (
-        timeline(marks.distinct())
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn("entry", nearest("entry").over(period_so_far))
-        .where("is_probe")
-        .select(*probes.columns, "entry")
-    )
+    timeline = asking.unionByName(marks.distinct(), allowMissingColumns=True).withColumn("stretch", F.lit(0))
+
+    hot = hot_keys(asking.select(key).union(marks.select(key)), key)
+    if hot is not None:
+        count = _STRETCHES_PER_TASK * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # An instant's entries, whose ``is_probe`` is null, come before its probes. Storing the cut fixes it.
+        order = key, "instant", "is_probe", F.xxhash64(*timeline.columns)
+        cut = timeline.join(hot, key, "left_semi").repartitionByRange(count, *order)
+        cut = materialize(cut.withColumn("stretch", F.spark_partition_id()), "stretches")
+        earlier = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        last_entries = cut.groupBy(key, "stretch").agg(nearest("entry").alias("entry"))
+        carried = last_entries.withColumn("entry", nearest("entry").over(earlier))
+        timeline = timeline.join(hot, key, "left_anti").unionByName(cut).unionByName(carried, allowMissingColumns=True)
+
+    # A carried entry has no instant, so it sorts first in its stretch. Rows of the same instant see each other.
+    so_far = Window.partitionBy(key, "stretch").orderBy(F.col("instant").asc_nulls_first())
+    swept = timeline.withColumn("entry", nearest("entry").over(so_far))
+    return swept.where("is_probe").select(*probes.columns, "entry")

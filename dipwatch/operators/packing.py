@@ -53,8 +53,8 @@ def tally(packed: DataFrame, number: str, keys: Sequence[str], flags: Sequence[s
 
 
 def unseen(packed: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The packed rows without the bits that any earlier row with the same keys has."""
+    """The packed rows without the bits that any earlier row with the same keys has, if any bits are left."""
     keys = [name for name in packed.columns if name != "bits"]
     seen = earlier.groupBy(*keys).agg(F.bit_or("bits").alias("seen"))
     fresh = F.col("bits").bitwiseAND(F.bitwise_not(or_zero("seen")))
-    return look_up(packed, seen, keys).select(*keys, fresh.alias("bits"))
+    return look_up(packed, seen, keys).select(*keys, fresh.alias("bits")).where(F.col("bits") != 0)

@@ -1,13 +1,27 @@
 """Exact order statistics of groups too large to sort in one task."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numbers import floor_div
 from dipwatch.sources.scratch import materialize
 
+# Up to this many buckets are written into the scan's filter, which lets it skip files.
+_PUSHED_BUCKETS = 128
+
+
+def _held(rows: DataFrame) -> Column:
+    return (F.sum("weight") if "weight" in rows.columns else F.count("*")).alias("held")
+
+
+def histogram_of(rows: DataFrame, keys: Sequence[str], value: str, bucket_width: int) -> DataFrame:
+    """How many rows each ``bucket`` of each group's values has ``held``. Rows may have a ``weight``, even below 0."""
+    return rows.groupBy(*keys, floor_div(F.col(value), bucket_width).alias("bucket")).agg(_held(rows))
+
 
 def values_at_ranks(
     rows: DataFrame,
@@ -15,6 +29,7 @@ def values_at_ranks(
     value: str,
     bucket_width: int,
     with_ranks: Callable[[DataFrame], DataFrame],
+    histogram: DataFrame | None = None,
 ) -> DataFrame:
     """Find the whole-number ``value`` at chosen places, counted from 1, of each group's ascending order.
 
@@ -22,35 +37,34 @@ def values_at_ranks(
     ``rank``. The result has one row per group and wanted rank, with the columns that ``with_ranks`` added;
     the value is null if the group is too small. Keys and values must not be null.
 
-    The rows are read twice and never shuffled as a whole. A histogram shows which bucket each rank falls in; it is
-    stored, so that Spark knows its size and can broadcast it. Only those buckets' distinct values are then sorted.
+    The rows are never shuffled as a whole. Their ``histogram_of``, which the caller may have kept, shows which bucket
+    each rank falls in. Only those buckets are then read, and their distinct values sorted.
     """
-    bucketed = rows.select(*keys, value, floor_div(F.col(value), bucket_width).alias("bucket"))
     group = Window.partitionBy(*keys)
-    histogram = (
-        bucketed.groupBy(*keys, "bucket")
-        .agg(F.count("*").alias("held"))
-        .withColumns(
-            {
-                "size": F.sum("held").over(group),
-                "before": F.sum("held").over(group.orderBy("bucket")) - F.col("held"),
-            }
-        )
+    sized = (histogram_of(rows, keys, value, bucket_width) if histogram is None else histogram).withColumns(
+        {"size": F.sum("held").over(group), "before": F.sum("held").over(group.orderBy("bucket")) - F.col("held")}
     )
+    # The targets are stored, so that Spark knows their size and can broadcast them.
     targets = materialize(
-        with_ranks(histogram)
+        with_ranks(sized)
         .withColumn("place", F.least("rank", "size") - F.col("before"))
         .where(F.col("place").between(1, F.col("held")))
         .drop("before", "held"),
         "ranks",
     )
+    exists = F.col("rank") <= F.col("size")
+    starts = [start for (start,) in targets.where(exists).select("bucket").distinct().take(_PUSHED_BUCKETS + 1)]
+    if len(starts) <= _PUSHED_BUCKETS:
+        ranges = (F.col(value).between(start * bucket_width, (start + 1) * bucket_width - 1) for start in starts)
+        rows = rows.where(reduce(or_, ranges, F.lit(False)))
     reached = F.sum("held").over(Window.partitionBy(*targets.columns).orderBy(value))
     return (
-        bucketed.join(targets, [*keys, "bucket"])
+        rows.withColumn("bucket", floor_div(F.col(value), bucket_width))
+        .join(targets.where(exists), [*keys, "bucket"])
         .groupBy(*targets.columns, value)
-        .agg(F.count("*").alias("held"))
+        .agg(_held(rows))
         .withColumn("reached", reached)
         .where(F.col("place").between(F.col("reached") - F.col("held") + 1, F.col("reached")))
-        .withColumn(value, F.when(F.col("rank") <= F.col("size"), F.col(value)))
+        .unionByName(targets.where(~exists), allowMissingColumns=True)
         .drop("bucket", "place", "held", "reached")
     )

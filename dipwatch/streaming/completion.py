@@ -9,9 +9,10 @@ from dipwatch.functions.run_states import has_ended, log_entry
 from dipwatch.functions.times import MINUTE, shifted, utc_date
 from dipwatch.operators.as_of import join_as_of
 from dipwatch.operators.requests import requests
+from dipwatch.operators.skew import narrowed
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.scratch import scratch_dir
-from dipwatch.sources.store import Days, Snapshot, Table
+from dipwatch.sources.store import Days, Snapshot, Store, Table
 from dipwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
 TIME_LIMIT = 10 * MINUTE
@@ -23,9 +24,10 @@ EVENTS = Table(
     run_state string, event_date date""",
     day="event_date",
 )
-COMPLETIONS = Table(
-    "completions",
-    """message_id bigint, execution_id string, run_state string, finished_at timestamp, timed_out boolean,
+# A request gets a further row whenever an earlier ending turns up; ``read_completions`` picks the earliest.
+PAIRINGS = Table(
+    "pairings",
+    """message_id bigint, execution_id string, ending struct<changed_at timestamp, state_id bigint, run_state string>,
     event_date date""",
     day="event_date",
 )
@@ -46,17 +48,39 @@ def stream_request_completion(
         .withColumn("event_date", utc_date(F.coalesce("sent_at", "changed_at")))
         .select(*EVENTS.columns)
     )
-    store = merge_stream(events, _merge, output or scratch_dir(spark, "completion"), pace)
-    return store.read(COMPLETIONS).drop("event_date")
+    return read_completions(merge_stream(events, _merge, output or scratch_dir(spark, "completion"), pace))
+
+
+def read_completions(store: Store, days: Days | None = None) -> DataFrame:
+    """Each request that the stream has seen, or that was sent on the given days, with how its execution ended."""
+    ending = F.min("ending")
+    return (
+        store.read(PAIRINGS, days)
+        .groupBy("message_id", "execution_id")
+        .agg(
+            ending["run_state"].alias("run_state"),
+            ending["changed_at"].alias("finished_at"),
+            ending.isNull().alias("timed_out"),
+        )
+    )
 
 
 def _merge(tables: Snapshot, batch: DataFrame) -> None:
+    """Store the new events, and pair anew only the requests of their executions."""
+    added = tables.append_unseen(EVENTS, batch.distinct(), "execution_id", DataFrame.subtract)
+    if not added.days:
+        return
     # The time limit can reach across midnight: an ending concerns the day before too, a request the day after.
-    affected = _with_neighbour(tables.append(EVENTS, batch.distinct()).days, -1)
-    asked = tables.read(EVENTS, affected).where(F.col("message_id").isNotNull())
-    paired = join_as_of(
-        asked.select("message_id", "execution_id", "sent_at", "event_date").distinct(),
+    affected = _with_neighbour(added.days, -1)
+    asked, endings = narrowed(
+        added.rows,
+        "execution_id",
+        tables.read(EVENTS, affected).where(F.col("message_id").isNotNull()),
         tables.read(EVENTS, _with_neighbour(affected, 1)).where(F.col("state_id").isNotNull()),
+    )
+    paired = join_as_of(
+        asked.select("message_id", "execution_id", "sent_at", "event_date"),
+        endings,
         key="execution_id",
         probe_time="sent_at",
         entry_time="changed_at",
@@ -64,8 +88,7 @@ def _merge(tables: Snapshot, batch: DataFrame) -> None:
         forward=True,
     )
     ending = F.when(F.col("entry.changed_at") <= shifted("sent_at", TIME_LIMIT), F.col("entry"))
-    outcome = {"run_state": ending["run_state"], "finished_at": ending["changed_at"], "timed_out": ending.isNull()}
-    tables.replace(COMPLETIONS, paired.withColumns(outcome), affected)
+    tables.append_unseen(PAIRINGS, paired.withColumn("ending", ending), "message_id", DataFrame.subtract)
 
 
 def _with_neighbour(days: Days, offset: int) -> Days:

@@ -45,10 +45,10 @@ GREATEST_LEAD = 5 * MINUTE
 def _count_unseen(
     tables: Snapshot, seen: Table, rows: DataFrame, number: str, keys: Sequence[str]
 ) -> tuple[DataFrame, Days]:
-    """Note a batch's pageviews as seen. Return partial counts of the new ``impressions``, and the days touched."""
-    added = tables.append(seen, pack(rows, number, [name for name in seen.columns if name not in ("word", "bits")]))
-    earlier = added.earlier.join(added.rows, "page_view_id", "left_semi")
-    return tally(unseen(added.rows, earlier), number, keys), added.days
+    """Note a batch's new pageviews as seen. Return their partial counts of ``impressions``, and their days."""
+    packed = pack(rows, number, [name for name in seen.columns if name not in ("word", "bits")])
+    added = tables.append_unseen(seen, packed, "page_view_id", unseen)
+    return tally(added.rows, number, keys), added.days
 
 
 def stream_daily_totals(

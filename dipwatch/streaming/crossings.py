@@ -3,28 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipwatch.functions.times import MINUTE
+from dipwatch.functions.times import SECOND
 from dipwatch.operators.checks import per_check, with_thresholds
+from dipwatch.operators.joins import look_up
 from dipwatch.operators.matching import identified, matches
-from dipwatch.operators.ranks import values_at_ranks
+from dipwatch.operators.ranks import histogram_of, values_at_ranks
 from dipwatch.operators.totals import IMPRESSION
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.scratch import scratch_dir
 from dipwatch.sources.store import Snapshot, Table
 from dipwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
+# An impression's arrival has weight 1. A late record with an earlier time adds that, and takes the old one back.
 ARRIVALS = Table(
     "arrivals",
-    "monitor_id bigint, received_date date, browser_version string, page_view_id string, arrival_us bigint",
+    "monitor_id bigint, received_date date, browser_version string, page_view_id string, arrival_us bigint, weight int",
     day="received_date",
 )
+HISTOGRAM = Table(
+    "histogram", "monitor_id bigint, received_date date, bucket bigint, held bigint", day="received_date", summary=True
+)
 CROSSINGS = Table(
     "crossings",
     "monitor_id bigint, received_date date, check_no int, expected bigint, total bigint, passed_at timestamp",
 )
 
 # A day's impressions are never sorted as a whole, only those of the stretch in which a check is passed.
-_STRETCH = 10 * MINUTE
+_STRETCH = 10 * SECOND
+_DAY = ["monitor_id", "received_date"]
+_IMPRESSION = ["monitor_id", *IMPRESSION]
 
 
 def stream_threshold_crossing(
@@ -32,34 +39,48 @@ def stream_threshold_crossing(
 ) -> DataFrame:
     """Keep track of when each check's total passed its threshold, so that a day running behind shows early.
 
-    ``passed_at`` is null until it has. A late record can move it earlier, so the days that a batch touches are
-    worked out anew.
+    ``passed_at`` is null until it has, and a late record can move it earlier. A batch applies its changes to a
+    stored histogram of the arrivals, and then reads only the stretches of time that decide a check.
     """
     lake = Lake(spark, root)
 
     def merge(tables: Snapshot, batch: DataFrame) -> None:
-        added = tables.append(ARRIVALS, _earliest(batch))
-        arrivals = added.rows if added.earlier.isEmpty() else _earliest(added.rows.unionByName(added.earlier))
+        arrivals = _earliest(batch).withColumn("weight", F.lit(1))
+        added = tables.append_unseen(ARRIVALS, arrivals, "page_view_id", _changes)
+        if not added.days:
+            return
+        buckets = histogram_of(added.rows, _DAY, "arrival_us", _STRETCH).unionByName(tables.read(HISTOGRAM, added.days))
+        tables.replace(HISTOGRAM, buckets.groupBy(*_DAY, "bucket").agg(F.sum("held").alias("held")), added.days)
+        current = crossings(tables.read(ARRIVALS, added.days), tables.read(HISTOGRAM, added.days), lake.monitors)
         untouched = tables.read(CROSSINGS).where(~F.col("received_date").cast("string").isin(*added.days))
-        tables.replace(CROSSINGS, untouched.unionByName(crossings(arrivals, lake.monitors)))
+        tables.replace(CROSSINGS, untouched.unionByName(current))
 
     matched = matches(identified(lake.stream("pageview", pace.files_per_batch)), lake.monitors)
-    rows = matched.select("monitor_id", *IMPRESSION, F.unix_micros("received_at").alias("arrival_us"))
+    rows = matched.select(*_IMPRESSION, F.unix_micros("received_at").alias("arrival_us"))
     return merge_stream(rows, merge, output or scratch_dir(spark, "crossings"), pace).read(CROSSINGS)
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("monitor_id", *IMPRESSION).agg(F.min("arrival_us").alias("arrival_us"))
+    return arrivals.groupBy(*_IMPRESSION).agg(F.min("arrival_us").alias("arrival_us"))
+
+
+def _changes(offered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The arrivals that are new or earlier than known, and with weight -1 those that they displace."""
+    compared = look_up(offered, _earliest(earlier).withColumnRenamed("arrival_us", "known_us"), _IMPRESSION)
+    improved = compared.where(F.col("known_us").isNull() | (F.col("arrival_us") < F.col("known_us")))
+    displaced = F.struct(F.col("known_us").alias("arrival_us"), F.lit(-1).alias("weight"))
+    both = improved.select(*_IMPRESSION, F.inline(F.array(F.struct("arrival_us", "weight"), displaced)))
+    return both.where(F.col("arrival_us").isNotNull())
 
 
-def crossings(arrivals: DataFrame, monitors: DataFrame) -> DataFrame:
-    """For each check and day, the arrival of the first impression beyond its threshold, given each one's arrival."""
+def crossings(arrivals: DataFrame, histogram: DataFrame, monitors: DataFrame) -> DataFrame:
+    """For each check and day, the arrival of the first impression beyond its threshold."""
 
     def deciding_ranks(days: DataFrame) -> DataFrame:
         return per_check(with_thresholds(days, monitors)).withColumn("rank", F.col("expected") + 1)
 
     return (
-        values_at_ranks(arrivals, ["monitor_id", "received_date"], "arrival_us", _STRETCH, deciding_ranks)
+        values_at_ranks(arrivals, _DAY, "arrival_us", _STRETCH, deciding_ranks, histogram)
         .withColumns({"total": F.col("size"), "passed_at": F.timestamp_micros("arrival_us")})
         .select(*CROSSINGS.columns)
     )

@@ -1,21 +1,25 @@
 """The worker: takes requests off the queue, and checks, alerts or retries."""
 
+import time
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipwatch.functions.alerts import CHECK_FAILED, RUN_FAILED, alert_target
-from dipwatch.functions.checks import failed_checks
+from dipwatch.functions.checks import failed_checks, success_report
 from dipwatch.functions.requests import RETRY_DELAY, request_body
 from dipwatch.functions.run_states import has_failed, has_succeeded, log_entry
 from dipwatch.functions.times import shifted
 from dipwatch.operators.as_of import join_as_of
 from dipwatch.operators.checks import alert_rows
 from dipwatch.operators.executions import with_stored_total
-from dipwatch.operators.requests import MALFORMED, OK, UNKNOWN_FEATURE, UNKNOWN_PLATFORM, validate
+from dipwatch.operators.requests import MALFORMED, OK, REQUEST, UNKNOWN_FEATURE, UNKNOWN_PLATFORM, validate
 from dipwatch.operators.skew import hot_keys, narrowed
+from dipwatch.sources import files, schemas
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import append_new, read_output, write_together
-from dipwatch.sources.scratch import cached, scratch_dir
+from dipwatch.sources.scratch import cached, scratch_dir, scratch_scope
 from dipwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 # What can become of a message, besides the two reasons for an alert.
@@ -28,25 +32,58 @@ OUTCOMES = "message_id bigint, outcome string, total bigint, alert_target string
 
 
 def worker_queue_run(
-    spark: SparkSession, root: str, *, queue_root: str | None = None, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    root: str,
+    *,
+    queue_root: str | None = None,
+    now: datetime | None = None,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Consume the request queue, and give each message one outcome however often it is delivered.
 
-    A request is judged by the state its execution had when it was due. Besides ``outcomes`` the worker writes
-    ``alerts`` for failed runs and checks, ``quarantine`` for what it can't process, and ``retries`` for unfinished
-    executions: messages to put back on the queue when they are due. Returns all outcomes so far.
+    A message that isn't due by ``now``, by default the clock, is kept in the table ``waiting`` until it is. A request
+    is judged by the state its execution had when it was due. Besides ``outcomes`` the worker writes ``alerts`` for
+    failed runs and checks, ``reports`` for passed ones, ``quarantine`` for what it can't process, and ``retries`` for
+    unfinished executions: messages to put back on the queue. Returns all outcomes so far.
     """
-    output = output or scratch_dir(spark, "worker")
+    lake, output = Lake(spark, root, queue_root), output or scratch_dir(spark, "worker")
+
+    def clock() -> datetime:
+        return now or datetime.now(timezone.utc)
 
     def handle(batch: DataFrame, number: int) -> None:
-        handle_batch(Lake(batch.sparkSession, root, queue_root), batch, number, output)
+        is_due = F.col("due_at") <= clock()
+        if not batch.where(~is_due).isEmpty():
+            append_new(batch.where(~is_due).distinct(), f"{output}/waiting/batch_no={number}", ["message_id"])
+        handle_batch(Lake(batch.sparkSession, root, queue_root), batch.where(is_due), number, output)
+
+    # A stream starts no batch without new files, but waiting messages fall due all the same.
+    while True:
+        run_stream(lake.stream("queue_messages", pace.files_per_batch), handle, output, Pace(pace.files_per_batch))
+        _take_up_waiting(lake, output, clock())
+        if not pace.every_seconds:
+            return read_output(spark, f"{output}/outcomes", OUTCOMES)
+        time.sleep(pace.every_seconds)
 
-    run_stream(Lake(spark, root, queue_root).stream("queue_messages", pace.files_per_batch), handle, output, pace)
-    return read_output(spark, f"{output}/outcomes", OUTCOMES)
+
+def _take_up_waiting(lake: Lake, output: str, now: datetime) -> None:
+    """Handle the messages that fell due since the last time, as a batch with a negative number.
+
+    A note of the time ends the batch. Without it the next call uses the same number, and so completes the batch.
+    """
+    spark, folder = lake.spark, f"{output}/_taken_up"
+    notes = [name for name in files.list_names(spark, folder) if name.isdigit()]
+    due = read_output(spark, f"{output}/waiting", schemas.TABLES["queue_messages"]).where(F.col("due_at") <= now)
+    if notes:
+        due = due.where(F.col("due_at") > datetime.fromisoformat(files.read_text(spark, f"{folder}/{notes[-1]}")))
+    if not due.isEmpty():
+        handle_batch(lake, due, -1 - len(notes), output)
+        files.publish_text(spark, f"{folder}/{len(notes):012d}", now.isoformat())
 
 
 def handle_batch(lake: Lake, deliveries: DataFrame, number: int, output: str) -> None:
-    """Record the outcomes of a batch's new messages, and then act on what was recorded.
+    """Record the outcomes of a batch's new messages, all of them due, and then act on what was recorded.
 
     Every write adds only what is missing. So a batch that is handled again after a stop keeps the outcomes it
     had reached, even if the state log has moved on, and neither loses nor repeats an alert.
@@ -59,16 +96,28 @@ def handle_batch(lake: Lake, deliveries: DataFrame, number: int, output: str) ->
     handled = read_output(lake.spark, f"{output}/outcomes", "message_id bigint, due_at timestamp")
     recent = handled.where(F.col("due_at") >= deliveries.agg(F.min("due_at")).scalar())
     messages = deliveries.distinct().join(recent, "message_id", "left_anti")
-    with cached(validate(messages, lake.features, lake.monitors)) as validated:
+    with scratch_scope(), cached(validate(messages, lake.features, lake.monitors)) as validated:
         outcomes = record("outcomes", decide(validated, lake.states, lake.result_rows))
     write_together(_consequences(outcomes), record)
 
 
+def _history_for(validated: DataFrame, states: DataFrame, result_rows: DataFrame) -> list[DataFrame]:
+    """The log entries and result rows that can concern the messages, by filters that let the scans skip files.
+
+    The scheduler's execution ids start with their day, so a batch's ids span a narrow range.
+    """
+    bounds = F.min("execution_id"), F.max("execution_id"), F.unix_micros(F.max("due_at"))
+    least, greatest, last_due = validated.agg(*bounds).first()
+    in_range = F.col("execution_id").between(least, greatest)
+    in_time = F.col("changed_at") <= F.timestamp_micros(F.lit(last_due).cast("bigint"))
+    return narrowed(validated, "execution_id", states.where(in_range & in_time), result_rows.where(in_range))
+
+
 def decide(validated: DataFrame, states: DataFrame, result_rows: DataFrame) -> DataFrame:
     """Add to each validated message its ``outcome`` and, where they apply, ``total`` and ``alert_target``."""
     verdict, state, total = F.col("verdict"), F.col("entry.run_state"), F.col("total")
     is_refused = verdict.isin(MALFORMED, UNKNOWN_FEATURE, UNKNOWN_PLATFORM)
-    states, result_rows = narrowed(validated, "execution_id", states, result_rows)
+    states, result_rows = _history_for(validated, states, result_rows)
     with_state = join_as_of(
         validated.where(~is_refused),
         states,
@@ -109,6 +158,9 @@ def _consequences(outcomes: DataFrame) -> dict[str, DataFrame]:
         "alerts": alert_rows(
             outcomes.where(target.isNotNull()), target, outcome == RUN_FAILED, "message_id", "execution_id"
         ),
+        "reports": outcomes.where(outcome == PASSED).select(
+            "message_id", *REQUEST, success_report(F.col("total"), "thresholds").alias("message")
+        ),
         "retries": outcomes.where(outcome == REQUEUED).select(
             F.xxhash64("message_id").alias("message_id"),
             "stage",
