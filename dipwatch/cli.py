@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args
 
@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 
 from dipwatch.jobs import JOBS, Job
 from dipwatch.operators.catalogue import UnknownMonitorError
+from dipwatch.plans.sql_monitors import read_sql_monitors
 from dipwatch.session import build_session
 from dipwatch.settings import yesterday
-from dipwatch.sources.loads import Load
+from dipwatch.sources.loads import ALL_AT_ONCE, Load
 from dipwatch.streaming.runner import Pace
 from dipwatch.tables.day_partitions import UnusableTableError
 
@@ -50,9 +51,13 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         case "day":
             command.add_argument(flag, type=date.fromisoformat, default=yesterday(), help="default: yesterday, UTC")
         case "loads":
-            command.add_argument(flag, type=Load.parse, nargs="+", default=[Load()], metavar="START..END")
+            command.add_argument(flag, type=Load.parse, nargs="+", default=ALL_AT_ONCE, metavar="START..END")
         case "conditions":
             command.add_argument("--condition", nargs=2, action="append", required=True, metavar=("NAME", "SQL"))
+        case "monitors":
+            command.add_argument(flag, type=read_sql_monitors, required=True, metavar="JSON_FILE")
+        case "tables":
+            command.add_argument(flag, nargs="+", default=option.default, help="default: %(default)s")
         case "pace":
             command.add_argument("--files-per-batch", type=int, help="default: batches are limited by size")
             command.add_argument("--every-seconds", type=int, help="keep running; default: stop when caught up")
@@ -64,7 +69,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
             required = option.default is option.empty
             command.add_argument(
                 flag,
-                type=date.fromisoformat if kind is date else kind,
+                type=kind.fromisoformat if kind in (date, datetime) else kind,
                 required=required,
                 default=option.default,
                 help=None if required or option.default is None else "default: %(default)s",

@@ -33,9 +33,11 @@ from dipwatch.plans.catalogue import (
     check_summary_messages,
 )
 from dipwatch.plans.custom import custom_monitors_isolated
+from dipwatch.plans.cycle import run_cycle
 from dipwatch.plans.daily import daily_alert_preview, daily_monitoring_run, run_daily
 from dipwatch.plans.scheduler import scheduler_dry_run, scheduler_start_queries
 from dipwatch.plans.single import run_monitor, single_monitor_run
+from dipwatch.plans.sql_monitors import sql_monitor_run
 from dipwatch.reports.causes import alert_cause_ranking
 from dipwatch.reports.components import component_action_funnel, rolling_weekly_reach
 from dipwatch.reports.cube import impressions_cube
@@ -92,11 +94,13 @@ JOBS: tuple[Job, ...] = (
     check_history,
     check_summary_messages,
     custom_monitors_isolated,
+    sql_monitor_run,
     run_daily,
     daily_monitoring_run,
     daily_alert_preview,
     scheduler_dry_run,
     scheduler_start_queries,
+    run_cycle,
     run_monitor,
     single_monitor_run,
     # The queue and its executions

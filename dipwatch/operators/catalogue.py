@@ -1,6 +1,6 @@
 """The catalogue: which features run on which platforms, and with which monitor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dipwatch.functions.checks import active_thresholds
@@ -8,9 +8,6 @@ from dipwatch.settings import PLATFORMS
 
 PAIR = ["feature_id", "platform_id"]
 
-# How many valid ids an error message spells out.
-_IDS_SHOWN = 200
-
 
 class UnknownMonitorError(ValueError):
     """A feature and platform were asked for that the catalogue can't run."""
@@ -29,6 +26,12 @@ def pair_monitors(monitors: DataFrame) -> DataFrame:
     return monitors.join(rivals, [*same_pair, F.col("rival_monitor_id") < F.col("monitor_id")], "left_anti")
 
 
+def surplus_monitors(monitors: DataFrame) -> DataFrame:
+    """The pair and ``monitor_id`` of each monitor that isn't in force, with the ``problem`` 'not_run'."""
+    surplus = monitors.join(pair_monitors(monitors).select("monitor_id"), "monitor_id", "left_anti")
+    return surplus.select(*PAIR, F.lit("not_run").alias("problem"), "monitor_id")
+
+
 def scheduled_pairs(features: DataFrame, monitors: DataFrame) -> DataFrame:
     """The listed pairs with their monitor's columns, which are null for a pair that has none."""
     return listed_pairs(features).join(pair_monitors(monitors), PAIR, "left")
@@ -72,23 +75,21 @@ def catalogue_problems(features: DataFrame, monitors: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, F.explode(found).alias("problem")).distinct()
 
 
-def find_monitor(features: DataFrame, monitors: DataFrame, feature_id: str, platform_id: str) -> int:
-    """The id of a listed pair's monitor, or an ``UnknownMonitorError`` that says what would be valid."""
+def find_monitors(features: DataFrame, monitors: DataFrame, feature_id: str, platform_id: str) -> list[Row]:
+    """A listed pair's monitors, the one in force first, or an ``UnknownMonitorError`` that says what is lacking."""
     if platform_id not in PLATFORMS:
         raise UnknownMonitorError(f"Unknown platform {platform_id!r}; valid platforms: {', '.join(PLATFORMS)}")
-    feature = features.where(F.col("feature_id") == feature_id)
-    runnable = listed_pairs(feature).where(F.col("platform_id").isin(*PLATFORMS)).join(monitors, PAIR)
-    supported = dict(runnable.groupBy("platform_id").min("monitor_id").collect())
-    if platform_id in supported:
-        return supported[platform_id]
-    if feature.isEmpty():
-        raise UnknownMonitorError(f"Unknown feature {feature_id!r}; valid features: {_feature_ids(features)}")
-    raise UnknownMonitorError(
-        f"Feature {feature_id!r} is not monitored on {platform_id}; "
-        f"supported platforms: {', '.join(sorted(supported)) or 'none'}"
-    )
-
-
-def _feature_ids(features: DataFrame) -> str:
-    ids = [row.feature_id for row in features.orderBy("list_no", "feature_id").take(_IDS_SHOWN + 1)]
-    return ", ".join(ids[:_IDS_SHOWN]) + (" and more" if len(ids) > _IDS_SHOWN else "")
+    feature = chosen(features, feature_id=feature_id)
+    supported = [pair.platform_id for pair in listed_pairs(feature).collect()]
+    if platform_id not in supported:
+        if feature.isEmpty():
+            valid = ", ".join(row.feature_id for row in features.orderBy("list_no", "feature_id").collect())
+            raise UnknownMonitorError(f"Unknown feature {feature_id!r}; valid features: {valid}")
+        raise UnknownMonitorError(
+            f"Feature {feature_id!r} is not monitored on {platform_id}; "
+            f"the features table lists: {', '.join(supported) or 'no platform'}"
+        )
+    found = chosen(monitors, feature_id=feature_id, platform_id=platform_id).collect()
+    if not found:
+        raise UnknownMonitorError(f"The monitors table has no row for {feature_id!r} on {platform_id}")
+    return sorted(found, key=lambda monitor: monitor.monitor_id)

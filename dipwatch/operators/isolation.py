@@ -10,13 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dipwatch.functions.rules import RULE_FIELDS
+from dipwatch.operators.matching import matches_of_rules
 from dipwatch.operators.totals import count_by_version, with_total
 from dipwatch.sources.literals import empty_table, literal_table
 from dipwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_QUERY_ERRORS = (PySparkException, Py4JJavaError)
+QUERY_ERRORS = (PySparkException, Py4JJavaError)
 _COUNTS = "monitor_name string, browser_version string, impressions bigint"
 
 # Into how many parts a group of monitors is split when its job fails.
@@ -59,9 +61,9 @@ def count_isolated(spark: SparkSession, names: Sequence[str], tagged: Callable[[
     def attempt(step: Callable[[Group], DataFrame], group: Group) -> list[DataFrame]:
         try:
             return [step(group)] if group else []
-        except _QUERY_ERRORS as error:
+        except QUERY_ERRORS as error:
             if len(group) == 1:
-                errors[group[0]] = _first_line(error)
+                errors[group[0]] = describe_error(error)
                 log.error("Monitor %s could not run: %s", group[0], errors[group[0]])
                 return []
         return [rows for part in range(_PARTS) for rows in attempt(step, group[part::_PARTS])]
@@ -74,6 +76,28 @@ def count_isolated(spark: SparkSession, names: Sequence[str], tagged: Callable[[
     return IsolatedRun(counts, totals.withColumn("total", F.when(F.col("error_text").isNull(), F.col("total"))))
 
 
-def _first_line(error: Exception) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0] or type(error).__name__
+def count_monitors(pageviews: DataFrame, monitors: DataFrame) -> IsolatedRun:
+    """``count_isolated`` for the rows of a ``monitors`` table, with ``monitor_id`` in place of ``monitor_name``.
+
+    Each group of monitors reads only the columns that it needs, so an unreadable one fails only its users.
+    """
+    rules = {str(rule.monitor_id): rule for rule in monitors.select("monitor_id", *RULE_FIELDS).collect()}
+
+    def tagged(names: Group) -> DataFrame:
+        matched = matches_of_rules(pageviews, [rules[name] for name in names])
+        return matched.withColumn("monitor_name", F.col("monitor_id").cast("string"))
+
+    def by_id(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("monitor_name").cast("bigint").alias("monitor_id"), "*").drop("monitor_name")
+
+    run = count_isolated(pageviews.sparkSession, list(rules), tagged)
+    return IsolatedRun(by_id(run.counts), by_id(run.totals))
+
+
+def describe_error(error: Exception) -> str:
+    """An error's whole message, followed by those of its causes down to the root."""
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    messages = [f"{type(error).__name__}: {error}" if cause is None else cause.toString()]
+    while cause is not None and (cause := cause.getCause()) is not None:
+        messages.append(f"Caused by: {cause.toString()}")
+    return "\n".join(messages)

@@ -1,16 +1,29 @@
 """Which pageviews each monitor of a catalogue table counts.
 
 All monitors share one scan, and each array element meets only the rules that could fit it, through an
-equi-join. There is no broadcast hint: Spark broadcasts the catalogue while its measured size allows, and
-shuffles with skew splitting beyond that.
+equi-join. That join has very few keys. So a catalogue of checked size is broadcast, and a larger one is salted.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dipwatch.functions.pageviews import folded
-from dipwatch.functions.rules import RULE_FIELDS, in_scope, one_element_fits, signal_fits
+from dipwatch.functions.rules import RULE_FIELDS, in_scope, known_rule_fits, one_element_fits, signal_fits
 from dipwatch.operators.elements import signals
+from dipwatch.operators.substrings import INLINE_LIMIT
+from dipwatch.sources import schemas
+from dipwatch.sources.literals import literal_table
+
+BROADCAST_RULES = 10_000
+_SALTS = 256
+
+# The pageview columns that a rule needs only if it fills the field named.
+_OPTIONAL_COLUMNS = {"path": "skip_text", "ab_tests": "test_text", "component_events": "component_type"}
 
 _LOOSE_SIGNAL_TEXTS = ("test_name", "event_type", "action")
 _LOOSE_RULE_TEXTS = ("device_text", "test_text", "component_type", "component_action")
@@ -21,23 +34,63 @@ def identified(pageviews: DataFrame) -> DataFrame:
     return pageviews.where(F.col("page_view_id").isNotNull())
 
 
-def _join_rules(elements: DataFrame, rules: DataFrame) -> DataFrame:
+def only_needed(pageviews: DataFrame, rules: Sequence) -> DataFrame:
+    """The rows on the rules' devices, with nulls in place of the columns that no rule needs, so they aren't read."""
+    declared = StructType.fromDDL(schemas.MONITORED_FIELDS)
+    unused = (name for name, field in _OPTIONAL_COLUMNS.items() if all(getattr(rule, field) is None for rule in rules))
+    nulls = {name: F.lit(None).cast(declared[name].dataType) for name in unused}
+    return _on_devices(pageviews, rules).withColumns(nulls)
+
+
+def _on_devices(pageviews: DataFrame, rules: Sequence | None) -> DataFrame:
+    texts = sorted({rule.device_text for rule in rules or ()} - {None})
+    if not 0 < len(texts) <= INLINE_LIMIT:
+        return pageviews
+    return pageviews.where(reduce(or_, map(F.col("device_type").contains, texts)))
+
+
+def _fetch_if_few(monitors: DataFrame) -> list[Row] | None:
+    rules = monitors.select("monitor_id", *RULE_FIELDS).take(BROADCAST_RULES + 1)
+    return rules if len(rules) <= BROADCAST_RULES else None
+
+
+def _meet(rows: DataFrame, rules: DataFrame, are_few: bool) -> DataFrame:
+    if are_few:
+        return rows.join(F.broadcast(rules), "rule_key")
+    spread = rows.withColumn("salt", F.pmod(F.hash("page_view_id", "received_at"), F.lit(_SALTS)))
+    copies = rules.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return spread.join(copies, ["rule_key", "salt"]).drop("salt")
+
+
+def _join_rules(elements: DataFrame, rules: DataFrame, are_few: bool) -> DataFrame:
     # The key covers the parts of a rule that are compared for equality. ``xxhash64`` skips nulls, so an
     # element hashes like the half of a rule that is of its kind. ``signal_fits`` then decides exactly.
     rule_keys = F.array(F.xxhash64("test_completed"), F.xxhash64("component_type", "component_action"))
-    return (
-        elements.withColumn("rule_key", F.xxhash64("completed", "event_type", "action"))
-        .join(rules.withColumn("rule_key", F.explode(rule_keys)), "rule_key")
-        .where(signal_fits())
-    )
+    keyed = elements.withColumn("rule_key", F.xxhash64("completed", "event_type", "action"))
+    return _meet(keyed, rules.withColumn("rule_key", F.explode(rule_keys)), are_few).where(signal_fits())
 
 
 def matches(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
-    """Pageview rows with the ``monitor_id`` they match, once per fitting element. Works on streams too.
+    """Pageview rows with the ``monitor_id`` they match, once per fitting element.
 
-    The repeats don't affect distinct counts; to count rows use ``matching_records``.
+    The repeats don't affect distinct counts; to count rows use ``matching_records``. This works on streams too,
+    which take up a changed catalogue when they are started again.
     """
-    return _join_rules(signals(pageviews), monitors.select("monitor_id", *RULE_FIELDS))
+    few = _fetch_if_few(monitors)
+    elements = signals(_on_devices(pageviews, few))
+    return _join_rules(elements, monitors.select("monitor_id", *RULE_FIELDS), few is not None)
+
+
+def matches_of_rules(pageviews: DataFrame, rules: Sequence[Row]) -> DataFrame:
+    """The ``matches`` of some fetched rows of the ``monitors`` table, reading ``only_needed`` columns."""
+    monitors = literal_table(pageviews.sparkSession, map(Row.asDict, rules), schemas.TABLES["monitors"])
+    elements = signals(only_needed(pageviews, rules))
+    return _join_rules(elements, monitors.select("monitor_id", *RULE_FIELDS), len(rules) <= BROADCAST_RULES)
+
+
+def matches_of_one(pageviews: DataFrame, rule: object) -> DataFrame:
+    """Pageview rows once per element that fits a rule known in advance, without any join."""
+    return signals(only_needed(pageviews, [rule])).where(known_rule_fits(rule))
 
 
 def _fold(rows: DataFrame, *names: str) -> DataFrame:
@@ -48,7 +101,8 @@ def _fold(rows: DataFrame, *names: str) -> DataFrame:
 def loose_matches(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
     """The ``matches`` found when case and padding are ignored; ``strict`` marks those that need no leniency."""
     elements = _fold(signals(_fold(pageviews, "device_type")), *_LOOSE_SIGNAL_TEXTS)
-    joined = _join_rules(elements, _fold(monitors.select("monitor_id", *RULE_FIELDS), *_LOOSE_RULE_TEXTS))
+    rules = _fold(monitors.select("monitor_id", *RULE_FIELDS), *_LOOSE_RULE_TEXTS)
+    joined = _join_rules(elements, rules, _fetch_if_few(monitors) is not None)
 
     def exact(name: str) -> Column:
         return F.col(f"exact_{name}" if f"exact_{name}" in joined.columns else name)
@@ -70,12 +124,13 @@ def candidate_records(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:
     # A rule with both halves can meet a row under two keys, and then only its test key counts.
     is_second_meeting = (F.col("rule_key") != test_key) & F.array_contains("row_keys", test_key)
     plausible = F.col("component_type").isNotNull() | F.col("test_names").contains(F.col("test_text"))
-    return (
-        pageviews.withColumns({"row_keys": row_keys, "test_names": F.concat_ws(" ", "ab_tests.name")})
+    few = _fetch_if_few(monitors)
+    keyed = (
+        _on_devices(pageviews, few)
+        .withColumns({"row_keys": row_keys, "test_names": F.concat_ws(" ", "ab_tests.name")})
         .withColumn("rule_key", F.explode_outer("row_keys"))
-        .join(rules, "rule_key")
-        .where(in_scope() & plausible & ~is_second_meeting.eqNullSafe(True))
     )
+    return _meet(keyed, rules, few is not None).where(in_scope() & plausible & ~is_second_meeting.eqNullSafe(True))
 
 
 def matching_records(pageviews: DataFrame, monitors: DataFrame) -> DataFrame:

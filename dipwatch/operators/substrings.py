@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipwatch.operators.skew import broadcast_if_small
 from dipwatch.sources.literals import literal_table
 
 # Up to this many distinct needles are written into the plan.
 INLINE_LIMIT = 64
+_PREFIX = 4
 
 
 def with_contained(rows: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """Each row once per distinct value of ``needles[needle]`` that its ``text`` contains, in column ``needle``.
 
     A few needles are tried where the rows lie. Any greater number is equi-joined on a needle's first
-    character, which a text that contains it must have too.
+    characters, which a text that contains it must have too.
     """
     needles = needles.select(needle).where(F.col(needle).isNotNull()).distinct()
     first_few = sorted(value for (value,) in needles.take(INLINE_LIMIT + 1))
     if len(first_few) <= INLINE_LIMIT:
         candidates = rows.withColumn(needle, F.explode(F.lit(first_few).cast("array<string>")))
     else:
-        initials = F.array_union(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.lit([""]))
+        cuts = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) for size in range(_PREFIX + 1))
         candidates = (
-            rows.withColumn("initial", F.explode(initials))
-            .join(needles.withColumn("initial", F.substring(needle, 1, 1)), "initial")
-            .drop("initial")
+            rows.withColumn("prefix", F.explode(F.array_distinct(F.concat(*cuts))))
+            .join(broadcast_if_small(needles.withColumn("prefix", F.substring(needle, 1, _PREFIX))), "prefix")
+            .drop("prefix")
         )
     return candidates.where(F.col(text).contains(F.col(needle)))
 

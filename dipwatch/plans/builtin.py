@@ -6,14 +6,14 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dipwatch.functions.pageviews import AUDIO, EPIC, VIEW
-from dipwatch.functions.rules import signal_fits
+from dipwatch.functions.rules import known_rule_fits
 from dipwatch.operators.catalogue import PAIR
 from dipwatch.operators.elements import signals
 from dipwatch.operators.isolation import tag
+from dipwatch.operators.matching import matches_of_one, only_needed
 from dipwatch.operators.totals import count_by_version
 from dipwatch.sources import schemas
 from dipwatch.sources.lake import Lake
@@ -43,10 +43,6 @@ class Monitor:
         """Device types name their platform in capitals."""
         return self.platform_id.upper()
 
-    def fits(self) -> Column:
-        """Whether a row of ``signals`` meets the rule."""
-        return signal_fits(rule=lambda field: F.lit(getattr(self, field)))
-
 
 # The built-in monitors in running order, each with the number of impressions that a day must exceed.
 OLGIL_EPIC_IOS = Monitor("olgil_epic", "ios", (185000,), skip_text=AUDIO, test_text="epic", test_completed=False)
@@ -57,18 +53,11 @@ OLGIL_BANNER_IOS = Monitor("olgil_banner", "ios", (17038,), skip_text=AUDIO, tes
 BUILT_IN = (OLGIL_EPIC_IOS, OLGIL_EPIC_ANDROID, BRAZE_EPIC_IOS, BRAZE_EPIC_ANDROID, OLGIL_BANNER_IOS)
 
 
-def _signals_for(pageviews: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:
-    """The ``signals``, with nulls in place of the columns that none of the monitors needs, so they aren't read."""
-    users = {"path": "skip_text", "ab_tests": "test_text", "component_events": "component_type"}
-    unused = (name for name, field in users.items() if all(getattr(monitor, field) is None for monitor in monitors))
-    return signals(pageviews.withColumns({name: F.when(F.lit(False), F.col(name)) for name in unused}))
-
-
 def tag_matches(pageviews: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:
     """Pageview rows with the ``monitor_name`` they match, once per fitting element, from one scan."""
-    conditions = {monitor.name: monitor.fits() for monitor in monitors}
+    conditions = {monitor.name: known_rule_fits(monitor) for monitor in monitors}
     # Most elements fit no monitor, and are cheaper to drop than to tag.
-    return tag(_signals_for(pageviews, monitors).where(reduce(or_, conditions.values())), conditions)
+    return tag(signals(only_needed(pageviews, monitors)).where(reduce(or_, conditions.values())), conditions)
 
 
 def monitor_table(spark: SparkSession, monitors: Sequence[Monitor]) -> DataFrame:
@@ -104,7 +93,7 @@ def _pageviews(spark: SparkSession, root: str, only_day: date | None) -> DataFra
 
 def monitor_counts(pageviews: DataFrame, monitor: Monitor) -> DataFrame:
     """One monitor's ``impressions`` per received date and app version."""
-    return count_by_version(_signals_for(pageviews, [monitor]).where(monitor.fits()), "received_date")
+    return count_by_version(matches_of_one(pageviews, monitor), "received_date")
 
 
 def builtin_monitor_counts(spark: SparkSession, root: str, *, only_day: date | None = None) -> DataFrame:

@@ -7,45 +7,43 @@ from pyspark.sql import functions as F
 
 from dipwatch.functions.alerts import alert_subject, alert_target
 from dipwatch.functions.checks import check_message, failed_checks
-from dipwatch.operators.catalogue import PAIR, catalogue_problems, scheduled_monitors, scheduled_pairs
+from dipwatch.operators.catalogue import PAIR, catalogue_problems, scheduled_monitors, scheduled_pairs, surplus_monitors
 from dipwatch.operators.checks import alert_rows, check_results, with_thresholds
-from dipwatch.operators.matching import matches
-from dipwatch.operators.totals import count_by_version, daily_totals, with_total
-from dipwatch.settings import DEFAULT_STAGE, REPORT_DAY
+from dipwatch.operators.isolation import count_monitors
+from dipwatch.operators.totals import daily_totals
+from dipwatch.settings import DEFAULT_STAGE, yesterday
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import replace_day
 from dipwatch.sources.scratch import scratch_dir
 
 
 def catalogue_monitoring_run(
-    spark: SparkSession, root: str, *, day: date = REPORT_DAY, stage: str = DEFAULT_STAGE, output: str | None = None
+    spark: SparkSession, root: str, *, day: date | None = None, stage: str = DEFAULT_STAGE, output: str | None = None
 ) -> DataFrame:
-    """Check one day for every listed feature and platform, and give each pair an outcome.
+    """Check one day, by default yesterday, for every listed feature and platform, and give each pair an outcome.
 
-    The outcome is 'ok', 'alert', or 'error' for a pair without a monitor, which stops no other. The day is
-    replaced in the tables ``counts``, ``results``, ``alerts`` and ``problems``, the catalogue's mistakes.
+    The outcome is 'ok', 'alert', or 'error' for a pair whose monitor is missing or can't run. Neither stops any
+    other, and the latter raises an alert with its ``error_text``. The day is replaced in the tables ``counts``,
+    ``results``, ``alerts`` and ``problems``: the catalogue's mistakes, and a pair's further monitors as 'not_run'.
     """
-    lake, output = Lake(spark, root), output or scratch_dir(spark, "catalogue")
+    lake, day = Lake(spark, root), day or yesterday()
     features, monitors = lake.features, lake.monitors
-    matched = matches(lake.pageviews_on(day), scheduled_monitors(features, monitors))
-    counts = replace_day(
-        output, day, counts=count_by_version(matched, "monitor_id"), problems=catalogue_problems(features, monitors)
-    )["counts"]
-
-    pairs = with_total(scheduled_pairs(features, monitors), counts, "monitor_id")
-    has_monitor = F.col("monitor_id").isNotNull()
-    checked = pairs.where(has_monitor)
+    run = count_monitors(lake.pageviews_on(day), scheduled_monitors(features, monitors))
+    pairs = scheduled_pairs(features, monitors).join(run.totals, "monitor_id", "left")
+    checked, total = monitors.join(run.totals, "monitor_id"), F.col("total")
     replace_day(
-        output,
+        output or scratch_dir(spark, "catalogue"),
         day,
+        counts=run.counts,
         results=check_results(checked, "monitor_id", *PAIR),
-        alerts=alert_rows(checked, alert_target(F.lit(stage)), F.lit(False), "monitor_id"),
+        alerts=alert_rows(checked, alert_target(F.lit(stage)), total.isNull(), "monitor_id", "error_text"),
+        problems=catalogue_problems(features, monitors).unionByName(surplus_monitors(monitors), True),
     )
-    failed = failed_checks(F.col("total"), "thresholds")
+    failed = F.when(total.isNotNull(), failed_checks(total, "thresholds"))
     return pairs.select(
         *PAIR,
-        F.when(~has_monitor, "error").when(failed > 0, "alert").otherwise("ok").alias("outcome"),
-        F.when(has_monitor, F.col("total")).alias("total"),
+        F.when(total.isNull(), "error").when(failed > 0, "alert").otherwise("ok").alias("outcome"),
+        total,
         failed.alias("failed_checks"),
         F.when(failed > 0, alert_subject("feature_id")).alias("subject"),
     )

@@ -9,28 +9,20 @@ from pyspark.sql import functions as F
 from dipwatch.functions import alerts
 from dipwatch.functions.run_states import FAILED, SUCCEEDED
 from dipwatch.operators.isolation import count_isolated, tag
-from dipwatch.settings import DEFAULT_STAGE, REPORT_DAY
+from dipwatch.settings import DEFAULT_STAGE, yesterday
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import replace_day
 from dipwatch.sources.scratch import scratch_dir
 
 Conditions = Mapping[str, str | Column]
 
-# Conditions that show each outcome: two sound ones, one on a column that doesn't exist, one that raises.
-EXAMPLE_CONDITIONS = {
-    "banner_views": "exists(component_events, e -> e.component.type = 'APP_BANNER' AND e.action = 'VIEW')",
-    "missing_column": "screen_name = 'home'",
-    "strict_path": "if(contains(path, '.mp3'), raise_error('Audio paths are not allowed'), path IS NOT NULL)",
-    "gate_tests": "exists(ab_tests, t -> contains(t.name, 'signin_gate') AND t.completed)",
-}
-
 
 def custom_monitors_isolated(
     spark: SparkSession,
     root: str,
     *,
-    conditions: Conditions = EXAMPLE_CONDITIONS,
-    day: date = REPORT_DAY,
+    conditions: Conditions,
+    day: date | None = None,
     stage: str = DEFAULT_STAGE,
     team: str = "custom-monitors",
     output: str | None = None,
@@ -40,6 +32,7 @@ def custom_monitors_isolated(
     A condition is a boolean column or SQL expression on a pageview row. Each one that is invalid or raises an
     error gets a row in the day's partition of the table ``custom_alerts``, addressed to ``team`` in production.
     """
+    day = day or yesterday()
     pageviews = Lake(spark, root).full_pageviews.where(F.col("received_date") == day)
 
     def tagged(names: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from dipwatch.operators.catalogue import PAIR
 from dipwatch.operators.checks import ALERT_COLUMNS, alert_rows, check_results
 from dipwatch.operators.isolation import count_isolated
 from dipwatch.plans.builtin import BUILT_IN, Monitor, monitor_table, tag_matches
-from dipwatch.settings import DEFAULT_STAGE, PRODUCTION, REPORT_DAY, yesterday
+from dipwatch.settings import DEFAULT_STAGE, PRODUCTION, yesterday
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import Tables, replace_day
 from dipwatch.sources.scratch import scratch_dir
@@ -61,13 +61,13 @@ def run_daily(
 
 
 def daily_monitoring_run(
-    spark: SparkSession, root: str, *, day: date = REPORT_DAY, stage: str = DEFAULT_STAGE, output: str | None = None
+    spark: SparkSession, root: str, *, day: date | None = None, stage: str = DEFAULT_STAGE, output: str | None = None
 ) -> DataFrame:
-    """Do the daily job for a given day, as it would have run on the day after."""
-    return run_daily(spark, root, today=day + timedelta(days=1), stage=stage, output=output)
+    """Do the daily job for a given day, by default yesterday, as it would have run on the day after."""
+    return run_daily(spark, root, today=day and day + timedelta(days=1), stage=stage, output=output)
 
 
-def daily_alert_preview(spark: SparkSession, root: str, *, day: date = REPORT_DAY) -> DataFrame:
+def daily_alert_preview(spark: SparkSession, root: str, *, day: date | None = None) -> DataFrame:
     """Show the alerts that the daily job would raise in production, without touching its tables."""
-    tables = check_day(Lake(spark, root), day, BUILT_IN, PRODUCTION, scratch_dir(spark, "preview"))
+    tables = check_day(Lake(spark, root), day or yesterday(), BUILT_IN, PRODUCTION, scratch_dir(spark, "preview"))
     return tables["alerts"].select(*ALERT_COLUMNS)

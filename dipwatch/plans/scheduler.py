@@ -5,22 +5,24 @@ The output folder gets the three tables that the worker reads, so it can serve a
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.checks import active_thresholds
 from dipwatch.functions.requests import FIRST_DELAY, request_body
-from dipwatch.functions.run_states import SUCCEEDED
+from dipwatch.functions.run_states import FAILED, SUCCEEDED
 from dipwatch.functions.times import shifted
-from dipwatch.operators.catalogue import PAIR, chosen, find_monitor, scheduled_pairs
+from dipwatch.operators.catalogue import PAIR, chosen, find_monitors, scheduled_pairs, surplus_monitors
 from dipwatch.operators.executions import text_rows, typed_rows
-from dipwatch.operators.matching import matches
-from dipwatch.operators.totals import count_by_version
-from dipwatch.settings import DEFAULT_STAGE, REPORT_DAY
+from dipwatch.operators.isolation import count_monitors
+from dipwatch.settings import DEFAULT_STAGE, yesterday
+from dipwatch.sources import schemas
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.outputs import append_new, replace_partitions, write_together
+from dipwatch.sources.outputs import append_new, read_output, replace_partitions, write_together
 from dipwatch.sources.scratch import materialize, scratch_dir
 
+_STORED_ROWS = f"{schemas.TABLES['execution_rows']}, check_date date"
+
 
 def scheduler_dry_run(spark: SparkSession, root: str) -> DataFrame:
     """List the pairs that a run would start, in order. Only the catalogue is read, and nothing is written."""
@@ -38,7 +40,7 @@ def scheduler_start_queries(
     spark: SparkSession,
     root: str,
     *,
-    day: date = REPORT_DAY,
+    day: date | None = None,
     stage: str = DEFAULT_STAGE,
     feature_id: str | None = None,
     platform_id: str | None = None,
@@ -48,55 +50,78 @@ def scheduler_start_queries(
 ) -> DataFrame:
     """Count a day's impressions for every listed pair, or a chosen one, and queue each result for the worker.
 
-    A result is stored under an execution id that follows from the day, stage, pair and ``attempt``. So a rerun
-    after a stop queues nothing twice, and a further attempt has everything checked anew. Pairs without a
-    monitor go to the table ``not_started``. Returns the stored counts, each with its request.
+    The day is yesterday by default. Returns the stored counts, each with its request; see ``start_executions``.
     """
-    lake = Lake(spark, root)
+    lake, day, ids = Lake(spark, root), day or yesterday(), {"feature_id": feature_id, "platform_id": platform_id}
     if feature_id is not None and platform_id is not None:
-        find_monitor(lake.features, lake.monitors, feature_id, platform_id)
+        find_monitors(lake.features, lake.monitors, **ids)
     if dry_run:
-        return chosen(scheduler_dry_run(spark, root), feature_id=feature_id, platform_id=platform_id)
+        return chosen(scheduler_dry_run(spark, root), **ids)
 
     output = output or scratch_dir(spark, "scheduler")
-    digest = F.md5(F.to_json(F.array(F.lit(stage), F.lit(str(attempt)), *PAIR)))
-    listed = chosen(scheduled_pairs(lake.features, lake.monitors), feature_id=feature_id, platform_id=platform_id)
-    pairs = materialize(listed.withColumn("execution_id", F.concat(F.lit(f"{day:%Y%m%d}-"), digest)), "pairs")
-    started = pairs.where(F.col("monitor_id").isNotNull())
-
-    counts = count_by_version(matches(lake.pageviews_on(day), started), "monitor_id")
-    rows = text_rows(started, counts.join(started, "monitor_id"))
-    stored = replace_partitions(rows, f"{output}/execution_rows.parquet", "execution_id", summary=True)
-    _announce(started, pairs.where(F.col("monitor_id").isNull()), stage, output)
+    pairs = start_executions(lake, lake.pageviews, day, stage, output, datetime.now(timezone.utc), attempt, **ids)
     return (
-        typed_rows(stored)
+        typed_rows(_stored_rows(spark, output, day))
         .where("is_data")
-        .join(started, "execution_id")
+        .join(pairs, "execution_id")
         .withColumns({"impressions": F.get("cells", 1).cast("bigint"), "body": request_body()})
         .select(*PAIR, "browser_version", "impressions", "execution_id", "body")
     )
 
 
-def _announce(started: DataFrame, not_started: DataFrame, stage: str, output: str) -> None:
-    """Log the executions as finished and only then queue their requests, so the worker finds what it needs."""
-    now, number = F.lit(datetime.now(timezone.utc)), F.xxhash64("execution_id")
+def start_executions(
+    lake: Lake, pageviews: DataFrame, day: date, stage: str, output: str, now: datetime, attempt: int = 1, **ids: str
+) -> DataFrame:
+    """Store each listed pair's counts, log its state and queue its request. Returns the pairs and execution ids.
+
+    An execution id follows from the day, stage, pair and ``attempt``. So a rerun after a stop queues nothing twice,
+    and a further attempt has everything checked anew. A monitor that breaks stops no other: it is logged as failed,
+    with its ``error_text``, and queued all the same, so that the worker raises the alert. Pairs without a monitor,
+    and a pair's further monitors, go to the table ``not_started``.
+    """
+    digest = F.md5(F.to_json(F.array(F.lit(stage), F.lit(str(attempt)), *PAIR)))
+    execution = {"execution_id": F.concat(F.lit(f"{day:%Y%m%d}-"), digest), "check_date": F.lit(day)}
+    pairs = materialize(chosen(scheduled_pairs(lake.features, lake.monitors), **ids).withColumns(execution), "pairs")
+    has_monitor = F.col("monitor_id").isNotNull()
+    run = count_monitors(pageviews.where(F.col("received_date") == day), pairs.where(has_monitor))
+    started = materialize(pairs.join(run.totals, "monitor_id"), "started")
+
+    finished = started.where(F.col("error_text").isNull())
+    rows = text_rows(finished, run.counts.join(finished, "monitor_id")).withColumn("check_date", F.lit(day))
+    others = _stored_rows(lake.spark, output, day).join(finished, "execution_id", "left_anti")
+    replace_partitions(rows.unionByName(others), f"{output}/execution_rows.parquet", "check_date", summary=True)
+
+    missing = pairs.where(~has_monitor).select(*PAIR, F.lit("no_monitor").alias("problem"), "monitor_id")
+    not_started = missing.unionByName(chosen(surplus_monitors(lake.monitors), **ids)).withColumns(execution)
+    _announce(started, not_started, stage, output, F.lit(now))
+    return pairs
+
+
+def _stored_rows(spark: SparkSession, output: str, day: date) -> DataFrame:
+    return read_output(spark, f"{output}/execution_rows.parquet", _STORED_ROWS).where(F.col("check_date") == day)
+
+
+def _announce(started: DataFrame, not_started: DataFrame, stage: str, output: str, now: Column) -> None:
+    """Log how the executions ended and only then queue their requests, so the worker finds what it needs."""
+    run_state = F.when(F.col("error_text").isNull(), SUCCEEDED).otherwise(FAILED)
     states = started.select(
-        number.alias("state_id"),
+        F.xxhash64("execution_id", run_state).alias("state_id"),
         "execution_id",
         now.alias("changed_at"),
-        F.lit(SUCCEEDED).alias("run_state"),
+        run_state.alias("run_state"),
         F.lit(None).cast("bigint").alias("scanned_bytes"),
+        "error_text",
     )
     requests = started.select(
-        number.alias("message_id"),
+        F.xxhash64("execution_id").alias("message_id"),
         F.lit(stage).alias("stage"),
         now.alias("sent_at"),
         shifted(now, FIRST_DELAY).alias("due_at"),
         request_body().alias("body"),
     )
-    refusals = not_started.select("execution_id", *PAIR, F.lit("no_monitor").alias("problem"), now.alias("noted_at"))
+    keys = {"execution_states.parquet": ["state_id"], "not_started": ["execution_id", "monitor_id"]}
     write_together(
-        {"execution_states.parquet": states, "not_started": refusals},
-        lambda name, rows: append_new(rows, f"{output}/{name}", ["execution_id"]),
+        {"execution_states.parquet": states, "not_started": not_started.withColumn("noted_at", now)},
+        lambda name, rows: append_new(rows, f"{output}/{name}", keys[name]),
     )
     append_new(requests, f"{output}/queue_messages.parquet", ["message_id"])

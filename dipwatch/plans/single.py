@@ -1,6 +1,7 @@
 """One monitor from start to finish, for trying out a new rule or looking into an alert."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +9,20 @@ from pyspark.sql import functions as F
 
 from dipwatch.functions.alerts import alert_target
 from dipwatch.functions.checks import check_message
-from dipwatch.operators.catalogue import PAIR, UnknownMonitorError, find_monitor
+from dipwatch.operators.catalogue import UnknownMonitorError, find_monitors
 from dipwatch.operators.checks import alert_rows, check_results
-from dipwatch.operators.matching import matches
-from dipwatch.operators.totals import count_by_version, with_total
-from dipwatch.settings import DEFAULT_STAGE, REPORT_DAY
+from dipwatch.operators.isolation import count_isolated
+from dipwatch.operators.matching import matches_of_one
+from dipwatch.settings import DEFAULT_STAGE, yesterday
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.literals import empty_table
+from dipwatch.sources.literals import empty_table, literal_table
 from dipwatch.sources.outputs import replace_table
-from dipwatch.sources.scratch import materialize, scratch_dir
+from dipwatch.sources.scratch import scratch_dir
 
 log = logging.getLogger(__name__)
 
 _RESULTS = "check_no int, actual bigint, expected bigint, acceptable boolean, information string"
+_OUTCOME = "feature_id string, platform_id string, thresholds array<int>, total bigint, error_text string"
 
 
 def run_monitor(
@@ -29,25 +31,31 @@ def run_monitor(
     *,
     feature_id: str,
     platform_id: str,
-    day: date,
+    day: date | None = None,
     stage: str = DEFAULT_STAGE,
     output: str | None = None,
 ) -> DataFrame:
-    """Check one feature on one platform for one day, and describe each check.
+    """Check one feature on one platform for one day, by default yesterday, and describe each check.
 
-    If any check fails, the monitor's part of the table ``monitor_alerts`` gets one row. The failures, or else
-    the summary of all checks, are logged. Ids that the catalogue can't run raise ``UnknownMonitorError``.
+    If a check fails or the monitor can't run, its part of the table ``monitor_alerts`` gets one row. The failures,
+    or else the summary of all checks, are logged, and so are the pair's further monitors, which aren't run. Ids
+    that the catalogue can't run raise ``UnknownMonitorError``.
     """
-    lake, output = Lake(spark, root), output or scratch_dir(spark, "single")
-    monitor_id = find_monitor(lake.features, lake.monitors, feature_id, platform_id)
-    monitor = lake.monitors.where(F.col("monitor_id") == monitor_id)
-    counts = count_by_version(matches(lake.pageviews_on(day), monitor), "monitor_id")
-    total = materialize(with_total(monitor.select("monitor_id", *PAIR, "thresholds"), counts, "monitor_id"), "total")
+    lake, day, output = Lake(spark, root), day or yesterday(), output or scratch_dir(spark, "single")
+    monitor, *surplus = find_monitors(lake.features, lake.monitors, feature_id, platform_id)
+    for other in surplus:
+        log.warning("Monitor %s is not run: monitor %s is in force for its pair.", other.monitor_id, monitor.monitor_id)
 
-    alert = alert_rows(total, alert_target(F.lit(stage)), F.lit(False))
-    replace_table(alert, f"{output}/monitor_alerts/check_date={day}/monitor_id={monitor_id}")
-    (message,) = total.select(check_message(F.col("total"), "thresholds")).first()
-    log.info("Checked %s on %s for %s.\n%s", feature_id, platform_id, day, message)
+    def tagged(names: Sequence[str]) -> DataFrame:
+        return matches_of_one(lake.pageviews_on(day), monitor).withColumn("monitor_name", F.lit(names[0]))
+
+    outcome = count_isolated(spark, [f"{feature_id}/{platform_id}"], tagged).totals.first()
+    total = literal_table(spark, [monitor.asDict() | outcome.asDict()], _OUTCOME)
+    alert = alert_rows(total, alert_target(F.lit(stage)), F.col("total").isNull(), "error_text")
+    replace_table(alert, f"{output}/monitor_alerts/check_date={day}/monitor_id={monitor.monitor_id}")
+    if outcome.total is not None:
+        (message,) = total.select(check_message(F.col("total"), "thresholds")).first()
+        log.info("Checked %s on %s for %s.\n%s", feature_id, platform_id, day, message)
     return check_results(total).drop("pct_change")
 
 
@@ -55,9 +63,9 @@ def single_monitor_run(
     spark: SparkSession,
     root: str,
     *,
-    feature_id: str = "appeal_card",
-    platform_id: str = "android",
-    day: date = REPORT_DAY,
+    feature_id: str,
+    platform_id: str,
+    day: date | None = None,
     stage: str = DEFAULT_STAGE,
     output: str | None = None,
 ) -> DataFrame:

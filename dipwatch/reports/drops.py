@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dipwatch.operators.calendar import WEEK
 from dipwatch.operators.matching import matches
 from dipwatch.operators.totals import impressions_where
-from dipwatch.settings import REPORT_DAY, TRAFFIC_DIMENSIONS
+from dipwatch.settings import TRAFFIC_DIMENSIONS, yesterday
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.scratch import materialize
 
@@ -27,11 +27,11 @@ def weekly_loss(lake: Lake, day: date, *keys: str) -> DataFrame:
     )
 
 
-def drop_attribution_by_version(spark: SparkSession, root: str, *, day: date = REPORT_DAY) -> DataFrame:
+def drop_attribution_by_version(spark: SparkSession, root: str, *, day: date | None = None) -> DataFrame:
     """Split each monitor's weekly change by app version and rank the versions, largest loss first."""
     monitor = Window.partitionBy("monitor_id")
     lost = F.when(F.col("loss") > 0, F.col("loss"))
-    return weekly_loss(Lake(spark, root), day, "browser_version").withColumns(
+    return weekly_loss(Lake(spark, root), day or yesterday(), "browser_version").withColumns(
         {
             "loss_share": lost / F.sum(lost).over(monitor),
             "loss_rank": F.row_number().over(monitor.orderBy(F.desc("loss"), "browser_version")),
@@ -39,13 +39,13 @@ def drop_attribution_by_version(spark: SparkSession, root: str, *, day: date = R
     )
 
 
-def drop_drilldown(spark: SparkSession, root: str, *, day: date = REPORT_DAY, slices: int = 5) -> DataFrame:
+def drop_drilldown(spark: SparkSession, root: str, *, day: date | None = None, slices: int = 5) -> DataFrame:
     """Explain each monitor's weekly drop by a few slices of traffic: a version, a country or a device type.
 
     The slice that lost most is picked and its traffic set aside, so no later pick explains the same loss again.
     All monitors make each pick together, and one makes no more once nothing that is left shows a loss.
     """
-    cells = weekly_loss(Lake(spark, root), day, *TRAFFIC_DIMENSIONS).where(F.col("loss") != 0)
+    cells = weekly_loss(Lake(spark, root), day or yesterday(), *TRAFFIC_DIMENSIONS).where(F.col("loss") != 0)
     cells = materialize(cells.select("monitor_id", *TRAFFIC_DIMENSIONS, "loss"), "cells")
     picks = []
     for number in range(1, slices + 1):

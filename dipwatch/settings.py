@@ -12,9 +12,6 @@ TRAFFIC_DIMENSIONS = ("browser_version", "country_code", "device_type")
 PRODUCTION = "PROD"
 DEFAULT_STAGE = "DEV"
 
-# The day that one-day queries examine unless they are given another. The command line passes yesterday.
-REPORT_DAY = date(2024, 3, 7)
-
 
 def yesterday(today: date | None = None) -> date:
     """The last complete day before ``today``, which is the current UTC date by default."""
