@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import WEEK
 from dipwatch.operators.incidents import with_coverage
-from dipwatch.operators.totals import daily_totals
+from dipwatch.operators.totals import daily_totals, device_records
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.scratch import materialize
 
 SYMPTOMS = ("shortfall", "surprise")
 
-# The usual total is the upper quartile of this many days, so even a long outage doesn't become the norm.
+# The usual rate is the upper quartile of this many days, so even a long outage doesn't become the norm.
 _MEMORY = 8 * WEEK
 # Impressions added to both sides of a ratio, so that a fall from 2 to 0 isn't taken for a collapse.
 _DAMPING = 5
@@ -27,7 +27,13 @@ def incident_classifier(spark: SparkSession, root: str, *, held_out_days: int =
     """
     lake = Lake(spark, root)
     age = F.datediff(F.max("check_date").over(Window.partitionBy("monitor_id")), "check_date")
-    days = with_symptoms(with_coverage(daily_totals(lake.pageviews, lake.monitors), lake.incidents))
+    traffic = (
+        device_records(lake.pageviews, lake.monitors, "received_date")
+        .groupBy("monitor_id", F.col("received_date").alias("check_date"))
+        .agg(F.sum("records").alias("records"))
+    )
+    totals = daily_totals(lake.pageviews, lake.monitors).join(traffic, ["monitor_id", "check_date"], "left")
+    days = with_symptoms(with_coverage(totals, lake.incidents))
     days = materialize(days.withColumn("held_out", age < held_out_days), "symptoms")
     score = learn_score(days.where(~F.col("held_out")))
     return days.where("held_out").select("monitor_id", "check_date", "total", "covered", score.alias("score"))
@@ -46,16 +52,15 @@ def learn_score(days: DataFrame) -> Column:
 def with_symptoms(totals: DataFrame) -> DataFrame:
     """Add how far each total is below what that day's traffic would lead one to expect, using no later day.
 
-    ``shortfall`` is the missing share, and ``surprise`` grows with how unlikely that is by chance. A day on
-    which all monitors fall together, such as a holiday, lowers the expectation instead.
+    ``shortfall`` is the missing share, and ``surprise`` grows with how unlikely that is by chance. Traffic is
+    the number of ``records`` on the monitor's devices, so a holiday lowers the expectation but no outage does.
     """
     recent = Window.partitionBy("monitor_id").orderBy("check_date").rowsBetween(-_MEMORY, 0)
-    total, usual, expected = F.col("total"), F.col("usual"), F.col("expected")
-    traffic = F.median(F.try_divide(total, usual)).over(Window.partitionBy("check_date"))
+    total, records, expected = F.col("total"), F.col("records"), F.col("expected")
     missing = F.greatest(expected - total, F.lit(0))
     return (
-        totals.withColumn("usual", F.percentile(total, 0.75).over(recent))
-        .withColumn("expected", usual * or_zero(traffic))
+        totals.withColumn("usual_rate", F.percentile(F.try_divide(total, records), 0.75).over(recent))
+        .withColumn("expected", or_zero(F.col("usual_rate") * records))
         .select(
             *totals.columns,
             (missing / (expected + _DAMPING)).alias("shortfall"),

@@ -14,6 +14,7 @@ from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import all_days, for_each
 from dipwatch.operators.matching import identified, matches
 from dipwatch.operators.packing import pack, tally, unpack
+from dipwatch.operators.substrings import with_contained
 
 # What makes one impression of a monitor.
 IMPRESSION = ("received_date", "browser_version", "page_view_id")
@@ -51,6 +52,13 @@ def with_total(monitors: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     return monitors.join(sums, list(keys), "left").withColumn("total", or_zero("total"))
 
 
+def device_records(pageviews: DataFrame, monitors: DataFrame, *keys: str) -> DataFrame:
+    """Partial counts of all ``records`` on each monitor's devices, per keys, for the caller to sum."""
+    traffic = pageviews.groupBy(*keys, "device_type").agg(F.count("*").alias("records"))
+    watched = with_contained(traffic, "device_type", monitors, "device_text").join(monitors, "device_text")
+    return watched.select("monitor_id", *keys, "records")
+
+
 def daily_counts(pageviews: DataFrame, monitors: DataFrame, days: Column, *keys: str) -> DataFrame:
     """Partial counts of ``impressions`` per ``monitor_id``, ``check_date`` and keys, for the caller to sum.
 

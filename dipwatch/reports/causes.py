@@ -1,9 +1,11 @@
 """Why a check failed.
 
 What a total lacks has two parts. The part by which the threshold exceeds the monitor's usual total is the fault
-of the threshold. The part by which the day fell below the usual total is shared among what the data shows: fewer
-records, with or without a gap in collection; tags that differ only in case or padding; and a recent release that
-shows the feature less often than the other versions. Each cause is sized in impressions, so they can be ranked.
+of the threshold: of an edit if one raised it since the check last passed, and else it was too high all along. The
+part by which the day fell below the usual total is shared among what the data shows: fewer records, with or without
+a gap in collection; tags that differ only in case or padding; and a recent release that shows the feature less often
+than the other versions. Each cause is sized in impressions, so they can be ranked. What is usual is learned from the
+days before the check began to fail, so a fault never becomes the norm by lasting.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,12 +15,11 @@ from dipwatch.functions.checks import passes
 from dipwatch.functions.numbers import or_zero
 from dipwatch.functions.times import utc_date
 from dipwatch.operators.calendar import WEEK, all_days, for_each, with_hours_seen
-from dipwatch.operators.checks import per_check, with_thresholds
+from dipwatch.operators.checks import with_thresholds
 from dipwatch.operators.edits import with_edit_in_force
 from dipwatch.operators.incidents import with_coverage
 from dipwatch.operators.matching import identified, loose_matches
-from dipwatch.operators.substrings import with_contained
-from dipwatch.operators.totals import IMPRESSION, count_per_monitor, impressions_where
+from dipwatch.operators.totals import IMPRESSION, count_per_monitor, device_records, impressions_where
 from dipwatch.sources.lake import Lake
 
 # For how many days a release is a suspect.
@@ -39,13 +40,14 @@ def alert_cause_ranking(spark: SparkSession, root: str) -> DataFrame:
     was in force on the day.
     """
     lake = Lake(spark, root)
-    days = _with_usual(with_coverage(with_hours_seen(_daily_volumes(lake), lake.pageviews), lake.incidents))
-    checks = with_thresholds(with_edit_in_force(days, lake.edits), lake.monitors)
-    failed = (
-        per_check(checks.withColumn("thresholds", F.concat(F.array("threshold"), "thresholds")))
-        .withColumn("check_no", F.col("check_no") - 1)
-        .where(~passes(F.col("total"), F.col("expected")))
+    days = with_coverage(with_hours_seen(_daily_volumes(lake), lake.pageviews), lake.incidents)
+    thresholds = F.concat(F.array(or_zero("threshold")), "thresholds").cast("array<bigint>")
+    checks = (
+        with_thresholds(with_edit_in_force(days, lake.edits), lake.monitors)
+        .select("*", F.posexplode(thresholds).alias("check_no", "expected"))
+        .withColumn("failed", (F.col("expected") > 0) & ~passes(F.col("total"), F.col("expected")))
     )
+    failed = _with_usual(checks).where("failed")
     check, explained = Window.partitionBy(*_CHECK), F.col("explained")
     return (
         failed.withColumn("causes", _causes())
@@ -73,12 +75,9 @@ def _version_volumes(lake: Lake) -> DataFrame:
         .groupBy(*version)
         .agg(impressions_where(strict).alias("total"), impressions_where(~strict).alias("near_misses"))
     )
-    traffic = pageviews.groupBy("received_date", "browser_version", "device_type").agg(F.count("*").alias("records"))
-    records = with_contained(traffic, "device_type", monitors, "device_text").join(monitors, "device_text")
+    records = device_records(pageviews, monitors, "received_date", "browser_version")
     every_day = for_each(monitors.select("monitor_id"), all_days(pageviews), "received_date")
-    return impressions.unionByName(records.select(*version, "records"), allowMissingColumns=True).unionByName(
-        every_day, allowMissingColumns=True
-    )
+    return impressions.unionByName(records, allowMissingColumns=True).unionByName(every_day, allowMissingColumns=True)
 
 
 def _daily_volumes(lake: Lake) -> DataFrame:
@@ -102,11 +101,26 @@ def _daily_volumes(lake: Lake) -> DataFrame:
     )
 
 
-def _with_usual(days: DataFrame) -> DataFrame:
-    """Add each monitor's medians over its days with records and without an incident, as ``usual_<name>``."""
-    monitor, is_normal = Window.partitionBy("monitor_id"), ~F.col("covered") & (F.col("records") > 0)
-    medians = {name: F.median(F.when(is_normal, F.col(name))).over(monitor) for name in (*_VOLUMES, "hours_seen")}
-    return days.withColumns({f"usual_{name}": or_zero(median) for name, median in medians.items()})
+def _with_usual(checks: DataFrame) -> DataFrame:
+    """Add the medians of a check's normal days before its run of failures, as ``usual_<name>``.
+
+    A day is normal if it has records, no incident, and at least half the mean total of the days that passed. A check
+    that has failed from the start learns from its first week. ``passed_with`` is the threshold when it last passed.
+    """
+    so_far = Window.partitionBy("monitor_id", "check_no").orderBy("check_date")
+    passed, total = ~F.col("failed"), F.col("total")
+    has_collapsed = 2 * total < or_zero(F.avg(F.when(passed, total)).over(so_far))
+    is_normal = F.col("is_normal")
+    names = (*_VOLUMES, "hours_seen")
+    medians = (F.percentile(F.when(is_normal, F.col(name)), 0.5).over(so_far).alias(name) for name in names)
+    is_starting = ~F.bool_or(passed & is_normal).over(so_far) & (F.count_if(is_normal).over(so_far) <= WEEK)
+    return (
+        checks.withColumn("is_normal", ~F.col("covered") & (F.col("records") > 0) & ~has_collapsed)
+        .withColumn("usual", F.when(passed | is_starting, F.struct(*medians)))
+        .withColumn("usual", F.last("usual", ignorenulls=True).over(so_far))
+        .withColumn("passed_with", F.last(F.when(passed, F.col("expected")), ignorenulls=True).over(so_far))
+        .withColumns({f"usual_{name}": or_zero(F.col("usual")[name]) for name in names})
+    )
 
 
 def _cause(name: str, explained: Column, wording: str, *figures: Column | str) -> Column:
@@ -128,7 +142,8 @@ def _causes() -> Column:
     """An array with each ``cause``, the impressions ``explained`` by it, and its ``evidence`` in words."""
     traffic = F.try_divide("records", "usual_records")
     lost_traffic, stalled = F.col("usual_total") * (1 - traffic), F.col("hours_seen") < F.col("usual_hours_seen")
-    set_by = F.when(F.col("check_no") == 0, F.format_string("edit %d", "edit_id")).otherwise("the catalogue")
+    excess = F.col("expected") + 1 - F.col("usual_total")
+    was_raised = F.col("expected") > F.coalesce("passed_with", "expected")
     return F.array(
         _cause("release", F.col("suspect.loss"), "Release %s lags behind the other versions", "suspect.release"),
         _cause("collector_stall", F.when(stalled, lost_traffic), "Records came in %d hours of the day", "hours_seen"),
@@ -148,9 +163,10 @@ def _causes() -> Column:
         ),
         _cause(
             "threshold_edit",
-            F.col("expected") + 1 - F.col("usual_total"),
-            "Threshold set by %s; the usual total is %.0f",
-            set_by,
+            F.when(was_raised, excess),
+            "Edit %d raised the threshold; the usual total is %.0f",
+            "edit_id",
             "usual_total",
         ),
+        _cause("threshold_too_high", F.when(~was_raised, excess), "The usual total is only %.0f", "usual_total"),
     )
