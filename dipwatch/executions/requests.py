@@ -11,7 +11,7 @@ from dipwatch.operators.executions import latest_states
 from dipwatch.operators.requests import OK, REQUEST, decode, requests, validate, with_id_fault
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import append_new, replace_tables
-from dipwatch.sources.scratch import cached, scratch_dir
+from dipwatch.sources.scratch import cached, materialize, scratch_dir
 
 ALARM_PERIOD = 5 * MINUTE
 
@@ -51,9 +51,10 @@ def worker_error_alarm(spark: SparkSession, root: str, *, queue_root: str | None
 def requeue_pending_requests(
     spark: SparkSession, root: str, *, queue_root: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Queue a retry for each requested execution that hasn't ended, and return the table ``retry_outbox``.
+    """Queue a retry for each requested execution that hasn't ended, and return the retries now called for.
 
-    A retry is known by its request and due time, so a rerun adds none until the request has come up again.
+    The table ``retry_outbox`` knows a retry by its request and due time, so a rerun adds none to it until the
+    request has come up again.
     """
     lake = Lake(spark, root, queue_root)
     retries = (
@@ -68,5 +69,6 @@ def requeue_pending_requests(
         .where(~has_ended(F.col("run_state")))
         .select("stage", *REQUEST, "attempts", "next_due_at", request_body().alias("body"))
     )
-    outbox = f"{output or scratch_dir(spark, 'retries')}/retry_outbox"
-    return append_new(retries, outbox, ["stage", *REQUEST, "next_due_at"])
+    retries = materialize(retries, "current-retries")
+    append_new(retries, f"{output or scratch_dir(spark, 'retries')}/retry_outbox", ["stage", *REQUEST, "next_due_at"])
+    return retries

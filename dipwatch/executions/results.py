@@ -10,6 +10,7 @@ from dipwatch.operators.catalogue import chosen
 from dipwatch.operators.checks import alert_rows, check_results
 from dipwatch.operators.executions import latest_states, typed_rows, with_stored_total
 from dipwatch.operators.requests import REQUEST, monitored_requests
+from dipwatch.operators.skew import balanced_join
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import append_new, replace_table
 from dipwatch.sources.scratch import materialize, scratch_dir
@@ -69,36 +70,41 @@ def stored_result_summaries(
 ) -> DataFrame:
     """Give each stored result its total and a summary with one line 'version: count' per row.
 
-    Both are null if a row has no usable count; such rows are kept in the table ``bad_result_rows``.
+    Both are null if a row has no usable count. Such rows are found first and kept in the table ``bad_result_rows``,
+    so that no text is gathered for their executions.
     """
     rows = typed_rows(Lake(spark, root, queue_root).result_rows)
     bad = rows.where("is_bad").select("execution_id", "row_no", "cells").distinct()
-    replace_table(bad, f"{output or scratch_dir(spark, 'summaries')}/bad_result_rows")
+    bad = replace_table(bad, f"{output or scratch_dir(spark, 'summaries')}/bad_result_rows")
+    unreadable = bad.groupBy("execution_id").agg(F.count("*").alias("bad_rows"))
 
-    executions = (
-        _summarised_blocks(rows)
-        .groupBy("execution_id")
+    is_readable = F.col("bad_rows") == 0
+    summary = F.array_join(F.sort_array(F.collect_list(F.when(is_readable, F.struct("block", "lines"))))["lines"], "\n")
+    return (
+        _summarised_blocks(balanced_join(rows, unreadable, "execution_id", "left").fillna(0, ["bad_rows"]))
+        .groupBy("execution_id", "bad_rows")
         .agg(
-            *(F.sum(name).alias(name) for name in ("data_rows", "bad_rows", "total")),
-            F.array_join(F.sort_array(F.collect_list(F.struct("block", "lines")))["lines"], "\n").alias("summary"),
+            F.sum("data_rows").alias("data_rows"),
+            F.when(is_readable, F.sum("total")).alias("total"),
+            F.when(is_readable, summary).alias("summary"),
         )
+        .select("execution_id", "data_rows", "bad_rows", "total", "summary")
     )
-    return executions.withColumns({name: F.when(F.col("bad_rows") == 0, F.col(name)) for name in ("total", "summary")})
 
 
 def _summarised_blocks(rows: DataFrame) -> DataFrame:
-    """The figures and ``lines`` of each block of an execution's distinct data rows."""
+    """The figures of each block of an execution's distinct data rows, and its ``lines`` if no row is bad."""
     line = F.concat(F.coalesce("browser_version", F.lit("null")), F.lit(": "), F.col("impressions").cast("string"))
-    entry = F.when(F.col("is_data"), F.struct("row_no", "impressions", line.alias("line")))
+    entry = F.struct("row_no", "impressions", F.when(F.col("bad_rows") == 0, line).alias("line"))
     size, counts = F.array_size("entries"), F.col("entries.impressions")
     return (
-        rows.groupBy("execution_id", floor_div(F.col("row_no"), _BLOCK_ROWS).alias("block"))
-        .agg(F.collect_set(entry).alias("entries"))
+        rows.groupBy("execution_id", "bad_rows", floor_div(F.col("row_no"), _BLOCK_ROWS).alias("block"))
+        .agg(F.collect_set(F.when(F.col("is_data"), entry)).alias("entries"))
         .select(
             "execution_id",
+            "bad_rows",
             "block",
             size.alias("data_rows"),
-            (size - F.array_size(F.array_compact(counts))).alias("bad_rows"),
             F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + or_zero(count)).alias("total"),
             F.when(size > 0, F.array_join(F.sort_array("entries")["line"], "\n")).alias("lines"),
         )

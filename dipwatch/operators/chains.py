@@ -1,53 +1,50 @@
 """Following parent links to their start, however long the chains and even if some loop."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.operators.skew import hot_keys, salted_join
-from dipwatch.sources.scratch import materialize
+from dipwatch.sources.outputs import read_back, replace_table
+from dipwatch.sources.scratch import scratch_dir, scratch_folder
 
 # Once the table is this small it is broadcast, and a pass can make several jumps for the price of one.
 BROADCAST_BYTES = 32 << 20
 _BROADCAST_JUMPS = 7
 _ROW_OVERHEAD_BYTES = 64
 
-_STRETCH = ("parent", "label", "steps")
+_STRETCH = ("parent", "root", "steps")
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
-    """For each wanted node, its root's ``label`` and the ``steps`` to it; both null if it is ``looped``.
+    """For each wanted ``node``, its ``root`` and the ``steps`` to it; both null if it leads into a loop.
 
-    ``nodes`` has a unique ``node``, its ``parent``, a ``label`` and the flag ``wanted``. A node whose parent
+    ``nodes`` is a stored table with a unique ``node``, its ``parent`` and the flag ``wanted``. A node whose parent
     is null or is no node is a root.
 
-    This is pointer jumping. Every row describes a stretch of its chain: the ``label`` of the farthest
-    ancestor reached, the ``steps`` to it, and that ancestor's ``parent``. Joining a row to the row of that
-    parent puts two stretches together, so the number of passes is logarithmic in the longest chain. A row is
-    open while it has a parent. Only rows that are wanted and open, or pointed at, go into the next pass.
+    This is pointer jumping. Every row describes a stretch of its chain: the farthest ancestor reached, the ``steps``
+    to it, and that ancestor's ``parent``. Joining a row to the row of that parent puts two stretches together, so
+    the number of passes is logarithmic in the longest chain. A row is open while it has a parent. Finished rows are
+    written apart, only those that are wanted and open, or pointed at, go on, and each pass is removed after the next.
     """
-    is_open = F.col("parent").isNotNull()
-    row_bytes = F.octet_length(F.concat_ws("", "node", "parent", "label")) + _ROW_OVERHEAD_BYTES
-    stretches, finished, open_before = nodes.withColumn("steps", F.lit(0).cast("bigint")), [], None
+    spark, is_open = nodes.sparkSession, F.col("parent").isNotNull()
+    row_bytes = F.octet_length(F.concat_ws("", "node", "parent", "root")) + _ROW_OVERHEAD_BYTES
+    stretches = nodes.selectExpr("node", "wanted", "parent", "node AS root", "0L AS steps")
+    results, folder, open_before = scratch_dir(spark, "roots"), None, None
     while True:
-        stretches = materialize(stretches, "chains")
         open_now, size = stretches.agg(F.count_if(is_open), F.sum(row_bytes)).first()
         # The open row nearest to a root finishes in every pass. So if none did, all lead into loops.
-        if open_now in (0, open_before):
-            break
-        finished.append(stretches.where(~is_open))
-        stretches, open_before = _advance(stretches, size), open_now
-    return (
-        reduce(DataFrame.unionByName, finished, stretches)
-        .where("wanted")
-        .select(
-            "node",
-            is_open.alias("looped"),
-            F.when(~is_open, F.col("label")).alias("label"),
-            F.when(~is_open, F.col("steps")).alias("steps"),
-        )
-    )
+        is_last = open_now in (0, open_before)
+        finished = stretches.where(F.col("wanted") & (~is_open | is_last))
+        finished = finished.select("node", *(F.when(~is_open, F.col(name)).alias(name) for name in ("root", "steps")))
+        finished.write.mode("append").parquet(results)
+        used, open_before = folder, open_now
+        if not is_last:
+            folder = scratch_folder(spark, "chains")
+            stretches = replace_table(_advance(stretches, size), f"{folder.path}/rows")
+        if used:
+            used.remove()
+        if is_last:
+            return read_back(finished, results)
 
 
 def _advance(stretches: DataFrame, size: int) -> DataFrame:
@@ -77,6 +74,6 @@ def _joined_up(pairs: DataFrame) -> DataFrame:
         "node",
         "wanted",
         F.when(found, F.col("next_parent")).alias("parent"),
-        F.when(found, F.col("next_label")).otherwise(F.col("label")).alias("label"),
+        F.when(found, F.col("next_root")).otherwise(F.col("root")).alias("root"),
         (F.col("steps") + F.when(found, F.col("next_steps") + 1).otherwise(0)).alias("steps"),
     )

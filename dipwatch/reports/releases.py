@@ -68,15 +68,17 @@ def version_adoption(spark: SparkSession, root: str) -> DataFrame:
     """Split each platform's daily pageviews by how many releases their version was behind when they arrived.
 
     Releases are numbered in time order, so the lag is the newest number at that moment less the version's own.
+    Rows with the same platform and version are one release, at the earliest of their times.
     """
     releases, pageviews = _on_platforms(Lake(spark, root))
-    eras = _eras(releases)
+    versions = releases.groupBy("platform_id", "device_text", "browser_version")
+    eras = _eras(versions.agg(F.min("released_at").alias("released_at")))
     arrival, start, end = F.col("received_at"), F.col("released_at"), F.col("replaced_at")
     # Rows meet only the eras of their day. All days before the first release count as its day, and so for the last.
     spans = eras.groupBy("platform_id", "device_text").agg(F.min(start).alias("first"), F.max(start).alias("last"))
     days = F.sequence(utc_date(F.coalesce(start, end)), utc_date(F.coalesce(end, start)))
     era_days = eras.select("platform_id", "newest", start, end, F.explode(days).alias("day"))
-    own_numbers = eras.groupBy("platform_id", "browser_version").agg(F.min("newest").alias("own"))
+    own_numbers = eras.select("platform_id", "browser_version", F.col("newest").alias("own"))
     behind = F.greatest("newest", "own") - F.col("own")
     counts = (
         pageviews.join(spans, "device_text")

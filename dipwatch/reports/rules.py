@@ -96,8 +96,8 @@ def monitor_overlap(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sort_array(F.collect_set("monitor_id")).alias("monitor_ids"))
         .groupBy("monitor_ids")
         .count()
-        .withColumn("monitor_a", F.explode("monitor_ids"))
-        .withColumn("monitor_b", F.explode("monitor_ids"))
+        .select("*", F.posexplode("monitor_ids").alias("place", "monitor_a"))
+        .withColumn("monitor_b", F.explode(F.slice("monitor_ids", F.col("place") + 1, F.size("monitor_ids"))))
         .groupBy(a, b)
         .agg(F.sum("count").alias("shared_ids"))
     )

@@ -7,6 +7,7 @@ from dipwatch.functions.pageviews import shows_epic
 from dipwatch.operators.chains import trace_to_roots
 from dipwatch.operators.matching import identified
 from dipwatch.sources.lake import Lake
+from dipwatch.sources.scratch import materialize
 
 
 def impression_entry_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -20,12 +21,20 @@ def impression_entry_paths(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.col("page_view_id").alias("node"))
         .agg(
             F.min("previous_page_view_id").alias("parent"),
-            F.min("path").alias("label"),
+            F.min("path").alias("entry_path"),
             F.bool_or("wanted").alias("wanted"),
         )
     )
+    pageviews = materialize(pageviews, "pageviews")
+    # Only ids are traced. A visit's impressions are counted first, so that each path is moved once at most.
+    visits = trace_to_roots(pageviews).groupBy(F.col("root").alias("node"))
+    visits = visits.agg(F.count("*").alias("impressions"), F.max("steps").alias("most"), F.sum("steps").alias("steps"))
     return (
-        trace_to_roots(pageviews)
-        .groupBy("looped", F.col("label").alias("entry_path"))
-        .agg(F.count("*").alias("impressions"), F.max("steps").alias("max_steps"), F.avg("steps").alias("mean_steps"))
+        visits.join(pageviews.select("node", "entry_path"), "node", "left")
+        .groupBy(F.col("node").isNull().alias("looped"), "entry_path")
+        .agg(
+            F.sum("impressions").alias("impressions"),
+            F.max("most").alias("max_steps"),
+            (F.sum("steps") / F.sum("impressions")).alias("mean_steps"),
+        )
     )
