@@ -1,8 +1,7 @@
 """Comparing what Spark returns with what DuckDB or plain Python expects."""
 
+import re
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,9 +36,12 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().simpleString()
+
+
+def fields_read(plan: str) -> set[str]:
+    """The names of all columns and nested fields that a plan's scans read."""
+    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (\S+)", plan))))
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:

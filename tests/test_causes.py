@@ -1,9 +1,10 @@
-"""The cause ranking finds the faults that a test plants."""
+"""The cause ranking and the incident classifier find the faults that a test plants."""
 
 from collections import defaultdict
 
 import pytest
 
+from dipwatch.models.incidents import incident_classifier
 from dipwatch.reports.causes import alert_cause_ranking
 from tests.compare import assert_same_rows, sql_rows, values
 from tests.lakes import at, day, event, monitor, pageview
@@ -39,6 +40,46 @@ def test_each_planted_fault_is_ranked_first_on_its_day(spark, make_lake):
     assert values(leading, "check_date", "cause") == [(day(offset), cause) for offset, cause in enumerate(faults)]
 
 
+def test_a_lasting_fault_never_becomes_the_norm(spark, make_lake):
+    renamed = [*range(5, 12), *range(13, 16)]
+    tags = {offset: "app_epic" if offset in renamed else "APP_EPIC" for offset in range(16)}
+    rows = [row | {"component_events": [event(tag)]} for offset, tag in tags.items() for row in traffic(offset)]
+    causes = alert_cause_ranking(spark, make_lake(pageview=rows, monitors=[monitor(thresholds=[70])]))
+    assert values(causes, "check_date", "cause") == [(day(offset), "renamed_tag") for offset in renamed]
+
+
+def test_only_an_edit_that_raised_a_threshold_is_blamed(spark, make_lake):
+    edits = [(at(day(-9)), 900), (at(day(2)), 500)]
+    root = make_lake(
+        pageview=[row for offset in range(4) for row in traffic(offset)],
+        monitors=[monitor(thresholds=[500])],
+        threshold_edits=[
+            {"edit_id": number, "monitor_id": 1, "edited_at": moment, "threshold": threshold}
+            for number, (moment, threshold) in enumerate(edits)
+        ],
+    )
+    assert values(alert_cause_ranking(spark, root), "cause") == [("threshold_too_high",)] * 8
+
+
+def test_an_outage_of_most_monitors_scores_above_every_healthy_day(spark, make_lake):
+    def records(offset):
+        broken = {"component_events": []} if offset in (8, 9, 24, 25) else {}
+        android = {"device_type": "ANDROID_PHONE"}
+        return [row | change for row in traffic(offset, per_hour=2 + offset % 3) for change in (broken, android)]
+
+    root = make_lake(
+        pageview=[row for offset in range(30) for row in records(offset)],
+        monitors=[monitor(number, f"f{number}", "ios" if number < 3 else "android") for number in range(5)],
+        incidents=[
+            {"incident_id": first + number, "monitor_id": number, "first_date": day(first), "last_date": day(first + 1)}
+            for first in (8, 24)
+            for number in range(3)
+        ],
+    )
+    scores = incident_classifier(spark, root)
+    assert min(values(scores.where("covered"), "score")) > (0.5,) > max(values(scores.where("NOT covered"), "score"))
+
+
 @pytest.mark.parametrize("tables", ["odd_root", "idle_root"])
 def test_exactly_the_failed_checks_are_explained_and_in_full(spark, request, tables):
     root = request.getfixturevalue(tables)

@@ -84,7 +84,8 @@ def test_a_retry_is_queued_once_per_delivery_time(spark, make_lake, output):
         assert requeue_pending_requests(spark, root, output=output).count() == 1
     write_lake(root, queue_messages=[message(2, SOUND, stage=None, sent_at=at(hours=13))])
     wait = timedelta(seconds=30 + 180)
-    assert values(requeue_pending_requests(spark, root, output=output), "attempts", "next_due_at") == [
+    assert values(requeue_pending_requests(spark, root, output=output), "attempts") == [(2,)]
+    assert values(spark.read.parquet(f"{output}/retry_outbox"), "attempts", "next_due_at") == [
         (1, at(hours=12) + wait),
         (2, at(hours=13) + wait),
     ]

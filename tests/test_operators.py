@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ def chance():
     return random.Random(3)
 
 
+@pytest.mark.parametrize("hot_rows", [skew.HOT_ROWS, 100])
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join(table, chance, forward):
+def test_as_of_join(table, chance, monkeypatch, forward, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     probes, entries = (
         [(chance.choice("aaab" + rare), chance.randrange(-40, 40) * 50, number) for number in range(size)]
         for rare, size in (("c", 300), ("d", 40))
@@ -54,6 +57,24 @@ def test_as_of_join(table, chance, forward):
     assert values(joined, "probe_no", "entry.entry_no") == [(no, nearest(key, second)) for key, second, no in probes]
 
 
+def test_the_as_of_join_spreads_a_third_of_all_probes_on_one_key_and_instant(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    keyed = {"key": F.greatest(F.col("id") - 60_000, F.lit(0)), "time": F.timestamp_seconds(F.lit(0))}
+    probes = spark.range(180_000).withColumns(keyed)
+    entries = probes.where("id % 1000 = 0")
+    joined = join_as_of(probes, entries, key="key", probe_time="time", entry_time="time", entry=F.struct("time", "id"))
+    by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.count("entry"))
+    _, sizes, found = zip(*values(by_task))
+    assert (sum(sizes), sum(found)) == (180_000, 60_001 + 119)
+    assert max(sizes) < 2 * median(sizes)
+
+
+def test_every_hot_key_is_found(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    rows = spark.range(900).select((F.col("id") % 350).alias("key"))
+    assert values(skew.hot_keys(rows, "key"), "key") == list(zip(range(200)))
+
+
 def test_values_at_ranks(table, chance):
     groups = {size: sorted(chance.randrange(-60, 60) for _ in range(size)) for size in (1, 2, 50, 400)}
     ranks = [1, 2, 25, 50, 51, 400]
@@ -110,19 +131,18 @@ def test_chains_of_any_length_with_loops_and_a_hot_parent(table, chance, monkeyp
         | {f"any{number}": chance.choice([None, f"any{chance.randrange(220)}"]) for number in range(200)}
         | {"self": "self"}
     )
-    labels = {node: chance.choice([None, node.upper()]) for node in parents}
     wanted = {*chance.sample(sorted(parents), 120), "line129", "self"}
 
     def walk(start):
         node = start
         for steps in range(len(parents)):
             if parents[node] not in parents:
-                return start, False, labels[node], steps
+                return start, node, steps
             node = parents[node]
-        return start, True, None, None
+        return start, None, None
 
-    nodes = [(node, parents[node], labels[node], node in wanted) for node in parents]
-    traced = chains.trace_to_roots(table(nodes, "node string, parent string, label string, wanted boolean"))
+    nodes = [(node, parents[node], node in wanted) for node in parents]
+    traced = chains.trace_to_roots(table(nodes, "node string, parent string, wanted boolean"))
     assert values(traced) == [walk(node) for node in sorted(wanted)]
 
 

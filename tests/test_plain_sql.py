@@ -1,11 +1,13 @@
 """Every exact job against its plain SQL: on ordinary tables, on very odd ones, and before any traffic."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dipwatch.jobs import JOBS
 from dipwatch.sql import plain_sql, statement_path
+from tests.arguments import arguments_of
 from tests.compare import assert_same_rows, plan_of, spark_rows, sql_rows
 
 # Each set of tables with the session settings it is tried under. No result may depend on them.
@@ -14,18 +16,34 @@ CASES = {
     "odd_root": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"},
     "idle_root": {},
 }
+CASE_SETTING = "tests.case"
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark):
+def written_plans(spark):
+    """The plan of every frame that is written, by case. A job's result is often just read back."""
+    plans, frame = defaultdict(list), type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def recording(rows):
+        plans[rows.sparkSession.conf.get(CASE_SETTING, None)].append(plan_of(rows))
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recording))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, written_plans):
     """The selected cases, started side by side because one small job leaves most cores idle."""
 
     def run(job, root, settings):
-        session = spark.newSession()
-        for key, value in settings.items():
+        session, case = spark.newSession(), f"{job.__name__} on {root}"
+        for key, value in (settings | {CASE_SETTING: case}).items():
             session.conf.set(key, value)
-        result = job(session, root).drop("error_text")
-        return result, spark_rows(result), sql_rows(root, plain_sql(job))
+        result = job(session, root, **arguments_of(job)).drop("error_text")
+        return spark_rows(result), sql_rows(root, plain_sql(job)), [plan_of(result), *written_plans.pop(case, [])]
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -39,8 +57,6 @@ def runs(request, spark):
 @pytest.mark.parametrize("tables", CASES)
 @pytest.mark.parametrize("job", [job for job in JOBS if statement_path(job).exists()])
 def test_job_agrees_with_its_sql(runs, job, tables):
-    result, actual, expected = runs.pop((job, tables)).result()
+    actual, expected, plans = runs.pop((job, tables)).result()
     assert_same_rows(actual, expected)
-
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in "".join(plans)]

@@ -6,16 +6,18 @@ import pytest
 
 from dipwatch import Lake
 from dipwatch.executions.audits import request_polling_audit
-from dipwatch.operators import skew
+from dipwatch.operators import isolation, matching, skew
 from dipwatch.operators.matching import matches
 from dipwatch.operators.requests import requests, validate
 from dipwatch.operators.totals import count_by_version
 from dipwatch.plans.builtin import braze_epic_ios, builtin_monitor_counts
+from dipwatch.plans.single import run_monitor
 from dipwatch.reports.totals import top_impression_paths
 from dipwatch.streaming.worker import decide, worker_queue_run
 from dipwatch.tables.day_partitions import write_days
-from tests.compare import assert_matches_sql, plan_of
-from tests.lakes import DAY
+from dipwatch.tables.extracts import monitor_impression_extract
+from tests.compare import assert_matches_sql, fields_read, plan_of
+from tests.lakes import DAY, feature, message, monitor, pageview, request
 
 
 @pytest.fixture
@@ -30,10 +32,6 @@ def final_plan(configure):
     return explain
 
 
-def fields_read(plan):
-    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (\S+)", plan))))
-
-
 def test_the_builtin_monitors_share_one_scan_of_one_day(spark, odd_root, output, final_plan):
     write_days(Lake(spark, odd_root).full_pageviews, output)
     plan = final_plan(builtin_monitor_counts(spark, output, only_day=DAY))
@@ -58,6 +56,40 @@ def test_catalogue_rules_meet_the_pageviews_before_any_shuffle(spark, sample_roo
     assert "lambdafunction" not in plan
 
 
+def test_rows_on_unwatched_devices_are_dropped_in_the_scan(spark, make_lake, final_plan):
+    lake = Lake(spark, make_lake(pageview=[pageview("a")], monitors=[monitor(1), monitor(2, platform_id="android")]))
+    plan = final_plan(matches(lake.pageviews, lake.monitors))
+    assert "Or(StringContains(device_type,ANDROID),StringContains(device_type,IOS))" in plan
+
+
+@pytest.mark.parametrize("job", [top_impression_paths, monitor_impression_extract])
+def test_a_catalogue_too_large_to_broadcast_is_salted(spark, odd_root, monkeypatch, job):
+    monkeypatch.setattr(matching, "BROADCAST_RULES", 2)
+    lake = Lake(spark, odd_root)
+    assert "salt" in plan_of(matches(lake.pageviews, lake.monitors))
+    assert_matches_sql(job(spark, odd_root), job, odd_root)
+
+
+def test_a_single_run_pushes_its_device_and_reads_only_its_fields(spark, make_lake, final_plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(isolation, "materialize", lambda counts, _: plans.append(final_plan(counts)) or counts)
+    root = make_lake(pageview=[pageview("a")], features=[feature()], monitors=[monitor()])
+    run_monitor(spark, root, feature_id="card", platform_id="ios", day=DAY)
+    (plan,) = plans
+    assert "StringContains(device_type,IOS)" in plan and "Join" not in plan
+    assert not fields_read(plan) & {"path", "ab_tests", "id"}
+
+
+def test_the_worker_skips_history_that_cannot_concern_its_batch(spark, make_lake, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    lake = Lake(spark, make_lake(queue_messages=[message(1, request("e3")), message(2, request("e5"))]))
+    plan = plan_of(decide(validate(lake.messages, lake.features, lake.monitors), lake.states, lake.result_rows))
+    pushed = dict(re.findall(r"(execution_\w+)\.parquet.*PushedFilters: (.*)", plan))
+    for table in ("execution_states", "execution_rows"):
+        assert "GreaterThanOrEqual(execution_id,e3), LessThanOrEqual(execution_id,e5)" in pushed[table]
+    assert "LessThanOrEqual(changed_at,2024-03-07" in pushed["execution_states"]
+
+
 def test_top_pages_are_counted_once_and_cut_before_they_are_shuffled(spark, sample_root, final_plan):
     plan = final_plan(top_impression_paths(spark, sample_root))
     assert plan.count("pageview.parquet") == 1

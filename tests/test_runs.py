@@ -14,13 +14,17 @@ from dipwatch.plans.backfill import monitoring_backfill
 from dipwatch.plans.builtin import BRAZE_EPIC_IOS, braze_epic_ios, write_builtin_catalogue
 from dipwatch.plans.catalogue import catalogue_monitoring_run
 from dipwatch.plans.custom import custom_monitors_isolated
+from dipwatch.plans.cycle import run_cycle
 from dipwatch.plans.daily import check_day, daily_monitoring_run, run_daily
 from dipwatch.plans.scheduler import scheduler_start_queries
 from dipwatch.plans.single import run_monitor, single_monitor_run
+from dipwatch.plans.sql_monitors import SqlMonitor, sql_monitor_run
+from dipwatch.settings import yesterday
 from dipwatch.streaming.worker import worker_queue_run
 from dipwatch.tables.day_partitions import write_days
+from tests.arguments import CONDITIONS
 from tests.compare import assert_matches_sql, values
-from tests.lakes import DAY, data_files, day, experiment, feature, monitor, pageview, write_lake
+from tests.lakes import DAY, at, data_files, day, experiment, feature, monitor, pageview, write_lake
 
 
 @pytest.fixture
@@ -65,7 +69,7 @@ class TestDailyRun:
         write_lake(root, pageview=[pageview("c", device_type="ANDROID_PHONE")])
         changed = Lake(spark, root).pageviews.withColumn("path", F.lit(7))
         changed.write.parquet(f"{tmp_path}/pageview.parquet")
-        results = daily_monitoring_run(spark, str(tmp_path), output=output)
+        results = daily_monitoring_run(spark, str(tmp_path), day=DAY, output=output)
         assert values(results.where("actual IS NOT NULL"), "feature_id", "actual") == [
             ("braze_epic", 1),
             ("braze_epic", 2),
@@ -95,8 +99,8 @@ class TestCatalogueRun:
     def test_the_builtin_catalogue_gives_the_daily_runs_totals(self, spark, odd_root, output):
         write_days(Lake(spark, odd_root).pageviews_on(DAY), output)
         write_builtin_catalogue(spark, output)
-        assert values(catalogue_monitoring_run(spark, output), "feature_id", "platform_id", "total") == values(
-            daily_monitoring_run(spark, odd_root), "feature_id", "platform_id", "actual"
+        assert values(catalogue_monitoring_run(spark, output, day=DAY), "feature_id", "platform_id", "total") == values(
+            daily_monitoring_run(spark, odd_root, day=DAY), "feature_id", "platform_id", "actual"
         )
         with pytest.raises(AnalysisException, match="already exists"):
             write_builtin_catalogue(spark, output)
@@ -109,6 +113,7 @@ class TestSingleRun:
             ("Card", "ios", "valid features: card, bare"),
             ("card", "web", "valid platforms: ios, android"),
             ("bare", "android", "not monitored on android"),
+            ("bare", "ios", "monitors table has no row"),
         ],
     )
     def test_refuses_what_the_catalogue_lacks(self, spark, root, caplog, feature_id, platform_id, words):
@@ -117,6 +122,12 @@ class TestSingleRun:
         assert single_monitor_run(spark, root, feature_id=feature_id, platform_id=platform_id).isEmpty()
         assert words in caplog.text
 
+    def test_a_refusal_names_every_feature(self, spark, make_lake):
+        names = [f"f{number}" for number in range(205)]
+        root = make_lake(features=[feature(name, list_no=number) for number, name in enumerate(names)])
+        with pytest.raises(UnknownMonitorError, match=f"{', '.join(names)}$"):
+            run_monitor(spark, root, feature_id="other", platform_id="ios")
+
     def test_alerts_on_a_failure_and_else_logs_the_summary(self, spark, root, output, caplog):
         caplog.set_level("INFO", "dipwatch")
         for platform_id in ("android", "ios"):
@@ -134,14 +145,14 @@ class TestScheduler:
 
     def test_the_worker_checks_what_was_started_and_a_rerun_queues_nothing_twice(self, spark, root, output):
         for _ in range(2):
-            scheduler_start_queries(spark, root, stage="PROD", output=output)
+            scheduler_start_queries(spark, root, day=DAY, stage="PROD", output=output)
         started = Lake(spark, root, queue_root=output)
         assert [due - sent for sent, due in values(started.messages, "sent_at", "due_at")] == [
             timedelta(seconds=30)
         ] * 2
         assert values(started.result_rows.groupBy("execution_id").count(), "count") == [(1,), (3,)]
         assert values(spark.read.parquet(f"{output}/not_started"), "feature_id") == [("bare",)]
-        outcomes = worker_queue_run(spark, root, queue_root=output)
+        outcomes = worker_queue_run(spark, root, queue_root=output, now=max(values(started.messages, "due_at"))[0])
         assert values(outcomes.drop("message_id")) == [("check_failed", 0, "android"), ("passed", 2, None)]
 
     def test_one_pair_can_be_started_and_started_anew(self, spark, root, output):
@@ -187,7 +198,9 @@ class TestCustomMonitors:
             "aggregate": "count(*) > 0",
             "divides_by_zero": "1 / (browser_id - 1) > 0",
         }
-        runs = custom_monitors_isolated(spark, root, conditions=conditions, stage="PROD", team="apps", output=output)
+        runs = custom_monitors_isolated(
+            spark, root, conditions=conditions, day=DAY, stage="PROD", team="apps", output=output
+        )
         assert values(runs.where("error_text IS NULL").drop("error_text")) == [
             ("missing_column", "SUCCEEDED", 2),
             ("strict_path", "SUCCEEDED", 0),
@@ -199,10 +212,105 @@ class TestCustomMonitors:
 
     def test_a_condition_sees_only_the_checked_day(self, spark, make_lake):
         rows = [pageview("a", day(-1), path="/a.mp3"), pageview("b", ab_tests=[experiment("signin_gate")])]
-        runs = custom_monitors_isolated(spark, make_lake(pageview=rows))
+        runs = custom_monitors_isolated(spark, make_lake(pageview=rows), conditions=CONDITIONS, day=DAY)
         assert values(runs, "monitor_name", "total") == [
             ("banner_views", 0),
             ("gate_tests", 1),
             ("missing_column", None),
             ("strict_path", 1),
         ]
+
+
+def test_one_day_jobs_check_yesterday_by_default(spark, make_lake):
+    root = make_lake(pageview=[pageview("a", yesterday())], features=[feature(platforms=["ios"])], monitors=[monitor()])
+    assert values(catalogue_monitoring_run(spark, root), "total") == [(1,)]
+    assert values(scheduler_start_queries(spark, root), "impressions") == [(1,)]
+    assert values(single_monitor_run(spark, root, feature_id="card", platform_id="ios"), "actual") == [(1,)]
+
+
+def test_a_pairs_further_monitor_is_reported_as_not_run(spark, root, tmp_path, caplog):
+    write_lake(root, monitors=[monitor(9, thresholds=[100])])
+    catalogue_monitoring_run(spark, root, day=DAY, output=str(tmp_path))
+    scheduler_start_queries(spark, root, day=DAY, output=str(tmp_path))
+    for table in ("problems", "not_started"):
+        assert values(spark.read.parquet(f"{tmp_path}/{table}").where("problem = 'not_run'"), "monitor_id") == [(9,)]
+    assert values(run_monitor(spark, root, feature_id="card", platform_id="ios", day=DAY), "expected") == [(1,)]
+    assert "Monitor 9 is not run" in caplog.text
+
+
+class TestAnUnreadableColumn:
+    @pytest.fixture
+    def root(self, spark, make_lake):
+        """Paths are stored as numbers, which only the monitor of 'quiet' reads."""
+        root = make_lake(
+            features=[feature("card", ["ios"]), feature("quiet", ["ios"], 2), feature("bare", ["ios"], 3)],
+            monitors=[monitor(1), monitor(2, "quiet", skip_text=".mp3")],
+        )
+        sound = Lake(spark, make_lake(pageview=[pageview("a"), pageview("b")])).pageviews
+        sound.withColumn("path", F.lit(7)).write.mode("append").parquet(f"{root}/pageview.parquet")
+        return root
+
+    def test_the_catalogue_run_alerts_with_the_root_cause(self, spark, root, output):
+        outcomes = catalogue_monitoring_run(spark, root, day=DAY, output=output)
+        assert values(outcomes, "feature_id", "outcome") == [("bare", "error"), ("card", "ok"), ("quiet", "error")]
+        (alert,) = spark.read.parquet(f"{output}/alerts").collect()
+        assert (alert.feature_id, alert.reason) == ("quiet", "run_failed")
+        assert "INT32" in alert.error_text.rpartition("Caused by: ")[2] and "Caused by: " in alert.error_text
+
+    def test_a_single_run_fails_only_if_it_needs_the_column(self, spark, root, output):
+        for feature_id, total in (("card", 2), ("quiet", None)):
+            checks = run_monitor(spark, root, feature_id=feature_id, platform_id="ios", day=DAY, output=output)
+            assert values(checks, "actual") == [(total,)]
+        assert values(spark.read.parquet(f"{output}/monitor_alerts"), "monitor_id", "reason") == [(2, "run_failed")]
+
+    def test_the_worker_alerts_for_what_failed_in_the_scheduler_and_only_once(self, spark, root, output):
+        for _ in range(2):
+            outcomes = run_cycle(spark, root, day=DAY, stage="PROD", now=at(day(1), hours=12), output=output)
+        report = (
+            "Monitoring ran successfully for card on ios. No problems were detected.\nTotalImpressionsIsGreaterThan: "
+            "Actual impressions: 2 | Expected impressions: 1 | Percentage: 100% above the threshold."
+        )
+        assert values(outcomes) == [
+            (DAY, "bare", "ios", "not_started", None, None, None),
+            (DAY, "card", "ios", "passed", 2, report, None),
+            (DAY, "quiet", "ios", "run_failed", None, None, "ios"),
+        ]
+        assert values(Lake(spark, f"{output}/queue").states, "run_state") == [("FAILED",), ("SUCCEEDED",)]
+        assert values(spark.read.parquet(f"{output}/worker/alerts"), "feature_id") == [("quiet",)]
+        assert values(spark.read.parquet(f"{output}/worker/reports"), "message") == [(report,)]
+
+
+class TestSqlMonitors:
+    def test_a_faulty_query_is_reported_with_its_cause_and_changes_nothing(self, spark, root, output):
+        spark.range(3).write.saveAsTable("guarded")
+        faults = {
+            "DROP TABLE guarded": "PARSE_SYNTAX_ERROR",
+            "WITH one AS (SELECT 1) INSERT INTO guarded SELECT * FROM one": "PARSE_SYNTAX_ERROR",
+            "SELECT 1) INSERT INTO guarded (SELECT 1": "PARSE_SYNTAX_ERROR",
+            "SELECT 'a', (SELECT max(id) FROM guarded)": "reads guarded",
+            f"SELECT 'a', 1 FROM parquet.`{root}/monitors.parquet`": "it may read: pageview",
+            "SELECT 1": "a label and a count",
+            "SELECT 'a', 1.5": "'1.5', which is no integer",
+            "SELECT 'a', NULL": "'null', which is no integer",
+            "SELECT path, 1 DIV (browser_id - 1) FROM pageview": "DIVIDE_BY_ZERO",
+        }
+        sound = "WITH own AS (SELECT * FROM pageview WHERE received_date = :day) SELECT '{x}' n, '+2' n, 0 FROM own;"
+        monitors = [*(SqlMonitor(query, query, [1]) for query in faults), SqlMonitor("sound", sound, [5, 6])]
+        results = sql_monitor_run(spark, root, monitors=monitors, day=DAY, output=output)
+
+        assert values(results.where("outcome != 'error'").drop("monitor_name")) == [
+            (1, 6, 5, "passed"),
+            (2, 6, 6, "check_failed"),
+        ]
+        causes = dict(values(spark.read.parquet(f"{output}/sql_alerts"), "monitor_name", "error_text"))
+        assert causes.pop("sound") is None
+        assert {query: cause for query, cause in causes.items() if faults[query] not in cause} == {}
+        assert (len(causes), spark.table("guarded").count()) == (len(faults), 3)
+
+    def test_a_rerun_replaces_only_its_day(self, spark, root, output):
+        query = "SELECT browser_version, count(*) FROM pageview WHERE received_date = :day GROUP BY 1 -- all records"
+        for checked, threshold in ((day(-1), 9), (DAY, 9), (DAY, 1)):
+            sql_monitor_run(spark, root, monitors=[SqlMonitor("all", query, [threshold])], day=checked, output=output)
+        counts = spark.read.parquet(f"{output}/sql_counts")
+        assert values(counts, "check_date", "label", "count") == [(day(-1), "1.0", 1), (DAY, None, 1), (DAY, "1.0", 2)]
+        assert values(spark.read.parquet(f"{output}/sql_alerts"), "check_date") == [(day(-1),)]

@@ -2,15 +2,17 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dipwatch.sources import lake
+from dipwatch.sources.store import Store
 from dipwatch.streaming import runner, worker
-from dipwatch.streaming.completion import stream_request_completion
-from dipwatch.streaming.counts import stream_daily_totals, stream_sliding_impressions
-from dipwatch.streaming.crossings import stream_threshold_crossing
+from dipwatch.streaming.completion import PAIRINGS, stream_request_completion
+from dipwatch.streaming.counts import SEEN_BY_MONITOR, SEEN_BY_PERIOD, stream_daily_totals, stream_sliding_impressions
+from dipwatch.streaming.crossings import ARRIVALS, stream_threshold_crossing
 from dipwatch.streaming.runner import Pace, run_stream
 from dipwatch.streaming.silence import stream_silence_gaps
 from dipwatch.streaming.versions import stream_new_versions
@@ -96,7 +98,58 @@ def test_an_ending_after_midnight_completes_the_request_of_the_day_before(spark,
     assert values(stream_request_completion(spark, root, output=output), "timed_out") == [(False,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_daily_totals, SEEN_BY_MONITOR),
+        (stream_sliding_impressions, SEEN_BY_PERIOD),
+        (stream_threshold_crossing, ARRIVALS),
+        (stream_request_completion, PAIRINGS),
+    ],
+)
+def test_a_batch_stores_only_what_is_new_and_leaves_no_scratch_behind(spark, make_lake, output, job, table):
+    def rows(*numbers):
+        return {
+            "pageview": [pageview(str(number)) for number in numbers],
+            "queue_messages": [message(number, request(f"e{number}")) for number in numbers],
+        }
+
+    root, scratch = make_lake(monitors=[monitor()], **rows(1)), Path(spark.conf.get("spark.checkpoint.dir"))
+    folders = set(scratch.glob("dipwatch-*"))
+    job(spark, root, output=output)
+    before = Store(spark, output).read(table)
+    job(spark, write_lake(root, **rows(1, 2)), output=output)
+    after = Store(spark, output).read(table)
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert (after.count(), set(scratch.glob("dipwatch-*"))) == (2 * before.count(), folders)
+
+
 class TestWorker:
+    @pytest.fixture
+    def waiting_root(self, make_lake):
+        """A message that is due 30 seconds after noon, for an execution that is still running."""
+        return make_lake(
+            queue_messages=[message(1, request("e1"))] * 2,
+            execution_states=[state(1, "e1", "RUNNING")],
+            features=[feature()],
+        )
+
+    def test_a_message_has_no_outcome_before_it_is_due(self, spark, waiting_root, output):
+        assert worker_queue_run(spark, waiting_root, now=at(hours=12, seconds=29), output=output).isEmpty()
+        write_lake(waiting_root, execution_states=[state(2, "e1", "FAILED", at(hours=12, seconds=30))])
+        for seconds in (30, 31):
+            outcomes = worker_queue_run(spark, waiting_root, now=at(hours=12, seconds=seconds), output=output)
+            assert values(outcomes, "outcome") == [("run_failed",)]
+        assert spark.read.parquet(f"{output}/alerts").count() == 1
+
+    def test_a_running_worker_takes_up_a_message_without_any_new_file(self, spark, waiting_root, output, monkeypatch):
+        clock = Mock(now=Mock(side_effect=[at(hours=12), at(hours=12), at(hours=13)]))
+        monkeypatch.setattr(worker, "datetime", clock)
+        monkeypatch.setattr(worker, "time", Mock(sleep=Mock(side_effect=[None, InterruptedError])))
+        with pytest.raises(InterruptedError):
+            worker_queue_run(spark, waiting_root, output=output, pace=Pace(every_seconds=60))
+        assert values(spark.read.parquet(f"{output}/outcomes"), "outcome") == [("requeued",)]
+
     def test_every_outcome_has_its_consequence(self, spark, odd_root, output):
         outcomes = worker_queue_run(spark, odd_root, output=output)
 

@@ -9,17 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from dipwatch import Lake
-from dipwatch.executions.states import execution_state_upsert
+from dipwatch.executions.states import ENTRIES, execution_state_upsert
 from dipwatch.plans.builtin import builtin_monitor_counts
 from dipwatch.sources.loads import Load
-from dipwatch.sources.scratch import scratch_dir
+from dipwatch.sources.scratch import scratch_dir, scratch_folder, scratch_scope
 from dipwatch.sources.store import Store
 from dipwatch.tables.day_partitions import UnusableTableError, pageview_day_partitions, read_days, write_days
 from dipwatch.tables.event_counts import COUNTED, EVENT_COUNTS, incremental_counts_merge, merge_views
 from dipwatch.tables.extracts import counts_result_files, monitor_impression_extract
 from dipwatch.tables.latest_records import LATEST_RECORDS, pageview_latest_records
-from tests.compare import assert_matches_sql, values
-from tests.lakes import DAY, at, data_files, day, event, monitor, pageview, write_lake
+from tests.compare import assert_matches_sql, fields_read, plan_of, values
+from tests.lakes import DAY, at, data_files, day, event, monitor, pageview, state, write_lake
 
 
 class TestDayPartitions:
@@ -86,13 +86,33 @@ class TestLoads:
         assert after.count() == 2
         assert [Path(file).parent.name for file in before & set(after.inputFiles())] == [f"{table.day}={day(-2)}"]
 
-    def test_a_finished_load_is_skipped_but_an_open_one_is_taken_up_again(self, spark, make_lake, output):
+    def test_a_late_row_counts_even_in_a_load_that_has_ended(self, spark, make_lake, output):
         root = make_lake(pageview=[pageview("a", day(-1)), pageview("b")])
         loads = [Load.parse(f"..{DAY}"), Load.parse(f"{DAY}..")]
         incremental_counts_merge(spark, root, loads=loads, output=output)
         write_lake(root, pageview=[pageview("c", day(-1)), pageview("d")])
         counts = incremental_counts_merge(spark, root, loads=loads, output=output)
-        assert values(counts, "event_date", "impressions") == [(day(-1), 1), (DAY, 2)]
+        assert values(counts, "event_date", "impressions") == [(day(-1), 2), (DAY, 2)]
+
+    @pytest.mark.parametrize("job", [execution_state_upsert, incremental_counts_merge, pageview_latest_records])
+    def test_a_rerun_reads_only_new_files_and_stores_nothing_twice(self, spark, make_lake, output, monkeypatch, job):
+        def stored():
+            return [Store(spark, output).read(table).count() for table in (ENTRIES, COUNTED, LATEST_RECORDS)]
+
+        rows = {"pageview": [pageview("a")], "execution_states": [state(1, "e1", "RUNNING")]}
+        root = make_lake(**rows)
+        first, before = values(job(spark, root, output=output)), stored()
+        read, load_of = [], Load.of
+        monkeypatch.setattr(Load, "of", lambda load, new, by: read.append(new.count()) or load_of(load, new, by))
+        job(spark, root, output=output)
+        assert values(job(spark, write_lake(root, **rows), output=output)) == first
+        assert (read, stored()) == ([1], before)
+
+    def test_a_day_in_which_no_row_changes_is_not_rewritten(self, spark, make_lake, output):
+        root = make_lake(pageview=[pageview("a")])
+        before = pageview_latest_records(spark, root, output=output).inputFiles()
+        write_lake(root, pageview=[pageview("a"), pageview("b")])
+        assert set(before) < set(pageview_latest_records(spark, root, output=output).inputFiles())
 
     def test_a_stop_during_a_load_leaves_the_previous_table(self, spark, make_lake, output):
         def stopping(tables, rows):
@@ -119,16 +139,29 @@ class TestLoads:
             store.commit(lambda *_: store.commit(Mock(), nothing), nothing)
 
 
-def test_tables_can_come_from_the_catalog(spark, odd_root):
+def test_tables_can_come_from_the_catalog(spark, odd_root, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
     spark.sql("CREATE DATABASE clean")
     Lake(spark, odd_root).full_pageviews.write.saveAsTable("clean.pageview")
-    assert_matches_sql(builtin_monitor_counts(spark, "catalog:clean"), builtin_monitor_counts, odd_root)
+    for job in (builtin_monitor_counts, incremental_counts_merge):
+        assert_matches_sql(job(spark, "catalog:clean"), job, odd_root)
+    read = fields_read(plan_of(builtin_monitor_counts(spark, "catalog:clean")))
+    assert {"name", "type"} <= read and not {"variant", "id"} & read
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_dir(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    earlier = scratch_dir(spark, "earlier")
+    with scratch_scope():
+        with scratch_scope():
+            inner, result = scratch_dir(spark, "inner"), scratch_folder(spark, "result", outlast=True).path
+        assert (Path(inner).exists(), Path(result).exists()) == (False, True)
+    assert (Path(result).exists(), Path(earlier).exists()) == (False, True)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
