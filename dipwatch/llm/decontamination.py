@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.llm.corpus import packed, row_key
-from dipwatch.llm.expressions import computed, let, matches_of
+from dipwatch.llm.expressions import all_but_last, computed, let, matches_of
 from dipwatch.llm.simhash import LARGEST_WINDOW, fingerprint_windows, index_keys, probe_keys
 from dipwatch.operators.skew import balanced_join, broadcast_if_small
 from dipwatch.sources.scratch import materialize, scratch_scope
@@ -23,6 +23,7 @@ SHINGLE_WORDS = 3
 
 # A passage is this many words longer than its item at either end, in case words were put in.
 _SLACK = 4
+_SHORT_WORD = 3
 
 
 def _words() -> Column:
@@ -30,7 +31,15 @@ def _words() -> Column:
 
 
 def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+    """A feature for each word but the last. A short word, which any window has, counts together with the next."""
+
+    def of(bound: Column) -> Column:
+        def feature(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD, bound[at + 1]))
+
+        return F.transform(all_but_last(bound, 1), feature)
+
+    return let(words, of)
 
 
 def _stride(size: Column) -> Column:
@@ -39,7 +48,7 @@ def _stride(size: Column) -> Column:
 
 def _shingles(words: Column) -> Column:
     def of(bound: Column) -> Column:
-        starts = F.slice(bound, 1, F.greatest(F.size(bound) - (SHINGLE_WORDS - 1), F.lit(0)))
+        starts = all_but_last(bound, SHINGLE_WORDS - 1)
         return F.transform(starts, lambda _, at: F.concat_ws(" ", *(bound[at + k] for k in range(SHINGLE_WORDS))))
 
     return F.array_distinct(let(words, of))
@@ -48,14 +57,14 @@ def _shingles(words: Column) -> Column:
 def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items that are long enough, each with a key ``item``, its ``words`` and its window ``size``."""
     keyed = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text").distinct()
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _stride(size) - 1 <= F.size("words"))
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _stride(size) <= F.size("words"))
     items = computed(keyed, words=_words()).select("item", "item_id", "words", F.array_max(fitting).alias("size"))
     return items.where(F.col("size").isNotNull())
 
 
 def _index(items: DataFrame, radius: int) -> DataFrame:
     hashed = items.select("item", "size", F.size("words").alias("length"), _hashes(F.col("words")).alias("hashes"))
-    windows = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size"))))
+    windows = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes") - F.col("size"))))
     return fingerprint_windows(windows, "item", "length").select(
         F.explode(index_keys(radius)).alias("key"),
         F.col("fingerprint").alias("indexed"),
@@ -93,7 +102,7 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     return weighted.join(totals, "item").select(F.struct("item", "shingle").alias("part"), "item_id", "weight", "total")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, radius: int = 8, min_similarity: float = 0.6) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, radius: int = 7, min_similarity: float = 0.6) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that the document contains.
 
     It has the document's ``row_key`` and ``doc_id``, the ``item_id``, the ``first_word`` of the best passage (from
@@ -101,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, radius: int = 8, min_si
     word-for-word copy is always found, anywhere in a text of any length. An edited one is found if a window of it
     stays within ``radius`` bits and its similarity reaches ``min_similarity``.
 
-    Null and empty texts match nothing, and neither do items of under five words, which occur by chance. Null ids
+    Null and empty texts match nothing, and neither do items of under six words, which occur by chance. Null ids
     are reported as they are, repeated rows count once, and other columns are ignored.
     """
     with scratch_scope():
@@ -109,7 +118,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, radius: int = 8, min_si
         candidates = broadcast_if_small(materialize(_candidates(docs, items, radius), "candidates"))
         suspects = computed(docs.select(row_key(), "text").join(candidates, "row_key"), words=_words())
         first, length = F.col("first_word"), F.col("length")
-        passage = F.slice("words", F.greatest(first - _SLACK, F.lit(0)) + 1, length + 2 * _SLACK)
+        start = F.greatest(first - _SLACK, F.lit(0))
+        passage = F.slice("words", start + 1, first + length + _SLACK - start)
         passages = suspects.select("row_key", "words", F.inline("suspects"))
         passages = materialize(passages.select("row_key", "item", first, passage.alias("words")), "passages")
 

@@ -30,6 +30,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def all_but_last(array: Column, count: int) -> Column:
+    """An array without its last ``count`` elements."""
+    return F.slice(array, 1, F.greatest(F.size(array) - count, F.lit(0)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if the body uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -48,9 +53,9 @@ def computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, such as running totals, in log2(n) passes over the array."""
 
-    def doubled(partial: Column, level: Column) -> Column:
+    def doubled(sums: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(sums, lambda own, at: F.when(at < reach, own).otherwise(combine(sums[at - reach], own)))
 
     def scanned(bound: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(bound), F.lit(1))).cast("int"))

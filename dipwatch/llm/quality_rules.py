@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.llm.expressions import WORD, computed, count_of, let, matches_of, or_empty
+from dipwatch.llm.expressions import WORD, all_but_last, computed, count_of, let, matches_of, or_empty
 from dipwatch.sources.literals import literal_table
 
 _POSITION_MASK = (1 << 31) - 1
@@ -93,7 +93,7 @@ def repeated_words(words: Column, width: int = 3) -> Column:
     def window(at: Column) -> list[Column]:
         return [F.get(words, at + step) for step in range(width)]
 
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    starts = all_but_last(words, width - 1)
     tagged = F.transform(starts, lambda _, at: F.xxhash64(*window(at)).bitwiseAND(~_POSITION_MASK) + at)
     suspects = _with_equal_neighbour(F.sort_array(tagged), lambda tag: tag.bitwiseOR(_POSITION_MASK))
     positions = F.transform(suspects, lambda tag: tag.bitwiseAND(_POSITION_MASK).cast("int"))

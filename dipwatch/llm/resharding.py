@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -82,8 +81,8 @@ class Layout:
 
     def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """Each ``row`` of some files, with the ``path`` of its file and its ``row_no`` there."""
-        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in paths]
-        table = spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*literal)
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        table = reader.parquet(*map(files.literal_path, paths))
         about = table.metadataColumn("_metadata")
         place = about["file_path"].alias("path"), about["row_index"].alias("row_no")
         return table.select(*place, F.struct("*").alias("row"))

@@ -16,7 +16,7 @@ _COLUMNS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """The distinct word shingles of several texts as 64-bit ``hashes``, sorted within each text, and their ``sizes``."""
+    """The distinct word shingles of several texts as 64-bit ``hashes``, sorted per text, and their ``sizes``."""
 
     hashes: np.ndarray
     sizes: np.ndarray
