@@ -8,8 +8,8 @@ descent, and the topics by online expectation-maximization.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
-from types import SimpleNamespace
+from math import log, prod
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,14 +18,12 @@ from dipwatch.llm.batches import owners_of, ranges, starts_of
 PADDING = -1
 
 _WINDOWS_PER_STEP = 128
-_WARM_UP_STEPS = 20
 
-# Logits are clipped, so that nothing overflows or falls among the slow subnormal numbers.
-_LARGEST_LOGIT = 12
+# Logits are to base 2. Up to this size their powers are safe without first subtracting each row's greatest.
+_SAFE_LOGIT = 50
 
-# Topic counts are scaled to this total before each gets the smoothing. A step weighs its number to this power.
-_TOTAL_COUNT = 1e6
-_SMOOTHING = np.float32(1e-4)
+# This share of each topic is spread evenly over all ids. In the rest, a step weighs about its number to this power.
+_SMOOTHING = 1e-4
 _RECENCY = 3
 
 
@@ -53,7 +51,7 @@ class Shape:
             "value": (self.width, self.width),
             "output": (self.width, self.topics),
             "embeddings": (self.vocabulary, self.width),
-            "topic_counts": (self.vocabulary, self.topics),
+            "topics": (self.vocabulary, self.topics),
         }
 
 
@@ -80,34 +78,53 @@ def initial_weights(shape: Shape, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     spreads = {"positions": 0.3, "query_key": 0.1, "value": 0.1, "output": 0.3, "embeddings": 0.3}
     matrices = [random.normal(0, spread, shape.parts[name]) for name, spread in spreads.items()]
-    counts = random.gamma(0.5, size=shape.parts["topic_counts"])
-    return np.concatenate([matrix.reshape(-1) for matrix in (*matrices, counts)], dtype=np.float32)
+    topics = random.dirichlet(np.full(shape.vocabulary, 0.5), shape.topics).T
+    return np.concatenate([matrix.reshape(-1) for matrix in (*matrices, topics)], dtype=np.float32)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]
+    width = matrix.shape[-1]
+    return (matrix.reshape(-1, width) @ np.ones(width, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
 
 
-def _softmax(logits: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
-    weights = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-    if allowed is not None:
-        weights *= allowed
-    rows = weights.reshape(-1, weights.shape[-1])
-    rows *= 1 / _row_sums(rows)
-    return weights
+def _powers(logits: np.ndarray, visible: np.ndarray | bool = True) -> np.ndarray:
+    """An unnormalized softmax of each row, in place."""
+    if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
+        logits -= logits.max(axis=-1, keepdims=True, where=visible > 0, initial=-np.inf)
+        logits.clip(-2 * _SAFE_LOGIT, 0, out=logits)
+    return np.exp2(logits, out=logits)
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left.mT @ right).sum(axis=0)
 
 
 def _sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(ids.astype(np.min_scalar_type(ids.max())), kind="stable")
-    firsts = np.flatnonzero(np.diff(ids[order], prepend=-1))
+    tagged = np.sort(ids.reshape(-1).astype(np.int64) << 32 | np.arange(ids.size))
+    ids, rows = tagged >> 32, rows.reshape(ids.size, -1).take(tagged & 0xFFFFFFFF, axis=0)
+    (firsts,) = np.concatenate([[True], ids[1:] != ids[:-1]]).nonzero()
     # Taken as complex numbers, two columns are summed at a time.
-    return ids[order[firsts]], np.add.reduceat(rows.take(order, axis=0).view(np.complex64), firsts).view(np.float32)
+    return ids[firsts], np.add.reduceat(rows.view(np.complex64), firsts).view(np.float32)
 
 
 def _steps(size: int) -> Iterator[slice]:
     return (slice(start, start + _WINDOWS_PER_STEP) for start in range(0, size, _WINDOWS_PER_STEP))
 
 
+class Activations(NamedTuple):
+    """The values on the way to each target's ``probability``. ``mixture`` and ``joint`` are not yet normalized."""
+
+    states: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    gathered: np.ndarray
+    hidden: np.ndarray
+    mixture: np.ndarray
+    mixture_sums: np.ndarray
+    joint: np.ndarray
+    probability: np.ndarray
+
+
 class Network:
     """The matrices of a ``Shape``, as views of flat weights."""
 
@@ -116,67 +133,53 @@ class Network:
         flat = np.split(weights, np.cumsum([prod(size) for size in shape.parts.values()]))
         self.matrices = {name: part.reshape(size) for (name, size), part in zip(shape.parts.items(), flat)}
         self.visible = np.tri(shape.stride, shape.context, shape.context - shape.stride, weights.dtype)
-        self.recount()
 
-    def recount(self) -> None:
-        """Add up each topic's smoothed counts."""
-        counts = self.matrices["topic_counts"]
-        self.topic_totals = counts.sum(axis=0, dtype=np.float64) + len(counts) * float(_SMOOTHING)
-
-    def forward(self, inputs: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
-        """The ``probability`` of each target, with the values on the way that ``backward`` needs."""
-        shape, matrices = self.shape, self.matrices
+    def forward(self, inputs: np.ndarray, targets: np.ndarray) -> Activations:
+        """Predict the targets of a batch of windows."""
+        matrices = self.matrices
         states = matrices["embeddings"].take(inputs, axis=0)
         states += matrices["positions"]
-        own = states[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (own @ matrices["query_key"]).reshape(-1, shape.stride, shape.width)
-        attention = _softmax(queries @ states.transpose(0, 2, 1), self.visible)
-        gathered = (attention @ states).reshape(-1, shape.width)
-        hidden = own + gathered @ matrices["value"]
-        mixture = _softmax(hidden @ matrices["output"])
-        joint = matrices["topic_counts"].take(targets.reshape(-1), axis=0)
-        joint += _SMOOTHING
-        joint *= (1 / self.topic_totals).astype(joint.dtype)
+        own = states[:, -self.shape.stride :]
+        queries = own @ matrices["query_key"]
+        attention = _powers(queries @ states.mT, self.visible)
+        attention *= self.visible
+        attention *= 1 / _row_sums(attention)
+        gathered = attention @ states
+        hidden = gathered @ matrices["value"]
+        hidden += own
+        mixture = _powers(hidden @ matrices["output"])
+        joint = matrices["topics"].take(targets, axis=0)
         joint *= mixture
-        return SimpleNamespace(
-            states=states,
-            own=own,
-            queries=queries,
-            attention=attention,
-            gathered=gathered,
-            hidden=hidden,
-            mixture=mixture,
-            joint=joint,
-            probability=_row_sums(joint),
-        )
-
-    def backward(self, seen: SimpleNamespace, targets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """The gradients of the negative log likelihood, and each topic's share in explaining each target.
-
-        The gradient of the embeddings has one row per input id.
+        sums = _row_sums(mixture)
+        return Activations(states, queries, attention, gathered, hidden, mixture, sums, joint, _row_sums(joint) / sums)
+
+    def backward(self, seen: Activations, targets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The gradients of the negative log2 likelihood, and each topic's share in explaining each target.
+
+        The gradient of the embeddings has one row per input id. The activations' memory is reused.
         """
-        shape, matrices = self.shape, self.matrices
-        padding = np.flatnonzero(targets.reshape(-1) == PADDING)
-        shares = seen.joint * (1 / seen.probability)
-        by_logits = seen.mixture - shares
-        shares[padding] = by_logits[padding] = 0
-        by_hidden = by_logits @ matrices["output"].T
-        by_gathered = by_hidden @ matrices["value"].T
-        expected = _row_sums(by_gathered * seen.gathered).reshape(-1, shape.stride, 1)
-        by_gathered = by_gathered.reshape(seen.queries.shape)
-        by_scores = by_gathered @ seen.states.transpose(0, 2, 1)
-        by_scores -= expected
+        own, matrices = np.s_[:, -self.shape.stride :], self.matrices
+        shares, by_logits = seen.joint, seen.mixture
+        scale = (targets != PADDING)[..., None] / seen.mixture_sums
+        shares *= scale / seen.probability
+        by_logits *= scale
+        by_logits -= shares
+        by_hidden = by_logits @ matrices["output"].T.copy()
+        by_gathered = by_hidden @ matrices["value"].T.copy()
+        by_scores = by_gathered @ seen.states.mT
+        by_scores -= _row_sums(by_gathered * seen.gathered)
         by_scores *= seen.attention
-        by_queries = (by_scores @ seen.states).reshape(-1, shape.width)
-        by_states = seen.attention.transpose(0, 2, 1) @ by_gathered
-        by_states += by_scores.transpose(0, 2, 1) @ seen.queries
-        by_states[:, -shape.stride :] += (by_hidden + by_queries @ matrices["query_key"].T).reshape(seen.queries.shape)
+        by_scores *= log(2)
+        by_queries = by_scores @ seen.states
+        by_states = seen.attention.mT @ by_gathered
+        by_states += by_scores.mT @ seen.queries
+        by_states[own] += by_hidden + by_queries @ matrices["query_key"].T.copy()
         gradients = {
             "positions": by_states.sum(axis=0),
-            "query_key": seen.own.T @ by_queries,
-            "value": seen.gathered.T @ by_hidden,
-            "output": seen.hidden.T @ by_logits,
-            "embeddings": by_states.reshape(-1, shape.width),
+            "query_key": _summed_products(seen.states[own], by_queries),
+            "value": _summed_products(seen.gathered, by_hidden),
+            "output": _summed_products(seen.hidden, by_logits),
+            "embeddings": by_states,
         }
         return gradients, shares
 
@@ -184,13 +187,13 @@ class Network:
         """The summed log10 probability of each window's targets."""
         scores = np.empty(len(inputs))
         for step in _steps(len(inputs)):
-            logs = np.log10(self.forward(inputs[step], targets[step]).probability).reshape(-1, self.shape.stride)
+            logs = np.log10(self.forward(inputs[step], targets[step]).probability[..., 0])
             scores[step] = np.where(targets[step] == PADDING, 0, logs).sum(axis=1, dtype=np.float64)
         return scores
 
 
 class Trainer:
-    """Updates a network in place: AdaGrad with one step size per row, and topic counts that favour recent steps."""
+    """Updates a network in place: AdaGrad with one step size per row, and topics that favour recent steps."""
 
     def __init__(self, network: Network, rate: float, seed: int):
         self.network, self.rate, self.steps = network, rate, 0
@@ -198,24 +201,27 @@ class Trainer:
         self.squares = {name: np.ones((len(matrix), 1), np.float32) for name, matrix in network.matrices.items()}
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
-        """Take steps on all the windows, in random order."""
+        """Take steps on all the windows, in random order.
+
+        A step touches only the rows of its ids. So the topics' sums grow alike, and are set back to 1 at the end.
+        """
         network, order = self.network, self.random.permutation(len(inputs))
+        topics, total = network.matrices["topics"], 1.0
         for step in _steps(len(order)):
-            self._step(inputs[order[step]], targets[order[step]])
-        network.matrices["topic_counts"] *= np.float32(_TOTAL_COUNT / network.topic_totals.sum())
-        network.recount()
-
-    def _step(self, inputs: np.ndarray, targets: np.ndarray) -> None:
-        network = self.network
-        gradients, shares = network.backward(network.forward(inputs, targets), targets)
-        self.steps += 1
-        # Without a slow start, the network bets everything on one topic before the others have learned anything.
-        rate = self.rate * min(self.steps / _WARM_UP_STEPS, 1)
+            ids, wanted = inputs[order[step]], targets[order[step]]
+            gradients, shares = network.backward(network.forward(ids, wanted), wanted)
+            self._descend(ids, gradients)
+            self.steps += 1
+            gain = total * _RECENCY / self.steps
+            rows, counts = _sum_by_id(np.maximum(wanted, 0), shares)
+            # Every topic learns equally fast. Otherwise the first that is of use would crowd out all others.
+            topics[rows] += counts * (gain / counts.sum(axis=0))
+            total += gain
+        topics *= (1 - _SMOOTHING) / total
+        topics += _SMOOTHING / len(topics)
+
+    def _descend(self, ids: np.ndarray, gradients: dict[str, np.ndarray]) -> None:
         for name, gradient in gradients.items():
-            rows, gradient = _sum_by_id(inputs.reshape(-1), gradient) if name == "embeddings" else (..., gradient)
+            rows, gradient = _sum_by_id(ids, gradient) if name == "embeddings" else (..., gradient)
             self.squares[name][rows] += _row_sums(gradient * gradient) / gradient.shape[1]
-            network.matrices[name][rows] -= gradient * (rate / np.sqrt(self.squares[name][rows]))
-        rows, counts = _sum_by_id(np.maximum(targets.reshape(-1), 0), shares)
-        counts *= np.float32(network.topic_totals.sum() / counts.sum() * _RECENCY / (self.steps + _RECENCY))
-        network.matrices["topic_counts"][rows] += counts
-        network.topic_totals += counts.sum(axis=0)
+            self.network.matrices[name][rows] -= gradient * (self.rate / np.sqrt(self.squares[name][rows]))

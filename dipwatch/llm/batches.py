@@ -22,13 +22,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def text_function(compute: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
-    """Make a column function of ``compute``, which takes an array of valid texts and arrays of further arguments."""
+def sliced_function(compute: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
+    """Make a column function of ``compute``, which gets its arguments as arrays, in ``slices`` of the first."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0], size)])
 
-    function = F.arrow_udf(in_slices, returns)
+    return F.arrow_udf(in_slices, returns)
+
+
+def text_function(compute: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
+    """A ``sliced_function`` of a text, in which bytes that are not UTF-8 arrive as replacement characters."""
+    function = sliced_function(compute, returns, size)
     return lambda text, *others: function(F.make_valid_utf8(text), *others)
 
 
@@ -97,7 +102,11 @@ class Words:
     def of(cls, texts: pa.Array) -> "Words":
         """Split at ASCII white space. A null text has no words."""
         parts = pc.ascii_split_whitespace(texts.fill_null(""))
-        is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
-        coded = parts.flatten().filter(is_word).dictionary_encode()
-        counts = sums_of(is_word.to_numpy(zero_copy_only=False), parts.value_lengths().to_numpy())
-        return cls(coded.dictionary, coded.indices.to_numpy(), counts)
+        coded, counts = parts.flatten().dictionary_encode(), parts.value_lengths().to_numpy().astype(np.int64)
+        spellings, ids = coded.dictionary, coded.indices.to_numpy()
+        # White space at either end of a text leaves an empty part.
+        if (empty := pc.index(spellings, "").as_py()) >= 0:
+            blanks = np.flatnonzero(ids == empty)
+            np.subtract.at(counts, np.searchsorted(np.cumsum(counts), blanks, side="right"), 1)
+            spellings, ids = spellings.filter(pc.not_equal(spellings, "")), np.delete(ids - (ids > empty), blanks)
+        return cls(spellings, ids, counts)

@@ -10,14 +10,17 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 
-from dipwatch.llm.attention import Network, Shape, Trainer, cut_windows, initial_weights
-from dipwatch.llm.batches import Words, ranges, struct_of, sums_of, text_function
+from dipwatch.llm.attention import PADDING, Network, Shape, Trainer, cut_windows, initial_weights
+from dipwatch.llm.batches import Words, lists_of, sliced_function, struct_of, text_function
 from dipwatch.llm.replicas import train_replicas
 from dipwatch.llm.vocabularies import read_ranks
 
 # Each word is merged with the space before it. Very long words go in parts, since merging takes quadratic time.
 _PART = " ?[^ ]{1,64}"
 
+# The more text is encoded at a time, the fewer of its words are new.
+_SLICE_BYTES = 16 << 20
+
 
 class Subwords:
     """The ids of a byte-pair rank file for the words of a text, with A to Z in lower case."""
@@ -29,56 +32,73 @@ class Subwords:
         self._starts_word = np.zeros(self.size, bool)
         self._starts_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, one after the other, and how many each has. Each spelling is encoded once."""
-        words = Words.of(pc.ascii_lower(texts))
+    @property
+    def shape(self) -> Shape:
+        """The usual network for these ids and one more, the end."""
+        return Shape(self.size + 1)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, packed as bytes; none for a null text. Each spelling is encoded once."""
+        words, id_type = Words.of(pc.ascii_lower(texts)), _id_type(self.shape)
         spaced = " ".join(["", *words.spellings.to_numpy(zero_copy_only=False)])
         ids = self._encoding.encode_to_numpy(spaced, disallowed_special=())
-        starts = np.flatnonzero(self._starts_word[ids])
-        lengths = np.diff(starts, append=len(ids))[words.ids]
-        return ids[ranges(starts[words.ids], lengths)], sums_of(lengths, words.counts)
+        bounds = np.append(np.flatnonzero(self._starts_word[ids]), len(ids)).astype(np.int32) * id_type.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype(id_type))]
+        spelled = pa.Array.from_buffers(pa.binary(), len(words.spellings), buffers)
+        return pc.binary_join(lists_of(spelled.take(words.ids), words.counts), pa.scalar(b""))
+
+    def ids(self, text: Column | str) -> Column:
+        """The column function of ``encode``. Store its result, so that training and scoring share the work."""
+        return text_function(self.encode, "binary", _SLICE_BYTES)(text)
+
+
+def _id_type(shape: Shape) -> np.dtype:
+    return np.min_scalar_type(shape.end)
+
+
+def _windows(packed: pa.Array, shape: Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids = np.frombuffer(b"".join(packed.to_pylist()), _id_type(shape))
+    return cut_windows(ids, pc.binary_length(packed).to_numpy() // ids.itemsize, shape)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained network. Its size depends on its shape alone, not on the corpus."""
 
-    subwords: Subwords
     shape: Shape
     weights: np.ndarray
 
-    def likelihood(self, text: Column | str) -> Column:
-        """A struct of a text's ``score``, the log10 probability of its subwords and its end, and ``n_subwords``.
+    def likelihood(self, ids: Column | str) -> Column:
+        """A struct of the ``score``, the log10 probability of a text's ``Subwords.ids`` and end, and ``n_subwords``.
 
         The end counts as a subword. Overlapping windows score each subword of a text of any length exactly once.
         A null text is the empty text, whose score is that of ending at once. Equal texts get equal scores, up to
         rounding in single precision.
         """
 
-        def score(texts: pa.Array) -> pa.Array:
-            ids, lengths = self.subwords.encode(texts)
-            inputs, targets, owners = cut_windows(ids, lengths, self.shape)
+        def score(packed: pa.Array) -> pa.Array:
+            inputs, targets, owners = _windows(packed, self.shape)
             windows = Network(self.shape, self.weights).log10_probabilities(inputs, targets)
-            return struct_of(score=np.bincount(owners, windows, len(texts)), n_subwords=lengths + 1)
+            sizes = np.bincount(owners, np.count_nonzero(targets != PADDING, axis=1)).astype(np.int64)
+            return struct_of(score=np.bincount(owners, windows), n_subwords=sizes)
 
-        return text_function(score, "score double, n_subwords long")(text)
+        return sliced_function(score, "score double, n_subwords long")(ids)
 
 
 def train_language_model(
-    docs: DataFrame, subwords: Subwords, *, docs_per_replica: int = 6_000, rate: float = 0.25, seed: int = 0, **size: int
+    encoded: DataFrame, shape: Shape, *, docs_per_replica: int = 6_000, rate: float = 0.25, seed: int = 0
 ) -> LanguageModel:
-    """Train on every subword of every row once; ``size`` may set the other fields of the ``Shape``.
+    """Train once on every subword of every row, which has a ``doc_id`` and a text's ``ids``.
 
-    Null texts count as empty, and repeated rows as often as they occur. ``doc_id``, null or not, only decides which
-    replica sees a row, and other columns are ignored. Without rows the model stays near uniform.
+    Repeated rows count as often as they occur. ``doc_id``, null or not, only decides which replica sees a row, and
+    other columns are ignored. Without rows the model stays near uniform.
     """
-    shape = Shape(subwords.size + 1, **size)
 
     def learn(weights: np.ndarray, batches: Iterator[pa.RecordBatch], wave: int) -> None:
         trainer = Trainer(Network(shape, weights), rate / (1 + wave), seed + wave)
         for batch in batches:
-            inputs, targets, _ = cut_windows(*subwords.encode(batch["text"]), shape)
+            inputs, targets, _ = _windows(batch["ids"], shape)
             trainer.learn(inputs, targets)
 
-    weights = train_replicas(docs.select("doc_id", "text"), initial_weights(shape, seed), learn, docs_per_replica)
-    return LanguageModel(subwords, shape, weights)
+    examples = encoded.select("doc_id", "ids")
+    return LanguageModel(shape, train_replicas(examples, "ids", initial_weights(shape, seed), learn, docs_per_replica))

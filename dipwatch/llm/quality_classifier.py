@@ -102,8 +102,8 @@ def train_quality_classifier(
     sample = keyed.join(chosen, "row_key").groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     labelled = cast_votes(sample, labellers).withColumn("target", label_model.posterior(F.col("votes")))
     with scratch_scope():
-        examples = materialize(labelled.drop("votes"), "examples")
-        weights = train_replicas(examples, np.zeros(2**HASH_BITS), _learn, _EXAMPLES_PER_REPLICA)
+        examples = materialize(labelled.select("doc_id", F.make_valid_utf8("text").alias("text"), "target"), "examples")
+        weights = train_replicas(examples, "text", np.zeros(2**HASH_BITS), _learn, _EXAMPLES_PER_REPLICA)
     return QualityClassifier(label_model, weights)
 
 

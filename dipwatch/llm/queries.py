@@ -23,7 +23,7 @@ from dipwatch.llm.toxicity import score_toxicity, train_toxicity_model
 from dipwatch.llm.unigrams import unigram_scores
 from dipwatch.llm.vocabularies import BYTE_PAIR_FILE, SENTENCEPIECE_FILE, read_word_pieces, vocabulary_path
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.scratch import scratch_dir
+from dipwatch.sources.scratch import materialize, scratch_dir, scratch_scope
 
 FOLDS = 5
 
@@ -41,10 +41,13 @@ def word_piece_counts(spark: SparkSession, root: str, *, tokenizers: str | None
 def language_model_scores(spark: SparkSession, root: str, *, tokenizers: str | None = None) -> DataFrame:
     """Score each document under a self-attention model and under word counts, both learned from four of five folds."""
     docs, held_out = read_documents(spark, root), in_fold(1)
-    training = docs.where(~held_out)
-    model = train_language_model(training, Subwords(vocabulary_path(BYTE_PAIR_FILE, tokenizers)))
-    scored = docs.select("doc_id", row_key(), held_out.alias("held_out"), model.likelihood("text").alias("model"))
-    both = scored.join(unigram_scores(docs, training), "row_key")
+    subwords = Subwords(vocabulary_path(BYTE_PAIR_FILE, tokenizers))
+    with scratch_scope():
+        encoded = materialize(docs.select("doc_id", row_key(), subwords.ids("text").alias("ids")), "subwords")
+        likelihood = train_language_model(encoded.where(~held_out), subwords.shape).likelihood("ids")
+        scored = encoded.select("doc_id", "row_key", held_out.alias("held_out"), likelihood.alias("model"))
+        scored = materialize(scored, "likelihoods", outlast=True)
+    both = scored.join(unigram_scores(docs, docs.where(~held_out)), "row_key")
     return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "model.*")
 
 
@@ -125,3 +128,17 @@ def sampled_pieces(spark: SparkSession, root: str, *, seed: int = 0, tokenizers:
 def near_duplicate_groups(spark: SparkSession, root: str, *, shingle_words: int = 3, percent: int = 85) -> DataFrame:
     """Give each document its group of near duplicates, and keep the first of each group."""
     return group_near_duplicates(read_documents(spark, root), Likeness(shingle_words, percent))
+
+
+QUERIES = (
+    word_piece_counts,
+    language_model_scores,
+    quality_rule_verdicts,
+    toxicity_scores,
+    benchmark_leaks,
+    balanced_shards,
+    personal_data_spans,
+    quality_scores,
+    sampled_pieces,
+    near_duplicate_groups,
+)

@@ -14,35 +14,37 @@ Learner = Callable[[np.ndarray, Iterator[pa.RecordBatch], int], None]
 _GROWTH = 8
 
 # Changes travel as whole multiples of this step, so that their sum is the same in any order.
-_RESOLUTION = 2.0**-30
+_RESOLUTION = 2.0**-36
 
 
-def train_replicas(examples: DataFrame, weights: np.ndarray, learn: Learner, rows_per_replica: int) -> np.ndarray:
-    """The weights after one pass over ``examples``, which have a ``doc_id``, a ``text`` and whatever ``learn`` needs.
+def train_replicas(
+    examples: DataFrame, content: str, weights: np.ndarray, learn: Learner, rows_per_replica: int
+) -> np.ndarray:
+    """The weights after one pass over ``examples``, which have a ``doc_id`` and a text or binary ``content`` column.
 
-    Rows are dealt to replicas by a hash of their id and text. The replicas run in waves of 1, 8, 64 and so on, each
-    starting from the average of the wave before: early steps decide which solution all settle in, and later ones
-    only refine it. ``learn(weights, batches, wave)`` changes a replica's weights in place. Spark sums the changes,
-    so only one model's worth of numbers is collected per wave. The result depends on neither the partitioning
-    nor the order of the rows, and a lost task is simply run again.
+    Rows are dealt to replicas by a hash of their id and content. The replicas run in waves of 1, 8, 64 and so on,
+    each starting from the average of the wave before: early steps decide which solution all settle in, and later
+    ones only refine it. ``learn(weights, batches, wave)`` changes a replica's weights in place. Spark sums the
+    changes, so only one model's worth of numbers is collected per wave. The result depends on neither the
+    partitioning nor the order of the rows, and a lost task is simply run again.
     """
     replicas = -(-examples.count() // rows_per_replica)
-    key = F.xxhash64("doc_id", "text")
+    key = F.xxhash64("doc_id", content)
     replica = F.pmod(key, F.lit(replicas)).cast("int")
     done, wave = 0, 0
     while done < replicas:
         width = min(_GROWTH**wave, replicas - done)
         shares = examples.where(replica.between(done, done + width - 1)).repartitionById(width, replica - done)
-        ordered = shares.sortWithinPartitions(key).withColumn("text", F.make_valid_utf8("text"))
-        weights = weights + (_summed_changes(ordered, weights, learn, wave) / width).astype(weights.dtype)
+        change = _summed_changes(shares.sortWithinPartitions(key), content, weights, learn, wave) / width
+        weights = weights + change.astype(weights.dtype)
         done, wave = done + width, wave + 1
     return weights
 
 
-def _summed_changes(shares: DataFrame, start: np.ndarray, learn: Learner, wave: int) -> np.ndarray:
+def _summed_changes(shares: DataFrame, content: str, start: np.ndarray, learn: Learner, wave: int) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = start.copy()
-        learn(weights, (batch[part] for batch in batches for part in slices(batch["text"])), wave)
+        learn(weights, (batch[part] for batch in batches for part in slices(batch[content])), wave)
         changed = np.flatnonzero(weights != start)
         steps = np.rint((weights[changed] - start[changed]) / _RESOLUTION).astype(np.int64)
         yield pa.record_batch({"position": changed, "steps": steps})

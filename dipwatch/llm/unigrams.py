@@ -1,25 +1,64 @@
 """The yardstick for language models: each text's probability under smoothed counts of the corpus's words."""
 
+import hashlib
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.llm.expressions import WORD, ascii_lower, matches_of
+from dipwatch.llm.batches import Words, lists_of, slices, starts_of, struct_of, text_function
 from dipwatch.sources.scratch import materialize
 
 # The token after a text's last word. No word has a space.
 _END = " "
 
-# Tokens with at least this share of the training tokens are broadcast. There can't be more of them than its
+# Tokens with at least this share of the training tokens are sent to every task. There can't be more of them than its
 # inverse, and none is longer than 64 bytes, because a longer word is replaced by its digest.
-COMMON_SHARE = 2.0**-20
+COMMON_SHARE = 2.0**-22
 _LONGEST_WORD = 63
 
+_TOKENS_PER_TASK = 1_000_000
+_SLICE_BYTES = 16 << 20
+
+
+def _tokens(texts: pa.Array) -> Words:
+    """Each text's words and its end."""
+    words = Words.of(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(words.spellings), _LONGEST_WORD)
+    digests = [hashlib.sha256(word.encode()).hexdigest() for word in words.spellings.filter(is_long).to_pylist()]
+    spellings = pc.replace_with_mask(words.spellings, is_long, pa.array(digests, texts.type))
+    ids = np.insert(words.ids, np.cumsum(words.counts), len(spellings))
+    return Words(pa.concat_arrays([spellings, pa.array([_END], texts.type)]), ids, words.counts + 1)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """The exact ``count`` of each ``token`` in all the texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in (_tokens(batch[0][part]) for batch in batches for part in slices(batch[0], _SLICE_BYTES)):
+            yield pa.record_batch({"token": tokens.spellings, "count": np.bincount(tokens.ids)})
 
-def _tokens(docs: DataFrame) -> DataFrame:
-    words = F.concat(matches_of(ascii_lower("text"), WORD), F.array(F.lit(_END)))
-    each = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").withColumn("word", F.explode(words))
-    token = F.when(F.octet_length("word") > _LONGEST_WORD, F.sha2("word", 256)).otherwise(F.col("word"))
-    return each.select("doc_id", "text_hash", token.alias("token"))
+    partial = docs.select(F.make_valid_utf8("text")).mapInArrow(count, "token string, count long")
+    return partial.groupBy("token").agg(F.sum("count").alias("count"))
+
+
+def _tally(text: str, common: pa.Table) -> Column:
+    """A text's number of ``tokens``, the ``gain`` of its common ones over unseen ones, and the ``rare`` others."""
+
+    def tally(texts: pa.Array) -> pa.Array:
+        tokens = _tokens(texts)
+        counts = common["count"].take(pc.index_in(tokens.spellings, common["token"])).fill_null(0).to_numpy()
+        gains, starts = np.log10(2 * counts + 1)[tokens.ids], starts_of(tokens.counts)
+        others = np.flatnonzero(gains == 0)
+        sizes = np.diff(others.searchsorted(starts), append=len(others))
+        rare = lists_of(tokens.spellings.take(tokens.ids[others]), sizes)
+        return struct_of(tokens=tokens.counts, gain=np.add.reduceat(gains, starts), rare=rare)
+
+    return text_function(tally, "tokens long, gain double, rare array<string>", _SLICE_BYTES)(text)
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -27,36 +66,36 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Tokens are the words, with A to Z in lower case, and one end; a null text has only the end. A token that
     ``training`` has c times, among N tokens of V kinds, scores log10((c + 0.5) / (N + 0.5 (V + 1))), and is known
-    if c > 0. Counts are exact. Common tokens are looked up where the text lies, so only rare ones are shuffled,
-    and none of those can be a hot key.
+    if c > 0. Counts are exact. Common tokens are looked up where the text lies, so only rare ones are shuffled.
     """
-    counts = materialize(_tokens(training).groupBy("token").count(), "word-counts")
+    counts = materialize(count_words(training), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("count") >= total * COMMON_SHARE)
-
-    count, token = F.col("count"), F.col("token")
-    # What a token scores above one that was never seen.
-    gain = F.coalesce(F.log10(2 * count + 1), F.lit(0.0))
-    looked_up = _tokens(docs).join(F.broadcast(common.withColumn("gain", gain)), "token", "left")
-    tallies = looked_up.groupBy("doc_id", "text_hash", F.when(count.isNull(), token).alias("rare")).agg(
-        F.count("*").alias("tokens"),
-        F.count_if(token == _END).alias("copies"),
-        F.count(count).alias("known"),
-        F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"),
+    count = F.col("count")
+    is_common = count >= total * COMMON_SHARE
+    tally = _tally("text", counts.where(is_common).toArrow())
+    tallies = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tally.alias("tally"))
+
+    # A row's first rare token carries its tally. A row without any gets a key of its own, which matches nothing.
+    rare = tallies.select("doc_id", "text_hash", "tally.*")
+    rare = rare.withColumn("common", F.col("tokens") - F.size("rare")).select("*", F.posexplode_outer("rare"))
+    token = F.coalesce("col", F.concat(F.lit(_END), F.xxhash64("doc_id", "text_hash").cast("string")))
+    tally = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct("tokens", "common", "gain"))
+    rare = rare.select("doc_id", "text_hash", token.alias("token"), tally.alias("tally"))
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), kinds // _TOKENS_PER_TASK)
+    rare_counts = counts.where(~is_common).repartition(tasks, "token").hint("shuffle_hash")
+    looked_up = rare.repartition(tasks, "token").join(rare_counts, "token", "left")
+
+    sums = looked_up.groupBy("doc_id", "text_hash").agg(
+        F.count("tally").alias("copies"),
+        F.max("tally.tokens").alias("n_tokens"),
+        (F.sum("tally.common") + F.count(count)).alias("known"),
+        (F.sum("tally.gain") + F.coalesce(F.sum(F.log10(2 * count + 1)), F.lit(0))).alias("gain"),
     )
-    # The one tally of a document's common tokens gets a key of its own, which matches nothing.
-    own_key = F.coalesce("rare", F.concat(F.lit(_END), F.xxhash64("doc_id", "text_hash").cast("string")))
-    completed = tallies.withColumn("token", own_key).join(counts, "token", "left")
-
-    def per_copy(amount: Column) -> Column:
-        return F.call_function("div", F.sum(amount), F.sum("copies"))
-
-    tokens = F.col("tokens")
-    scores = completed.groupBy(F.struct("doc_id", "text_hash").alias("row_key")).agg(
-        per_copy(tokens).alias("n_tokens"),
-        per_copy(F.when(count.isNull(), F.col("known")).otherwise(tokens)).alias("n_known"),
-        (F.sum(F.col("gain") + tokens * gain) / F.sum("copies")).alias("gain"),
+    unseen = math.log10(0.5 / (total + 0.5 * (kinds + 1)))
+    return sums.select(
+        F.struct("doc_id", "text_hash").alias("row_key"),
+        "n_tokens",
+        F.expr("known DIV copies").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("gain") / F.col("copies") + F.col("n_tokens") * unseen).alias("base_score"),
     )
-    score = F.col("gain") + F.col("n_tokens") * F.log10(F.lit(0.5 / (total + 0.5 * (kinds + 1))))
-    train_tokens = F.lit(total).cast("long").alias("train_tokens")
-    return scores.select("row_key", "n_tokens", "n_known", train_tokens, score.alias("base_score"))
