@@ -161,13 +161,22 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
                 break
 
         named = balanced_join(mentions.select("row_key", "start", "end", "value"), known, "value")
-        named = named.groupBy("row_key").agg(F.collect_list(F.struct("start", "end", "kind")).alias("named"))
-        added = F.sort_array(F.array_except(_or_none("named"), "base")).alias("added_spans")
-        spans = scanned.join(named, "row_key", "left").select("row_key", F.col("base").alias("base_spans"), added)
-        spans = spans.where(F.size("base_spans") + F.size("added_spans") > 0)
+        spans = _gathered(scanned.select("row_key", F.inline("base")), named)
         return Findings(patterns, known, materialize(spans, "spans", outlast=True))
 
 
+def _gathered(base: DataFrame, named: DataFrame) -> DataFrame:
+    """Each document's base spans, and the named ones that aren't among them, in order."""
+    both = base.withColumn("is_base", F.lit(True)).union(named.select(*base.columns, F.lit(False)))
+    distinct = both.groupBy(*base.columns).agg(F.bool_or("is_base").alias("is_base"))
+
+    def listed(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct("start", "end", "kind"))))
+
+    is_base = F.col("is_base")
+    return distinct.groupBy("row_key").agg(listed(is_base).alias("base_spans"), listed(~is_base).alias("added_spans"))
+
+
 def _or_none(spans: str) -> Column:
     return F.coalesce(spans, F.array().cast(identifiers.SPANS))
 
