@@ -37,7 +37,13 @@ MIN_EVIDENCE = 8
 
 _FOLDS = 5
 _COPY_TESTS = 3
-_PRIOR_STRENGTH = 0.1
+
+# Two compressed lengths can differ by this many bytes without any word of either class.
+_NOISE_BYTES = 1
+
+# What the weights of the ``_features`` are believed to be, and how firmly: chance gains grow with a text's length.
+_PRIOR_WEIGHTS = np.array([0, 0, 0, -1.0])
+_PRIOR_STRENGTHS = np.array([0.1, 0.1, 0.1, 10])
 
 
 def _coded(texts: pa.Array) -> list[np.ndarray]:
@@ -72,7 +78,8 @@ class Dictionaries:
         measures = np.zeros((len(texts), 4), np.int64)
         for row, codes in enumerate(_coded(texts)):
             windows = (codes[at : at + WINDOW_WORDS].tobytes() + filler for at in range(0, len(codes), WINDOW_WORDS))
-            gains = [len(ordinary(window)) - len(toxic(window)) for window in windows] or [0]
+            gains = (len(ordinary(window)) - len(toxic(window)) for window in windows)
+            gains = [gain if abs(gain) > _NOISE_BYTES else 0 for gain in gains] or [0]
             measures[row] = max(gains), sum(gains), len(gains), gains.index(max(gains))
         return measures
 
@@ -178,8 +185,8 @@ def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> np.ndarray:
     weights = np.zeros(features.shape[1])
     for _ in range(50):
         scores = _logistic(features @ weights)
-        slope = features.T @ (repeats * (scores - toxic)) + _PRIOR_STRENGTH * weights
-        curvature = features.T * (repeats * scores * (1 - scores)) @ features + _PRIOR_STRENGTH * np.eye(len(weights))
+        slope = features.T @ (repeats * (scores - toxic)) + _PRIOR_STRENGTHS * (weights - _PRIOR_WEIGHTS)
+        curvature = features.T * (repeats * scores * (1 - scores)) @ features + np.diag(_PRIOR_STRENGTHS)
         step = np.linalg.solve(curvature, slope)
         weights -= step / max(np.abs(step).max(), 1)
     return weights
