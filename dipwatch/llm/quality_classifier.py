@@ -26,6 +26,9 @@ _STEPS_PER_BATCH = 40
 _RATE = 0.3
 _MOMENTUM = 0.9
 
+# Words count less than shapes, or the scorer would learn the words of the few bad examples by heart.
+_WORD_SCALE = 0.3
+
 # A word's shape: runs of lower-case letters, of capitals and of digits become one sign each, and symbols stay.
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
 
@@ -50,10 +53,13 @@ class Features:
         # Instead of the shape before it, a word may have "the same word" or "nothing".
         before = np.where(spelled == np.roll(spelled, 1), 1, np.roll(shaped, 1))
         before[starts_of(words.counts)[words.counts > 0]] = 0
-        hashed = np.stack([spelled, shaped, mix(3 * before + shaped)]) >> (64 - HASH_BITS)
-        cells, counts = np.unique(owners_of(words.counts) << HASH_BITS | hashed.view(np.int64), return_counts=True)
+        hashed = (np.stack([spelled, shaped, mix(3 * before + shaped)]) >> (65 - HASH_BITS)).view(np.int64)
+        # Words get the odd columns.
+        cells = owners_of(words.counts) << HASH_BITS | hashed << 1 | [[1], [0], [0]]
+        cells, counts = np.unique(cells, return_counts=True)
         rows = cells >> HASH_BITS
-        return cls(len(texts), rows, cells & (2**HASH_BITS - 1), np.sqrt(counts / words.counts[rows]))
+        values = np.sqrt(counts / words.counts[rows]) * np.where(cells & 1, _WORD_SCALE, 1)
+        return cls(len(texts), rows, cells & (2**HASH_BITS - 1), values)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each text's probability of being good; 0 for a text without words."""
