@@ -23,11 +23,11 @@ from dipwatch.tables.day_partitions import UnusableTableError
 REFUSED = 2
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("dipwatch", description="Notice when an app feature stops being shown.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=text.partition("\n")[0], description=text)
         command.set_defaults(job=job)
@@ -85,9 +85,9 @@ def _keywords(arguments: argparse.Namespace) -> dict[str, object]:
     return {option.name: value(option.name) for option in _options(arguments.job)}
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Sequence[Job] = JOBS) -> int:
     """Run one job and print the start of its result. A failed check is a result, not an error exit."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dipwatch").setLevel(logging.INFO)
     spark = spark or build_session()

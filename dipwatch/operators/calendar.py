@@ -1,6 +1,6 @@
 """The days that a table spans. Lists of days are scalar subqueries that read only its date column."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,16 @@ def received_between(pageviews: DataFrame, first_day: date | None, last_day: dat
     return pageviews
 
 
+def days_covered(pageviews: DataFrame, first_day: date | None, last_day: date | None) -> list[date]:
+    """Every date from one day through another. A bound that is left out is the pageviews' own, if they have any."""
+    if first_day is None or last_day is None:
+        least, greatest = pageviews.agg(F.min("received_date"), F.max("received_date")).first()
+        if least is None:
+            return []
+        first_day, last_day = first_day or least, last_day or greatest
+    return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+
+
 def with_hours_seen(days: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Add ``hours_seen``: in how many hours of ``check_date`` the collector received anything."""
     by_day = pageviews.groupBy(F.col("received_date").alias("check_date"))

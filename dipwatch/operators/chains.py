@@ -57,7 +57,8 @@ def _advance(stretches: DataFrame, size: int) -> DataFrame:
     )
     ahead = stretches.select(F.col("node").alias("target"), *(F.col(name).alias(f"next_{name}") for name in _STRETCH))
     if size > BROADCAST_BYTES:
-        return _joined_up(salted_join(_aimed(needed), ahead, "target", hot_keys(stretches, "parent")))
+        hot = hot_keys(stretches.select(F.col("parent").alias("target")), "target")
+        return _joined_up(salted_join(_aimed(needed), ahead, "target", hot))
     for _ in range(_BROADCAST_JUMPS):
         needed = _joined_up(_aimed(needed).join(F.broadcast(ahead), "target", "left"))
     return needed

@@ -1,11 +1,12 @@
 """All monitors over a range of past days."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipwatch.functions.checks import failed_checks
+from dipwatch.operators.calendar import days_covered
 from dipwatch.operators.checks import with_thresholds
 from dipwatch.operators.totals import daily_counts
 from dipwatch.sources.lake import Lake
@@ -33,14 +34,11 @@ def monitoring_backfill(
     ``finished_days``. A restart skips the noted days unless ``redo`` is set. Returns the range's results.
     """
     lake, output = Lake(spark, root), output or scratch_dir(spark, "backfill")
-    if first_day is None or last_day is None:
-        least, greatest = lake.pageviews.agg(F.min("received_date"), F.max("received_date")).first()
-        if least is None:
-            return empty_table(spark, RESULTS)
-        first_day, last_day = first_day or least, last_day or greatest
+    days = days_covered(lake.pageviews, first_day, last_day)
+    if not days:
+        return empty_table(spark, RESULTS)
 
-    in_range = F.col("check_date").between(first_day, last_day)
-    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+    in_range = F.col("check_date").between(days[0], days[-1])
     if not redo:
         noted = read_output(spark, f"{output}/finished_days", FINISHED_DAYS).where(in_range).distinct()
         days = sorted(set(days) - {row.check_date for row in noted.collect()})

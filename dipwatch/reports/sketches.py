@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipwatch.operators.calendar import received_between
+from dipwatch.operators.calendar import days_covered, received_between
 from dipwatch.operators.elements import component_views, viewing_records
 from dipwatch.operators.matching import identified, matches
 from dipwatch.sources.lake import Lake
@@ -48,15 +48,16 @@ def approx_reach_rollup(
 
     Give a range of days to add or refresh just those; the estimates still cover every stored day.
     """
-    pageviews = received_between(Lake(spark, root).pageviews, first_day, last_day)
+    lake = Lake(spark, root)
+    pageviews = received_between(lake.pageviews, first_day, last_day)
     sketches = (
         component_views(pageviews.where(F.col("browser_id").isNotNull()))
         .groupBy("component_type", "received_date")
         .agg(F.hll_sketch_agg("browser_id", _HLL_BITS).alias("browsers"))
     )
     path = f"{output or scratch_dir(spark, 'reach')}/reach_sketches"
-    stored = replace_days(gathered(sketches, "received_date", summary=True), path, first_day, last_day)
-    return reach_from_sketches(stored)
+    days = days_covered(lake.pageviews, first_day, last_day)
+    return reach_from_sketches(replace_days(gathered(sketches, "received_date", summary=True), path, days))
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:

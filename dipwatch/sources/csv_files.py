@@ -4,6 +4,7 @@ The files follow RFC 4180. A null is an empty field and an empty text is ``""``.
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,10 @@ _DIALECT = {
 }
 
 
-def write_csv_days(counts: DataFrame, path: str, day: str, first_day: date | None, last_day: date | None) -> None:
-    """Write a table of counts as one folder per ``day``, replacing every day of the range and no other."""
+def write_csv_days(counts: DataFrame, path: str, day: str, days: Sequence[date]) -> None:
+    """Write a table of counts as one folder per ``day``, replacing each of the given days and no other."""
     clear = counts.drop(day).limit(0).write.mode("overwrite").options(**_DIALECT).csv
-    with clearing_unwritten_days(counts.sparkSession, path, first_day, last_day, clear):
+    with clearing_unwritten_days(counts.sparkSession, path, days, clear):
         partition_writer(gathered(counts, day, summary=True), day).options(**_DIALECT).csv(path)
 
 

@@ -52,17 +52,14 @@ def replace_partitions(rows: DataFrame, path: str, column: str, *, summary: bool
 
 @contextmanager
 def clearing_unwritten_days(
-    spark: SparkSession, path: str, first_day: date | None, last_day: date | None, clear: Callable[[str], None]
+    spark: SparkSession, path: str, days: Sequence[date], clear: Callable[[str], None]
 ) -> Iterator[None]:
-    """After the block, call ``clear`` on each of a range's day folders under ``path`` that the block didn't write.
+    """After the block, call ``clear`` on each folder of one of the days under ``path`` that the block didn't write.
 
     Overwriting partitions passes over a day that no longer has any rows, which would keep its old ones.
     """
-
-    def is_covered(name: str) -> bool:
-        return "=" in name and str(first_day or date.min) <= name.partition("=")[2] <= str(last_day or date.max)
-
-    folders = [f"{path}/{name}" for name in files.list_names(spark, path) if is_covered(name)]
+    covered = set(map(str, days))
+    folders = [f"{path}/{name}" for name in files.list_names(spark, path) if name.partition("=")[2] in covered]
     before = {folder: files.list_names(spark, folder) for folder in folders}
     yield
     for folder in folders:
@@ -71,13 +68,13 @@ def clearing_unwritten_days(
             clear(folder)
 
 
-def replace_days(rows: DataFrame, path: str, first_day: date | None, last_day: date | None) -> DataFrame:
-    """Make the rows the content of every ``received_date`` in a range, and return the whole table.
+def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> DataFrame:
+    """Make the rows the content of each given ``received_date``, and return the whole table.
 
-    A day without rows is emptied. A bound that is left out is open, and days outside the range stay.
+    A day without rows is emptied, and all other days stay.
     """
     clear = rows.drop("received_date").limit(0).write.mode("overwrite").parquet
-    with clearing_unwritten_days(rows.sparkSession, path, first_day, last_day, clear):
+    with clearing_unwritten_days(rows.sparkSession, path, days, clear):
         partition_writer(rows, "received_date").parquet(path)
     return read_back(rows, path)
 

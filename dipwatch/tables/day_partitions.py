@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipwatch.functions.numbers import or_zero
-from dipwatch.operators.calendar import received_between
+from dipwatch.operators.calendar import days_covered, received_between
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import clearing_unwritten_days, gathered, partition_writer
 from dipwatch.sources.schemas import MONITORED_FIELDS, schema_faults
@@ -34,8 +34,9 @@ def pageview_day_partitions(
     """
     output = output or scratch_dir(spark, "days")
     pageviews = received_between(Lake(spark, root).read_as_stored("pageview"), first_day, last_day)
+    days = days_covered(Lake(spark, root).pageviews, first_day, last_day)
     clear = pageviews.drop("received_date").limit(0).write.mode("overwrite").parquet
-    with clearing_unwritten_days(spark, f"{output}/pageview.parquet", first_day, last_day, clear):
+    with clearing_unwritten_days(spark, f"{output}/pageview.parquet", days, clear):
         write_days(pageviews, output, regroup)
     # The length of an array is that of any one of its fields, and these are the cheapest to read.
     tests, events = F.array_size("ab_tests.completed"), F.array_size("component_events.action")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipwatch.operators.calendar import received_between
+from dipwatch.operators.calendar import days_covered, received_between
 from dipwatch.operators.elements import component_views
 from dipwatch.operators.matching import identified, matches, matching_records
 from dipwatch.operators.totals import IMPRESSION, count_by_version, count_per_monitor, with_total
@@ -36,7 +36,8 @@ def monitor_impression_extract(
         .agg(F.count("*").alias("records"), F.min("received_at").alias("first_received_at"))
     )
     path = f"{output or scratch_dir(spark, 'extract')}/impressions"
-    table = replace_days(gathered(impressions, "received_date"), path, first_day, last_day)
+    days = days_covered(lake.pageviews, first_day, last_day)
+    table = replace_days(gathered(impressions, "received_date"), path, days)
     return received_between(table, first_day, last_day)
 
 
@@ -49,10 +50,10 @@ def counts_result_files(
     output: str | None = None,
 ) -> DataFrame:
     """Store each component's daily impressions per app version as CSV in ``result_files``, and read them back."""
-    path = f"{output or scratch_dir(spark, 'csv')}/result_files"
-    views = component_views(received_between(Lake(spark, root).pageviews, first_day, last_day))
+    pageviews, path = Lake(spark, root).pageviews, f"{output or scratch_dir(spark, 'csv')}/result_files"
+    views = component_views(received_between(pageviews, first_day, last_day))
     counts = count_by_version(views, "received_date", "component_type")
-    write_csv_days(counts, path, "received_date", first_day, last_day)
+    write_csv_days(counts, path, "received_date", days_covered(pageviews, first_day, last_day))
     return received_between(read_csv_days(spark, path, RESULT_FILES), first_day, last_day)
 
 

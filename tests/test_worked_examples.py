@@ -52,7 +52,7 @@ EXPERIMENTS = [
     pageview("open", browser_version=None, ab_tests=[experiment("epic", False)]),
     pageview("split", ab_tests=[experiment("epic", True), experiment("banner", False)]),
     pageview("audio", path="/a.mp3?x", ab_tests=[experiment("epic banner", False)]),
-    pageview("pathless", path=None, device_type="IOS ANDROID", ab_tests=[experiment("epic"), experiment("epic", False)]),
+    pageview("no path", path=None, device_type="IOS ANDROID", ab_tests=[experiment("epic"), experiment("epic", False)]),
     pageview("capital", ab_tests=[experiment("EPIC", False), experiment("epic", None)]),
     pageview("done", device_type=ANDROID, ab_tests=[experiment("epic", True)]),
     pageview(None, device_type=ANDROID, browser_version="2.0", ab_tests=[experiment("epic", True)]),
@@ -89,7 +89,11 @@ CASES = {
         monitors=[monitor(thresholds=[1, 0, 3])],
     ),
     jobs.check_summary_messages: case(
-        [(1, DAY, True, HEADING + CHECK + BELOW), (2, DAY, False, f"{CHECK}{ABOVE}\n{CHECK}{ABOVE}"), (3, DAY, False, "")],
+        [
+            (1, DAY, True, f"{HEADING}{CHECK}{BELOW}"),
+            (2, DAY, False, f"{CHECK}{ABOVE}\n{CHECK}{ABOVE}"),
+            (3, DAY, False, ""),
+        ],
         pageview=history(2),
         monitors=[monitor(1, thresholds=[1, 3]), monitor(2, thresholds=[1, 1]), monitor(3, thresholds=[])],
     ),
@@ -167,9 +171,10 @@ CASES = {
     ),
     jobs.impressions_cube: case(
         [
-            ("APP_EPIC", rolled_up + extra, on, device, country, impressions, 1)
-            for rolled_up, on, device in ((0, DAY, "IOS_PHONE"), (2, DAY, None), (4, None, "IOS_PHONE"), (6, None, None))
-            for extra, country, impressions in ((0, "GB", 2), (0, None, 1), (1, None, 2))
+            ("APP_EPIC", any_day + any_device + any_country, on, device, country, impressions, 1)
+            for any_day, on in ((0, DAY), (4, None))
+            for any_device, device in ((0, "IOS_PHONE"), (2, None))
+            for any_country, country, impressions in ((0, "GB", 2), (0, None, 1), (1, None, 2))
         ],
         pageview=[*views(2), *views(1, country_code=None)],
     ),
@@ -300,10 +305,14 @@ CASES = {
     ),
     jobs.heavy_browser_inflation: case(
         [(1, DAY, 3, 16, 12, 4, 7 / 16)],
-        pageview=[row for browser, count in ((9, 7), (4, 7), (1, 2), (None, 9)) for row in views(count, browser_id=browser)],
+        pageview=[*views(7, browser_id=9), *views(7, browser_id=4), *views(2), *views(9, browser_id=None)],
     ),
     jobs.platform_weekly_comparison: case(
-        [("card", DAY, 4, None, None, None), ("card", day(7), 3, None, 0.75, None), ("card", day(8), 2, None, None, None)],
+        [
+            ("card", DAY, 4, None, None, None),
+            ("card", day(7), 3, None, 0.75, None),
+            ("card", day(8), 2, None, None, None),
+        ],
         only="ios_total > 0",
         pageview=history(4, 0, 0, 0, 0, 0, 0, 3, 2),
     ),
