@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, with SimHash windows and an exact check. No Python runs on executors.
 
-1. Each item gets the largest window size that fits it, and its windows at every offset are indexed.
-2. Documents are cut into windows of the sizes in use, a quarter of a window apart. A copy of an item therefore
+1. Each item gets the largest window size that fits it, and the largest that fits half of it. Its windows of both
+   sizes are indexed at every offset.
+2. Documents are cut into overlapping windows of the sizes in use. A copy of an item, or of half of one, therefore
    holds at least one window that equals one of the item's.
 3. The multi-index finds every pair of windows whose fingerprints lie within the Hamming radius.
 4. The item-sized passage around each such window is compared with the item, shingle by weighted shingle.
@@ -9,6 +10,8 @@
 Words are runs of letters and digits, in any case, so changes of punctuation, spacing or case hide nothing.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ from dipwatch.llm.simhash import LARGEST_WINDOW, fingerprint_windows, index_keys
 from dipwatch.operators.skew import balanced_join, broadcast_if_small
 from dipwatch.sources.scratch import materialize, scratch_scope
 
-WINDOW_SIZES = (5, 7, 11, 15, 23, 31, 47, LARGEST_WINDOW)
+# The sizes of windows, and how many words apart a document's windows of each size start.
+STRIDES = {5: 2, 7: 3, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, LARGEST_WINDOW: 16}
 SHINGLE_WORDS = 3
 
 # A passage is this many words longer than its item at either end, in case words were put in.
@@ -42,8 +46,9 @@ def _hashes(words: Column) -> Column:
     return let(words, of)
 
 
-def _stride(size: Column) -> Column:
-    return F.shiftright(size + 1, 2)
+def _largest_size(words: Column) -> Column:
+    """The largest size of which any run of so many words holds a document's window; null if there is none."""
+    return F.greatest(*(F.when(words >= size + stride, size) for size, stride in STRIDES.items()))
 
 
 def _shingles(words: Column) -> Column:
@@ -55,41 +60,49 @@ def _shingles(words: Column) -> Column:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items that are long enough, each with a key ``item``, its ``words`` and its window ``size``."""
+    """The distinct items that are long enough, each with a key ``item``, its ``words`` and its window ``sizes``."""
     keyed = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text").distinct()
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _stride(size) <= F.size("words"))
-    items = computed(keyed, words=_words()).select("item", "item_id", "words", F.array_max(fitting).alias("size"))
-    return items.where(F.col("size").isNotNull())
+    sizes = F.array_compact(F.array(_largest_size(F.size("words")), _largest_size(F.shiftright(F.size("words"), 1))))
+    items = computed(keyed, words=_words()).select("item", "item_id", "words", F.array_distinct(sizes).alias("sizes"))
+    return items.where(F.size("sizes") > 0)
 
 
-def _index(items: DataFrame, radius: int) -> DataFrame:
-    hashed = items.select("item", "size", F.size("words").alias("length"), _hashes(F.col("words")).alias("hashes"))
-    windows = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes") - F.col("size"))))
-    return fingerprint_windows(windows, "item", "length").select(
-        F.explode(index_keys(radius)).alias("key"),
-        F.col("fingerprint").alias("indexed"),
-        F.col("start").alias("offset"),
-        "item",
-        "length",
-    )
+def _item_windows(items: DataFrame) -> DataFrame:
+    hashed = computed(items, length=F.size("words"), hashes=_hashes(F.col("words")))
+    starts = F.sequence(F.lit(0), F.size("hashes") - F.col("size"))
+    windows = hashed.withColumn("size", F.explode("sizes")).withColumn("start", F.explode(starts))
+    return fingerprint_windows(windows, "item", "length")
 
 
 def _probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
     hashed = computed(docs.select("doc_id", "text"), text_hash=F.xxhash64("text"), hashes=_hashes(_words()))
+    strides = F.create_map(*(F.lit(number) for size in sizes for number in (size, STRIDES[size]))).cast("map<int, int>")
     last_start = F.size("hashes") - F.col("size")
-    sized = hashed.withColumn("size", F.explode(F.lit(sizes).cast("array<int>"))).where(last_start >= 0)
-    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, _stride(F.col("size")))))
+    sized = hashed.select("*", F.explode(strides).alias("size", "stride")).where(last_start >= 0)
+    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, "stride")))
     return fingerprint_windows(windows, "doc_id", "text_hash").withColumn("key", F.explode(probe_keys()))
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """For each document with a near window, the ``suspects``: which item might start at which of its words."""
-    sizes = sorted(items.select(F.collect_set("size")).first()[0])
-    pairs = balanced_join(_probes(docs, sizes), materialize(_index(items, radius), "window-index"), "key")
-    near = pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
-    suspect = F.struct("item", "length", (F.col("start") - F.col("offset")).alias("first_word"))
-    per_document = near.groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
-    return per_document.agg(F.collect_set(suspect).alias("suspects"))
+def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """For each document with a near window, the ``suspects``: which item might start at which of its words.
+
+    The probes are many times the size of the texts and are never shuffled. The index is broadcast instead, in blocks
+    of about ``index_rows`` rows, and the texts are read once per block.
+    """
+    windows = materialize(_item_windows(items), "item-windows").withColumn("keys", index_keys(radius))
+    sizes, rows = windows.agg(F.collect_set("size"), F.sum(F.size("keys"))).first()
+    probes, blocks = _probes(docs, sorted(sizes)), (rows or 0) // index_rows + 1
+
+    def near(block: int) -> DataFrame:
+        own = windows.where(F.pmod(F.xxhash64("item", "size", "start"), F.lit(blocks)) == block)
+        index = own.selectExpr("explode(keys) AS key", "fingerprint AS indexed", "start AS offset", "item", "length")
+        pairs = probes.join(F.broadcast(index), "key").where(F.expr("bit_count(fingerprint ^ indexed)") <= radius)
+        suspect = F.struct("item", "length", (F.col("start") - F.col("offset")).alias("first_word"))
+        return materialize(pairs.select("doc_id", "text_hash", suspect.alias("suspect")), "near-windows")
+
+    found = reduce(DataFrame.union, map(near, range(blocks)))
+    per_document = found.groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
+    return per_document.agg(F.collect_set("suspect").alias("suspects"))
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
@@ -102,20 +115,24 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     return weighted.join(totals, "item").select(F.struct("item", "shingle").alias("part"), "item_id", "weight", "total")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, radius: int = 7, min_similarity: float = 0.6) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, *, radius: int = 7, min_similarity: float = 0.6, index_rows: int = 1_000_000
+) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that the document contains.
 
     It has the document's ``row_key`` and ``doc_id``, the ``item_id``, the ``first_word`` of the best passage (from
     0; the earliest if several tie) and its ``similarity``: the share of the item's shingle weight found there. A
-    word-for-word copy is always found, anywhere in a text of any length. An edited one is found if a window of it
-    stays within ``radius`` bits and its similarity reaches ``min_similarity``.
+    passage is reported if that reaches ``min_similarity`` and one of its windows is within ``radius`` bits of the
+    item's. The latter is certain, anywhere in a text of any length, if the item is copied whole, or if half of an
+    item of 14 or more words is, as after any one edit. An item takes some 2,500 of the ``index_rows`` at a radius of
+    7, and 150 at a radius of 3.
 
-    Null and empty texts match nothing, and neither do items of under six words, which occur by chance. Null ids
+    Null and empty texts match nothing, and neither do items of under seven words, which occur by chance. Null ids
     are reported as they are, repeated rows count once, and other columns are ignored.
     """
     with scratch_scope():
         items = materialize(_items(benchmark), "items")
-        candidates = broadcast_if_small(materialize(_candidates(docs, items, radius), "candidates"))
+        candidates = broadcast_if_small(materialize(_candidates(docs, items, radius, index_rows), "candidates"))
         suspects = computed(docs.select(row_key(), "text").join(candidates, "row_key"), words=_words())
         first, length = F.col("first_word"), F.col("length")
         start = F.greatest(first - _SLACK, F.lit(0))
