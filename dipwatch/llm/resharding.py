@@ -53,8 +53,10 @@ class Layout:
 
     @classmethod
     def of_files(cls, table: DataFrame) -> "Layout":
-        """Take each Parquet file that an unpartitioned table has rows in as one shard, in the order of their names."""
+        """Take each Parquet file that a table has rows in as one shard, in the order of their names."""
         counted = sorted(_count_rows(table).items())
+        if counted and any(f"/{name}=" in counted[0][0] for name in table.columns):
+            raise ValueError("A column that only folder names hold would be lost; write it into the files first")
         return cls(table.schema, tuple(ShardFile(shard, *found) for shard, found in enumerate(counted)))
 
     @classmethod
@@ -75,17 +77,22 @@ class Layout:
             own = list(group)
             for file, first in zip(own, accumulate((file.rows for file in own), initial=0)):
                 entries.append({"path": file.path, "shard": shard, "first_slot": first})
-        places = literal_table(spark, entries, "path string, shard int, first_slot long")
-        placed = balanced_join(self._scan(spark, [file.path for file in self.files]), places, "path")
+        places = _by_file(literal_table(spark, entries, "path string, shard int, first_slot long"))
+        placed = balanced_join(self.scan(spark, [file.path for file in self.files]), places, "file")
         return placed.select("shard", (F.col("first_slot") + F.col("row_no")).alias("slot"), "row")
 
-    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """Each ``row`` of some files, with the ``path`` of its file and its ``row_no`` there."""
+    def scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Each ``row`` of some files, with the key of its ``file`` and its ``row_no`` there."""
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         table = reader.parquet(*map(files.literal_path, paths))
         about = table.metadataColumn("_metadata")
         place = about["file_path"].alias("path"), about["row_index"].alias("row_no")
-        return table.select(*place, F.struct("*").alias("row"))
+        return _by_file(table.select(*place, F.struct("*").alias("row")))
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    """The rows with a short key ``file`` in place of their ``path``, so that lists of many files stay small."""
+    return rows.withColumn("file", F.xxhash64("path")).drop("path")
 
 
 def _count_rows(table: DataFrame) -> dict[str, int]:
@@ -107,11 +114,11 @@ def plan_blocks(
     """
     numbered = ({"path": file.path, "file_no": number, "old": file.shard} for number, file in enumerate(layout.files))
     numbered = literal_table(spark, numbered, "path string, file_no int, old int")
-    scanned = layout._scan(spark, [file.path for file in layout.files])
-    sized = scanned.select("path", "row_no", row_size(F.col("row.text")).alias("size"))
+    scanned = layout.scan(spark, [file.path for file in layout.files])
+    sized = scanned.select("file", "row_no", row_size(F.col("row.text")).alias("size"))
     with scratch_scope():
-        rows = balanced_join(sized, numbered, "path").withColumn("run", F.floor(F.col("row_no") / RUN_ROWS))
-        rows = materialize(rows.drop("path"), "row-sizes")
+        rows = balanced_join(sized, _by_file(numbered), "file").withColumn("run", F.floor(F.col("row_no") / RUN_ROWS))
+        rows = materialize(rows.drop("file"), "row-sizes")
         runs = materialize(rows.groupBy("old", "file_no", "run").agg(F.sum("size").alias("size")), "run-sizes")
         transfers = _transfers(dict(runs.groupBy("old").sum("size").collect()), capacities, price)
         transfers = literal_table(spark, transfers, "old int, new int, low long, high long")
@@ -156,7 +163,7 @@ def reshard(
     with scratch_scope():
         blocks = plan_blocks(spark, layout, capacities, price)
         affected = {path for (path,) in blocks.where(F.col("old") != F.col("new")).select("path").distinct().collect()}
-        moved = balanced_join(layout._scan(spark, sorted(affected)), blocks, "path")
+        moved = balanced_join(layout.scan(spark, sorted(affected)), _by_file(blocks), "file")
         moved = moved.where(F.col("row_no").between(F.col("first_row"), F.col("last_row")))
         label = "shard"
         while label in map(str.lower, layout.schema.names):
