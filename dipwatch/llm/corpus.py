@@ -25,6 +25,16 @@ def read_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).read("benchmark", BENCHMARK)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Of rows that are unique by key, those with the least hashes, at most ``size``, marked for broadcasting.
+
+    Only hashes that are low enough to stand a chance are sorted, so the last step is small for any number of rows.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(key), 1)
+    plausible = rows.where(place <= 2.0**63 * (2 * size + 100) / max(rows.count(), 1))
+    return F.broadcast(plausible.orderBy(place).limit(size))
+
+
 def row_key() -> Column:
     """A join key that is never null, and that two rows share only if both their id and their text are equal."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.llm.batches import Words, hashes_of, mix, owners_of, starts_of, text_function
-from dipwatch.llm.corpus import row_key
+from dipwatch.llm.corpus import bounded_sample, row_key
 from dipwatch.llm.replicas import train_replicas
 from dipwatch.llm.weak_labels import LABELLERS, Labeller, LabelModel, cast_votes, fit_label_model
 from dipwatch.sources.scratch import materialize, scratch_scope
@@ -104,7 +104,7 @@ def train_quality_classifier(
     """
     label_model = fit_label_model(docs, labellers)
     keyed = docs.select(row_key(), "doc_id", "text")
-    chosen = F.broadcast(keyed.select("row_key").distinct().orderBy(F.xxhash64("row_key")).limit(max_examples))
+    chosen = bounded_sample(keyed.select("row_key").distinct(), "row_key", max_examples)
     sample = keyed.join(chosen, "row_key").groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     labelled = cast_votes(sample, labellers).withColumn("target", label_model.posterior(F.col("votes")))
     with scratch_scope():

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.llm.batches import Words, hashes_of, lists_of, slices, struct_of, text_function
+from dipwatch.llm.corpus import bounded_sample
 from dipwatch.llm.superminhash import ShingleSets
 from dipwatch.sources.scratch import materialize, scratch_scope
 
@@ -131,7 +132,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         )
 
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    sample = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    sample = bounded_sample(verdicts, "doc_id", max_examples)
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(sample, "doc_id")
     texts = texts.select(F.xxhash64("text", "toxic").alias("key"), "text", "toxic").distinct()
     about = text_function(describe, "codes array<long>, marks array<long>")("text")
