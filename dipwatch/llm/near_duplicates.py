@@ -88,8 +88,9 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -
     sized = _in_groups(members, "bucket", having, rows=blocks(F.when(probe, load)), columns=blocks(load))
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in ("rows", "columns"))
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own_column))
-    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: tile(own_row, column))
-    tiles = F.when(probe, F.array_union(down, across)).otherwise(down)
+    other_columns = F.array_remove(F.sequence(F.lit(0), F.col("columns") - 1), own_column)
+    across = F.transform(other_columns, lambda column: tile(own_row, column))
+    tiles = F.when(probe, F.concat(down, across)).otherwise(down)
     placed = sized.join(texts, "doc_id").select("*", F.inline(tiles))
     sides = (probe & (F.col("row") == own_row)).alias("on_left"), (F.col("column") == own_column).alias("on_right")
     grouped = placed.select("bucket", "row", "column", "doc_id", "text", *sides).groupBy("bucket", "row", "column")
