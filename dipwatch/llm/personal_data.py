@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dipwatch.llm import identifiers
 from dipwatch.llm.corpus import packed, row_key
 from dipwatch.llm.expressions import computed, matches_of
-from dipwatch.operators.skew import balanced_join, broadcast_if_small
+from dipwatch.operators.skew import balanced_join, broadcast_if_small, is_small
 from dipwatch.sources.scratch import materialize, scratch_scope
 
 # Instances are codes that mix letters with digits or an @, and numbers of seven or more digits.
@@ -78,13 +78,16 @@ def _seeds(mentions: DataFrame, given: DataFrame | None) -> DataFrame:
     return kinds.withColumn("confidence", F.lit(1.0))
 
 
-def _occurrences(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often each phrase of one or two tokens occurs in all the texts."""
-    tokens = computed(docs.select("text"), tokens=_tokens("text"))
-    each = tokens.select(F.xxhash64("text").alias("spread"), "tokens", F.posexplode("tokens").alias("at", "token"))
-    both = F.array("token", _pair(F.col("token"), F.get("tokens", F.col("at") + 1)))
-    wanted = balanced_join(each.select("spread", "at", F.explode(both).alias("phrase")), phrases, "phrase", "left_semi")
-    return wanted.groupBy("phrase").agg(F.count("*").alias("occurrences"))
+def _specific(docs: DataFrame, patterns: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The patterns, with their ``specificity``, whose phrase isn't too frequent in the texts ever to be trusted."""
+    each = computed(docs.select("text"), tokens=_tokens("text")).select("tokens", F.posexplode("tokens"))
+    both = F.array("col", _pair(F.col("col"), F.get("tokens", F.col("pos") + 1)))
+    phrases = each.select(F.explode(both).alias("phrase"))
+    if is_small(wanted := patterns.select("phrase")):
+        phrases = phrases.join(F.broadcast(wanted), "phrase", "left_semi")
+    counted = patterns.join(phrases.groupBy("phrase").count(), "phrase")
+    scored = counted.withColumn("specificity", F.least(F.col("mentions") / F.col("count"), F.lit(1.0)))
+    return materialize(scored.where(F.col("specificity") >= settings.min_confidence).drop("count"), "patterns")
 
 
 def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -98,12 +101,10 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFra
 
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
     frequent = sizes.where(F.col("instances") >= settings.min_support).withColumn("phrase", F.col("pattern.phrase"))
-    frequent = materialize(frequent, "frequent-patterns")
-    counted = frequent.join(_occurrences(docs, frequent.select("phrase")), "phrase")
-    specificity = F.least(F.col("mentions") / F.col("occurrences"), F.lit(1.0))
-    specific = counted.where(specificity >= settings.min_confidence)
-    specific = materialize(specific.select("pattern", "instances", specificity.alias("specificity")), "patterns")
-    return materialize(balanced_join(edges.drop("count"), specific, "pattern"), "graph")
+    # The texts that may hold an instance rule out nearly all phrases, so few remain to be counted in all texts.
+    promising = docs.where(identifiers.may_hold_identifier(F.col("text")))
+    specific = _specific(docs, _specific(promising, materialize(frequent, "frequent-patterns"), settings), settings)
+    return materialize(balanced_join(edges.drop("count"), specific.drop("phrase", "mentions"), "pattern"), "graph")
 
 
 def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
