@@ -8,9 +8,10 @@ changed, and a layout exists only once its last file does, so a failed run harms
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import accumulate, groupby
+from dataclasses import asdict, dataclass
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,16 @@ class ShardFile(NamedTuple):
     rows: int
 
 
+@dataclass
+class Transfer:
+    """The bytes of an ``old`` shard, from ``low`` up to ``high``, that go to a ``new`` one."""
+
+    old: int
+    new: int
+    low: int
+    high: int
+
+
 def row_size(text: Column) -> Column:
     """The bytes that a document counts for: its text in UTF-8, none if null, and its id."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD
@@ -109,8 +120,8 @@ def plan_blocks(
 ) -> DataFrame:
     """The blocks that the files fall into: ``path``, ``first_row``, ``last_row``, ``bytes``, ``old`` and ``new`` shard.
 
-    ``capacities`` has the bytes that each new shard may hold, or is a number of shards that are to be equal. A row
-    goes where its middle byte falls, so each block is within one document's size of its transfer.
+    ``capacities`` has the bytes that each new shard may hold, or is a number of shards that are to be equal. Blocks
+    consist of whole rows, so a shard can miss its planned size by about one document.
     """
     numbered = ({"path": file.path, "file_no": number, "old": file.shard} for number, file in enumerate(layout.files))
     numbered = literal_table(spark, numbered, "path string, file_no int, old int")
@@ -121,21 +132,27 @@ def plan_blocks(
         rows = materialize(rows.drop("file"), "row-sizes")
         runs = materialize(rows.groupBy("old", "file_no", "run").agg(F.sum("size").alias("size")), "run-sizes")
         transfers = _transfers(dict(runs.groupBy("old").sum("size").collect()), capacities, price)
-        transfers = literal_table(spark, transfers, "old int, new int, low long, high long")
 
         run_start = F.sum("size").over(Window.partitionBy("old").orderBy("file_no", "run")) - F.col("size")
         rows = rows.join(runs.select("file_no", "run", run_start.alias("run_start")), ["file_no", "run"])
         end = F.col("run_start") + F.sum("size").over(Window.partitionBy("file_no", "run").orderBy("row_no"))
-        routed = balanced_join(rows.withColumn("middle", end - F.shiftright("size", 1)), transfers, "old")
-        routed = routed.where((F.col("low") <= F.col("middle")) & (F.col("middle") < F.col("high")))
+        rows = materialize(rows.withColumns({"start": end - F.col("size"), "end": end}), "row-offsets")
+
+        def meeting(ranges: list[Transfer], condition: str) -> DataFrame:
+            table = literal_table(spark, map(asdict, ranges), "old int, new int, low long, high long")
+            return balanced_join(rows, table, "old").where(condition)
+
+        cut_rows = meeting(transfers, "start < high AND high < end").select("old", "start", "end").distinct()
+        _settle(transfers, sorted(cut_rows.collect()))
+        routed = meeting(transfers, "low <= start AND start < high")
         blocks = routed.groupBy("file_no", "new").agg(
             F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"), F.sum("size").alias("bytes")
         )
         return materialize(blocks.join(numbered, "file_no").drop("file_no"), "blocks", outlast=True)
 
 
-def _transfers(sizes: dict[int, int], capacities: int | Sequence[int], price: Callable) -> list[dict]:
-    """Each transfer as a range of its old shard's bytes. What stays comes first, so whole files can stay."""
+def _transfers(sizes: dict[int, int], capacities: int | Sequence[int], price: Callable) -> list[Transfer]:
+    """The cheapest transfers, by old shard. What stays comes first, so whole files can stay."""
     if isinstance(capacities, int):
         capacities = [(sum(sizes.values()) + shard) // capacities for shard in range(capacities)]
     shards = np.array(sorted(sizes), np.int64)
@@ -146,10 +163,24 @@ def _transfers(sizes: dict[int, int], capacities: int | Sequence[int], price: Ca
         high = 0
         for new in sorted(np.flatnonzero(amounts).tolist(), key=lambda new: new != old):
             low, high = high, high + int(amounts[new])
-            transfers.append({"old": old, "new": new, "low": low, "high": high})
+            transfers.append(Transfer(old, new, low, high))
     return transfers
 
 
+def _settle(transfers: list[Transfer], cut_rows: list[tuple[int, int, int]]) -> None:
+    """Give each row that several transfers share to the shard that lacks most, so that errors don't pile up."""
+    by_shard = {old: list(own) for old, own in groupby(transfers, lambda transfer: transfer.old)}
+    excess = Counter()
+    for old, start, end in cut_rows:
+        sharing = [transfer for transfer in by_shard[old] if transfer.low < end and start < transfer.high]
+        for transfer in sharing:
+            excess[transfer.new] -= min(transfer.high, end) - max(transfer.low, start)
+        winner = min(range(len(sharing)), key=lambda place: excess[sharing[place].new])
+        excess[sharing[winner].new] += end - start
+        for place, (before, after) in enumerate(pairwise(sharing)):
+            before.high = after.low = start if place < winner else end
+
+
 def reshard(
     spark: SparkSession, layout: Layout, capacities: int | Sequence[int], output: str, price: Callable = moved_bytes
 ) -> Layout:

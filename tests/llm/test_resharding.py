@@ -65,6 +65,12 @@ def test_only_the_surplus_moves_and_other_files_stay_where_they_are(spark, make_
     assert values(fewer.read(spark), "shard", "slot") == slots
 
 
+@pytest.mark.parametrize("counts", [[10] * 23, [7] * 40])
+def test_many_small_transfers_do_not_pile_up_their_rounding(spark, make_layout, counts):
+    sizes = [size for _, size in values(plan_blocks(spark, make_layout(*counts), 24).groupBy("new").sum("bytes"))]
+    assert (len(sizes), sum(sizes), max(sizes) - min(sizes)) == (24, 100 * sum(counts), 100)
+
+
 def test_prices_keep_transfers_within_a_region(spark, make_layout):
     def price(old, new):
         return np.where(old == new, 0, np.where(old + new == 3, 1, 10))
