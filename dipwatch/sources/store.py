@@ -43,6 +43,10 @@ class Table:
         """The column names in their declared order."""
         return StructType.fromDDL(self.schema).names
 
+    def days_of(self, rows: DataFrame) -> Days:
+        """The partitions that some rows fall in."""
+        return {day for (day,) in rows.select(F.col(self.day).cast("string")).distinct().collect()}
+
 
 @dataclass(frozen=True)
 class Addition:
@@ -85,7 +89,7 @@ class Snapshot:
         if not self.folders.get(table.name):
             return self.append(table, rows)
         offered = materialize(rows.select(*table.columns), "offered")
-        days = _days_of(table, offered)
+        days = table.days_of(offered)
         (earlier,) = narrowed(offered, key, self.read(table, days))
         added = self.append(table, unseen(offered, earlier))
         return Addition(added.rows, added.days, offered, days)
@@ -106,11 +110,11 @@ class Snapshot:
             return
         incoming = materialize(combine(rows).select(*table.columns), "incoming")
         (stored,) = narrowed(incoming, key, self.read(table))
-        held = _days_of(table, stored.join(incoming, key, "left_semi"))
+        held = table.days_of(stored.join(incoming, key, "left_semi"))
         known = self.read(table, held).join(incoming, key, "left_semi")
         merged = combine(incoming.unionByName(known)).select(*known.columns)
         changed = materialize(merged.subtract(known), "changed") if held else incoming
-        days = _days_of(table, known.join(changed, key, "left_semi"))
+        days = table.days_of(known.join(changed, key, "left_semi"))
         self.replace(table, self.read(table, days).join(changed, key, "left_anti").unionByName(changed), days)
 
     def _point_to(self, table: Table, written: dict[str, str], dropped: Days) -> None:
@@ -136,10 +140,6 @@ class Snapshot:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*table.columns)
 
 
-def _days_of(table: Table, rows: DataFrame) -> Days:
-    return {day for (day,) in rows.select(F.col(table.day).cast("string")).distinct().collect()}
-
-
 Merge = Callable[[Snapshot, DataFrame], None]
 
 

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dipwatch.functions.times import HOUR, period_no, shifted
+from dipwatch.functions.times import HOUR, period_no, shifted, utc_date
 from dipwatch.operators.matching import matches
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.scratch import scratch_dir
+from dipwatch.sources.scratch import materialize, scratch_dir
 from dipwatch.sources.store import Snapshot, Table
 from dipwatch.streaming.runner import CATCH_UP, Pace, merge_stream
 
 # The longest pause that isn't reported.
 PATIENCE = HOUR
 
-ACTIVITY = Table("activity", "monitor_id bigint, first_at timestamp, last_at timestamp")
+ACTIVITY = Table(
+    "activity",
+    "monitor_id bigint, first_at timestamp, last_at timestamp, active_date date",
+    day="active_date",
+    summary=True,
+)
 GAPS = Table("gaps", "monitor_id bigint, silent_from timestamp, silent_until timestamp")
 
 
@@ -23,23 +28,27 @@ def stream_silence_gaps(
     """Keep a table of the pauses of over an hour between a monitor's matching records.
 
     ``silent_until`` is null while other pageviews keep arriving and the pause lasts. No such pause fits inside
-    a clock hour, so the stream's state is just the first and last record of each monitor and hour.
+    a clock hour, so only the first and last record of each monitor and hour are kept, and a batch rewrites just
+    its own days of them.
     """
     lake = Lake(spark, root)
     pageviews = lake.stream("pageview", pace.files_per_batch)
     # All pageviews are also tracked under a null monitor, whose last record tells how late it is.
-    activity = (
-        matches(pageviews, lake.monitors)
-        .select("monitor_id", "received_at")
-        .unionByName(pageviews.select("received_at"), allowMissingColumns=True)
-        .groupBy("monitor_id", period_no("received_at", PATIENCE).alias("period"))
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
-    )
-    return merge_stream(activity, _merge, output or scratch_dir(spark, "silence"), pace, "complete").read(GAPS)
+    seen = matches(pageviews, lake.monitors).select("monitor_id", "received_at")
+    records = seen.unionByName(pageviews.select("received_at"), allowMissingColumns=True)
+    return merge_stream(records, _merge, output or scratch_dir(spark, "silence"), pace).read(GAPS)
+
+
+def _by_hour(spans: DataFrame) -> DataFrame:
+    hours = spans.groupBy("monitor_id", utc_date("first_at").alias("active_date"), period_no("first_at", PATIENCE))
+    return hours.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).select(*ACTIVITY.columns)
 
 
 def _merge(tables: Snapshot, batch: DataFrame) -> None:
-    tables.replace(ACTIVITY, batch)
+    moment = F.col("received_at")
+    hours = materialize(_by_hour(batch.withColumns({"first_at": moment, "last_at": moment})), "hours")
+    days = ACTIVITY.days_of(hours)
+    tables.replace(ACTIVITY, _by_hour(hours.union(tables.read(ACTIVITY, days))), days)
     activity = tables.read(ACTIVITY)
     now = activity.agg(F.max("last_at")).scalar()
     resumed = F.lead("first_at").over(Window.partitionBy("monitor_id").orderBy("first_at"))
