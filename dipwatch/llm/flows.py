@@ -8,29 +8,35 @@ _FAR = 1 << 60
 def cheapest_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """How much each source sends to each sink, so that all supply is shipped at the least total cost.
 
-    ``costs[source, sink]`` is a whole, non-negative price per unit. Free arcs are filled first. The rest goes along
-    successive shortest paths of the residual network, which may undo earlier shipments.
+    ``costs[source, sink]`` is a whole, non-negative price per unit. The flow grows along successive shortest paths
+    of the residual network, which may undo earlier shipments. A direct arc as cheap as the last path is a shortest
+    path too, so all of those are filled at once, and few searches are needed if there are few different prices.
     """
     if supplies.sum() > capacities.sum():
         raise ValueError(f"Capacities of {capacities.sum()} in all can't hold {supplies.sum()}")
     flow = np.zeros(costs.shape, np.int64)
     left, room = supplies.astype(np.int64), capacities.astype(np.int64)
+    price = 0
+    while True:
+        for source in np.flatnonzero((left > 0) & (costs == price).any(axis=1)):
+            offered = room * (costs[source] == price)
+            shipped = np.diff(np.minimum(np.cumsum(offered), left[source]), prepend=0)
+            flow[source] += shipped
+            left[source] -= shipped.sum()
+            room -= shipped
+        if not left.any():
+            return flow
 
-    def ship(forward: list[tuple[int, int]], backward: list[tuple[int, int]]) -> None:
+        forward, backward = _shortest_path(flow, costs, left > 0, room > 0)
         source, sink = forward[-1][0], forward[0][1]
-        amount = min(left[source], room[sink], *(flow[arc] for arc in backward))
-        for arcs, change in ((forward, amount), (backward, -amount)):
+        amount, price = min(left[source], room[sink], *(flow[arc] for arc in backward)), 0
+        for arcs, sign in ((forward, 1), (backward, -1)):
             for arc in arcs:
-                flow[arc] += change
+                flow[arc] += sign * amount
+                price += sign * costs[arc]
         left[source] -= amount
         room[sink] -= amount
 
-    for arc in zip(*np.nonzero(costs == 0)):
-        ship([arc], [])
-    while left.any():
-        ship(*_shortest_path(flow, costs, left > 0, room > 0))
-    return flow
-
 
 def _shortest_path(flow: np.ndarray, costs: np.ndarray, has_supply: np.ndarray, has_room: np.ndarray) -> tuple:
     """The arcs to load and the arcs to unload on a cheapest path, listed from its sink back, by Bellman-Ford."""

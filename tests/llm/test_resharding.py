@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dipwatch.llm import resharding
 from dipwatch.llm.flows import cheapest_flow
 from dipwatch.llm.queries import balanced_shards
-from dipwatch.llm.resharding import Layout, plan_blocks, reshard, row_size
+from dipwatch.llm.resharding import Layout, moved_bytes, plan_blocks, reshard, row_size
 from tests.compare import values
 from tests.llm.corpora import ODD_DOCS, documents
 
@@ -48,6 +48,15 @@ def test_no_assignment_is_cheaper_than_the_flow(seed):
     assert (flow * costs).sum() == min(costs[units, sinks].sum() for sinks in fitting)
 
 
+@pytest.mark.parametrize(("old", "new"), [(50_000, 24), (1_500, 2_000)])
+def test_the_flow_moves_exactly_the_surplus_among_very_many_shards(old, new):
+    supplies = np.random.default_rng(0).integers(0, 10**9, old)
+    capacities = np.full(new, supplies.sum() // new + 1)
+    flow = cheapest_flow(supplies, capacities, moved_bytes(np.arange(old)[:, None], np.arange(new)))
+    assert (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= capacities).all()
+    assert flow.trace() == np.minimum(supplies[:new], capacities[:old]).sum()
+
+
 def test_only_the_surplus_moves_and_other_files_stay_where_they_are(spark, make_layout, tmp_path, monkeypatch):
     monkeypatch.setattr(resharding, "RUN_ROWS", 7)
     old = make_layout(20, 130, 50)
