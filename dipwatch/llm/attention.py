@@ -19,6 +19,9 @@ PADDING = -1
 
 _WINDOWS_PER_STEP = 128
 
+# The matrices that all ids share move at this fraction of the embeddings' rate. Faster, they saturate both softmaxes.
+_SHARED_RATE = 0.1
+
 # Logits are to base 2. Up to this size their powers are safe without first subtracting each row's greatest.
 _SAFE_LOGIT = 50
 
@@ -87,6 +90,10 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return (matrix.reshape(-1, width) @ np.ones(width, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
 
 
+def _mean_squares(matrix: np.ndarray) -> np.ndarray:
+    return np.vecdot(matrix, matrix) / matrix.shape[1]
+
+
 def _powers(logits: np.ndarray, visible: np.ndarray | bool = True) -> np.ndarray:
     """An unnormalized softmax of each row, in place."""
     if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
@@ -100,8 +107,10 @@ def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    tagged = np.sort(ids.reshape(-1).astype(np.int64) << 32 | np.arange(ids.size))
-    ids, rows = tagged >> 32, rows.reshape(ids.size, -1).take(tagged & 0xFFFFFFFF, axis=0)
+    bits = ids.size.bit_length()
+    kind = np.min_scalar_type((int(ids.max()) + 1) << bits)
+    tagged = np.sort(ids.reshape(-1).astype(kind) << bits | np.arange(ids.size, dtype=kind)).astype(np.intp)
+    ids, rows = tagged >> bits, rows.reshape(ids.size, -1).take(tagged & (2**bits - 1), axis=0)
     (firsts,) = np.concatenate([[True], ids[1:] != ids[:-1]]).nonzero()
     # Taken as complex numbers, two columns are summed at a time.
     return ids[firsts], np.add.reduceat(rows.view(np.complex64), firsts).view(np.float32)
@@ -198,7 +207,7 @@ class Trainer:
     def __init__(self, network: Network, rate: float, seed: int):
         self.network, self.rate, self.steps = network, rate, 0
         self.random = np.random.default_rng(seed)
-        self.squares = {name: np.ones((len(matrix), 1), np.float32) for name, matrix in network.matrices.items()}
+        self.squares = {name: np.ones(len(matrix), np.float32) for name, matrix in network.matrices.items()}
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
         """Take steps on all the windows, in random order.
@@ -206,22 +215,28 @@ class Trainer:
         A step touches only the rows of its ids. So the topics' sums grow alike, and are set back to 1 at the end.
         """
         network, order = self.network, self.random.permutation(len(inputs))
+        inputs, targets = inputs.take(order, axis=0), targets.take(order, axis=0)
         topics, total = network.matrices["topics"], 1.0
         for step in _steps(len(order)):
-            ids, wanted = inputs[order[step]], targets[order[step]]
+            ids, wanted = inputs[step], targets[step]
             gradients, shares = network.backward(network.forward(ids, wanted), wanted)
             self._descend(ids, gradients)
             self.steps += 1
             gain = total * _RECENCY / self.steps
             rows, counts = _sum_by_id(np.maximum(wanted, 0), shares)
             # Every topic learns equally fast. Otherwise the first that is of use would crowd out all others.
-            topics[rows] += counts * (gain / counts.sum(axis=0))
+            counts *= gain / _row_sums(counts.T).T
+            topics[rows] = topics.take(rows, axis=0) + counts
             total += gain
         topics *= (1 - _SMOOTHING) / total
         topics += _SMOOTHING / len(topics)
 
     def _descend(self, ids: np.ndarray, gradients: dict[str, np.ndarray]) -> None:
+        matrices, squares = self.network.matrices, self.squares
+        rows, by_row = _sum_by_id(ids, gradients.pop("embeddings"))
+        squares["embeddings"][rows] = seen = squares["embeddings"].take(rows) + _mean_squares(by_row)
+        by_row *= (self.rate / np.sqrt(seen))[:, None]
+        matrices["embeddings"][rows] = matrices["embeddings"].take(rows, axis=0) - by_row
         for name, gradient in gradients.items():
-            rows, gradient = _sum_by_id(ids, gradient) if name == "embeddings" else (..., gradient)
-            self.squares[name][rows] += _row_sums(gradient * gradient) / gradient.shape[1]
-            self.network.matrices[name][rows] -= gradient * (self.rate / np.sqrt(self.squares[name][rows]))
+            squares[name] += _mean_squares(gradient)
+            matrices[name] -= gradient * (self.rate * _SHARED_RATE / np.sqrt(squares[name]))[:, None]

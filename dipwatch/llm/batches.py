@@ -19,7 +19,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts that start within the same ``size`` bytes; at least one run."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(starts_of(lengths) // size)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Arrow would keep what the slices needed, on top of what numpy needs in the worker's next task.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_function(compute: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:

@@ -19,7 +19,7 @@ from dipwatch.llm.vocabularies import read_ranks
 _PART = " ?[^ ]{1,64}"
 
 # The more text is encoded at a time, the fewer of its words are new.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 
 
 class Subwords:

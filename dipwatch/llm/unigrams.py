@@ -22,7 +22,7 @@ COMMON_SHARE = 2.0**-22
 _LONGEST_WORD = 63
 
 _TOKENS_PER_TASK = 1_000_000
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 
 
 def _tokens(texts: pa.Array) -> Words:
