@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a join's hot key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of a stream generates more classes than the default cache holds, so each would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

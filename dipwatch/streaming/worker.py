@@ -30,6 +30,8 @@ PASSED = "passed"
 
 OUTCOMES = "message_id bigint, outcome string, total bigint, alert_target string"
 
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
+
 
 def worker_queue_run(
     spark: SparkSession,
@@ -50,7 +52,8 @@ def worker_queue_run(
     lake, output = Lake(spark, root, queue_root), output or scratch_dir(spark, "worker")
 
     def clock() -> datetime:
-        return now or datetime.now(timezone.utc)
+        # It never runs backwards, or a message could start to wait for a time that has been dealt with.
+        return max((now or datetime.now(timezone.utc)).astimezone(timezone.utc), _taken_up(spark, output)[1])
 
     def handle(batch: DataFrame, number: int) -> None:
         is_due = F.col("due_at") <= clock()
@@ -72,14 +75,20 @@ def _take_up_waiting(lake: Lake, output: str, now: datetime) -> None:
 
     A note of the time ends the batch. Without it the next call uses the same number, and so completes the batch.
     """
-    spark, folder = lake.spark, f"{output}/_taken_up"
-    notes = [name for name in files.list_names(spark, folder) if name.isdigit()]
-    due = read_output(spark, f"{output}/waiting", schemas.TABLES["queue_messages"]).where(F.col("due_at") <= now)
-    if notes:
-        due = due.where(F.col("due_at") > datetime.fromisoformat(files.read_text(spark, f"{folder}/{notes[-1]}")))
+    times, until = _taken_up(lake.spark, output)
+    waiting = read_output(lake.spark, f"{output}/waiting", schemas.TABLES["queue_messages"])
+    due = waiting.where((F.col("due_at") > until) & (F.col("due_at") <= now))
     if not due.isEmpty():
-        handle_batch(lake, due, -1 - len(notes), output)
-        files.publish_text(spark, f"{folder}/{len(notes):012d}", now.isoformat())
+        handle_batch(lake, due, -1 - times, output)
+        files.publish_text(lake.spark, f"{output}/_taken_up/{times:012d}", now.isoformat())
+
+
+def _taken_up(spark: SparkSession, output: str) -> tuple[int, datetime]:
+    """How often waiting messages have been taken up, and until which time."""
+    notes = [name for name in files.list_names(spark, f"{output}/_taken_up") if name.isdigit()]
+    if not notes:
+        return 0, _EPOCH
+    return len(notes), datetime.fromisoformat(files.read_text(spark, f"{output}/_taken_up/{notes[-1]}"))
 
 
 def handle_batch(lake: Lake, deliveries: DataFrame, number: int, output: str) -> None:
