@@ -12,7 +12,7 @@ from dipwatch.plans.scheduler import start_executions
 from dipwatch.settings import DEFAULT_STAGE, yesterday
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import read_output
-from dipwatch.sources.scratch import scratch_dir
+from dipwatch.sources.scratch import materialize, scratch_dir
 from dipwatch.streaming.worker import OUTCOMES, worker_queue_run
 
 NOT_STARTED = "not_started"
@@ -52,15 +52,17 @@ def schedule_and_work(lake: Lake, pageviews: DataFrame, day: date, stage: str, o
     alerts, reports = (
         read_output(spark, f"{worker}/{table}", "message_id bigint, message string") for table in ("alerts", "reports")
     )
-    return (
+    result = (
         pairs.join(outcomes, "execution_id", "left")
         .join(alerts.union(reports), "message_id", "left")
         .select(
             "check_date",
             *PAIR,
-            F.coalesce("outcome", F.lit(NOT_STARTED)).alias("outcome"),
+            F.when(F.col("monitor_id").isNull(), NOT_STARTED).otherwise(F.col("outcome")).alias("outcome"),
             "total",
             F.when(F.col("total").isNotNull(), F.col("message")).alias("report"),
             "alert_target",
         )
     )
+    # Spark takes two reads of one folder for the same, so unstored results of two cycles couldn't be combined.
+    return materialize(result, "cycle-outcomes")
