@@ -25,7 +25,8 @@ _SHARED_RATE = 0.1
 # Logits are to base 2. Up to this size their powers are safe without first subtracting each row's greatest.
 _SAFE_LOGIT = 50
 
-# This share of each topic is spread evenly over all ids. In the rest, a step weighs about its number to this power.
+# This share of each topic is spread evenly over all ids. The weights hold the rest, in which a step counts about as
+# much as its number to this power.
 _SMOOTHING = 1e-4
 _RECENCY = 3
 
@@ -81,7 +82,7 @@ def initial_weights(shape: Shape, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     spreads = {"positions": 0.3, "query_key": 0.1, "value": 0.1, "output": 0.3, "embeddings": 0.3}
     matrices = [random.normal(0, spread, shape.parts[name]) for name, spread in spreads.items()]
-    topics = random.dirichlet(np.full(shape.vocabulary, 0.5), shape.topics).T
+    topics = (1 - _SMOOTHING) * random.dirichlet(np.full(shape.vocabulary, 0.5), shape.topics).T
     return np.concatenate([matrix.reshape(-1) for matrix in (*matrices, topics)], dtype=np.float32)
 
 
@@ -158,6 +159,7 @@ class Network:
         hidden += own
         mixture = _powers(hidden @ matrices["output"])
         joint = matrices["topics"].take(targets, axis=0)
+        joint += _SMOOTHING / self.shape.vocabulary
         joint *= mixture
         sums = _row_sums(mixture)
         return Activations(states, queries, attention, gathered, hidden, mixture, sums, joint, _row_sums(joint) / sums)
@@ -216,7 +218,7 @@ class Trainer:
         """
         network, order = self.network, self.random.permutation(len(inputs))
         inputs, targets = inputs.take(order, axis=0), targets.take(order, axis=0)
-        topics, total = network.matrices["topics"], 1.0
+        topics, total = network.matrices["topics"], 1 - _SMOOTHING
         for step in _steps(len(order)):
             ids, wanted = inputs[step], targets[step]
             gradients, shares = network.backward(network.forward(ids, wanted), wanted)
@@ -229,7 +231,6 @@ class Trainer:
             topics[rows] = topics.take(rows, axis=0) + counts
             total += gain
         topics *= (1 - _SMOOTHING) / total
-        topics += _SMOOTHING / len(topics)
 
     def _descend(self, ids: np.ndarray, gradients: dict[str, np.ndarray]) -> None:
         matrices, squares = self.network.matrices, self.squares

@@ -45,9 +45,8 @@ def _summed_changes(shares: DataFrame, content: str, start: np.ndarray, learn: L
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = start.copy()
         learn(weights, (batch[part] for batch in batches for part in slices(batch[content])), wave)
-        changed = np.flatnonzero(weights != start)
-        steps = np.rint((weights[changed] - start[changed]) / _RESOLUTION).astype(np.int64)
-        yield pa.record_batch({"position": changed, "steps": steps})
+        steps = np.rint((weights - start) / _RESOLUTION).astype(np.int64)
+        yield pa.record_batch({"position": np.flatnonzero(steps), "steps": steps[steps != 0]})
 
     changes = shares.mapInArrow(train, "position long, steps long")
     summed = changes.groupBy("position").agg(F.sum("steps").alias("steps")).toArrow()
