@@ -8,12 +8,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 # Tasks work on about this much text at a time, which bounds their memory. A longer text is taken whole.
 SLICE_BYTES = 4 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, give it one. A batch is held several times over, outside the heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts that start within the same ``size`` bytes; at least one run."""
@@ -30,6 +41,7 @@ def sliced_function(compute: Callable[..., pa.Array], returns: str, size: int =
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0], size)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(in_slices, returns)
 
 
@@ -39,6 +51,18 @@ def text_function(compute: Callable[..., pa.Array], returns: str, size: int = SL
     return lambda text, *others: function(F.make_valid_utf8(text), *others)
 
 
+def map_slices(
+    rows: DataFrame, content: str, compute: Callable[[Batches], Batches], returns: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply ``compute`` to each partition's rows, which it gets in ``slices`` of their ``content`` column."""
+
+    def in_slices(batches: Batches) -> Batches:
+        return compute(batch[part] for batch in batches for part in slices(batch[content], size))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(in_slices, returns)
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,6 +1,5 @@
 """Scoring documents by their probability under a causal self-attention model that is trained on the corpus."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,16 +10,13 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 
 from dipwatch.llm.attention import PADDING, Network, Shape, Trainer, cut_windows, initial_weights
-from dipwatch.llm.batches import Words, lists_of, sliced_function, struct_of, text_function
+from dipwatch.llm.batches import BATCH_BYTES, Batches, Words, lists_of, sliced_function, struct_of, text_function
 from dipwatch.llm.replicas import train_replicas
 from dipwatch.llm.vocabularies import read_ranks
 
 # Each word is merged with the space before it. Very long words go in parts, since merging takes quadratic time.
 _PART = " ?[^ ]{1,64}"
 
-# The more text is encoded at a time, the fewer of its words are new.
-_SLICE_BYTES = 8 << 20
-
 
 class Subwords:
     """The ids of a byte-pair rank file for the words of a text, with A to Z in lower case."""
@@ -49,7 +45,7 @@ class Subwords:
 
     def ids(self, text: Column | str) -> Column:
         """The column function of ``encode``. Store its result, so that training and scoring share the work."""
-        return text_function(self.encode, "binary", _SLICE_BYTES)(text)
+        return text_function(self.encode, "binary", BATCH_BYTES)(text)
 
 
 def _id_type(shape: Shape) -> np.dtype:
@@ -94,7 +90,7 @@ def train_language_model(
     other columns are ignored. Without rows the model stays near uniform.
     """
 
-    def learn(weights: np.ndarray, batches: Iterator[pa.RecordBatch], wave: int) -> None:
+    def learn(weights: np.ndarray, batches: Batches, wave: int) -> None:
         trainer = Trainer(Network(shape, weights), rate / (1 + wave), seed + wave)
         for batch in batches:
             inputs, targets, _ = _windows(batch["ids"], shape)

@@ -4,7 +4,7 @@ The scorer sees each word, each word's shape, and each pair of neighbouring shap
 which the labellers abstain or disagree, and it costs a fraction of running them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.llm.batches import Words, hashes_of, mix, owners_of, starts_of, text_function
+from dipwatch.llm.batches import Batches, Words, hashes_of, mix, owners_of, starts_of, text_function
 from dipwatch.llm.corpus import bounded_sample, row_key
 from dipwatch.llm.replicas import train_replicas
 from dipwatch.llm.weak_labels import LABELLERS, Labeller, LabelModel, cast_votes, fit_label_model
@@ -84,7 +84,7 @@ class QualityClassifier:
         return text_function(lambda texts: pa.array(Features.of(texts).scores(self.weights)), "double")(text)
 
 
-def _learn(weights: np.ndarray, batches: Iterator[pa.RecordBatch], wave: int) -> None:
+def _learn(weights: np.ndarray, batches: Batches, wave: int) -> None:
     velocity = np.zeros_like(weights)
     for batch in batches:
         features, targets = Features.of(batch["text"]), batch["target"].to_numpy()

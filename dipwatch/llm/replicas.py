@@ -1,15 +1,15 @@
 """Training a model on every row of a table, by averaging replicas that each learn from their own share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.llm.batches import slices
+from dipwatch.llm.batches import Batches, map_slices
 
-Learner = Callable[[np.ndarray, Iterator[pa.RecordBatch], int], None]
+Learner = Callable[[np.ndarray, Batches, int], None]
 
 _GROWTH = 8
 
@@ -42,13 +42,13 @@ def train_replicas(
 
 
 def _summed_changes(shares: DataFrame, content: str, start: np.ndarray, learn: Learner, wave: int) -> np.ndarray:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Batches) -> Batches:
         weights = start.copy()
-        learn(weights, (batch[part] for batch in batches for part in slices(batch[content])), wave)
+        learn(weights, batches, wave)
         steps = np.rint((weights - start) / _RESOLUTION).astype(np.int64)
         yield pa.record_batch({"position": np.flatnonzero(steps), "steps": steps[steps != 0]})
 
-    changes = shares.mapInArrow(train, "position long, steps long")
+    changes = map_slices(shares, content, train, "position long, steps long")
     summed = changes.groupBy("position").agg(F.sum("steps").alias("steps")).toArrow()
     total = np.zeros(len(start))
     total[summed["position"].to_numpy()] = summed["steps"].to_numpy() * _RESOLUTION

@@ -10,8 +10,8 @@ A window's *gain* is the number of bytes that the toxic dictionary saves over th
 fitted on documents that the dictionaries had not seen, sets the thresholds on a text's gains.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +20,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.llm.batches import Words, hashes_of, lists_of, slices, struct_of, text_function
+from dipwatch.llm.batches import Batches, Words, hashes_of, lists_of, map_slices, struct_of, text_function
 from dipwatch.llm.corpus import bounded_sample
 from dipwatch.llm.superminhash import ShingleSets
 from dipwatch.sources.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 64
 
-# From the examples' most widespread words, a dictionary takes up to this many typical and this many common ones.
-CANDIDATE_WORDS = 300_000
+# The dictionaries hold up to this many typical words, the most widespread first, and this many common ones.
 TYPICAL_WORDS = 8_000
 COMMON_WORDS = 500
 
@@ -145,40 +144,53 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
     """The dictionaries from the examples outside each fold, and last those from all examples."""
-    cell = F.col("fold") * 2 + F.col("toxic").cast("int")
-    by_cell = F.array(*(F.count_if(cell == number) for number in range(2 * _FOLDS))).alias("by_cell")
+    fold, ordinary, toxic = F.col("fold"), F.col("ordinary"), F.col("toxic")
+    seen = (
+        F.struct(F.count_if((fold != out) & ~toxic).alias("ordinary"), F.count_if((fold != out) & toxic).alias("toxic"))
+        for out in range(_FOLDS + 1)
+    )
     words = examples.select("fold", "toxic", F.explode("codes").alias("code")).groupBy("code")
-    words = words.agg(by_cell, F.count("*").alias("docs")).where(F.col("docs") > 1)
-    table = words.orderBy(F.desc("docs"), "code").limit(CANDIDATE_WORDS).toArrow()
-    codes = table["code"].to_numpy()
-    counts = table["by_cell"].combine_chunks().flatten().to_numpy().reshape(len(codes), _FOLDS, 2)
-    overall = counts.sum(axis=1)
-    return [_choose_words(codes, seen) for seen in (*(overall - counts[:, fold] for fold in range(_FOLDS)), overall)]
+    words = materialize(words.agg(F.count("*").alias("docs"), F.array(*seen).alias("seen")).where("docs > 1"), "words")
+    counts = words.select("code", "docs", F.posexplode("seen").alias("fold", "own")).select("*", "own.*")
+
+    totals = counts.groupBy("fold").agg(((F.sum(toxic) + 1) / (F.sum(ordinary + toxic) + 2)).alias("toxic_share"))
+    typical = counts.join(F.broadcast(totals), "fold").select("code", "docs", "fold", _typical_class().alias("of"))
+    typical = typical.dropna().orderBy(F.desc("docs"), "code", "fold").take(TYPICAL_WORDS * (_FOLDS + 1))
+    common = [word.code for word in words.orderBy(F.desc("docs"), "code").take(COMMON_WORDS)]
+
+    def without_fold(out: int) -> Dictionaries:
+        classes = dict(islice(((word.code, word.of) for word in typical if word.fold == out), TYPICAL_WORDS))
+        shared = [code for code in common if code not in classes]
+        contents = ([code for code in classes if classes[code] == name] + shared for name in ("ordinary", "toxic"))
+        return Dictionaries(*(np.array(codes, np.int64).tobytes() for codes in contents))
+
+    return [without_fold(out) for out in range(_FOLDS + 1)]
+
+
+def _typical_class() -> Column:
+    """The class that a word is typical of, if any, given how many ``ordinary`` and ``toxic`` examples have it."""
+    shares = {"ordinary": 1 - F.col("toxic_share"), "toxic": F.col("toxic_share")}
+    total = F.greatest(F.col("ordinary") + F.col("toxic"), F.lit(1))
+    evidence = sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (total * share)) for name, share in shares.items())
 
+    def if_ahead(name: str, other: str) -> Column:
+        return F.when(F.col(name) / shares[name] >= MIN_RATIO * (F.col(other) + 0.5) / shares[other], name)
 
-def _choose_words(codes: np.ndarray, counts: np.ndarray) -> Dictionaries:
-    """Fill the dictionaries, given how many ordinary and how many toxic examples have each word."""
-    shares = (counts.sum(axis=0) + 1) / (counts.sum() + 2)
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    ratios = counts / shares / ((counts + 0.5) / shares)[:, ::-1]
-    is_typical = (ratios >= MIN_RATIO) & (evidence[:, None] >= MIN_EVIDENCE)
-    common = codes[~is_typical.any(axis=1)][:COMMON_WORDS].tobytes()
-    return Dictionaries(*(codes[own][:TYPICAL_WORDS].tobytes() + common for own in is_typical.T))
+    return F.when(evidence >= MIN_EVIDENCE, F.coalesce(if_ahead("ordinary", "toxic"), if_ahead("toxic", "ordinary")))
 
 
 def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> np.ndarray:
     """Fit the logistic curve by Newton's method, on gains under dictionaries from the other folds."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+    def measure(batches: Batches) -> Batches:
+        for part in batches:
             for fold, dictionaries in enumerate(by_fold):
                 own = part.filter(pc.equal(part["fold"], fold))
                 peak, total, windows, _ = dictionaries.measure(own["text"]).T
                 yield pa.record_batch({"peak": peak, "total": total, "windows": windows, "toxic": own["toxic"]})
 
     texts = examples.select(F.make_valid_utf8("text").alias("text"), "fold", F.col("toxic").cast("long"))
-    measured = texts.mapInArrow(measure, "peak long, total long, windows long, toxic long").toArrow()
+    measured = map_slices(texts, "text", measure, "peak long, total long, windows long, toxic long").toArrow()
     rows = np.column_stack([column.to_numpy() for column in measured.columns])
     # One made-up ordinary text without gain decides the verdict where there are no examples.
     rows, repeats = np.unique(np.vstack([rows, [0, 0, 1, 0]]), axis=0, return_counts=True)

@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.llm.batches import Words, lists_of, slices, starts_of, struct_of, text_function
+from dipwatch.llm.batches import BATCH_BYTES, Batches, Words, lists_of, map_slices, starts_of, struct_of, text_function
 from dipwatch.sources.scratch import materialize
 
 # The token after a text's last word. No word has a space.
@@ -22,7 +21,6 @@ COMMON_SHARE = 2.0**-22
 _LONGEST_WORD = 63
 
 _TOKENS_PER_TASK = 1_000_000
-_SLICE_BYTES = 8 << 20
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -38,11 +36,12 @@ def _tokens(texts: pa.Array) -> Words:
 def count_words(docs: DataFrame) -> DataFrame:
     """The exact ``count`` of each ``token`` in all the texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in (_tokens(batch[0][part]) for batch in batches for part in slices(batch[0], _SLICE_BYTES)):
+    def count(batches: Batches) -> Batches:
+        for tokens in (_tokens(batch["text"]) for batch in batches):
             yield pa.record_batch({"token": tokens.spellings, "count": np.bincount(tokens.ids)})
 
-    partial = docs.select(F.make_valid_utf8("text")).mapInArrow(count, "token string, count long")
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    partial = map_slices(texts, "text", count, "token string, count long", BATCH_BYTES)
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -58,7 +57,7 @@ def _tally(text: str, common: pa.Table) -> Column:
         rare = lists_of(tokens.spellings.take(tokens.ids[others]), sizes)
         return struct_of(tokens=tokens.counts, gain=np.add.reduceat(gains, starts), rare=rare)
 
-    return text_function(tally, "tokens long, gain double, rare array<string>", _SLICE_BYTES)(text)
+    return text_function(tally, "tokens long, gain double, rare array<string>", BATCH_BYTES)(text)
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
