@@ -1,5 +1,7 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from dipwatch.cli import REFUSED, build_parser, main
@@ -48,3 +50,11 @@ def test_a_result_is_printed_and_a_refusal_explained(spark, root, output, capsys
 def test_options_reach_the_job_and_its_result_can_be_saved(spark, root, output, tmp_path, command, column, expected):
     assert main([*command, "--output", output, "--save", f"{tmp_path}/saved", root], spark) == 0
     assert values(spark.read.parquet(f"{tmp_path}/saved"), column) == [(expected,)]
+
+
+def test_sql_monitors_come_from_a_file(spark, root, output, tmp_path, capsys):
+    query = "SELECT path, list_no FROM pageview JOIN features ON list_no = browser_id WHERE received_date = :day"
+    (tmp_path / "own.json").write_text(json.dumps([{"name": "traffic", "query": query, "thresholds": [1]}]))
+    command = ["sql_monitor_run", root, "--output", output, "--day", str(DAY), "--monitors", f"{tmp_path}/own.json"]
+    assert main([*command, "--tables", "pageview", "features"], spark) == 0
+    assert "check_failed" in capsys.readouterr().out
