@@ -25,8 +25,8 @@ _SHARED_RATE = 0.1
 # Logits are to base 2. Up to this size their powers are safe without first subtracting each row's greatest.
 _SAFE_LOGIT = 50
 
-# This share of each topic is spread evenly over all ids. The weights hold the rest, in which a step counts about as
-# much as its number to this power.
+# This share of each topic is spread evenly over all ids. The weights hold the rest, in which the steps up to any one
+# count about as much as its number to this power while training lasts.
 _SMOOTHING = 1e-4
 _RECENCY = 3
 
@@ -144,6 +144,11 @@ class Network:
         self.matrices = {name: part.reshape(size) for (name, size), part in zip(shape.parts.items(), flat)}
         self.visible = np.tri(shape.stride, shape.context, shape.context - shape.stride, weights.dtype)
 
+    def normalize_topics(self) -> None:
+        """Turn topics that hold counts, in any unit, into distributions."""
+        topics = self.matrices["topics"]
+        topics *= (1 - _SMOOTHING) / topics.sum(axis=0, dtype=np.float64)
+
     def forward(self, inputs: np.ndarray, targets: np.ndarray) -> Activations:
         """Predict the targets of a batch of windows."""
         matrices = self.matrices
@@ -204,10 +209,15 @@ class Network:
 
 
 class Trainer:
-    """Updates a network in place: AdaGrad with one step size per row, and topics that favour recent steps."""
+    """Updates a network in place: AdaGrad with one step size per row, and topics that favour recent steps.
+
+    ``counts`` forgets nothing: it has every target once, shared among the topics that explained it. ``seen`` is the
+    number of targets that the network's topics were already learned from.
+    """
 
-    def __init__(self, network: Network, rate: float, seed: int):
-        self.network, self.rate, self.steps = network, rate, 0
+    def __init__(self, network: Network, rate: float, seed: int, seen: int = 0):
+        self.network, self.rate, self.steps = network, rate, seen // (_WINDOWS_PER_STEP * network.shape.stride)
+        self.counts = np.zeros_like(network.matrices["topics"])
         self.random = np.random.default_rng(seed)
         self.squares = {name: np.ones(len(matrix), np.float32) for name, matrix in network.matrices.items()}
 
@@ -226,6 +236,7 @@ class Trainer:
             self.steps += 1
             gain = total * _RECENCY / self.steps
             rows, counts = _sum_by_id(np.maximum(wanted, 0), shares)
+            self.counts[rows] = self.counts.take(rows, axis=0) + counts
             # Every topic learns equally fast. Otherwise the first that is of use would crowd out all others.
             counts *= gain / _row_sums(counts.T).T
             topics[rows] = topics.take(rows, axis=0) + counts

@@ -17,6 +17,9 @@ from dipwatch.llm.vocabularies import read_ranks
 # Each word is merged with the space before it. Very long words go in parts, since merging takes quadratic time.
 _PART = " ?[^ ]{1,64}"
 
+# One occurrence of a subword in the replicas' counts. It is small so that trillions fit into their fixed-point sums.
+_OCCURRENCE = 2.0**-20
+
 
 class Subwords:
     """The ids of a byte-pair rank file for the words of a text, with A to Z in lower case."""
@@ -88,13 +91,25 @@ def train_language_model(
 
     Repeated rows count as often as they occur. ``doc_id``, null or not, only decides which replica sees a row, and
     other columns are ignored. Without rows the model stays near uniform.
+
+    The topics are made from the counts of all replicas of all waves, so each occurrence of a subword weighs the same.
     """
 
     def learn(weights: np.ndarray, batches: Batches, wave: int) -> None:
-        trainer = Trainer(Network(shape, weights), rate / (1 + wave), seed + wave)
+        network = Network(shape, weights)
+        inherited = network.matrices["topics"] / _OCCURRENCE
+        network.normalize_topics()
+        trainer = Trainer(network, rate / (1 + wave), seed + wave, int(inherited.sum(dtype=np.float64)))
         for batch in batches:
             inputs, targets, _ = _windows(batch["ids"], shape)
             trainer.learn(inputs, targets)
-
-    examples = encoded.select("doc_id", "ids")
-    return LanguageModel(shape, train_replicas(examples, "ids", initial_weights(shape, seed), learn, docs_per_replica))
+        inherited += trainer.counts
+        np.multiply(inherited, _OCCURRENCE, out=network.matrices["topics"])
+
+    # The topics, which are the last weights, travel as counts. Each random one to start from is worth one occurrence.
+    weights = initial_weights(shape, seed)
+    topics = slice(-shape.vocabulary * shape.topics, None)
+    weights[topics] *= _OCCURRENCE
+    weights = train_replicas(encoded.select("doc_id", "ids"), "ids", weights, learn, docs_per_replica, topics)
+    Network(shape, weights).normalize_topics()
+    return LanguageModel(shape, weights)

@@ -18,7 +18,12 @@ _RESOLUTION = 2.0**-36
 
 
 def train_replicas(
-    examples: DataFrame, content: str, weights: np.ndarray, learn: Learner, rows_per_replica: int
+    examples: DataFrame,
+    content: str,
+    weights: np.ndarray,
+    learn: Learner,
+    rows_per_replica: int,
+    counts: slice = slice(0),
 ) -> np.ndarray:
     """The weights after one pass over ``examples``, which have a ``doc_id`` and a text or binary ``content`` column.
 
@@ -27,6 +32,8 @@ def train_replicas(
     ones only refine it. ``learn(weights, batches, wave)`` changes a replica's weights in place. Spark sums the
     changes, so only one model's worth of numbers is collected per wave. The result depends on neither the
     partitioning nor the order of the rows, and a lost task is simply run again.
+
+    The weights within ``counts`` are tallies, whose changes are added up over all replicas instead of averaged.
     """
     replicas = -(-examples.count() // rows_per_replica)
     key = F.xxhash64("doc_id", content)
@@ -36,6 +43,7 @@ def train_replicas(
         width = min(_GROWTH**wave, replicas - done)
         shares = examples.where(replica.between(done, done + width - 1)).repartitionById(width, replica - done)
         change = _summed_changes(shares.sortWithinPartitions(key), content, weights, learn, wave) / width
+        change[counts] *= width
         weights = weights + change.astype(weights.dtype)
         done, wave = done + width, wave + 1
     return weights

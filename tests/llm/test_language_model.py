@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dipwatch.llm import unigrams
 from dipwatch.llm.attention import PADDING, Network, Shape, Trainer, cut_windows, initial_weights
@@ -122,6 +123,23 @@ def test_averaged_replicas_beat_subword_counts_on_unseen_text_in_any_partitionin
     assert missing[1:] == pytest.approx(empty[1:]) and missing[1] < 0 and missing[2] == 1
 
 
+@pytest.mark.parametrize("replicas", [1, 2, 10])
+def test_a_subword_of_a_single_document_is_learned_in_whichever_wave_and_step(spark, replicas):
+    size, length, common = 4 * replicas, 100_000, 8
+    shape = Shape(vocabulary=50_000)
+    texts = np.random.default_rng(0).integers(0, common, (size, length), np.uint16)
+    texts[:, length // 2] = common + np.arange(size)
+    docs = spark.createDataFrame([(no, text.tobytes()) for no, text in enumerate(texts)], "doc_id long, ids binary")
+    network = Network(shape, train_language_model(docs, shape, docs_per_replica=4).weights)
+
+    inputs, targets, _ = cut_windows(texts[0, :2000], np.array([2000]), shape)
+    rare = range(common, common + size + 1)
+    *once, never = (network.forward(inputs, np.full_like(targets, own)).probability.mean() for own in rare)
+    assert min(once) > 50 * never
+    assert all(0.5 < probability * texts.size < 2 for probability in once)
+    assert network.matrices["topics"].sum(axis=0, dtype=np.float64) == pytest.approx(1, abs=2e-4)
+
+
 @pytest.mark.parametrize(("tables", "common_share"), [("sample", 1e-4), ("odd", unigrams.COMMON_SHARE), ("odd", 2)])
 def test_word_count_scores_agree_with_sql(spark, sample_root, make_corpus, monkeypatch, tables, common_share):
     monkeypatch.setattr(unigrams, "COMMON_SHARE", common_share)
