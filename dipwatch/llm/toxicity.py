@@ -6,12 +6,13 @@ differ mostly by chance, and that noise drowns the few bytes which those words s
 - Every word is written as an 8-byte code before compression, so that only whole words can match.
 - Each dictionary gets the words that are significantly typical of its class, and both get the same common words.
 
-A window's *gain* is the number of bytes that the toxic dictionary saves over the ordinary one. A logistic curve,
-fitted on documents that the dictionaries had not seen, sets the thresholds on a text's gains.
+A window's *gain* is the number of bytes that the toxic dictionary saves over the ordinary one. Two logistic curves,
+fitted on documents that the dictionaries had not seen, set the thresholds. One weighs all of a text's gains against
+its length. The other knows only its worst passage, so no amount of clean text can hide that. The higher score counts.
 """
 
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from dipwatch.sources.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 64
 
+# A passage is a run of up to this many windows, so any 320 consecutive words lie within one.
+PASSAGE_WINDOWS = 6
+
 # The dictionaries hold up to this many typical words, the most widespread first, and this many common ones.
 TYPICAL_WORDS = 8_000
 COMMON_WORDS = 500
@@ -41,9 +45,15 @@ _COPY_TESTS = 3
 # Two compressed lengths can differ by this many bytes without any word of either class.
 _NOISE_BYTES = 1
 
+# One word saves less than the bytes of its code. A long clean text is bound to have a stray word of the dictionary.
+_CODE_BYTES = 8
+
 # What the weights of the ``_features`` are believed to be, and how firmly: chance gains grow with a text's length.
-_PRIOR_WEIGHTS = np.array([0, 0, 0, -1.0])
-_PRIOR_STRENGTHS = np.array([0.1, 0.1, 0.1, 10])
+_PRIOR_WEIGHTS = np.array([0, 0, 0, -1.0, 0])
+_PRIOR_STRENGTHS = np.array([0.1, 0.1, 0.1, 10, 0.1])
+
+# Which of the ``_features`` each curve sees: that of the whole text, and that of its worst passage.
+_CURVES = np.array([[1, 1, 1, 1, 0], [1, 0, 0, 0, 1]])
 
 
 def _coded(texts: pa.Array) -> list[np.ndarray]:
@@ -63,6 +73,12 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def _passage_gain(gains: list[int]) -> int:
+    """The greatest gain of a passage, or 0 if none has any."""
+    runs = (gains[at : at + PASSAGE_WINDOWS] for at, gain in enumerate(gains) if gain > 0)
+    return max((max(accumulate(run)) for run in runs), default=0)
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """The contents of the two dictionaries."""
@@ -71,23 +87,24 @@ class Dictionaries:
     toxic: bytes
 
     def measure(self, texts: pa.Array) -> np.ndarray:
-        """For each text: the greatest gain of a window, the gain of all, their number, and which had the greatest."""
+        """For each text: its windows' peak gain, total gain and number, its ``_passage_gain``, and the peak window."""
         ordinary, toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
         # zstandard stores a block raw unless it shrinks by some bytes, which these zeros see to.
         filler = bytes(64)
-        measures = np.zeros((len(texts), 4), np.int64)
+        measures = np.zeros((len(texts), 5), np.int64)
         for row, codes in enumerate(_coded(texts)):
             windows = (codes[at : at + WINDOW_WORDS].tobytes() + filler for at in range(0, len(codes), WINDOW_WORDS))
             gains = (len(ordinary(window)) - len(toxic(window)) for window in windows)
             gains = [gain if abs(gain) > _NOISE_BYTES else 0 for gain in gains] or [0]
-            measures[row] = max(gains), sum(gains), len(gains), gains.index(max(gains))
+            measures[row] = max(gains), sum(gains), len(gains), _passage_gain(gains), gains.index(max(gains))
         return measures
 
 
 def _features(measures: np.ndarray) -> np.ndarray:
     """Nothing but a constant for a text without gain; its length only tells how much gain chance could explain."""
-    peak, total, windows = np.maximum(measures[:, :3], 0).T
-    return np.column_stack([np.ones(len(peak)), np.log1p(peak), np.log1p(total), (peak > 0) * np.log(windows)])
+    peak, total, windows, passage = np.maximum(measures[:, :4], 0).T
+    length, several_words = (peak > 0) * np.log(windows), (passage >= _CODE_BYTES) * np.log1p(passage)
+    return np.column_stack([np.ones(len(peak)), np.log1p(peak), np.log1p(total), length, several_words])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -96,7 +113,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, and the weights that turn their gains into a probability."""
+    """The dictionaries, and for each curve the weights that turn their gains into a probability."""
 
     dictionaries: Dictionaries
     calibration: np.ndarray
@@ -110,8 +127,8 @@ class ToxicityModel:
 
         def judge(texts: pa.Array) -> pa.Array:
             measures = self.dictionaries.measure(texts)
-            score = _logistic((_features(measures) * self.calibration).sum(axis=1))
-            return struct_of(score=score, peak_gain=measures[:, 0], peak_word=measures[:, 3] * WINDOW_WORDS)
+            score = _logistic((_features(measures)[:, None] * self.calibration).sum(axis=2).max(axis=1))
+            return struct_of(score=score, peak_gain=measures[:, 0], peak_word=measures[:, 4] * WINDOW_WORDS)
 
         return text_function(judge, "score double, peak_gain long, peak_word long")(text)
 
@@ -180,21 +197,26 @@ def _typical_class() -> Column:
 
 
 def _calibrate(examples: DataFrame, by_fold: list[Dictionaries]) -> np.ndarray:
-    """Fit the logistic curve by Newton's method, on gains under dictionaries from the other folds."""
+    """The weights of each of the ``_CURVES``, fitted on gains under dictionaries from the other folds."""
+    names = ["peak", "total", "windows", "passage", "toxic"]
 
     def measure(batches: Batches) -> Batches:
         for part in batches:
             for fold, dictionaries in enumerate(by_fold):
                 own = part.filter(pc.equal(part["fold"], fold))
-                peak, total, windows, _ = dictionaries.measure(own["text"]).T
-                yield pa.record_batch({"peak": peak, "total": total, "windows": windows, "toxic": own["toxic"]})
+                *measures, _ = dictionaries.measure(own["text"]).T
+                yield pa.record_batch([*measures, own["toxic"]], names)
 
     texts = examples.select(F.make_valid_utf8("text").alias("text"), "fold", F.col("toxic").cast("long"))
-    measured = map_slices(texts, "text", measure, "peak long, total long, windows long, toxic long").toArrow()
+    measured = map_slices(texts, "text", measure, ", ".join(f"{name} long" for name in names)).toArrow()
     rows = np.column_stack([column.to_numpy() for column in measured.columns])
     # One made-up ordinary text without gain decides the verdict where there are no examples.
-    rows, repeats = np.unique(np.vstack([rows, [0, 0, 1, 0]]), axis=0, return_counts=True)
-    features, toxic = _features(rows), rows[:, 3]
+    rows, repeats = np.unique(np.vstack([rows, [0, 0, 1, 0, 0]]), axis=0, return_counts=True)
+    return np.array([seen * _fit(seen * _features(rows), rows[:, -1], repeats) for seen in _CURVES])
+
+
+def _fit(features: np.ndarray, toxic: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Fit a logistic curve by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(50):
         scores = _logistic(features @ weights)

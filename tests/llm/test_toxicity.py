@@ -3,10 +3,11 @@
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 
-from dipwatch.llm.corpus import read_labels
-from dipwatch.llm.queries import toxicity_scores
+from dipwatch.llm.corpus import read_documents, read_labels
+from dipwatch.llm.queries import in_fold, toxicity_scores
 from dipwatch.llm.toxicity import WINDOW_WORDS, drop_toxic, score_toxicity, train_toxicity_model
 from tests.compare import values
 from tests.llm.corpora import LONG, edited, prose
@@ -61,3 +62,29 @@ def test_held_out_accuracy(spark, large_root):
     judged = toxicity_scores(spark, large_root).where("held_out").join(read_labels(spark, large_root), "doc_id")
     (_, false_alarms), (_, recall) = values(judged.groupBy("toxic").avg("predicted"))
     assert false_alarms < 0.01 and recall > 0.9
+
+
+def test_clean_words_around_a_toxic_text_neither_hide_it_nor_are_toxic_themselves(spark, large_root, make_docs):
+    docs, labels = read_documents(spark, large_root), read_labels(spark, large_root)
+    model, labelled = train_toxicity_model(docs, labels.where(~in_fold(0))), docs.join(labels, "doc_id")
+    caught = labelled.where("toxic = 1").where(model.verdict("text")["score"] >= 0.5)
+    passages = [text for (text,) in values(caught, "text") if len(text.split()) <= 300]
+    # One word of the dictionary, which saves up to 7 bytes, also occurs in clean texts. Two save about 10.
+    clear = [text for text, total in zip(passages, model.dictionaries.measure(pa.array(passages))[:, 1]) if total >= 10]
+    assert len(clear) > 0.9 * len(passages)
+    clean = [text.split() for (text,) in values(labelled.where("toxic = 0").where(in_fold(0)), "text")]
+
+    def surrounded(seed, passage, length):
+        chance, words = random.Random(seed), []
+        while len(words) < length:
+            words += chance.choice(clean)
+        place = chance.randrange(length)
+        return " ".join([*words[:place], passage, *words[place:length]])
+
+    def kept_share(middles, length):
+        texts = make_docs((seed, surrounded(seed, middle, length)) for seed, middle in enumerate(middles))
+        return drop_toxic(texts, model).count() / len(middles)
+
+    for length in (5_000, 20_000):
+        assert kept_share(clear, length) < 0.02
+        assert kept_share([""] * 200, length) > 0.98
