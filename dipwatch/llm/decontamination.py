@@ -2,14 +2,15 @@
 
 1. Each item gets the largest window size that fits it, and the largest that fits half of it. Its windows of both
    sizes are indexed at every offset.
-2. Documents are cut into overlapping windows of the sizes in use. A copy of an item, or of half of one, therefore
-   holds at least one window that equals one of the item's.
+2. Documents that as a whole have too few of any item's shingles to pass step 4 are set aside. The others are cut
+   into windows of the sizes in use, also at every offset.
 3. The multi-index finds every pair of windows whose fingerprints lie within the Hamming radius.
 4. The item-sized passage around each such window is compared with the item, shingle by weighted shingle.
 
 Words are runs of letters and digits, in any case, so changes of punctuation, spacing or case hide nothing.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,8 @@ from dipwatch.llm.simhash import LARGEST_WINDOW, fingerprint_windows, index_keys
 from dipwatch.operators.skew import balanced_join, broadcast_if_small
 from dipwatch.sources.scratch import materialize, scratch_scope
 
-# The sizes of windows, and how many words apart a document's windows of each size start.
-STRIDES = {5: 2, 7: 3, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, LARGEST_WINDOW: 16}
+# The sizes of windows, and the fewest words that each is used for, which leave room for it at several offsets.
+WINDOW_SIZES = {5: 7, 7: 10, 11: 14, 15: 19, 23: 29, 31: 39, 47: 59, LARGEST_WINDOW: 79}
 SHINGLE_WORDS = 3
 
 # A passage is this many words longer than its item at either end, in case words were put in.
@@ -47,14 +48,18 @@ def _hashes(words: Column) -> Column:
 
 
 def _largest_size(words: Column) -> Column:
-    """The largest size of which any run of so many words holds a document's window; null if there is none."""
-    return F.greatest(*(F.when(words >= size + stride, size) for size, stride in STRIDES.items()))
+    """The largest size that fits so many words; null if there is none."""
+    return F.greatest(*(F.when(words >= fewest, size) for size, fewest in WINDOW_SIZES.items()))
 
 
-def _shingles(words: Column) -> Column:
+def _spaced(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
+
+
+def _shingles(words: Column, combine: Callable[..., Column] = _spaced) -> Column:
     def of(bound: Column) -> Column:
         starts = all_but_last(bound, SHINGLE_WORDS - 1)
-        return F.transform(starts, lambda _, at: F.concat_ws(" ", *(bound[at + k] for k in range(SHINGLE_WORDS))))
+        return F.transform(starts, lambda _, at: combine(*(bound[at + k] for k in range(SHINGLE_WORDS))))
 
     return F.array_distinct(let(words, of))
 
@@ -74,12 +79,26 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return fingerprint_windows(windows, "item", "length")
 
 
+def _within_reach(docs: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The documents whose whole text reaches ``min_similarity`` with some item. No passage of any other can."""
+    words = F.split("part.shingle", " ")
+    shingle_hash = F.xxhash64(*(words[at] for at in range(SHINGLE_WORDS))).alias("shingle_hash")
+    lookup = materialize(weights.select(shingle_hash, "part.item", "weight", "total"), "shingle-hashes")
+    texts = docs.select("doc_id", "text")
+    hashed = computed(texts, text_hash=F.xxhash64("text"), hashes=_shingles(_words(), F.xxhash64))
+    shingles = hashed.select("doc_id", "text_hash", F.explode("hashes").alias("shingle_hash"))
+    shared = balanced_join(shingles, lookup, "shingle_hash").groupBy("doc_id", "text_hash", "item")
+    reached = shared.agg((F.sum("weight") / F.max("total")).alias("share")).where(F.col("share") >= min_similarity)
+    keys = materialize(reached.select(F.struct("doc_id", "text_hash").alias("row_key")), "reached")
+    kept = packed(texts).join(broadcast_if_small(keys), "row_key", "left_semi")
+    return materialize(kept.select("row.*"), "within-reach")
+
+
 def _probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
     hashed = computed(docs.select("doc_id", "text"), text_hash=F.xxhash64("text"), hashes=_hashes(_words()))
-    strides = F.create_map(*(F.lit(number) for size in sizes for number in (size, STRIDES[size]))).cast("map<int, int>")
     last_start = F.size("hashes") - F.col("size")
-    sized = hashed.select("*", F.explode(strides).alias("size", "stride")).where(last_start >= 0)
-    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, "stride")))
+    sized = hashed.select("*", F.explode(F.lit(sizes).cast("array<int>")).alias("size")).where(last_start >= 0)
+    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     return fingerprint_windows(windows, "doc_id", "text_hash").withColumn("key", F.explode(probe_keys()))
 
 
@@ -87,7 +106,7 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
     """For each document with a near window, the ``suspects``: which item might start at which of its words.
 
     The probes are many times the size of the texts and are never shuffled. The index is broadcast instead, in blocks
-    of about ``index_rows`` rows, and the texts are read once per block.
+    of about ``index_rows`` rows, and the given texts are read once per block.
     """
     windows = materialize(_item_windows(items), "item-windows").withColumn("keys", index_keys(radius))
     sizes, rows = windows.agg(F.collect_set("size"), F.sum(F.size("keys"))).first()
@@ -132,8 +151,10 @@ def find_leaks(
     """
     with scratch_scope():
         items = materialize(_items(benchmark), "items")
-        candidates = broadcast_if_small(materialize(_candidates(docs, items, radius, index_rows), "candidates"))
-        suspects = computed(docs.select(row_key(), "text").join(candidates, "row_key"), words=_words())
+        weights = materialize(_shingle_weights(items), "weights")
+        close = _within_reach(docs, weights, min_similarity)
+        candidates = broadcast_if_small(materialize(_candidates(close, items, radius, index_rows), "candidates"))
+        suspects = computed(close.select(row_key(), "text").join(candidates, "row_key"), words=_words())
         first, length = F.col("first_word"), F.col("length")
         start = F.greatest(first - _SLACK, F.lit(0))
         passage = F.slice("words", start + 1, first + length + _SLACK - start)
@@ -142,7 +163,7 @@ def find_leaks(
 
         shingles = passages.withColumn("shingle", F.explode(_shingles(F.col("words"))))
         parts = shingles.select("row_key", "item", first, F.struct("item", "shingle").alias("part"))
-        shared = balanced_join(parts, materialize(_shingle_weights(items), "weights"), "part")
+        shared = balanced_join(parts, weights, "part")
         similarity = (F.sum("weight") / F.max("total")).alias("similarity")
         scored = shared.groupBy("row_key", "item", "item_id", first).agg(similarity)
         verified = scored.where(F.col("similarity") >= min_similarity)

@@ -65,6 +65,15 @@ def test_one_edit_hides_no_item_and_three_hide_few(make_docs, make_items):
     assert leaks.where(f"doc_id >= {len(once)}").count() > 0.9 * len(thrice)
 
 
+def test_a_single_intact_window_gives_an_edited_copy_away_at_any_offset(make_docs, make_items):
+    words = [f"word{number}" for number in range(60)]
+    # A made-up copy, whose two edits leave just one window of 23 words as it was.
+    copy = " ".join("changed" if place in (17, 41) else word for place, word in enumerate(words))
+    docs = make_docs((before, f"{prose(-1, before)} {copy} {prose(-2, 5)}") for before in range(16))
+    leaks = find_leaks(docs, make_items([(1, " ".join(words))]), radius=0)
+    assert values(leaks, "doc_id", "similarity") == [(before, pytest.approx(52 / 58)) for before in range(16)]
+
+
 def test_disguised_copies_are_found_but_fragments_and_shared_wording_are_not(make_docs, make_items):
     item, template = prose(500, 60), prose(501, 40)
     items = [(1, item), (1, item), (None, prose(502, 30)), (2, None), (3, ""), (4, "is it the")]
