@@ -7,6 +7,8 @@
 3. The multi-index finds every pair of windows whose fingerprints lie within the Hamming radius.
 4. The item-sized passage around each such window is compared with the item, shingle by weighted shingle.
 
+Items that are too short for any window are looked up whole, among all of a document's runs of as many words.
+
 Words are runs of letters and digits, in any case, so changes of punctuation, spacing or case hide nothing.
 """
 
@@ -65,11 +67,11 @@ def _shingles(words: Column, combine: Callable[..., Column] = _spaced) -> Column
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items that are long enough, each with a key ``item``, its ``words`` and its window ``sizes``."""
+    """The distinct items that have words, each with a key ``item``, its ``words`` and any window ``sizes``."""
     keyed = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text").distinct()
     sizes = F.array_compact(F.array(_largest_size(F.size("words")), _largest_size(F.shiftright(F.size("words"), 1))))
     items = computed(keyed, words=_words()).select("item", "item_id", "words", F.array_distinct(sizes).alias("sizes"))
-    return items.where(F.size("sizes") > 0)
+    return items.where(F.size("words") > 0)
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -134,6 +136,20 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     return weighted.join(totals, "item").select(F.struct("item", "shingle").alias("part"), "item_id", "weight", "total")
 
 
+def _whole_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``first_word`` from which a document has exactly the words of an item. Without items, no text is read."""
+    wanted = items.select("item_id", F.col("words").alias("wanted"), F.xxhash64("words").alias("run_hash"))
+    wanted = materialize(wanted, "short-items")
+    (lengths,) = wanted.agg(F.collect_set(F.size("wanted"))).first()
+    texts = computed(docs.select("doc_id", "text").where(F.lit(bool(lengths))), row_key=row_key(), words=_words())
+    first, last_start = F.col("first_word"), F.size("words") - F.col("length")
+    sized = texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))).where(last_start >= 0)
+    runs = sized.withColumn("first_word", F.explode(F.sequence(F.lit(0), last_start)))
+    runs = runs.select("row_key", first, F.slice("words", first + 1, F.col("length")).alias("run"))
+    copies = balanced_join(runs.withColumn("run_hash", F.xxhash64("run")), wanted, "run_hash").where("run = wanted")
+    return copies.select("row_key", "item_id", first, F.lit(1.0).alias("similarity"))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, *, radius: int = 7, min_similarity: float = 0.6, index_rows: int = 1_000_000
 ) -> DataFrame:
@@ -146,11 +162,13 @@ def find_leaks(
     item of 14 or more words is, as after any one edit. An item takes some 2,500 of the ``index_rows`` at a radius of
     7, and 150 at a radius of 3.
 
-    Null and empty texts match nothing, and neither do items of under seven words, which occur by chance. Null ids
-    are reported as they are, repeated rows count once, and other columns are ignored.
+    An item of under seven words is found wherever all its words stand in a row, even if that is by chance. Null
+    texts and texts without words match nothing. Null ids are reported as they are, repeated rows count once, and
+    other columns are ignored.
     """
     with scratch_scope():
-        items = materialize(_items(benchmark), "items")
+        every_item = materialize(_items(benchmark), "items")
+        items, short_items = every_item.where(F.size("sizes") > 0), every_item.where(F.size("sizes") == 0)
         weights = materialize(_shingle_weights(items), "weights")
         close = _within_reach(docs, weights, min_similarity)
         candidates = broadcast_if_small(materialize(_candidates(close, items, radius, index_rows), "candidates"))
@@ -166,7 +184,8 @@ def find_leaks(
         shared = balanced_join(parts, weights, "part")
         similarity = (F.sum("weight") / F.max("total")).alias("similarity")
         scored = shared.groupBy("row_key", "item", "item_id", first).agg(similarity)
-        verified = scored.where(F.col("similarity") >= min_similarity)
+        verified = scored.where(F.col("similarity") >= min_similarity).drop("item")
+        verified = verified.unionByName(_whole_copies(docs, short_items))
         best = F.greatest(F.max_by(first, F.struct("similarity", -first)), F.lit(0)).alias("first_word")
         leaks = verified.groupBy("row_key", "item_id").agg(best, F.max("similarity").alias("similarity"))
         return materialize(leaks.withColumn("doc_id", F.col("row_key.doc_id")), "leaks", outlast=True)

@@ -85,14 +85,29 @@ def test_disguised_copies_are_found_but_fragments_and_shared_wording_are_not(mak
         (None, prose(502, 30)),
         (5, item),
         (5, item),
+        (None, "is it the"),
     ]
-    clean = [(5, prose(5)), (None, "is it the"), (6, item[:120]), (7, f"{template} {prose(7)}"), (8, None), (9, LONG)]
+    clean = [(5, prose(5)), (None, "is it not"), (6, item[:120]), (7, f"{template} {prose(7)}"), (8, None), (9, LONG)]
     docs = make_docs(leaking + clean)
     leaks = find_leaks(docs, make_items(items))
-    assert values(leaks, "doc_id", "item_id") == [(None, None), (1, 1), (2, 1), (3, 1), (5, 1)]
+    assert values(leaks, "doc_id", "item_id") == [(None, None), (None, 4), (1, 1), (2, 1), (3, 1), (5, 1)]
     assert values(leaks.where("doc_id = 3"), "similarity") == [(pytest.approx(55 / 58),)]
     assert values(drop_leaks(docs, leaks)) == values(make_docs(clean))
-    assert values(flag_leaks(docs, leaks), "contaminated") == [(False,)] * 6 + [(True,)] * 6
+    assert values(flag_leaks(docs, leaks), "contaminated") == [(False,)] * 6 + [(True,)] * 7
+
+
+@pytest.mark.parametrize("most_bytes", [skew.BROADCAST_BYTES, -1])
+def test_items_too_short_for_a_window_are_found_whole(make_docs, make_items, monkeypatch, most_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", most_bytes)
+    # The items, including the question in Chinese, are made up for the test.
+    items = {length: " ".join(f"item{length}word{at}" for at in range(length)) for length in range(1, 7)}
+    items[7] = "小船每天早上几点出发，傍晚又停在哪里？"
+    leaking = [(no, f"{prose(no, no)} {item.upper().replace(' ', ', ')}! {item}") for no, item in items.items()]
+    clean = [(8, items[6].replace("word3", "other")), (9, f"{items[1]}s"), (10, None), (11, "?")]
+    docs = make_docs(leaking + clean)
+    leaks = find_leaks(docs, make_items([*items.items(), (8, "?"), (9, None)]))
+    assert values(leaks, "doc_id", "item_id", "first_word", "similarity") == [(no, no, no, 1.0) for no in items]
+    assert values(drop_leaks(docs, leaks)) == values(make_docs(clean))
 
 
 def test_the_sample_corpus_is_flagged_as_a_plain_search_would(spark, sample_root):
