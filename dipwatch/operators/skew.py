@@ -1,10 +1,12 @@
-"""Lookups in which one key may have a large share of the rows.
+"""Lookups and summaries in which one key may have a large share of the rows.
 
 Spark splits a skewed join by itself only if both sides come straight from a shuffle, which a lookup table that
 was just aggregated by the key does not. ``hot_keys``, ``narrowed`` and ``is_small`` run a small job on their first
 argument, which should therefore be stored or cached.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -19,6 +21,9 @@ _SALTS = 1024
 BROADCAST_KEYS = 1_000_000
 BROADCAST_BYTES = 32 << 20
 
+# A task that holds whole rows in memory gets about this many.
+ROWS_PER_TASK = 200_000
+
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """A table of all the non-null keys that have too many rows for one task, or None if there is no such key."""
@@ -45,6 +50,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | N
     return spread.join(copies, [key, "salt"], how).drop("salt")
 
 
+def summarize_by_key(rows: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarize``, which treats each non-null key on its own, in tasks that don't grow with the input.
+
+    Grouping where the rows are read would hold a whole input split in memory, decompressed. So they are dealt by
+    key first, and those of hot keys evenly, which leaves Spark to combine what the tasks make of them.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return summarize(rows.repartition(tasks, key))
+    usual, crowded = rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
+    return summarize(usual.repartition(tasks, key)).unionByName(summarize(crowded.repartition(tasks)))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a table is small enough to broadcast. Columns other than numbers are measured as JSON text."""
     others = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]

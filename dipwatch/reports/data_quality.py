@@ -9,6 +9,7 @@ from dipwatch.functions.times import HOURS_PER_DAY, check_time, hours_seen, utc_
 from dipwatch.operators.calendar import present_days
 from dipwatch.operators.checks import with_thresholds
 from dipwatch.operators.matching import identified, matches
+from dipwatch.operators.skew import summarize_by_key
 from dipwatch.operators.totals import count_per_monitor, impressions_where
 from dipwatch.settings import TRAFFIC_DIMENSIONS
 from dipwatch.sources.lake import Lake
@@ -53,12 +54,10 @@ def late_arrival_impact(spark: SparkSession, root: str) -> DataFrame:
     return with_thresholds(totals, lake.monitors).select(*totals.columns, premature.alias("premature_alerts"))
 
 
-def repeated_pageview_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Measure, by the day a pageview first arrived, how often its records are copied, re-sent or at odds."""
-    pageviews = identified(Lake(spark, root).full_pageviews)
+def _records_per_id(pageviews: DataFrame) -> DataFrame:
     version = F.col("browser_version")
     some_versions_null = F.count(version).between(1, F.count("*") - 1)
-    ids = (
+    return (
         pageviews.groupBy(*pageviews.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy("page_view_id")
@@ -70,6 +69,12 @@ def repeated_pageview_audit(spark: SparkSession, root: str) -> DataFrame:
             (some_versions_null | (F.min(version) != F.max(version))).alias("multi_version"),
         )
     )
+
+
+def repeated_pageview_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Measure, by the day a pageview first arrived, how often its records are copied, re-sent or at odds."""
+    pageviews = identified(Lake(spark, root).full_pageviews)
+    ids = summarize_by_key(pageviews, "page_view_id", _records_per_id)
     return ids.groupBy("first_date").agg(
         F.count("*").alias("pageviews"),
         F.sum("records").alias("records"),

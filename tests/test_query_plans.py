@@ -12,12 +12,13 @@ from dipwatch.operators.requests import requests, validate
 from dipwatch.operators.totals import count_by_version
 from dipwatch.plans.builtin import braze_epic_ios, builtin_monitor_counts
 from dipwatch.plans.single import run_monitor
+from dipwatch.reports.data_quality import repeated_pageview_audit
 from dipwatch.reports.totals import top_impression_paths
 from dipwatch.streaming.worker import decide, worker_queue_run
 from dipwatch.tables.day_partitions import write_days
 from dipwatch.tables.extracts import monitor_impression_extract
-from tests.compare import assert_matches_sql, fields_read, plan_of
-from tests.lakes import DAY, feature, message, monitor, pageview, request
+from tests.compare import assert_matches_sql, fields_read, plan_of, values
+from tests.lakes import DAY, day, feature, message, monitor, pageview, request
 
 
 @pytest.fixture
@@ -112,3 +113,21 @@ def test_the_messages_of_a_much_polled_execution_are_split_over_tasks(
         assert re.search(r"hashpartitioning\(execution_id#\d+, salt", final_plan(result))
     for job in (request_polling_audit, worker_queue_run):
         assert_matches_sql(job(spark, odd_root), job, odd_root)
+
+
+@pytest.mark.parametrize("size", [60, 180])
+def test_whole_records_are_compared_in_more_tasks_as_they_grow(spark, make_lake, final_plan, monkeypatch, size):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10, raising=False)
+    audit = repeated_pageview_audit(spark, make_lake(pageview=[pageview(str(no // 2)) for no in range(size)]))
+    first_shuffle = final_plan(audit).rpartition("Exchange ")[2]
+    assert re.match(rf"hashpartitioning\(page_view_id#\d+, {size // 10}\)", first_shuffle)
+    assert "Aggregate" not in first_shuffle
+    assert values(audit) == [(DAY, size // 2, size, size // 2, 0, 0, 0, 2)]
+
+
+def test_the_records_of_a_much_repeated_pageview_are_split_over_tasks(spark, make_lake, final_plan, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    repeated = [pageview("a", day(no % 2), browser_version=str(no % 3)) for no in range(60)]
+    audit = repeated_pageview_audit(spark, make_lake(pageview=[*repeated, pageview(""), pageview(""), pageview(None)]))
+    assert "RoundRobinPartitioning" in final_plan(audit)
+    assert values(audit) == [(DAY, 2, 62, 55, 1, 1, 1, 60)]
