@@ -1,5 +1,6 @@
 """Plain Parquet output tables that any engine can read, written so that a rerun is harmless."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +16,11 @@ from dipwatch.sources.literals import empty_table
 
 Tables = Mapping[str, DataFrame]
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+# A task that sorts all it reads gets this much of the files at most. Its rows take about ten times as much memory.
+SORTED_SPLIT_BYTES = 32 << 20
+
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """An output table with its columns in the declared order; empty if it was never written."""
@@ -39,6 +45,27 @@ def gathered(rows: DataFrame, column: str, *, summary: bool = False) -> DataFram
     return rows.hint("rebalance", column)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, read files in splits of ``SORTED_SPLIT_BYTES``, unless the session's own are smaller.
+
+    A partitioned write sorts each task's rows in memory. Unless they were ``gathered``, that is a whole split.
+    """
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(SPLIT_SETTING).strip().lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") <= SORTED_SPLIT_BYTES:
+        yield
+        return
+    chosen = spark.conf.get(SPLIT_SETTING, None)
+    spark.conf.set(SPLIT_SETTING, SORTED_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(SPLIT_SETTING)
+        else:
+            spark.conf.set(SPLIT_SETTING, chosen)
+
+
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that replaces the partitions the rows fall in and leaves all others alone."""
     return rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic")

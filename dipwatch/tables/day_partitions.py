@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from dipwatch.functions.numbers import or_zero
 from dipwatch.operators.calendar import days_covered, received_between
 from dipwatch.sources.lake import Lake
-from dipwatch.sources.outputs import clearing_unwritten_days, gathered, partition_writer
+from dipwatch.sources.outputs import clearing_unwritten_days, gathered, partition_writer, small_splits
 from dipwatch.sources.schemas import MONITORED_FIELDS, schema_faults
 from dipwatch.sources.scratch import scratch_dir
 
@@ -56,14 +56,16 @@ def pageview_day_partitions(
 def write_days(pageviews: DataFrame, root: str, regroup: bool = False) -> None:
     """Replace the days that the pageviews fall on. Input on which monitors would count nothing is refused.
 
-    The collector's files hold few days each, so they are split where they lie, without a shuffle. For input in
-    which every file spans many days, ``regroup`` shuffles the rows by day first and so avoids small files.
+    The collector's files hold few days each, so they are split where they lie, without a shuffle, by tasks that
+    each sort a small part. For input in which every file spans many days, ``regroup`` shuffles the rows by day
+    first and so avoids small files.
     """
     faults = schema_faults(pageviews.schema, StructType.fromDDL(MONITORED_FIELDS))
     if faults:
         raise UnusableTableError(f"Monitors can't run on these pageviews: {'; '.join(faults)}")
     rows = gathered(pageviews, "received_date") if regroup else pageviews
-    partition_writer(rows, "received_date").parquet(f"{root}/pageview.parquet")
+    with small_splits(pageviews.sparkSession):
+        partition_writer(rows, "received_date").parquet(f"{root}/pageview.parquet")
 
 
 def read_days(spark: SparkSession, root: str, first_day: date | None, last_day: date | None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dipwatch import Lake
 from dipwatch.executions.states import ENTRIES, execution_state_upsert
 from dipwatch.plans.builtin import builtin_monitor_counts
+from dipwatch.sources import outputs
 from dipwatch.sources.loads import Load
 from dipwatch.sources.scratch import scratch_dir, scratch_folder, scratch_scope
 from dipwatch.sources.store import Store
@@ -30,6 +31,21 @@ class TestDayPartitions:
         assert original.count() == copy.count()
         assert original.exceptAll(copy.select(*original.columns)).isEmpty()
 
+    @pytest.mark.parametrize(("own_split", "tasks"), [(None, 3), ("1GB", 3), ("1m", 6)])
+    def test_a_task_sorts_a_bounded_part_of_the_input(self, spark, tmp_path, output, monkeypatch, own_split, tasks):
+        monkeypatch.setattr(outputs, "SORTED_SPLIT_BYTES", 2 << 20, raising=False)
+        session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+        # Each file counts as a little over 1 MB, and one task may take them all.
+        session.conf.set("spark.sql.files.openCostInBytes", "1m")
+        session.conf.set("spark.sql.files.minPartitionNum", "1")
+        if own_split:
+            session.conf.set(setting, own_split)
+        for name in "abcdef":
+            root = write_lake(tmp_path / "lake", pageview=[pageview(name)])
+        assert values(pageview_day_partitions(session, root, output=output), "row_count", "pageviews") == [(6, 6)]
+        assert len(data_files(output)) == tasks
+        assert session.conf.get(setting, None) == own_split
+
     def test_input_without_what_monitors_need_is_refused(self, spark, odd_root, output):
         names_only = F.transform("ab_tests", lambda test: test.dropFields("completed"))
         unfit = Lake(spark, odd_root).pageviews.withColumns({"ab_tests": names_only, "path": F.lit(1)})
