@@ -8,6 +8,7 @@ descent, and the topics by online expectation-maximization.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import log, prod
 from typing import NamedTuple
 
@@ -22,8 +23,11 @@ _WINDOWS_PER_STEP = 128
 # The matrices that all ids share move at this fraction of the embeddings' rate. Faster, they saturate both softmaxes.
 _SHARED_RATE = 0.1
 
-# Logits are to base 2. Up to this size their powers are safe without first subtracting each row's greatest.
-_SAFE_LOGIT = 50
+# The weights give logits to base 2. This makes them natural ones, as numpy vectorizes exp on more processors than exp2.
+_LN2 = log(2)
+
+# Up to this size the logits' powers are safe without first subtracting each row's greatest.
+_SAFE_LOGIT = 50 * _LN2
 
 # This share of each topic is spread evenly over all ids. The weights hold the rest, in which the steps up to any one
 # count about as much as its number to this power while training lasts.
@@ -92,7 +96,7 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 
 def _mean_squares(matrix: np.ndarray) -> np.ndarray:
-    return np.vecdot(matrix, matrix) / matrix.shape[1]
+    return _row_sums(np.square(matrix))[:, 0] / matrix.shape[1]
 
 
 def _powers(logits: np.ndarray, visible: np.ndarray | bool = True) -> np.ndarray:
@@ -100,21 +104,40 @@ def _powers(logits: np.ndarray, visible: np.ndarray | bool = True) -> np.ndarray
     if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
         logits -= logits.max(axis=-1, keepdims=True, where=visible > 0, initial=-np.inf)
         logits.clip(-2 * _SAFE_LOGIT, 0, out=logits)
-    return np.exp2(logits, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _flat(windows: np.ndarray) -> np.ndarray:
+    return windows.reshape(-1, windows.shape[-1])
+
+
+def _times(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Every window times the same matrix, as one product. numpy would make a call for each window."""
+    return (_flat(windows) @ matrix).reshape(*windows.shape[:-1], -1)
 
 
 def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left.mT @ right).sum(axis=0)
+    return _flat(left).T @ _flat(right)
 
 
 def _sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bits = ids.size.bit_length()
-    kind = np.min_scalar_type((int(ids.max()) + 1) << bits)
-    tagged = np.sort(ids.reshape(-1).astype(kind) << bits | np.arange(ids.size, dtype=kind)).astype(np.intp)
-    ids, rows = tagged >> bits, rows.reshape(ids.size, -1).take(tagged & (2**bits - 1), axis=0)
-    (firsts,) = np.concatenate([[True], ids[1:] != ids[:-1]]).nonzero()
+    """The distinct ids, in no order, and the sum of each one's rows. One row of each id is added to in place."""
+    ids, rows = ids.reshape(-1).astype(np.intp), _flat(rows)
+    places = np.arange(ids.size, dtype=np.min_scalar_type(ids.size))
+    chosen = np.empty(ids.max() + 1, places.dtype)
+    chosen[ids] = places
+    homes = chosen.take(ids)
+    (kept,), (repeats,) = (homes == places).nonzero(), (homes != places).nonzero()
     # Taken as complex numbers, two columns are summed at a time.
-    return ids[firsts], np.add.reduceat(rows.view(np.complex64), firsts).view(np.float32)
+    pairs = rows.view(np.complex64)
+    cells = _cell_numbers(*pairs.shape).take(homes.take(repeats), axis=0)
+    np.add.at(pairs.reshape(-1), cells.reshape(-1), pairs.take(repeats, axis=0).reshape(-1))
+    return ids.take(kept), rows.take(kept, axis=0)
+
+
+@lru_cache(maxsize=4)
+def _cell_numbers(height: int, width: int) -> np.ndarray:
+    return np.arange(height * width).reshape(height, width)
 
 
 def _steps(size: int) -> Iterator[slice]:
@@ -125,6 +148,7 @@ class Activations(NamedTuple):
     """The values on the way to each target's ``probability``. ``mixture`` and ``joint`` are not yet normalized."""
 
     states: np.ndarray
+    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
@@ -154,20 +178,21 @@ class Network:
         matrices = self.matrices
         states = matrices["embeddings"].take(inputs, axis=0)
         states += matrices["positions"]
-        own = states[:, -self.shape.stride :]
-        queries = own @ matrices["query_key"]
+        own = states[:, -self.shape.stride :].copy()
+        queries = _times(own, _LN2 * matrices["query_key"])
         attention = _powers(queries @ states.mT, self.visible)
         attention *= self.visible
         attention *= 1 / _row_sums(attention)
         gathered = attention @ states
-        hidden = gathered @ matrices["value"]
+        hidden = _times(gathered, matrices["value"])
         hidden += own
-        mixture = _powers(hidden @ matrices["output"])
+        mixture = _powers(_times(hidden, _LN2 * matrices["output"]))
         joint = matrices["topics"].take(targets, axis=0)
         joint += _SMOOTHING / self.shape.vocabulary
         joint *= mixture
         sums = _row_sums(mixture)
-        return Activations(states, queries, attention, gathered, hidden, mixture, sums, joint, _row_sums(joint) / sums)
+        probability = _row_sums(joint) / sums
+        return Activations(states, own, queries, attention, gathered, hidden, mixture, sums, joint, probability)
 
     def backward(self, seen: Activations, targets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """The gradients of the negative log2 likelihood, and each topic's share in explaining each target.
@@ -180,19 +205,20 @@ class Network:
         shares *= scale / seen.probability
         by_logits *= scale
         by_logits -= shares
-        by_hidden = by_logits @ matrices["output"].T.copy()
-        by_gathered = by_hidden @ matrices["value"].T.copy()
+        by_hidden = _times(by_logits, matrices["output"].T.copy())
+        by_gathered = _times(by_hidden, matrices["value"].T.copy())
         by_scores = by_gathered @ seen.states.mT
         by_scores -= _row_sums(by_gathered * seen.gathered)
         by_scores *= seen.attention
-        by_scores *= log(2)
         by_queries = by_scores @ seen.states
         by_states = seen.attention.mT @ by_gathered
         by_states += by_scores.mT @ seen.queries
-        by_states[own] += by_hidden + by_queries @ matrices["query_key"].T.copy()
+        by_own = _times(by_queries, _LN2 * matrices["query_key"].T.copy())
+        by_own += by_hidden
+        by_states[own] += by_own
         gradients = {
             "positions": by_states.sum(axis=0),
-            "query_key": _summed_products(seen.states[own], by_queries),
+            "query_key": _LN2 * _summed_products(seen.own, by_queries),
             "value": _summed_products(seen.gathered, by_hidden),
             "output": _summed_products(seen.hidden, by_logits),
             "embeddings": by_states,

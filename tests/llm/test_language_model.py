@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dipwatch.llm import unigrams
+from dipwatch.llm import attention, unigrams
 from dipwatch.llm.attention import PADDING, Network, Shape, Trainer, cut_windows, initial_weights
 from dipwatch.llm.language_model import Subwords, train_language_model
 from dipwatch.llm.queries import language_model_scores
@@ -75,6 +75,32 @@ def test_gradients_agree_with_finite_differences(network):
             assert gradient[cell] == pytest.approx(slope, abs=1e-6)
 
 
+def test_only_the_products_of_attention_are_made_window_by_window():
+    stacked = []
+
+    class Recording(np.ndarray):
+        def __matmul__(self, other):
+            stacked.append(self.ndim > 2)
+            return super().__matmul__(other)
+
+    network = Network(SHAPE, initial_weights(SHAPE, 0).view(Recording))
+    inputs, targets, _ = cut_windows(np.arange(30) % 10, np.array([30]), SHAPE)
+    seen = network.forward(inputs, targets)
+    assert sum(stacked) == 2
+    network.backward(seen, targets)
+    assert sum(stacked) == 6
+
+
+@pytest.mark.parametrize(("size", "kinds"), [(1, 1), (256, 1), (256, 50_000), (3072, 100), (70_000, 50_000)])
+def test_every_row_is_added_to_the_sum_of_its_id_once(size, kinds):
+    generator = np.random.default_rng(0)
+    ids, rows = generator.integers(0, kinds, size), generator.integers(-9, 10, (size, 4)).astype(np.float32)
+    expected = np.column_stack([np.bincount(ids, column) for column in rows.T])
+    distinct, sums = attention._sum_by_id(ids, rows)
+    assert sorted(distinct) == sorted(set(ids))
+    assert np.array_equal(sums, expected[distinct])
+
+
 def test_attention_learns_what_only_the_id_before_last_tells():
     def triples(seed):
         keys, noise = np.random.default_rng(seed).integers(0, 4, (2, 300_000))
