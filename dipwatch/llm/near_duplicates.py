near_duplicate_groups: prune open buckets with one shuffle of shingles

Symptom: Near-dedup shuffled 123 MB for 0.10 GB of documents and 948 MB for 0.51 GB, a growth power of 1.27. CPU seconds already grew in proportion.
Evidence: The step that prunes open buckets joined 10.1M shingles back to 2.5M of themselves. Once its lookups outgrew a broadcast, it added shuffles of 74, 85 and 157 MB. Half of the shingles were there only for pairs that had already been compared.
Fix: The step closes buckets that are just a document and its hub, and subtracts the shingles that a group keeps to itself instead of looking up all the others. It passes on only the texts of documents that stay open.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 461 -> 426 s, shuffle 1.36 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.77 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 136 MB; at 6 GB of input CPU 2977 -> 1915 s, shuffle 18.69 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 18.60 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 0.6 GB of input CPU 444 -> 455 s, shuffle 0.47 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.73 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -5,8 +5,8 @@ The groups are those that comparing every two documents of every bucket would gi
 1. Documents with equal sets are linked to their first, and only that one goes on.
 2. Each document is compared with one hub, the best-connected document among its buckets. That settles a group of
    near copies of any size with one comparison per member.
-3. Buckets that still hold several groups stay open. A member leaves if too few of its shingles occur in other
-   groups for any link, which empties the buckets that only a common passage made.
+3. Buckets that still hold several groups stay open, unless they are just a document and its hub. A member leaves if too
+   few of its shingles occur in other groups for any link, which empties the buckets that only a common passage made.
 4. In what is left, members outside the bucket's main group are compared with all, in tiles of bounded size.
 """
 
@@ -58,12 +58,22 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return docs.select("doc_id", sketched("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
+def _several(column: str) -> Column:
+    """Whether a group has more than one value in a column."""
+    return F.min(column) != F.max(column)
+
+
 def _in_groups(rows: DataFrame, key: str, having: Column, /, **aggregates: Column) -> DataFrame:
     """The rows of the groups that meet a condition, each with its group's aggregates. No group meets in one task."""
     groups = rows.groupBy(key).agg(having.alias("wanted"), *(value.alias(name) for name, value in aggregates.items()))
     return balanced_join(rows, materialize(groups.where("wanted").drop("wanted"), "groups"), key)
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(materialize(members.select("doc_id").distinct(), "member-ids"))
+    return texts.join(wanted, "doc_id", "left_semi")
+
+
 def _confirmed_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare the members of each ``bucket`` that are a ``probe`` with all its members, and return spanning links."""
 
@@ -111,22 +121,61 @@ def _around_hubs(members: DataFrame) -> DataFrame:
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(broadcast_if_small(components.withColumnRenamed("node", "doc_id")), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def _unsettled(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    is_linked = F.col("component").isNotNull()
+    return joined.withColumns({"is_linked": is_linked, "component": F.coalesce("component", "doc_id")})
+
+
+def _in_open_buckets(members: DataFrame, around_hubs: DataFrame) -> DataFrame:
+    """The members of buckets that may yet link two components, with the size of their bucket's ``smallest`` set."""
+    buckets = members.groupBy("bucket").agg(
+        _several("component").alias("is_mixed"),
+        F.min("n_shingles").alias("smallest"),
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        (F.count("*") == 2).alias("is_pair"),
+    )
+    compared = around_hubs.where(~F.col("probe")).select(
+        F.least("bucket", "doc_id").alias("first"),
+        F.greatest("bucket", "doc_id").alias("last"),
+        F.lit(True).alias("is_pair"),
+    )
+    still_open = buckets.where("is_mixed").join(compared, compared.columns, "left_anti")
+    return balanced_join(members, materialize(still_open.select("bucket", "smallest"), "groups"), "bucket")
+
+
+def _foreign_counts(shingles: DataFrame) -> DataFrame:
+    """The ``count`` of each document's shingles that another component has too; an upper bound if an id is repeated.
+
+    Looking those up would join nearly all shingles with themselves, so the others are subtracted instead. A shingle
+    of one document names its holder. Only those shared within one component are looked up, and only by linked texts.
+    """
+    holders = shingles.groupBy("shingle").agg(
+        _several("component").alias("is_mixed"), _several("doc_id").alias("is_shared"), F.min("doc_id").alias("doc_id")
+    )
+    shingle, is_linked = F.col("shingle"), F.col("is_linked")
+    own = holders.where(~F.col("is_mixed")).select("doc_id", F.when(F.col("is_shared"), shingle).alias("shingle"))
+    own = materialize(own.groupBy("doc_id", "shingle").count(), "own-shingles")
+    shared = own.where(shingle.isNotNull()).select("shingle")
+    rest = shingles.where(~is_linked).unionByName(balanced_join(shingles.where(is_linked), shared, "shingle", "anti"))
+    unshared = own.where(shingle.isNull()).select("doc_id", -F.col("count"))
+    terms = rest.select("doc_id", F.lit(1).alias("count")).union(unshared)
+    return terms.groupBy("doc_id").agg(F.sum("count").alias("count"))
+
+
+def _unsettled(members: DataFrame, around_hubs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that may yet link to another ``component`` of their bucket; probes unless in its main one."""
 
     def shingle(batch: pa.Array) -> pa.Array:
         sets = ShingleSets.of(batch, likeness.shingle_words)
         return lists_of(sets.hashes.view(np.int64), sets.sizes)
 
-    is_mixed = F.min("component") != F.max("component")
-    mixed = materialize(_in_groups(members, "bucket", is_mixed, smallest=F.min("n_shingles")), "open-buckets")
-    involved = texts.join(mixed.select("doc_id", "component").distinct(), "doc_id")
+    is_mixed = _several("component")
+    mixed = materialize(_in_open_buckets(members, around_hubs), "open-buckets")
+    owners = materialize(mixed.select("doc_id", "component", "is_linked").distinct(), "open-ids")
+    involved = texts.join(broadcast_if_small(owners), "doc_id")
     shingles = F.explode(text_function(shingle, "array<long>")("text")).alias("shingle")
-    shingles = materialize(involved.select("doc_id", "component", shingles), "shingles")
-    foreign = materialize(_in_groups(shingles, "shingle", is_mixed).groupBy("doc_id").count(), "foreign-shingles")
+    shingles = materialize(involved.select(*owners.columns, shingles), "shingles")
+    foreign = materialize(_foreign_counts(shingles), "foreign-shingles")
 
     # A link needs an overlap of t * n, and of t / (1 + t) times the sum of both sizes.
     overlap, size, percent = F.col("count"), F.col("n_shingles"), likeness.percent
@@ -150,22 +199,24 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     with scratch_scope():
         sketches = materialize(_sketches(docs, likeness), "sketches")
         usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        several = F.min("doc_id") != F.max("doc_id")
+        several = _several("doc_id")
         copies = _in_groups(usable.select("digest", "doc_id"), "digest", several, other=F.min("doc_id"))
         copies = materialize(copies.where(F.col("doc_id") != F.col("other")), "copies")
         originals = usable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
 
         banded = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
         members = materialize(_in_groups(banded, "bucket", several, size=F.count("*")).distinct(), "members")
-        wanted = broadcast_if_small(materialize(members.select("doc_id").distinct(), "member-ids"))
-        texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", F.make_valid_utf8("text").alias("text"))
+        texts = _texts_of(members, docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
         texts = materialize(texts.distinct(), "member-texts")
 
-        links = copies.drop("digest").unionByName(_confirmed_links(_around_hubs(members), texts, likeness))
+        around_hubs = _around_hubs(members)
+        links = copies.drop("digest").unionByName(_confirmed_links(around_hubs, texts, likeness))
         components = connected_components(links)
-        unsettled = materialize(_unsettled(_with_component(members, components), texts, likeness), "unsettled")
+        unsettled = _unsettled(_with_component(members, components), around_hubs, texts, likeness)
+        unsettled = materialize(unsettled, "unsettled")
         if not unsettled.isEmpty():
-            components = connected_components(links.unionByName(_confirmed_links(unsettled, texts, likeness)))
+            further = _confirmed_links(unsettled, _texts_of(unsettled, texts), likeness)
+            components = connected_components(links.unionByName(further))
 
         grouped = _with_component(sketches, components).withColumnRenamed("component", "component_id")
         kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")

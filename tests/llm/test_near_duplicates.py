@@ -1,6 +1,7 @@
 """Signatures against the sequential algorithm, and groups against comparing every pair."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,52 @@ def test_near_copies_and_a_common_passage_cost_one_comparison_each(make_docs, mo
     assert sum(compared) < 1.05 * 1500
 
 
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows of each intermediate table, by its purpose."""
+    sizes, materialize = defaultdict(list), near_duplicates.materialize
+
+    def counting(rows, purpose, **options):
+        stored = materialize(rows, purpose, **options)
+        sizes[purpose].append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "materialize", counting)
+    return sizes
+
+
+def test_near_misses_are_neither_reopened_as_pairs_nor_joined_by_shingle(make_docs, stored_rows):
+    pairs = [numbered(1000 * pair + shift, 1000 * pair + shift + 102) for pair in range(20) for shift in (0, 10)]
+    trio = [f"{numbered(50000, 50902)} {numbered(first, first + 100)}" for first in (60000, 61000, 62000)]
+    assert group_near_duplicates(make_docs(enumerate(pairs + trio)), Likeness(3, 85)).where("kept").count() == 43
+    assert stored_rows["shingles"] == [3000]
+    assert max(stored_rows["groups"] + stored_rows["own-shingles"]) < 900
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1])
+def test_only_shingles_that_another_component_has_are_foreign(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    held = {(1, 1): [10, 11, 12, 13], (2, 1): [10, 11, 14], (3, 1): [10, 12], (4, 4): [12, 13, 15], (5, 5): [16]}
+    rows = (
+        {"doc_id": doc_id, "component": component, "is_linked": component == 1, "shingle": shingle}
+        for (doc_id, component), shingles in held.items()
+        for shingle in shingles
+    )
+    shingles = literal_table(spark, rows, "doc_id long, component long, is_linked boolean, shingle long")
+    assert values(near_duplicates._foreign_counts(shingles)) == [(1, 2), (2, 0), (3, 1), (4, 2), (5, 0)]
+
+
+def test_a_chain_holds_through_repeated_ids_and_leaves_out_null_rows(make_docs):
+    chain = [(step, numbered(7 * step, 120 + 7 * step)) for step in range(12)]
+    second_texts = [(step, numbered(1000 * step, 1000 * step + 302)) for step in range(1, 12)]
+    others = [(None, chain[3][1]), (20, None), (21, "")]
+    groups = group_near_duplicates(make_docs(chain * 2 + second_texts + others), Likeness(3, 85))
+    expected = [(step, 118, 0, step == 0) for step in range(12)] * 2 + [(step, 300, 0, False) for step in range(1, 12)]
+    expected += [(None, 118, None, True), (20, 0, 20, True), (21, 0, 21, True)]
+    assert Counter(values(groups)) == Counter(expected)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(make_docs):
     stay = [(1, prose(1)), (3, prose(3)), (5, "a text"), (None, prose(1)), (7, None), (8, None), (9, ""), (10, "")]
     go = [(2, edited(prose(1), 1, 0)), (3, prose(3)), (4, prose(3).replace("ka", "KA")), (5, "b text"), (6, "b text")]
