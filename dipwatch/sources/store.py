pageview_latest_records: merge only the keys that are already stored

Symptom: Merging 2M pageviews in two loads read 16.7M rows and shuffled 735 MB.
Evidence: The upsert worked out the overlap between load and table anew for each use, scanning the second load 8 times and the table 5 times. It also regrouped and compared all 1.1M incoming rows, of which 134 were in the table.
Fix: The overlapping keys are found once and stored. Only their rows are merged and compared; new keys go straight to the write. A day is still rewritten only if one of its rows changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 653 s, shuffle 6.79 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 3382 -> 2143 s, shuffle 40.44 -> 21.31 GB, spill 0.00 -> 0.00 GB, read 26.27 -> 20.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 570 MB; with hot keys, at 1 GB of input CPU 703 -> 618 s, shuffle 6.60 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.23 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dipwatch.operators.skew import narrowed
+from dipwatch.operators.skew import broadcast_if_small, narrowed
 from dipwatch.sources import files
 from dipwatch.sources.literals import empty_table
 from dipwatch.sources.loads import Load
@@ -58,6 +58,16 @@ class Addition:
     offered_days: Days
 
 
+def _to_rewrite(table: Table, merged: DataFrame, known: DataFrame, key: str) -> tuple[DataFrame, Days]:
+    """The merged rows of the stored days in which a known row differs from its merged one, and those days."""
+    row, known_day = F.struct(*table.columns), F.col("known_day")
+    before = known.select(key, row.alias("known"), F.col(table.day).cast("string").alias("known_day"))
+    compared = merged.join(before, key, "left").withColumn("differs", ~row.eqNullSafe(F.col("known")))
+    compared = materialize(compared.select(*table.columns, known_day, "differs"), "merged")
+    days = table.days_of(compared.where("differs").select(known_day.alias(table.day)))
+    return compared.where(F.col("differs") | known_day.isin(list(days))).select(*table.columns), days
+
+
 class Snapshot:
     """One state of a store's tables. Changes made to it are private until the store publishes them."""
 
@@ -103,19 +113,24 @@ class Snapshot:
         """Merge rows into a partitioned table; ``combine`` reduces new and stored rows to one per key.
 
         New keys are appended, and a day is rewritten only if one of its rows changes. Days that hold none of the
-        keys are read for their keys alone.
+        keys are read for their keys alone, and only the keys that the table holds already go through the merge.
         """
         if not self.folders.get(table.name):
             self.append(table, combine(rows))
             return
         incoming = materialize(combine(rows).select(*table.columns), "incoming")
         (stored,) = narrowed(incoming, key, self.read(table))
-        held = table.days_of(stored.join(incoming, key, "left_semi"))
-        known = self.read(table, held).join(incoming, key, "left_semi")
-        merged = combine(incoming.unionByName(known)).select(*known.columns)
-        changed = materialize(merged.subtract(known), "changed") if held else incoming
-        days = table.days_of(known.join(changed, key, "left_semi"))
-        self.replace(table, self.read(table, days).join(changed, key, "left_anti").unionByName(changed), days)
+        held = materialize(stored.select(key, table.day).join(incoming, key, "left_semi"), "held-keys")
+        held_days = table.days_of(held)
+        if not held_days:
+            self.append(table, incoming)
+            return
+        held_keys = broadcast_if_small(held.select(key))
+        known = materialize(self.read(table, held_days).join(held_keys, key, "left_semi"), "known")
+        merged = combine(incoming.join(held_keys, key, "left_semi").unionByName(known))
+        rewritten, days = _to_rewrite(table, merged, known, key)
+        others = self.read(table, days).unionByName(incoming).join(held_keys, key, "left_anti")
+        self.replace(table, others.unionByName(rewritten), days)
 
     def _point_to(self, table: Table, written: dict[str, str], dropped: Days) -> None:
         kept = {day: folders for day, folders in self.folders.get(table.name, {}).items() if day not in dropped}

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from dipwatch import Lake
 from dipwatch.executions.states import ENTRIES, execution_state_upsert
+from dipwatch.operators import skew
 from dipwatch.plans.builtin import builtin_monitor_counts
 from dipwatch.sources import outputs
 from dipwatch.sources.loads import Load
 from dipwatch.sources.scratch import scratch_dir, scratch_folder, scratch_scope
 from dipwatch.sources.store import Store
+from dipwatch.tables import latest_records
 from dipwatch.tables.day_partitions import UnusableTableError, pageview_day_partitions, read_days, write_days
 from dipwatch.tables.event_counts import COUNTED, EVENT_COUNTS, incremental_counts_merge, merge_views
 from dipwatch.tables.extracts import counts_result_files, monitor_impression_extract
@@ -130,6 +132,34 @@ class TestLoads:
         write_lake(root, pageview=[pageview("a"), pageview("b")])
         assert set(before) < set(pageview_latest_records(spark, root, output=output).inputFiles())
 
+    def test_only_pageviews_that_are_stored_already_are_merged_again(self, spark, make_lake, monkeypatch):
+        sizes, combine = [], latest_records._combine
+        monkeypatch.setattr(latest_records, "_combine", lambda rows: sizes.append(rows.count()) or combine(rows))
+        earlier = [pageview(f"old{no}", day(-1)) for no in range(20)]
+        later = [pageview("old0"), *(pageview(f"new{no}") for no in range(30))]
+        loads = [Load(end=DAY), Load(start=DAY)]
+        assert pageview_latest_records(spark, make_lake(pageview=earlier + later), loads=loads).count() == 50
+        assert sizes == [20, 31, 2]
+
+    @pytest.mark.parametrize("route", ["broadcast", "shuffle"])
+    def test_odd_records_merge_and_may_move_a_pageview_to_another_day(
+        self, spark, make_lake, output, configure, monkeypatch, route
+    ):
+        if route == "shuffle":
+            configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+            monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+            monkeypatch.setattr(skew, "BROADCAST_KEYS", -1)
+        bare = {"browser_version": None, "path": None, "component_events": None}
+        later = [pageview("moves", **bare), pageview("stays", day(1), **bare), *map(pageview, ("", "same", None))]
+        earlier = [pageview("moves", day(-1)), pageview("", day(-2), **bare), pageview(None, day(-1))]
+        root = make_lake(pageview=(later + earlier) * 2)
+        before = set(pageview_latest_records(spark, root, loads=[Load(start=DAY)], output=output).inputFiles())
+        merged = pageview_latest_records(spark, root, loads=[Load(start=day(5)), Load()], output=output)
+        assert_matches_sql(merged, pageview_latest_records, root)
+        first_dates = values(Store(spark, output).read(LATEST_RECORDS), "page_view_id", "first_date")
+        assert first_dates == [("", day(-2)), ("moves", day(-1)), ("same", DAY), ("stays", day(1))]
+        assert [Path(file).parent.name for file in before & set(merged.inputFiles())] == [f"first_date={day(1)}"]
+
     def test_a_stop_during_a_load_leaves_the_previous_table(self, spark, make_lake, output):
         def stopping(tables, rows):
             merge_views(tables, rows)
