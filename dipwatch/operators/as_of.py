@@ -1,5 +1,7 @@
 """An as-of join that holds up when one key has a large share of both sides."""
 
+from types import EllipsisType
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from dipwatch.sources.scratch import materialize
 _STRETCHES_PER_TASK = 8
 
 
+def hot_timelines(probes: DataFrame, entries: DataFrame, key: str) -> DataFrame | None:
+    """The ``hot_keys`` of probes and entries together."""
+    return hot_keys(probes.select(key).union(entries.select(key)), key)
+
+
 def join_as_of(
     probes: DataFrame,
     entries: DataFrame,
@@ -19,6 +26,7 @@ def join_as_of(
     entry_time: str,
     entry: Column,
     forward: bool = False,
+    hot: DataFrame | EllipsisType | None = ...,
 ) -> DataFrame:
     """Give each probe, as column ``entry``, its key's last entry at or before its time; null if there is none.
 
@@ -27,14 +35,18 @@ def join_as_of(
 
     Joining on the key would pair every probe with every entry. So both sides are put on one timeline per key, which
     is swept in order. Hot keys' timelines are cut into stretches of equally many rows, even within one instant, and
-    each stretch starts from the entry carried over from those before it.
+    each stretch starts from the entry carried over from those before it. A caller that has the ``hot_timelines``
+    already can pass them as ``hot``.
     """
     nearest, direction = (F.min, -1) if forward else (F.max, 1)
     marks = entries.select(key, (F.unix_micros(entry_time) * direction).alias("instant"), entry.alias("entry"))
     asking = probes.withColumns({"instant": F.unix_micros(probe_time) * direction, "is_probe": F.lit(True)})
-    timeline = asking.unionByName(marks.distinct(), allowMissingColumns=True).withColumn("stretch", F.lit(0))
+    if hot is ...:
+        hot = hot_timelines(probes, entries, key)
+    # Repeated entries change no result. They are worth a shuffle only before a cut, which can't part equal rows.
+    marks = marks if hot is None else marks.distinct()
+    timeline = asking.unionByName(marks, allowMissingColumns=True).withColumn("stretch", F.lit(0))
 
-    hot = hot_keys(asking.select(key).union(marks.select(key)), key)
     if hot is not None:
         count = _STRETCHES_PER_TASK * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # An instant's entries, whose ``is_probe`` is null, come before its probes. Storing the cut fixes it.

@@ -70,3 +70,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def cached_in_scope(rows: DataFrame) -> DataFrame:
+    """The rows, ``cached`` until the current ``scratch_scope`` ends. Outside any scope they are not cached."""
+    scopes = _scopes.get()
+    return scopes[-1].enter_context(cached(rows)) if scopes else rows

@@ -11,15 +11,15 @@ from dipwatch.functions.checks import failed_checks, success_report
 from dipwatch.functions.requests import RETRY_DELAY, request_body
 from dipwatch.functions.run_states import has_failed, has_succeeded, log_entry
 from dipwatch.functions.times import shifted
-from dipwatch.operators.as_of import join_as_of
+from dipwatch.operators.as_of import hot_timelines, join_as_of
 from dipwatch.operators.checks import alert_rows
 from dipwatch.operators.executions import with_stored_total
 from dipwatch.operators.requests import MALFORMED, OK, REQUEST, UNKNOWN_FEATURE, UNKNOWN_PLATFORM, validate
-from dipwatch.operators.skew import hot_keys, narrowed
+from dipwatch.operators.skew import narrowed
 from dipwatch.sources import files, schemas
 from dipwatch.sources.lake import Lake
 from dipwatch.sources.outputs import append_new, read_output, write_together
-from dipwatch.sources.scratch import cached, scratch_dir, scratch_scope
+from dipwatch.sources.scratch import cached, cached_in_scope, scratch_dir, scratch_scope
 from dipwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 # What can become of a message, besides the two reasons for an alert.
@@ -56,10 +56,7 @@ def worker_queue_run(
         return max((now or datetime.now(timezone.utc)).astimezone(timezone.utc), _taken_up(spark, output)[1])
 
     def handle(batch: DataFrame, number: int) -> None:
-        is_due = F.col("due_at") <= clock()
-        if not batch.where(~is_due).isEmpty():
-            append_new(batch.where(~is_due).distinct(), f"{output}/waiting/batch_no={number}", ["message_id"])
-        handle_batch(Lake(batch.sparkSession, root, queue_root), batch.where(is_due), number, output)
+        handle_batch(Lake(batch.sparkSession, root, queue_root), batch, number, output, clock())
 
     # A stream starts no batch without new files, but waiting messages fall due all the same.
     while True:
@@ -79,7 +76,7 @@ def _take_up_waiting(lake: Lake, output: str, now: datetime) -> None:
     waiting = read_output(lake.spark, f"{output}/waiting", schemas.TABLES["queue_messages"])
     due = waiting.where((F.col("due_at") > until) & (F.col("due_at") <= now))
     if not due.isEmpty():
-        handle_batch(lake, due, -1 - times, output)
+        handle_batch(lake, due, -1 - times, output, now)
         files.publish_text(lake.spark, f"{output}/_taken_up/{times:012d}", now.isoformat())
 
 
@@ -91,8 +88,8 @@ def _taken_up(spark: SparkSession, output: str) -> tuple[int, datetime]:
     return len(notes), datetime.fromisoformat(files.read_text(spark, f"{output}/_taken_up/{notes[-1]}"))
 
 
-def handle_batch(lake: Lake, deliveries: DataFrame, number: int, output: str) -> None:
-    """Record the outcomes of a batch's new messages, all of them due, and then act on what was recorded.
+def handle_batch(lake: Lake, deliveries: DataFrame, number: int, output: str, now: datetime) -> None:
+    """Record the outcomes of a batch's new messages, and then act on them. Those not due by ``now`` are left to wait.
 
     Every write adds only what is missing. So a batch that is handled again after a stop keeps the outcomes it
     had reached, even if the state log has moved on, and neither loses nor repeats an alert.
@@ -101,13 +98,25 @@ def handle_batch(lake: Lake, deliveries: DataFrame, number: int, output: str) ->
     def record(table: str, rows: DataFrame) -> DataFrame:
         return append_new(rows, f"{output}/{table}/batch_no={number}", ["message_id"])
 
+    is_due, body = F.col("due_at") <= now, F.col("body")
     # A redelivery is due when its original was, so older files are skipped by their statistics.
     handled = read_output(lake.spark, f"{output}/outcomes", "message_id bigint, due_at timestamp")
-    recent = handled.where(F.col("due_at") >= deliveries.agg(F.min("due_at")).scalar())
-    messages = deliveries.distinct().join(recent, "message_id", "left_anti")
+    recent = handled.where(F.col("due_at") >= deliveries.where(is_due).agg(F.min("due_at")).scalar())
+    is_handled = is_due & (F.col("message_id") == F.col("handled_id"))
+    messages = deliveries.distinct().join(recent.select("message_id").toDF("handled_id"), is_handled, "left_anti")
+    # One pass serves due and waiting messages alike, but the bodies of the waiting ones aren't parsed yet.
+    messages = messages.withColumns({"body": F.when(is_due, body), "waiting_body": F.when(~is_due, body)})
     with scratch_scope(), cached(validate(messages, lake.features, lake.monitors)) as validated:
-        outcomes = record("outcomes", decide(validated, lake.states, lake.result_rows))
-    write_together(_consequences(outcomes), record)
+        waiting = validated.where(~is_due).withColumn("body", F.col("waiting_body")).select(*deliveries.columns)
+        if not waiting.isEmpty():
+            record("waiting", waiting)
+        due = validated.where(is_due).drop("waiting_body")
+        outcomes = record("outcomes", decide(due, lake.states, lake.result_rows))
+    quarantined_body = F.when(F.col("outcome").isin(DROPPED, ERROR), body)
+    with cached(outcomes.drop("sent_at").withColumn("body", quarantined_body)) as recorded:
+        # The writes run side by side, so each would start to fill the cache itself.
+        recorded.count()
+        write_together(_consequences(recorded), record)
 
 
 def _history_for(validated: DataFrame, states: DataFrame, result_rows: DataFrame) -> list[DataFrame]:
@@ -127,15 +136,18 @@ def decide(validated: DataFrame, states: DataFrame, result_rows: DataFrame) -> D
     verdict, state, total = F.col("verdict"), F.col("entry.run_state"), F.col("total")
     is_refused = verdict.isin(MALFORMED, UNKNOWN_FEATURE, UNKNOWN_PLATFORM)
     states, result_rows = _history_for(validated, states, result_rows)
+    accepted, states = validated.where(~is_refused), cached_in_scope(states.drop("scanned_bytes"))
+    hot = hot_timelines(accepted, states, "execution_id")
     with_state = join_as_of(
-        validated.where(~is_refused),
+        accepted,
         states,
         key="execution_id",
         probe_time="due_at",
         entry_time="changed_at",
         entry=log_entry(),
+        hot=hot,
     )
-    looked_up = with_stored_total(with_state, result_rows, hot_keys(validated, "execution_id"))
+    looked_up = with_stored_total(with_state, result_rows, hot)
     outcome = (
         F.when(verdict == MALFORMED, DROPPED)
         .when(is_refused, ERROR)

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from dipwatch.sources import lake
 from dipwatch.sources.store import Store
@@ -162,6 +163,37 @@ class TestWorker:
         assert values(retries, "retry_of") == messages("requeued")
         assert {due - sent for sent, due in values(retries, "sent_at", "due_at")} == {timedelta(seconds=180)}
 
+    def test_a_batch_reads_its_messages_history_and_outcomes_once(self, spark, waiting_root, output, monkeypatch):
+        context = spark.sparkContext
+        read = {table: context.accumulator(0) for table in ("queue_messages", "execution_states", "outcomes")}
+        cached_before = set(context._jsc.getPersistentRDDs())
+        open_table, append_new = lake.Lake._open, worker.append_new
+
+        def counted(rows, table):
+            if (counter := read.get(table)) is None:
+                return rows
+            return rows.where(F.udf(lambda _: counter.add(1) or True, "boolean").asNondeterministic()(rows[0]))
+
+        monkeypatch.setattr(lake.Lake, "_open", lambda *args: counted(open_table(*args), args[2]))
+        monkeypatch.setattr(worker, "append_new", lambda *args: counted(append_new(*args), Path(args[1]).parent.name))
+        worker_queue_run(spark, waiting_root, output=output)
+        assert [counter.value for counter in read.values()] == [2, 1, 1]
+        assert set(context._jsc.getPersistentRDDs()) <= cached_before
+
+    def test_repeated_and_null_rows_give_each_message_one_outcome(self, spark, make_lake, output):
+        messages = [message(1, request("e1"), stage=None), message(2, request("e2")), message(3, "")]
+        log = [state(1, "e1", "FAILED"), state(2, "e2", "FAILED"), state(3, "e2", None), state(4, None, "FAILED")]
+        root = make_lake(queue_messages=messages * 2, execution_states=log * 2, features=[feature()])
+        worker_queue_run(spark, root, output=output)
+        write_lake(root, queue_messages=[*messages, message(4, request(None))])
+        assert values(worker_queue_run(spark, root, output=output), "message_id", "outcome", "alert_target") == [
+            (1, "run_failed", "testing-alerts"),
+            (2, "requeued", None),
+            (3, "dropped", None),
+            (4, "dropped", None),
+        ]
+        assert values(spark.read.parquet(f"{output}/quarantine"), "message_id", "body") == [(3, ""), (4, request(None))]
+
     def test_a_retry_put_back_on_the_queue_finds_the_finished_execution(self, spark, make_lake, output):
         root = make_lake(
             queue_messages=[message(1, request("e1"))],
